@@ -15,13 +15,12 @@ def is_json_object(text: Column) -> Column:
     """True if ``text`` is exactly one strict JSON object; false otherwise, also for null.
 
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first
-    element of an array whose second element holds the text's own hash: that seal is only reached when
+    element of an array whose second element is the text's own hash: that seal is only reached when
     nothing stands between the two, and the text cannot forge it.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    second = F.get(F.from_json(sealed, "array<struct<_seal:string>>", STRICT_JSON), 1)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (second["_seal"] == seal), F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(elements, 1) == seal), F.lit(False))
 
 
 def member_entries(text: Column, member: str | Column) -> Column:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.runtime import estimated_bytes
+from foliolake.runtime import estimated_bytes, literal_rows
 
-# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
-HOT_KEY_SHARE = 0.001
+# Hot keys are cut into pieces of this part of an average partition, since a few pieces will land together.
+PIECES_PER_PARTITION = 8
+# Beyond the most frequent keys, none can hold more than one in this many rows.
+MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,6 +21,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+    """The hash of each key that needs splitting, with its number of pieces."""
+    counts = rows.select(key_hash.alias("key")).rollup("key").count()
+    frequent = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect())
+    total = frequent.pop(None, 0)
+    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [(key, pieces) for key, count in frequent.items() if (pieces := all_pieces * count // total) > 1]
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -31,14 +42,15 @@ def lookup_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     keys = list(keys)
-    if fits_broadcast(lookup):
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    if fits_broadcast(lookup) or not (hot_keys := _hot_keys(rows, key_hash)):
         return rows.join(lookup, keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    hot = F.broadcast(literal_rows(rows.sparkSession, hot_keys, "_hash bigint, _pieces bigint"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_hash"), "left").withColumn("_salt", salt).drop("_hash", "_pieces")
+
+    one_salt, every_salt = F.pmod(F.xxhash64(spread_by), pieces), F.explode(F.sequence(F.lit(0), pieces - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import zlib
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from typing import Any
@@ -39,6 +41,23 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]])
     return literal_rows(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
 
 
+def downloads(spark: SparkSession, *files: tuple[str, int, bytes | None]) -> DataFrame:
+    """Made-up downloads, each from a document id, the day of June on which it came, and its content."""
+    rows = [
+        {"file_id": day, "doc_id": key, "fetched_at": at(f"2026-06-{day:02d}"), "http_status": 200, "content": content}
+        for key, day, content in files
+    ]
+    return table_of(spark, "report_files", rows)
+
+
+def term_counts(text: str) -> list[float]:
+    """What the stand-in embedder should give, worked out word by word."""
+    vector = [0.0] * 1024
+    for word in re.findall("[A-Za-z0-9]+", text):
+        vector[zlib.crc32(word.lower().encode()) % 1024] += 1
+    return vector
+
+
 def dicts(rows: DataFrame) -> list[dict[str, Any]]:
     """A result as dictionaries, with instants in UTC."""
     return rows.toArrow().to_pylist()
@@ -91,3 +110,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+
+
+def assert_is_percentile(estimate: float, values: list[float], share: float, error: float) -> None:
+    """Check that ``estimate`` is one of ``values`` whose rank is within ``error`` of ``share``."""
+    assert estimate in values
+    assert sum(value <= estimate for value in values) >= (share - error) * len(values)
+    assert sum(value < estimate for value in values) <= (share + error) * len(values)
