@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON type that a value's first character announces; any other character starts a number.
-TYPE_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# Each JSON type by how Spark's name for it begins; all other names are those of numbers.
+JSON_TYPES = {"STRI": "string", "OBJE": "object", "ARRA": "array", "BOOL": "boolean", "VOID": "null"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -23,22 +23,28 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(elements, 1) == seal), F.lit(False))
 
 
-def member_entries(text: Column, member: str | Column) -> Column:
-    """The entries of the object under a top-level ``member`` of valid JSON, as a map of variants.
+def member_entries(text: Column, member: str | Column, kind: str = "variant") -> Column:
+    """The entries of the object under a top-level ``member`` of valid JSON; null if there is no such object.
 
-    It is null if the member is missing or is no object. A name that varies by row costs an extra parse.
+    The map's values are variants, or with ``kind="string"`` their JSON text, from which a string loses its
+    quotes. A member name that varies by row costs an extra parse.
     """
     if isinstance(member, str):
-        return F.from_json(text, f"`{member}` map<string,variant>")[member]
+        return F.from_json(text, f"`{member}` map<string,{kind}>")[member]
     value = F.try_element_at(F.from_json(text, "map<string,variant>"), member)
-    return F.from_json(F.to_json(value), "map<string,variant>")
+    return F.from_json(F.to_json(value), f"map<string,{kind}>")
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
-    first = F.coalesce(F.substring(F.to_json(value), 1, 1), F.lit("n"))
-    names = F.create_map(*(F.lit(part) for pair in TYPE_BY_FIRST_CHARACTER.items() for part in pair))
-    return F.coalesce(F.try_element_at(names, first), F.lit("number"))
+    spark_type = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
+    names = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+
+
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object. Only those cast to a struct, and the cast reads none of their members."""
+    return F.try_variant_get(value, "$", "struct<_: string>").isNotNull()
 
 
 def string_value(value: Column) -> Column:

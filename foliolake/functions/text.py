@@ -7,20 +7,18 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space other than the plain space, and the separators U+001C to U+001F.
-OTHER_SPACES = r"\t-\r\x1C-\x1F\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Unicode white space and the separators U+001C to U+001F, for use in a character class.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 
 
 def collapse_whitespace(text: Column) -> Column:
     """Replace every run of white space by one space and trim both ends."""
-    # A lone plain space is already right, and not matching it spares nearly all replacements.
-    untidy_run = f"[ {OTHER_SPACES}](?:[ {OTHER_SPACES}]+|(?<! ))"
-    return F.trim(F.regexp_replace(text, untidy_run, " "))
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and all-white-space text."""
-    return text.isNull() | ~text.rlike(f"[^ {OTHER_SPACES}]")
+    return text.isNull() | ~text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def window_step(size: int, overlap: int) -> int:

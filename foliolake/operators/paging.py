@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.functions.json_text import is_json_object, json_type, member_entries, string_value, text_member
+from foliolake.functions.json_text import is_json_object, is_object, json_type, member_entries, string_value, text_member
 from foliolake.functions.numbers import parse_integer, sum_or_zero
 from foliolake.operators.ranking import dedupe
 from foliolake.runtime import spread
@@ -47,37 +47,65 @@ def page_error() -> Column:
     )
 
 
-def explode_records(pages: DataFrame, field: str | Column, checked: bool = False) -> DataFrame:
+def _entries(field: str | None, kind: str) -> Column:
+    body, feed = F.col("body"), F.col("feed")
+    if field:
+        return member_entries(body, field, kind)
+    return (
+        F.when(feed == PROJECT_FEED, member_entries(body, PROJECT_FEED, kind))
+        .when(feed == DOCUMENT_FEED, member_entries(body, DOCUMENT_FEED, kind))
+        .otherwise(member_entries(body, feed, kind))
+    )
+
+
+def explode_records(
+    pages: DataFrame, field: str | None = None, checked: bool = False, with_text: bool = False
+) -> DataFrame:
     """One row per entry under ``field`` of each good page: ``record_key`` and the variant ``record``.
 
-    ``checked`` says that all pages are already known to be good, which spares one pass over their text.
+    By default the field is named like the page's feed. ``checked`` says that all pages are already known to be
+    good, which spares one pass over their text. ``with_text`` adds the entry as JSON in ``record_json``.
     """
-    body = F.col("body") if checked else F.when(page_error().isNull(), F.col("body"))
-    return spread(pages).select("*", F.explode(member_entries(body, field)).alias("record_key", "record")).drop("body")
+    pages = spread(pages)
+    if not checked:
+        pages = pages.withColumn("body", F.when(page_error().isNull(), F.col("body")))
+    if not with_text:
+        return pages.select("*", F.explode(_entries(field, "variant")).alias("record_key", "record")).drop("body")
+
+    # Parsing the page again for its text is several times quicker than printing every variant.
+    both = F.map_zip_with(
+        _entries(field, "variant"),
+        _entries(field, "string"),
+        lambda _, record, text: F.struct(record.alias("record"), text.alias("record_json")),
+    )
+    entries = pages.select("*", F.explode(both).alias("record_key", "_entry")).select("*", "_entry.*")
+    text = F.when(is_object(F.col("record")), F.col("record_json"))
+    return entries.withColumn("record_json", F.coalesce(text, F.to_json("record"), F.lit("null"))).drop("body", "_entry")
 
 
-def object_records(pages: DataFrame, feed: str = PROJECT_FEED, checked: bool = False) -> DataFrame:
-    """The entries of one feed that are JSON objects, with their text in ``record_json``."""
-    entries = explode_records(pages.filter(F.col("feed") == feed), feed, checked)
-    return entries.withColumn("record_json", F.to_json("record")).filter(F.col("record_json").startswith("{"))
+def object_records(
+    pages: DataFrame, feed: str = PROJECT_FEED, checked: bool = False, with_text: bool = False
+) -> DataFrame:
+    """The entries of one feed that are JSON objects."""
+    entries = explode_records(pages.filter(F.col("feed") == feed), feed, checked, with_text)
+    return entries.filter(is_object(F.col("record")))
 
 
 def describe_records(pages: DataFrame) -> DataFrame:
     """Every entry of every feed as JSON text, with its id and its number of fields."""
-    text = F.coalesce(F.to_json("record"), F.lit("null"))
-    return explode_records(pages, F.col("feed")).select(
+    return explode_records(pages, with_text=True).select(
         "request_id",
         "feed",
         "record_key",
         string_value(F.try_variant_get("record", "$.id", "variant")).alias("record_id"),
-        F.array_size(F.json_object_keys(text)).alias("n_fields"),
-        text.alias("record"),
+        F.array_size(F.json_object_keys("record_json")).alias("n_fields"),
+        F.col("record_json").alias("record"),
     )
 
 
 def field_types(pages: DataFrame, feed: str = PROJECT_FEED) -> DataFrame:
     """Every field and JSON type seen in a feed's records, when it was seen, and whether its type conflicts."""
-    members = F.explode(F.from_json("record_json", "map<string,variant>")).alias("field", "value")
+    members = F.explode(F.col("record").cast("map<string,variant>")).alias("field", "value")
     types = (
         object_records(pages, feed)
         .select("pull_id", "fetched_at", members)
@@ -102,7 +130,7 @@ def _best_attempts(attempts: DataFrame, rules: PagingRules) -> DataFrame:
     )
     page = F.from_json(F.when(F.col("error").isNull(), F.col("body")), f"total string, `{rules.feed}` map<string,variant>")
     entries = F.map_values(F.col("page")[rules.feed])
-    objects = F.filter(entries, lambda entry: F.to_json(entry).startswith("{"))
+    objects = F.filter(entries, is_object)
     summaries = (
         spread(reachable)
         .withColumn("error", page_error())
@@ -173,4 +201,5 @@ def pull_completeness(walk: DataFrame) -> DataFrame:
 def kept_records(attempts: DataFrame, walk: DataFrame, feed: str = PROJECT_FEED) -> DataFrame:
     """The object records of the pages that ``walk`` kept; repeats stay."""
     kept = walk.filter("outcome = 'kept'").select("request_id")
-    return object_records(attempts.filter("http_status = 200").join(kept, "request_id", "semi"), feed, checked=True)
+    pages = attempts.filter("http_status = 200").join(kept, "request_id", "semi")
+    return object_records(pages, feed, checked=True, with_text=True)

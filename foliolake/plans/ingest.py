@@ -31,9 +31,9 @@ def ingest_bronze(lake: Lakehouse, raw: DataFrame, progress: Progress | None = N
 def _with_origin(records: DataFrame) -> DataFrame:
     """Each record's JSON text as ``line``, with the pull and page it came from as two further members."""
     origin = F.to_json(F.struct(F.col("pull_id").alias("_pull_id"), F.col("page_offset").alias("_page_offset")))
-    unclosed = F.left("record_json", F.length("record_json") - 1)
-    extended = F.concat(unclosed, F.lit(","), F.substr(origin, F.lit(2)))
-    return records.select(F.when(F.col("record_json") == "{}", origin).otherwise(extended).alias("line"))
+    text = F.col("record_json")
+    extended = F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(origin, F.lit(2)))
+    return records.select(F.when(text.rlike(r"\A\{\s*\}"), origin).otherwise(extended).alias("line"))
 
 
 def ingest_projects(

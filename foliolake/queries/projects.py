@@ -12,7 +12,7 @@ from foliolake.operators.joins import lookup_join
 from foliolake.operators.portfolio import GOLD_KEYS
 from foliolake.plans import transform
 from foliolake.sources import tables
-from foliolake.sources.inputs import input_path, inspect_input, read_input
+from foliolake.sources.inputs import INPUT_SCHEMAS, input_path, inspect_input, read_input
 from foliolake.sources.lakehouse import Lakehouse
 
 PARSED_DATE_SQL = r"""CASE
@@ -67,7 +67,7 @@ def raw_value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
-    lake.register(tables.SILVER, input_path(data_dir, "projects"))
+    lake.register(tables.SILVER, input_path(data_dir, "projects"), INPUT_SCHEMAS["projects"])
     return lake
 
 

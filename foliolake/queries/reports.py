@@ -15,7 +15,7 @@ from foliolake.queries.ingest import PAGE_ENTRIES_SQL
 from foliolake.runtime import spread
 from foliolake.sources import tables
 from foliolake.sources.downloads import recorded_downloads
-from foliolake.sources.inputs import input_path, read_input
+from foliolake.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from foliolake.sources.lakehouse import Lakehouse
 
 COLLAPSED_TEXT_SQL = r"trim(regexp_replace(try(decode(content)), '[\s\pZ\x0B\x1C-\x1F\x85]+', ' ', 'g'), ' ')"
@@ -181,7 +181,7 @@ WHERE regexp_replace(chunk_id, '_[^_]*$', '') NOT IN (SELECT doc_id FROM fresh)"
 def chunk_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the index in line with new and revised reports, and show what happened to each stored chunk."""
     lake = Lakehouse.scratch(spark)
-    lake.register(tables.INDEX, input_path(data_dir, "chunk_vectors"))
+    lake.register(tables.INDEX, input_path(data_dir, "chunk_vectors"), INPUT_SCHEMAS["chunk_vectors"])
     index = indexing.sync_index(lake, read_input(spark, data_dir, "report_files"), hashed_term_counts)
     stored = index.select("chunk_id", "project_id", "text", F.array_size("embedding").alias("dims"))
     changes = lake.read(tables.INDEX_CHANGES, ["chunk_id", "change"])

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from foliolake.runtime import estimated_bytes
+
+FILE_BYTES_PER_TASK = 32 * 2**20
+
 
 def write_jsonl(rows: DataFrame, path: str, raw_column: str | None = None) -> None:
     """Write one JSON object per line to a new folder: each row, or the JSON text it holds in ``raw_column``."""
@@ -79,6 +83,9 @@ def write_files(files: DataFrame, folder: str) -> int:
 def read_files(spark: SparkSession, folder: str, pattern: str = "*.pdf") -> DataFrame:
     """``file_name`` and ``content`` of the matching files in ``folder``; percent-encoded names are decoded."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    # Spark gives a task about 32 files however small they are, which for small files means far too many tasks.
+    enough_to_balance = 16 * spark.sparkContext.defaultParallelism
+    files = files.coalesce(max(enough_to_balance, estimated_bytes(files) // FILE_BYTES_PER_TASK))
     name = F.substring_index("path", "/", -1)
     decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return files.select(F.coalesce(decoded, name).alias("file_name"), "content")

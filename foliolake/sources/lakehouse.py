@@ -123,10 +123,10 @@ class Lakehouse:
         make_folder(self.spark, folder)
         return self.spark.read.schema(HISTORY_SCHEMA).option("recursiveFileLookup", True).json(folder)
 
-    def register(self, table: str, path: str) -> DataFrame:
+    def register(self, table: str, path: str, schema: str | None = None) -> DataFrame:
         """Publish existing Parquet data as the table without copying it. Later writes leave it untouched."""
-        schema = self.spark.read.parquet(path).schema
-        return self._publish(table, "REGISTER", self._journal(table).read(), schema, [path], {}, None)
+        columns = StructType.fromDDL(schema) if schema else self.spark.read.parquet(path).schema
+        return self._publish(table, "REGISTER", self._journal(table).read(), columns, [path], {}, None)
 
     def write(
         self,

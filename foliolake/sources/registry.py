@@ -5,11 +5,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake.operators.encoding import Encoding
-from foliolake.operators.forest import ForestSettings, OutcomeModel
+from foliolake.operators.forest import Forest, ForestSettings, OutcomeModel
 from foliolake.sources.journal import Journal, make_folder
 from foliolake.sources.lakehouse import Lakehouse
 
@@ -34,7 +33,7 @@ def load_model(spark: SparkSession, path: str) -> OutcomeModel:
     inputs = Journal(spark, f"{path}/inputs").read()
     if inputs is None:
         raise LookupError(f"There is no complete model at {path}")
-    forest = RandomForestClassificationModel.read().session(spark).load(f"{path}/forest")
+    forest = Forest.stored(spark, f"{path}/forest")
     settings = ForestSettings(**inputs["settings"])
     return OutcomeModel(Encoding(**inputs["encoding"]), inputs["bin_edges"], forest, settings, inputs["n_train"])
 

@@ -1,7 +1,7 @@
 """Streams of the serving and access logs.
 
-Log rows may come days late and more than once, and none may be lost. So there is no watermark: the ids seen
-are kept as state, which hashes evenly, while the running results live in the table itself.
+Log rows may come days late and more than once, and none may be lost, so no watermark can bound Spark's state.
+The jobs therefore hold none: the ids seen lie in files by day, and the running results in the table itself.
 """
 
 from __future__ import annotations
@@ -12,17 +12,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliolake.functions.dates import period_number, utc_hour
+from foliolake.functions.dates import period_number, utc_date, utc_hour
 from foliolake.operators.audit import WRITE_SERVICE
 from foliolake.runtime import cached
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
-from foliolake.streaming.sink import start_stream
+from foliolake.streaming.sink import start_stream, stream_folder
 
 HOURLY_KEYS = ("endpoint_name", "hour_start")
 SESSION_GAP_SECONDS = 30 * 60
 
 
+def _first_deliveries(
+    lake: Lakehouse, table: str, arrived: DataFrame, key: str, time: str, progress: Progress
+) -> DataFrame:
+    """One copy of each arrived row that no earlier batch held.
+
+    Copies are equal in their ``time``, so only the ids of the days in this batch are looked at. Ids are noted
+    with their batch, and a batch that is repeated after a crash ignores its own.
+    """
+    folder, batch = f"{stream_folder(lake, table)}/seen", F.lit(progress["batch"])
+    dated = arrived.select(key, utc_date(time).alias("day")).withColumn("week", F.trunc("day", "week"))
+    ids = dated.distinct().sortWithinPartitions("week", "day").withColumn("batch", batch)
+    ids.write.parquet(folder, mode="append", partitionBy="week")
+    if not lake.exists(table):
+        return arrived.distinct()
+
+    week_by_day = dict(dated.select("day", "week").distinct().collect())
+    on_those_days = F.col("week").isin(*set(week_by_day.values())) & F.col("day").isin(*week_by_day)
+    seen = lake.spark.read.schema(ids.schema).parquet(folder).filter(on_those_days & (F.col("batch") != batch))
+    # Looking the batch up among the ids, not the reverse, lets Spark leave the larger side where it is.
+    repeats = seen.select(key).join(ids, key, "semi")
+    return arrived.distinct().join(repeats, key, "anti")
+
+
 def _sum_hours(usage: DataFrame) -> DataFrame:
     figures = [name for name in usage.columns if name not in HOURLY_KEYS]
     return usage.groupBy(*HOURLY_KEYS).agg(*(F.sum(name).alias(name) for name in figures))
@@ -40,12 +63,12 @@ def stream_hourly_usage(lake: Lakehouse, calls: DataFrame, interval: str | None
         F.coalesce("output_token_count", F.lit(0)).alias("output_tokens"),
     )
 
-    def write_batch(new_calls: DataFrame, progress: Progress) -> None:
-        with cached(_sum_hours(new_calls)) as hours:
+    def write_batch(arrived: DataFrame, progress: Progress) -> None:
+        new_calls = _first_deliveries(lake, tables.HOURLY_USAGE, arrived, "call_id", "hour_start", progress)
+        with cached(_sum_hours(new_calls.drop("call_id"))) as hours:
             lake.merge(tables.HOURLY_USAGE, hours, HOURLY_KEYS, combine=_sum_hours, progress=progress)
 
-    first_deliveries = single_calls.dropDuplicates(["call_id"]).drop("call_id")
-    return start_stream(lake, tables.HOURLY_USAGE, first_deliveries, write_batch, interval)
+    return start_stream(lake, tables.HOURLY_USAGE, single_calls, write_batch, interval)
 
 
 def _fuse(spans: DataFrame) -> DataFrame:
@@ -86,11 +109,11 @@ def stream_sessions(
     )
     join_sessions = partial(_join_sessions, gap_seconds=gap_seconds)
 
-    def write_batch(new_events: DataFrame, progress: Progress) -> None:
+    def write_batch(arrived: DataFrame, progress: Progress) -> None:
+        new_events = _first_deliveries(lake, tables.ACCESS_SESSIONS, arrived, "event_id", "session_start", progress)
         with cached(_fuse(new_events.withColumn("group", period_number("session_start", gap_seconds)))) as slots:
             earliest = slots.agg(F.unix_seconds(F.min("session_start")) - gap_seconds).first()[0]
             within_reach = F.col("session_end") >= F.timestamp_seconds(F.lit(earliest).cast("bigint"))
             lake.merge(tables.ACCESS_SESSIONS, slots, ["email"], join_sessions, within_reach, progress=progress)
 
-    first_deliveries = single_events.filter("email IS NOT NULL").dropDuplicates(["event_id"]).drop("event_id")
-    return start_stream(lake, tables.ACCESS_SESSIONS, first_deliveries, write_batch, interval)
+    return start_stream(lake, tables.ACCESS_SESSIONS, single_events.filter("email IS NOT NULL"), write_batch, interval)

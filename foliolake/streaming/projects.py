@@ -30,7 +30,7 @@ def stream_bronze(lake: Lakehouse, pages: DataFrame, interval: str | None = None
         with cached(spread(arrived).withColumn("reason", page_error())) as checked:
             if not already_applied(lake, tables.QUARANTINE, progress):
                 lake.append(tables.QUARANTINE, checked.filter("reason IS NOT NULL"), progress=progress)
-            records = object_records(checked.filter("reason IS NULL"), checked=True).select(
+            records = object_records(checked.filter("reason IS NULL"), checked=True, with_text=True).select(
                 "request_id",
                 "record_key",
                 "fetched_at",

@@ -9,20 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.sources.lakehouse import Lakehouse, Progress
 
-# Unless the session says otherwise, state lives on the executors' disks, since it may outgrow their memory.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def already_applied(lake: Lakehouse, table: str, progress: Progress) -> bool:
     """Whether ``table`` was last published with this batch's bookmark."""
     return lake.progress(table).get("batch") == progress["batch"]
 
 
+def stream_folder(lake: Lakehouse, table: str) -> str:
+    """Where the stream that feeds ``table`` keeps what it needs to resume."""
+    return f"{lake.root}/streams/{table}"
+
+
 def start_stream(
     lake: Lakehouse,
     table: str,
@@ -35,24 +32,13 @@ def start_stream(
     ``write_batch`` must publish ``table`` as its last step and pass the bookmark it is given. After a crash
     Spark repeats the last batch, and the bookmark shows whether that has already reached the table.
     """
-    spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        progress = {"batch": f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"}
-        if already_applied(lake, table, progress):
-            # Stateful operators only commit their state when the batch is read.
-            rows.write.format("noop").mode("append").save()
-        else:
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = {"batch": f"{query_id}/{batch_id}"}
+        if not already_applied(lake, table, progress):
             write_batch(rows, progress)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{lake.root}/streams/{table}")
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    try:
-        # A query copies the session's settings as it starts, so they can be put back right afterwards.
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return writer.start(checkpointLocation=f"{stream_folder(lake, table)}/checkpoint")

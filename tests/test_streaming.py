@@ -23,7 +23,6 @@ from foliolake.sources.registry import ModelRegistry
 from foliolake.streaming.logs import stream_hourly_usage, stream_sessions
 from foliolake.streaming.projects import stream_bronze, stream_scores, stream_silver
 from foliolake.streaming.reports import stream_best_passages, stream_chunks
-from foliolake.streaming.sink import STATE_SETTINGS
 from tests.support import assert_matches_sql, assert_same_rows, at, data_dir, downloads, table_of, tuples
 
 
@@ -95,10 +94,9 @@ def test_best_passages(spark, lake, folder, replay_roughly):
     assert_matches_sql(lake.read(tables.BEST_PASSAGES), folder, streams.STREAM_TOP_CHUNKS_SQL)
 
 
-def test_hourly_usage(spark, lake, folder, replay_roughly):
+def test_hourly_usage(lake, folder, replay_roughly):
     replay_roughly("endpoint_usage", lambda calls: stream_hourly_usage(lake, calls))
     assert_matches_sql(lake.read(tables.HOURLY_USAGE), folder, streams.STREAM_ENDPOINT_USAGE_HOURLY_SQL)
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_sessions(lake, folder, replay_roughly):
