@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
@@ -11,107 +12,230 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from foliolake.models.configured import configured_chat, configured_embedder
-from foliolake.operators.answering import sector_questions
+from foliolake.operators.answering import embed_questions, sector_questions
 from foliolake.operators.audit import table_history
-from foliolake.operators.documents import Extractor, form_feed_pages, python_extractor
+from foliolake.operators.documents import CHUNK_OVERLAP, CHUNK_SIZE, Extractor, form_feed_pages, python_extractor
 from foliolake.operators.embedding import embedding_health
 from foliolake.operators.forest import ForestSettings
 from foliolake.operators.paging import DOCUMENT_FEED, PagingRules
-from foliolake.operators.profiling import non_null_profile
+from foliolake.operators.profiling import non_null_profile, value_counts
 from foliolake.operators.retrieval import TOP_K
-from foliolake.plans import answers, dashboards, governance, indexing, training, transform, weekly
+from foliolake.plans import answers, dashboards, governance, indexing, search_index, training, transform, weekly
 from foliolake.plans.ingest import ingest_projects
 from foliolake.runtime import literal_rows
 from foliolake.session import get_session
 from foliolake.sources import tables
 from foliolake.sources.downloads import recorded_downloads, web_downloads
 from foliolake.sources.feed import read_paged_api
-from foliolake.sources.inputs import inspect_input, read_input
+from foliolake.sources.inputs import inspect_input, read_input, stream_input
 from foliolake.sources.lakehouse import Lakehouse
 from foliolake.sources.pdf import pdf_pages
+from foliolake.streaming.logs import stream_hourly_usage, stream_sessions
+from foliolake.streaming.projects import stream_bronze, stream_scores, stream_silver
+from foliolake.streaming.reports import stream_best_passages, stream_chunks
 
-Job = Callable[[Lakehouse, argparse.Namespace], DataFrame]
+Job = Callable[[Lakehouse, Namespace], DataFrame]
 
+# Each streaming job, the input table it watches and the table it keeps current.
+STREAMS = {
+    "bronze": (stream_bronze, "api_pages", tables.STREAMED_BRONZE),
+    "silver": (stream_silver, "projects_raw", tables.SILVER),
+    "scores": (stream_scores, "projects_raw", tables.STREAMED_SCORES),
+    "chunks": (stream_chunks, "report_files", tables.CHUNKS),
+    "passages": (stream_best_passages, "chunk_vectors", tables.BEST_PASSAGES),
+    "usage": (stream_hourly_usage, "endpoint_usage", tables.HOURLY_USAGE),
+    "sessions": (stream_sessions, "audit_events", tables.ACCESS_SESSIONS),
+}
 
-def _attempts(lake: Lakehouse, options: argparse.Namespace, rules: PagingRules) -> DataFrame:
-    if options.url:
-        return read_paged_api(literal_rows(lake.spark, [(1, options.url)], "pull_id bigint, url string"), rules)
-    return read_input(lake.spark, options.input, "api_pages")
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+ARGUMENTS = {
+    "--input": {"required": True, "help": "folder of the input tables"},
+    "source": {"help": "web address of the live search service, or a folder of input tables to replay"},
+    "--hits": {"type": int, "default": 30, "help": "how many reports to ask the live service for"},
+    "--pdf": {"action": "store_true", "help": "the reports are PDF files, not text"},
+    "--size": {"type": int, "default": CHUNK_SIZE, "help": "characters per chunk"},
+    "--overlap": {"type": int, "default": CHUNK_OVERLAP, "help": "characters that neighbouring chunks share"},
+    "--force": {"action": "store_true", "help": "rebuild the index even if it is filled"},
+    "--trees": {"type": int, "default": ForestSettings.trees, "help": "trees in the forest"},
+    "--depth": {"type": int, "default": ForestSettings.depth, "help": "greatest depth of a tree"},
+    "question": {"nargs": "+", "help": "one or more questions"},
+    "-k": {"type": int, "default": TOP_K, "help": "passages per question"},
+    "--after": {"type": _instant, "help": "cut-off for statements and access events; UTC by default"},
+    "--billing-since": {"type": date.fromisoformat, "help": "first day of the billing report"},
+    "--recent-rows": {"type": int, "help": "rows of each report on recent activity"},
+    "--endpoint-rows": {"type": int, "help": "usage rows per endpoint"},
+    "--job-id": {"help": "report on this job only"},
+    "--user": {"help": "report on this email only"},
+    "--endpoint": {"help": "report on this endpoint only"},
+    "--table": {"help": "report on this table only"},
+    "table": {"help": "a table, as layer.table"},
+    "name": {"choices": STREAMS, "help": "what to keep current"},
+    "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--run-id": {"help": "the run to start or resume; by default the current week"},
+}
+JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
+
+
+def _job(name: str, *arguments: str) -> Callable[[Job], Job]:
+    """Offer a function as a sub-command that takes these ``ARGUMENTS``. Its docstring is the help text."""
+
+    def register(job: Job) -> Job:
+        JOBS[name] = job, arguments
+        return job
+
+    return register
+
+
+def _is_live(source: str) -> bool:
+    return source.startswith(("http://", "https://"))
 
 
-def _extractor(options: argparse.Namespace) -> Extractor:
+def _attempts(lake: Lakehouse, source: str, rules: PagingRules) -> DataFrame:
+    if _is_live(source):
+        return read_paged_api(literal_rows(lake.spark, [(1, source)], "pull_id bigint, url string"), rules)
+    return read_input(lake.spark, source, "api_pages")
+
+
+def _extractor(options: Namespace) -> Extractor:
     return python_extractor(pdf_pages) if options.pdf else form_feed_pages
 
 
-def _ingest(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+def _questions(lake: Lakehouse, options: Namespace) -> DataFrame:
+    return literal_rows(lake.spark, enumerate(options.question, start=1), "question_id bigint, question string")
+
+
+def _writes(lake: Lakehouse, table: str | None) -> DataFrame:
+    return table_history(lake.history(), table).orderBy("table_name", "rank")
+
+
+@_job("ingest", "source")
+def _ingest(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Load the project feed into bronze."""
-    return non_null_profile(ingest_projects(lake, _attempts(lake, options, PagingRules())))
+    return non_null_profile(ingest_projects(lake, _attempts(lake, options.source, PagingRules())))
 
 
-def _transform(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("transform")
+def _transform(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Rebuild silver, gold and the feature table from bronze."""
     transform.run_transform(lake, lake.read(tables.BRONZE))
     return lake.read(tables.LOAD_CHECKS)
 
 
-def _dashboards(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("upsert")
+def _upsert(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Merge bronze into the existing silver table, keeping projects that the load lacks."""
+    transform.upsert_silver(lake, lake.read(tables.BRONZE))
+    return value_counts(lake.read(tables.SILVER_CHANGES), "change")
+
+
+@_job("dashboards")
+def _dashboards(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Refresh the dashboard's widgets and the app's panels from silver."""
     silver = lake.read(tables.SILVER)
     dashboards.refresh_dashboard(lake, silver)
     return dashboards.refresh_app_panels(lake, silver)
 
 
-def _train(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("train", "--trees", "--depth")
+def _train(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Train the outcome model with and without date features, and promote the honest one."""
     settings = ForestSettings(options.trees, options.depth)
     return training.compare_feature_sets(lake, lake.read(tables.FEATURES), settings=settings)
 
 
-def _evaluate(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("evaluate")
+def _evaluate(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Measure the champion on its test split."""
     return training.evaluate_stored_model(lake, lake.read(tables.FEATURES))
 
 
-def _score(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("score")
+def _score(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Score the active and proposed projects with the champion."""
     return training.score_open_projects(lake, lake.read(tables.SILVER))
 
 
-def _index(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("index", "source", "--hits", "--pdf", "--size", "--overlap", "--force")
+def _index(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Download, chunk and embed the reports, unless the index is already filled."""
-    pages = _attempts(lake, options, PagingRules(DOCUMENT_FEED, page_size=options.hits, max_offset=0, dead_in_a_row=1))
-    files = web_downloads() if options.url else recorded_downloads(read_input(lake.spark, options.input, "report_files"))
-    embedder = configured_embedder(lake.spark)
-    return embedding_health(indexing.build_report_index(lake, pages, files, embedder, _extractor(options), force=options.force))
+    spark, source = lake.spark, options.source
+    one_page = PagingRules(DOCUMENT_FEED, page_size=options.hits, max_offset=0, dead_in_a_row=1)
+    index = indexing.build_report_index(
+        lake,
+        _attempts(lake, source, one_page),
+        web_downloads() if _is_live(source) else recorded_downloads(read_input(spark, source, "report_files")),
+        configured_embedder(spark),
+        _extractor(options),
+        options.size,
+        options.overlap,
+        options.force,
+    )
+    return embedding_health(index)
+
+
+@_job("sync", "--input", "--pdf", "--size", "--overlap")
+def _sync(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Bring the index in line with new and revised reports."""
+    attempts, embedder = read_input(lake.spark, options.input, "report_files"), configured_embedder(lake.spark)
+    indexing.sync_index(lake, attempts, embedder, _extractor(options), options.size, options.overlap)
+    return _writes(lake, tables.INDEX)
+
+
+@_job("repair")
+def _repair(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Embed again the chunks whose vector is missing or unusable."""
+    return embedding_health(indexing.repair_index(lake, configured_embedder(lake.spark)))
+
 
+@_job("cells")
+def _cells(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Sort the index into cells, so that a search can skip most of it."""
+    search_index.build_search_index(lake, lake.read(tables.INDEX))
+    return lake.read(tables.SEARCH_CELLS, ["cell", "n_chunks"])
 
-def _ask(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+
+@_job("search", "question", "-k")
+def _search(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Find near-best chunks for questions in the stored cells."""
+    questions = embed_questions(_questions(lake, options), configured_embedder(lake.spark))
+    return search_index.search_stored_index(lake, questions, options.k).orderBy("question_id", "rank")
+
+
+@_job("ask", "question", "-k")
+def _ask(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Answer questions from the report index."""
-    spark = lake.spark
-    questions = literal_rows(spark, enumerate(options.question, start=1), "question_id bigint, question string")
-    answered = answers.run_answering(
-        lake, questions, lake.read(tables.INDEX), configured_chat(spark), configured_embedder(spark), options.k
-    )
+    questions, index = _questions(lake, options), lake.read(tables.INDEX)
+    chat, embedder = configured_chat(lake.spark), configured_embedder(lake.spark)
+    answered = answers.run_answering(lake, questions, index, chat, embedder, options.k)
     return answered.orderBy("question_id").select("question", "outcome", "answer", "sources", "error")
 
 
-def _brief(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("brief", "-k")
+def _brief(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Put each sector's completion figures beside what the reports say about it."""
     features, index = lake.read(tables.FEATURES), lake.read(tables.INDEX)
     chat, embedder = configured_chat(lake.spark), configured_embedder(lake.spark)
-    return answers.brief_sectors(lake, features, sector_questions(features), index, chat, embedder).drop("question_id")
+    briefings = answers.brief_sectors(lake, features, sector_questions(features), index, chat, embedder, options.k)
+    return briefings.drop("question_id")
 
 
-def _grade(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("grade", "--input", "-k")
+def _grade(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Answer the golden questions and have the judge grade them."""
     spark = lake.spark
     golden, index = read_input(spark, options.input, "golden_questions"), lake.read(tables.INDEX)
     chat, judge = configured_chat(spark), configured_chat(spark, "judge")
-    answers.evaluate_answers(lake, golden, index, chat, judge, configured_embedder(spark))
+    answers.evaluate_answers(lake, golden, index, chat, judge, configured_embedder(spark), options.k)
     return lake.read(tables.ANSWER_GRADE_MEANS)
 
 
-def _audit(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("audit", "--input", *(f"--{field.name.replace('_', '-')}" for field in fields(governance.AuditOptions)))
+def _audit(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Produce the ten governance reports from the platform's logs."""
     logs = {name: inspect_input(lake.spark, options.input, name) for name in governance.LOG_COLUMNS}
     given = {field.name: getattr(options, field.name) for field in fields(governance.AuditOptions)}
@@ -119,14 +243,36 @@ def _audit(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     return governance.run_audit_reports(lake, logs, chosen)
 
 
-def _history(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("stream", "name", "--input", "--interval", "--pdf")
+def _stream(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Work off the files that have arrived in an input table since the last time."""
+    start, watched, kept = STREAMS[options.name]
+    inputs = [stream_input(lake.spark, options.input, watched)]
+    if start is stream_best_passages:
+        inputs.insert(0, read_input(lake.spark, options.input, "golden_questions"))
+    elif start is stream_chunks:
+        inputs.append(_extractor(options))
+    start(lake, *inputs, interval=options.interval).awaitTermination()
+    return _writes(lake, kept)
+
+
+@_job("compact", "table")
+def _compact(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Rewrite a table that many appends or merges have left in small files."""
+    lake.compact(options.table)
+    return _writes(lake, options.table)
+
+
+@_job("history", "--table")
+def _history(lake: Lakehouse, options: Namespace) -> DataFrame:
     """List the writes to this lakehouse's own tables."""
-    return table_history(lake.history(), options.table).orderBy("table_name", "rank")
+    return _writes(lake, options.table)
 
 
-def _weekly(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+@_job("weekly", "--input", "--run-id", "--pdf", "--trees", "--depth", "--force")
+def _weekly(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Run or resume the whole weekly refresh."""
-    spark = lake.spark
+    spark, run_id = lake.spark, options.run_id or f"{datetime.now(UTC):%G-W%V}"
     settings = weekly.WeeklySettings(
         configured_embedder(spark),
         configured_chat(spark),
@@ -135,64 +281,22 @@ def _weekly(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
         ForestSettings(options.trees, options.depth),
         options.force,
     )
-    weekly.run_weekly_refresh(lake, options.input, options.run_id, settings)
-    return weekly.refresh_summary(lake, options.run_id)
-
-
-def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+    weekly.run_weekly_refresh(lake, options.input, run_id, settings)
+    return weekly.refresh_summary(lake, run_id)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="foliolake")
     parser.add_argument("--root", required=True, help="folder or URI of the lakehouse")
+    parser.add_argument("--namespace", help="also show the tables in Spark's catalog, as <namespace>_<layer>.<table>")
     parser.add_argument("--rows", type=int, default=40, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="job")
-
-    def command(name: str, job: Job, needs_input: bool = False) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__)
-        added.set_defaults(job=job)
-        if needs_input:
-            added.add_argument("--input", required=True, help="folder of the input tables")
-        return added
-
-    ingest = command("ingest", _ingest)
-    command("transform", _transform)
-    command("dashboards", _dashboards)
-    train = command("train", _train)
-    command("evaluate", _evaluate)
-    command("score", _score)
-    index = command("index", _index)
-    ask = command("ask", _ask)
-    command("brief", _brief)
-    command("grade", _grade, needs_input=True)
-    audit = command("audit", _audit, needs_input=True)
-    history = command("history", _history)
-    refresh = command("weekly", _weekly, needs_input=True)
-
-    for pulling in (ingest, index):
-        source = pulling.add_mutually_exclusive_group(required=True)
-        source.add_argument("--input", help="folder of the input tables, to replay recorded requests")
-        source.add_argument("--url", help="address of the live search service")
-    for fitting in (train, refresh):
-        fitting.add_argument("--trees", type=int, default=ForestSettings.trees)
-        fitting.add_argument("--depth", type=int, default=ForestSettings.depth)
-    for extracting in (index, refresh):
-        extracting.add_argument("--pdf", action="store_true", help="the reports are PDF files, not text")
-        extracting.add_argument("--force", action="store_true", help="rebuild the index even if it is filled")
-    index.add_argument("--hits", type=int, default=30, help="how many reports to ask the live service for")
-    ask.add_argument("question", nargs="+")
-    ask.add_argument("-k", type=int, default=TOP_K, help="passages per question")
-    audit.add_argument("--after", type=_instant, help="cut-off for statements and access events; UTC by default")
-    audit.add_argument("--billing-since", type=date.fromisoformat)
-    for limit in ("--recent-rows", "--endpoint-rows"):
-        audit.add_argument(limit, type=int)
-    for subject in ("--job-id", "--user", "--endpoint", "--table"):
-        audit.add_argument(subject)
-    history.add_argument("--table")
-    refresh.add_argument("--run-id", default=f"{datetime.now(UTC):%G-W%V}", help="by default the current week")
+    for name, (job, arguments) in JOBS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument in arguments:
+            command.add_argument(argument, **ARGUMENTS[argument])
     return parser
 
 
@@ -201,6 +305,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foliolake").setLevel(logging.INFO)
-    lake = Lakehouse(get_session(), options.root)
+    lake = Lakehouse(get_session(), options.root, options.namespace)
     lake.create_layers()
     options.job(lake, options).show(options.rows, truncate=False)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Up to 308 digits before the point, so that the value is always a finite double.
 DECIMAL_PATTERN = r"\A-?0*[0-9]{1,308}(?:\.[0-9]+)?\z"
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
+# Two to this power is the smallest positive double.
+SMALLEST_EXPONENT = -1074
 
 
 def parse_amount(text: Column) -> Column:
@@ -40,6 +42,12 @@ def billions(dollars: Column) -> Column:
     return rounded_ratio(dollars, F.lit(1e9), 2)
 
 
+def leading_bits(number: Column, bits: int) -> Column:
+    """``number`` rounded down to its first ``bits`` binary digits, whatever its magnitude."""
+    unit = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.abs(number))) - (bits - 1), F.lit(SMALLEST_EXPONENT)))
+    return F.floor(number / unit) * unit
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """The unrounded quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

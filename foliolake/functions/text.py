@@ -7,18 +7,18 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the separators U+001C to U+001F, for use in a character class.
-WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
+# A run of Unicode white space and of the separators U+001C to U+001F.
+GAP_PATTERN = r"[\p{IsWhite_Space}\x1C-\x1F]+"
 
 
 def collapse_whitespace(text: Column) -> Column:
     """Replace every run of white space by one space and trim both ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, GAP_PATTERN, " "))
 
 
 def is_blank(text: Column) -> Column:
-    """True for null, empty and all-white-space text."""
-    return text.isNull() | ~text.rlike(f"[^{WHITE_SPACE}]")
+    """True for null and for text with nothing but Unicode white space."""
+    return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
 
 
 def window_step(size: int, overlap: int) -> int:

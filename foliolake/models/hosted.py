@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.error import HTTPError, URLError
 from urllib.parse import urlsplit
 
 from foliolake.sources.http import post_json
@@ -13,15 +16,24 @@ from foliolake.sources.http import post_json
 # Takes the URL, the request, the headers and a time-out, and returns the decoded response.
 Transport = Callable[[str, Mapping[str, Any], Mapping[str, str], float], Mapping[str, Any]]
 
+# The statuses by which a service says that it is busy or down, rather than that the request is at fault.
+PASSING_STATUSES = (429, 502, 503, 504)
+
 
 @dataclass(frozen=True)
 class HostedModel:
-    """An endpoint. Executors read its token from their environment, so no plan or log ever holds it."""
+    """An endpoint. Executors read its token from their environment, so no plan or log ever holds it.
+
+    A busy or unreachable service gets ``attempts`` tries and then raises ``ConnectionError``. The waits start
+    at about ``backoff`` seconds and double; they vary so that a thousand tasks don't come back together.
+    """
 
     url: str
     model: str | None = None
     token_variable: str = "FOLIOLAKE_API_TOKEN"
     timeout: float = 120
+    attempts: int = 3
+    backoff: float = 1.0
     transport: Transport = post_json
 
     @property
@@ -33,7 +45,17 @@ class HostedModel:
         token = os.environ.get(self.token_variable)
         headers = {"Authorization": f"Bearer {token}"} if token else {}
         named = {**request, "model": self.model} if self.model else request
-        return self.transport(self.url, named, headers, self.timeout)
+        failure = None
+        for attempt in range(self.attempts):
+            if failure:
+                time.sleep(self.backoff * 2 ** (attempt - 1) * random.uniform(0.75, 1.25))
+            try:
+                return self.transport(self.url, named, headers, self.timeout)
+            except (URLError, ConnectionError) as error:
+                if isinstance(error, HTTPError) and error.code not in PASSING_STATUSES:
+                    raise
+                failure = error
+        raise ConnectionError(f"{self.name} is unavailable: {failure}")
 
 
 class HostedEmbedder(HostedModel):

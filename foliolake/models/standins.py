@@ -45,7 +45,8 @@ def word_overlap_judge(prompt: str, max_tokens: int) -> str:
         words = set(_tokens(expected))
         return 1 + 4 * len(words & set(_tokens(answer))) // max(len(words), 1)
 
-    return json.dumps({"relevance": grade(question), "correctness": grade(reference), "rationale": "Graded by word overlap."})
+    grades = {"relevance": grade(question), "correctness": grade(reference)}
+    return json.dumps({**grades, "rationale": "Graded by word overlap."})
 
 
 def offline_service(url: str, request: Mapping[str, Any], headers: Mapping[str, str], timeout: float) -> dict:

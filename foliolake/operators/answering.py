@@ -112,6 +112,7 @@ def answer_questions(
     embedder: Embedder | None = None,
     k: int = TOP_K,
     max_tokens: int = ANSWER_TOKENS,
+    template: str = ANSWER_TEMPLATE,
     width: int = EMBEDDING_WIDTH,
 ) -> DataFrame:
     """Every question with its ``outcome``, ``passages``, ``chunk_ids``, ``sources``, ``answer`` and ``error``.
@@ -134,14 +135,15 @@ def answer_questions(
         .join(contexts, "question_id", "left")
         .withColumns({**nothing_found, "context": F.coalesce("context", F.when(F.col("outcome") == "answered", ""))})
     )
-    answers = generate_text(build_prompts(informed).drop("context"), generator, max_tokens)
+    answers = generate_text(build_prompts(informed, template).drop("context"), generator, max_tokens)
     return answers.withColumn("outcome", F.when(F.col("error").isNull(), F.col("outcome")).otherwise("failed"))
 
 
 def sector_questions(features: DataFrame, template: str = SECTOR_QUESTION_TEMPLATE) -> DataFrame:
     """The standard question about every sector, still to be embedded."""
     sectors = features.selectExpr("primary_sector AS sector").distinct()
-    return sectors.select(F.xxhash64("sector").alias("question_id"), fill_template(template).alias("question"), "sector")
+    question = fill_template(template).alias("question")
+    return sectors.select(F.xxhash64("sector").alias("question_id"), question, "sector")
 
 
 def hybrid_query(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.dates import utc_date, whole_seconds_between
 from foliolake.functions.numbers import rounded_ratio
 from foliolake.operators.profiling import percentile_profile
-from foliolake.operators.ranking import running_totals, top_per_group, top_rows
+from foliolake.operators.ranking import running_totals, sort_all, top_per_group, top_rows
 
 # The service under which the access log records table writes.
 WRITE_SERVICE = "commits"
@@ -31,9 +31,8 @@ def _only(rows: DataFrame, column: str, value: str | None) -> DataFrame:
 def _period_durations(periods: DataFrame, name_column: str) -> DataFrame:
     times = ["period_start_time", "period_end_time"]
     minutes = rounded_ratio(whole_seconds_between(*times), F.lit(60), 1).alias("duration_mins")
-    return periods.select("job_id", "run_id", name_column, "result_state", *times, minutes).orderBy(
-        "job_id", "period_start_time", "run_id"
-    )
+    durations = periods.select("job_id", "run_id", name_column, "result_state", *times, minutes)
+    return sort_all(durations, ["job_id", "period_start_time", "run_id"])
 
 
 def job_run_durations(timeline: DataFrame, job_id: str | None = None) -> DataFrame:
@@ -108,7 +107,7 @@ def usage_by_run_outcome(billing: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def recent_queries(history: DataFrame, after: datetime, user: str | None = None, n: int = 20) -> DataFrame:
     """Each user's ``n`` newest statements that started strictly after the cut-off."""
-    recent = _only(history, "executed_by", user).filter(F.col("executed_by").isNotNull() & (F.col("start_time") > after))
+    recent = _only(history, "executed_by", user).filter("executed_by IS NOT NULL").filter(F.col("start_time") > after)
     return top_per_group(recent, ["executed_by"], [F.desc("start_time"), F.desc("statement_id")], n).select(
         "executed_by", "rank", "statement_id", "statement_text", "total_duration_ms", "execution_status", "start_time"
     )
@@ -213,5 +212,6 @@ def table_history(writes: DataFrame, table: str | None = None) -> DataFrame:
 def layer_history(writes: DataFrame, tables: Sequence[str] = LAYER_TABLES) -> DataFrame:
     """The writes to ``tables`` as one timeline, tagged with their layer, newest first."""
     layer = F.substring_index("table_name", ".", 1).alias("layer")
-    chosen = writes.filter(F.col("table_name").isin(*tables)).orderBy(F.desc("committed_at"), F.desc("version"))
-    return chosen.select(layer, "operation", "committed_at", "user_name")
+    chosen = writes.filter(F.col("table_name").isin(*tables))
+    timeline = chosen.select(layer, "operation", "committed_at", "user_name", "version")
+    return sort_all(timeline, [F.desc("committed_at"), F.desc("version")]).drop("version")

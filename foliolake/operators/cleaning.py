@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import parse_date
 from foliolake.functions.numbers import parse_amount
-from foliolake.operators.ranking import dedupe
-from foliolake.runtime import require_columns
+from foliolake.operators.ranking import dedupe, running_totals
+from foliolake.runtime import quoted, require_columns
 
 # Each silver column and the feed field it comes from.
 FIELD_MAPPING = {
@@ -29,6 +29,8 @@ SILVER_COLUMNS = tuple(FIELD_MAPPING)
 DATE_COLUMNS = ("approval_date", "closing_date")
 AMOUNT_COLUMNS = ("commitment_usd",)
 INGESTED_AT = "_ingested_at"
+# One task may sort a project's history as long as there have been no more loads than this.
+MAX_LOADS_PER_TASK = 100_000
 
 
 def parse_dates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -52,7 +54,7 @@ def clean_records(bronze: DataFrame, mapping: Mapping[str, str] = FIELD_MAPPING)
     """Rename and type every bronze record that has an id. Its load time stays as ``loaded_at``."""
     require_columns(bronze, [*mapping.values(), INGESTED_AT], "Bronze")
     renamed = bronze.selectExpr(
-        *(f"`{mapping[name]}` AS {name}" for name in SILVER_COLUMNS), f"{INGESTED_AT} AS loaded_at"
+        *(f"{quoted(mapping[name])} AS {name}" for name in SILVER_COLUMNS), f"{INGESTED_AT} AS loaded_at"
     )
     return coerce_numeric(parse_dates(renamed.filter("project_id != ''"), DATE_COLUMNS), AMOUNT_COLUMNS)
 
@@ -101,21 +103,43 @@ def rejected_values(bronze: DataFrame, mapping: Mapping[str, str] = FIELD_MAPPIN
     )
 
 
+def _opens_spell(status_before: Column) -> Column:
+    """1 where the status changes. It is wrapped in a struct, so that a null status differs from none."""
+    return (~F.struct("status").eqNullSafe(status_before)).cast("int")
+
+
+def _fold_spells(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("project_id", "spell_no", "status").agg(
+        F.min("loaded_at").alias("valid_from"), F.count("*").alias("n_loads")
+    )
+
+
+def _spells_within_tasks(observations: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("project_id").orderBy("loaded_at")
+    marked = observations.withColumn("opens", _opens_spell(F.lag(F.struct("status")).over(in_time)))
+    spells = _fold_spells(marked.withColumn("spell_no", F.sum("opens").over(in_time)))
+    in_order = Window.partitionBy("project_id").orderBy("spell_no")
+    return spells.withColumn("valid_to", F.lead("valid_from").over(in_order))
+
+
+def _spells_across_tasks(observations: DataFrame) -> DataFrame:
+    """The same without a window per project: rows are numbered in parallel and find their neighbour by a join."""
+    loads = running_totals(observations, ["loaded_at"], {"load_no": F.lit(1)}, ["project_id"])
+    earlier = loads.selectExpr("project_id", "load_no + 1 AS load_no", "struct(status) AS before")
+    paired = loads.join(earlier, ["project_id", "load_no"], "left")
+    opened = {"spell_no": _opens_spell(F.col("before"))}
+    spells = _fold_spells(running_totals(paired, ["loaded_at"], opened, ["project_id"]))
+    following = spells.selectExpr("project_id", "spell_no - 1 AS spell_no", "valid_from AS valid_to")
+    return spells.join(following, ["project_id", "spell_no"], "left")
+
+
 def status_spells(records: DataFrame) -> DataFrame:
     """The spans of time in which each project held a status, from cleaned records of successive loads.
 
-    Records are first reduced to one per project and load, so a project's window never holds more rows than
-    there were loads, however often it was listed.
+    Records are first reduced to one per project and load, however often a project was listed. If there have
+    been very many loads, as when bronze is fed by a stream, even one project's history is shared among tasks.
     """
     observations = records.groupBy("project_id", "loaded_at").agg(F.max("status").alias("status"))
-    in_time = Window.partitionBy("project_id").orderBy("loaded_at")
-    status = F.struct("status")
-    opens_spell = ~status.eqNullSafe(F.lag(status).over(in_time))
-    spells = (
-        observations.withColumn("opens_spell", opens_spell.cast("int"))
-        .withColumn("spell_no", F.sum("opens_spell").over(in_time).cast("int"))
-        .groupBy("project_id", "spell_no", "status")
-        .agg(F.min("loaded_at").alias("valid_from"), F.count("*").alias("n_loads"))
-    )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("project_id").orderBy("spell_no"))
-    return spells.select("project_id", "spell_no", "status", "valid_from", valid_to.alias("valid_to"), "n_loads")
+    few_loads = records.agg(F.approx_count_distinct("loaded_at")).first()[0] <= MAX_LOADS_PER_TASK
+    spells = _spells_within_tasks(observations) if few_loads else _spells_across_tasks(observations)
+    return spells.select("project_id", F.col("spell_no").cast("int"), "status", "valid_from", "valid_to", "n_loads")

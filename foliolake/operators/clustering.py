@@ -61,12 +61,20 @@ def _add_to_cells(sums: np.ndarray, units: np.ndarray, cells: np.ndarray) -> Non
         sums[cell] += units[cells == cell].sum(axis=0)
 
 
-def _distinct_sample(vectors: DataFrame, size: int, width: int) -> np.ndarray:
-    """Up to ``size`` distinct unit vectors: those with the lowest hash. Only hashes are shuffled to find them."""
-    hashed = vectors.filter(vector_state(F.col("embedding"), width) == "ok").withColumn("hash", F.xxhash64("embedding"))
-    cut = hashed.select("hash").distinct().orderBy("hash").limit(size).agg(F.max("hash")).scalar()
-    sample = dedupe(hashed.filter(F.col("hash") <= cut), ["hash"], ["hash"]).toArrow().sort_by("hash")
-    matrix = sample["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
+def _seed_candidates(vectors: DataFrame, size: int, width: int) -> np.ndarray:
+    """Up to ``size`` distinct unit vectors: those with the lowest hash.
+
+    Only a narrow range of hashes is shuffled to find them. It widens if copies and broken vectors leave too few.
+    """
+    drawn = vectors.withColumn("draw", F.xxhash64("embedding") / 2.0**64 + 0.5)
+    reach = 2 * size / max(vectors.count(), 1)
+    while True:
+        in_reach = drawn.filter((F.col("draw") <= reach) & (vector_state(F.col("embedding"), width) == "ok"))
+        found = dedupe(in_reach, ["draw"], ["draw"]).orderBy("draw").limit(size).toArrow()
+        if found.num_rows == size or reach >= 1:
+            break
+        reach *= 16
+    matrix = found["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
     return matrix / row_norms(matrix)[:, None]
 
 
@@ -134,7 +142,7 @@ def fit_cells(
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"The number of cells must lie from 1 to {MAX_CELLS}, not {n_cells}")
     vectors = index.select("embedding")
-    sample = _distinct_sample(vectors, min(SEED_SAMPLE_PER_CELL * n_cells, MAX_SEED_SAMPLE), width)
+    sample = _seed_candidates(vectors, min(SEED_SAMPLE_PER_CELL * n_cells, MAX_SEED_SAMPLE), width)
     if not len(sample):
         return Cells(sample, sample, np.zeros(0, np.int64))
     cells, _ = _regroup(vectors, _seed_centres(sample, n_cells, seed), None)

@@ -74,8 +74,11 @@ def python_extractor(read_pages: Callable[[bytes], Sequence[str | None]]) -> Ext
     """Make an extractor of a function from bytes to pages. A file on which it raises is unreadable."""
 
     def pages_or_none(content: bytes | None) -> list[str] | None:
+        if content is None:
+            return None
         try:
-            return None if content is None else [(page or "").encode(errors="replace").decode() for page in read_pages(content)]
+            # Parsers let lone surrogates through, which no Spark string can hold.
+            return [(page or "").encode(errors="replace").decode() for page in read_pages(content)]
         except Exception:
             return None
 
@@ -117,7 +120,8 @@ def chunk_text(
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in documents.columns if name != "text"]
-    windows = documents.select(*others, explode(character_windows(F.col("text"), size, overlap)).alias("_number", "text"))
+    numbered = explode(character_windows(F.col("text"), size, overlap)).alias("_number", "text")
+    windows = documents.select(*others, numbered)
     chunk_id = F.concat("doc_id", F.lit("_"), F.col("_number").cast("string"))
     return windows.select(*others, chunk_id.alias("chunk_id"), "text")
 
@@ -148,6 +152,7 @@ def compare_chunk_sizes(documents: DataFrame, sizes: Sequence[int], overlap: int
         return F.struct((state["start"] + length + 1).alias("start"), (state["cut"] + is_cut.cast("int")).alias("cut"))
 
     starts = F.sequence(F.lit(0), n_chars - 1, step)
+    stored_chars = F.aggregate(starts, zero, lambda total, start: total + F.least(size, n_chars - start))
     sentences = F.aggregate("sentence_lengths", F.struct(zero.alias("start"), zero.alias("cut")), pass_sentence)
     return (
         measured.filter(n_chars > 0)
@@ -156,7 +161,7 @@ def compare_chunk_sizes(documents: DataFrame, sizes: Sequence[int], overlap: int
             "doc_id",
             "chunk_size",
             F.ceil(n_chars / step).alias("n_chunks"),
-            F.aggregate(starts, zero, lambda total, start: total + F.least(size, n_chars - start)).alias("stored_chars"),
+            stored_chars.alias("stored_chars"),
             F.size("sentence_lengths").cast("bigint").alias("n_sentences"),
             sentences["cut"].alias("n_cut"),
         )

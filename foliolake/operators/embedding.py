@@ -21,7 +21,10 @@ HEALTH_SALTS = 4096
 
 
 def _embed_batch(embedder: Embedder, texts: Sequence[str | None]) -> list[tuple[np.ndarray | None, str | None]]:
-    """A vector or an error for each text. A failed batch is halved until the texts at fault stand alone."""
+    """A vector or an error for each text.
+
+    A refused batch is halved until the texts at fault stand alone. If the service is down, no text is at fault.
+    """
     try:
         if None in texts:
             raise ValueError("there is no text to embed")
@@ -30,8 +33,8 @@ def _embed_batch(embedder: Embedder, texts: Sequence[str | None]) -> list[tuple[
             raise ValueError(f"the model returned shape {vectors.shape} for {len(texts)} texts")
         return [(vector, None) for vector in vectors]
     except Exception as error:
-        if len(texts) == 1:
-            return [(None, describe_failure(error))]
+        if len(texts) == 1 or isinstance(error, ConnectionError):
+            return [(None, describe_failure(error))] * len(texts)
     half = len(texts) // 2
     return _embed_batch(embedder, texts[:half]) + _embed_batch(embedder, texts[half:])
 

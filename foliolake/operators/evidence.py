@@ -11,10 +11,11 @@ from foliolake.functions.numbers import sum_or_zero
 from foliolake.operators.features import CLASS_NAMES
 from foliolake.operators.joins import lookup_join
 from foliolake.operators.portfolio import GOLD_KEYS
+from foliolake.runtime import fits_broadcast, spread, stash
 
 PROJECT_ATTRIBUTES = ("country", "region", "primary_sector", "status", "commitment_usd")
 # A project id in running text: P and six or more digits, not part of a longer word or number.
-CITATION_PATTERN = r"(?<![A-Za-z0-9])P[0-9]{6,}+(?![A-Za-z])"
+CITATION_PATTERN = r"P(?<![A-Za-z0-9]P)[0-9]{6,}+(?![A-Za-z])"
 
 
 def link_evidence(
@@ -22,6 +23,9 @@ def link_evidence(
 ) -> DataFrame:
     """Attach project ``attributes`` to chunks or search hits; ``linked`` says whether the project was found."""
     lookup = projects.select("project_id", F.lit(True).alias("linked"), *attributes)
+    if not fits_broadcast(lookup):
+        # Most projects have no report. The others may well fit, and then no chunk has to be shuffled.
+        lookup = stash(lookup.join(chunks.select("project_id").distinct(), "project_id", "semi"))
     joined = lookup_join(chunks, lookup, ["project_id"], spread_by="chunk_id", how=how)
     return joined.select(*chunks.columns, F.col("linked").isNotNull().alias("linked"), *attributes)
 
@@ -42,12 +46,15 @@ def report_coverage(projects: DataFrame, chunks: DataFrame) -> DataFrame:
 def check_citations(answers: DataFrame, chunks: DataFrame, key: str, column: str = "answer") -> DataFrame:
     """Per answer, the project ids it cites, those among them that no chunk supports, and a verdict."""
     text, project_id = F.col(column), F.col("project_id")
-    citations = answers.select(
+    citations = spread(answers.select(key, column)).select(
         key,
         text.isNotNull().alias("answered"),
         F.explode_outer(F.array_distinct(F.regexp_extract_all(text, F.lit(CITATION_PATTERN), 0))).alias("project_id"),
     )
     indexed = chunks.select("project_id").distinct().withColumn("indexed", F.lit(True))
+    if not fits_broadcast(indexed):
+        # Stored, the ids show their real size, and a search for hot projects needn't read the answers again.
+        indexed, citations = stash(indexed), stash(citations)
     lists = (
         lookup_join(citations, indexed, ["project_id"], spread_by=key)
         .groupBy(key, "answered")

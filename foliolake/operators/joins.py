@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.runtime import estimated_bytes, literal_rows
+from foliolake.runtime import fits_broadcast, literal_rows
 
 # Hot keys are cut into pieces of this part of an average partition, since a few pieces will land together.
 PIECES_PER_PARTITION = 8
@@ -15,12 +15,6 @@ PIECES_PER_PARTITION = 8
 MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hash of each key that needs splitting, with its number of pieces."""
     counts = rows.select(key_hash.alias("key")).rollup("key").count()

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.operators.joins import lookup_join
-from foliolake.runtime import scratch_path, spread, write_parquet
+from foliolake.runtime import spread, stash_measured
+
+# Up to this many paths, joining them with themselves is cheap however they interlock.
+FEW_PATHS = 50_000
+# Paths count as chain-like while each hop of depth adds no more than this many per link.
+CHAIN_GROWTH = 2
 
 
 def table_links(writes: DataFrame) -> DataFrame:
@@ -14,28 +19,34 @@ def table_links(writes: DataFrame) -> DataFrame:
     return writes.select("table_name", F.explode("source_tables").alias("upstream_table"))
 
 
+def _store_shortest(paths: DataFrame, depth: int) -> tuple[DataFrame, dict[str, int]]:
+    """The shortest path of each pair, with the number of ``paths`` and of those ``at_full_depth``."""
+    shortest = (
+        paths.filter("table_name != upstream_table")
+        .groupBy("table_name", "upstream_table")
+        .agg(F.min("hops").alias("hops"))
+    )
+    return stash_measured(shortest, {"paths": F.count("*"), "at_full_depth": F.count_if(F.col("hops") == depth)})
+
+
 def upstream_closure(links: DataFrame) -> DataFrame:
     """Every table with each table it can be reached from, and the fewest ``hops`` between them.
 
-    Each pass doubles the depth that is known, so a chain of a thousand tables takes ten. A longer shortest
-    path begins with one of exactly the known depth, so only those pairs are extended. Every pass is stored in
-    the shared folder, and cycles end by themselves because they never give a shorter path.
+    A longer shortest path begins with one of exactly the known depth, so each pass extends only those. Where
+    tables form chains, they are extended by all known paths, which doubles the depth: a chain of a thousand
+    takes ten passes. In a dense web that would reach each pair over countless routes, so there the stride
+    stops growing. Every pass is stored, and cycles end by themselves because they never give a shorter path.
     """
-    spark = links.sparkSession
-    paths, depth = links.withColumn("hops", F.lit(1)), 1
-    while True:
-        shortest = (
-            paths.filter("table_name != upstream_table")
-            .groupBy("table_name", "upstream_table")
-            .agg(F.min("hops").alias("hops"))
-        )
-        folder, at_full_depth = scratch_path(spark), F.col("hops") == depth
-        measured = write_parquet(shortest, folder, {"extendable": F.count_if(at_full_depth)})
-        known = spark.read.schema(shortest.schema).parquet(folder)
-        if not measured["extendable"]:
-            return known
-
-        first_legs = spread(known.filter(at_full_depth).selectExpr("table_name", "upstream_table AS via"))
-        second_legs = known.selectExpr("table_name AS via", "upstream_table", f"hops + {depth} AS hops")
+    known, counts = _store_shortest(links.withColumn("hops", F.lit(1)), 1)
+    n_links, depth, strides, stride = counts["paths"], 1, known, 1
+    while counts["at_full_depth"]:
+        if counts["paths"] <= max(FEW_PATHS, CHAIN_GROWTH * depth * n_links):
+            strides, stride = known, depth
+        first_legs = known.filter(F.col("hops") == depth).selectExpr("table_name", "upstream_table AS via")
+        second_legs = strides.selectExpr("table_name AS via", "upstream_table", f"hops + {depth} AS hops")
+        if counts["paths"] > FEW_PATHS:
+            first_legs = spread(first_legs)
         longer = lookup_join(first_legs, second_legs, ["via"], spread_by="table_name", how="inner")
-        paths, depth = known.unionByName(longer.drop("via")), 2 * depth
+        depth += stride
+        known, counts = _store_shortest(known.unionByName(longer.drop("via")), depth)
+    return known

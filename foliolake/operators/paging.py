@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.functions.json_text import is_json_object, is_object, json_type, member_entries, string_value, text_member
+from foliolake.functions.json_text import (
+    is_json_object,
+    is_object,
+    json_type,
+    member_entries,
+    string_value,
+    text_member,
+)
 from foliolake.functions.numbers import parse_integer, sum_or_zero
 from foliolake.operators.ranking import dedupe
 from foliolake.runtime import spread
@@ -80,7 +87,8 @@ def explode_records(
     )
     entries = pages.select("*", F.explode(both).alias("record_key", "_entry")).select("*", "_entry.*")
     text = F.when(is_object(F.col("record")), F.col("record_json"))
-    return entries.withColumn("record_json", F.coalesce(text, F.to_json("record"), F.lit("null"))).drop("body", "_entry")
+    any_entry = F.coalesce(text, F.to_json("record"), F.lit("null"))
+    return entries.withColumn("record_json", any_entry).drop("body", "_entry")
 
 
 def object_records(
@@ -125,10 +133,10 @@ def _best_attempts(attempts: DataFrame, rules: PagingRules) -> DataFrame:
     """One summary per pull and reachable offset: of its first good attempt, or of why there was none."""
     offset = F.col("page_offset")
     of_feed = attempts.filter(F.col("feed") == rules.feed)
-    reachable = of_feed.filter(
-        offset.between(0, rules.furthest_offset) & (offset % rules.page_size == 0) & (F.col("attempt") <= rules.attempts)
-    )
-    page = F.from_json(F.when(F.col("error").isNull(), F.col("body")), f"total string, `{rules.feed}` map<string,variant>")
+    on_the_way = offset.between(0, rules.furthest_offset) & (offset % rules.page_size == 0)
+    reachable = of_feed.filter(on_the_way & (F.col("attempt") <= rules.attempts))
+    good_body = F.when(F.col("error").isNull(), F.col("body"))
+    page = F.from_json(good_body, f"total string, `{rules.feed}` map<string,variant>")
     entries = F.map_values(F.col("page")[rules.feed])
     objects = F.filter(entries, is_object)
     summaries = (

@@ -126,11 +126,9 @@ def completion_by_region(features: DataFrame, more_than: int = 50, ascending: bo
 def sector_drilldown(features: DataFrame, sector: str | None = None) -> DataFrame:
     """Completion rate and mean commitment in millions per region, worst first, for one sector or for all."""
     mean_millions = rounded_ratio(F.col("total_commitment_usd"), F.col("n_projects") * 1e6, 1)
-    return (
-        _sector_outcomes(features, sector)
-        .select("primary_sector", "region", "n_projects", _completion_rate(), mean_millions.alias("avg_commitment_musd"))
-        .orderBy("primary_sector", "completion_rate_pct", "region")
-    )
+    figures = ["n_projects", _completion_rate(), mean_millions.alias("avg_commitment_musd")]
+    regions = _sector_outcomes(features, sector).select("primary_sector", "region", *figures)
+    return regions.orderBy("primary_sector", "completion_rate_pct", "region")
 
 
 def lowest_region(features: DataFrame, sector: str | None = None) -> DataFrame:

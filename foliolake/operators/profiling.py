@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.numbers import percent
 from foliolake.operators.features import CLASS_NAMES, feature_stages
+from foliolake.runtime import quoted
 
 # Estimated percentiles are off by at most one over this number, in rank.
 PERCENTILE_ACCURACY = 2000
@@ -17,7 +18,7 @@ PERCENTILE_ACCURACY = 2000
 
 def filled_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
     """For each chosen column, by default all, the aggregate that counts its non-null values."""
-    return {name: F.count(F.col("`{}`".format(name.replace("`", "``")))) for name in columns or rows.columns}
+    return {name: F.count(quoted(name)) for name in columns or rows.columns}
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -31,6 +31,11 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column | str], n: int) -> DataF
     return rows.orderBy(*order_by).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
 
 
+def sort_all(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """A total sort in which even identical rows are shared among tasks, by the partition they came from."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
+
+
 def running_totals(
     rows: DataFrame, order_by: Sequence[Column | str], totals: Mapping[str, Column], group_by: Sequence[str] = ()
 ) -> DataFrame:

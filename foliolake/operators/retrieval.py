@@ -140,7 +140,7 @@ def retrieve_top_k(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     scope = [within] if within else []
-    asked = questions.select("question_id", *scope, "embedding")
+    asked = questions.select("question_id", *scope, "embedding").filter(F.array_size("embedding") == width)
     chunks = corpus.select(*dict.fromkeys(["chunk_id", *carry, *scope]), "embedding")
     schema = extended_schema(chunks.drop("embedding"), "score double").add(asked.schema["question_id"])
     search = _Search(k, eps, width, within)

@@ -41,8 +41,9 @@ def evaluate_answers(
 ) -> DataFrame:
     """Answer the golden questions, grade those with a reference answer, and replace the grades and their means."""
     answers = run_answering(lake, golden, index, generator, embedder, k)
-    cases = answers.filter("outcome = 'answered' AND reference IS NOT NULL")
-    verdicts = parse_verdicts(judge_answers(cases.select("question_id", "question", "reference", "answer", "sources"), judge))
+    gradable = answers.filter("outcome = 'answered' AND reference IS NOT NULL")
+    cases = gradable.select("question_id", "question", "reference", "answer", "sources")
+    verdicts = parse_verdicts(judge_answers(cases, judge))
     grades = lake.write(tables.ANSWER_GRADES, verdicts.select("question_id", "question", *VERDICT_COLUMNS, "sources"))
     lake.write(tables.ANSWER_GRADE_MEANS, evaluation_summary(grades))
     return grades
@@ -65,11 +66,11 @@ def brief_sectors(
     k: int = TOP_K,
 ) -> DataFrame:
     """Replace the figures per sector and region, and the briefings that put them beside a narrative answer."""
-    briefings, _ = in_parallel(
-        lake.spark,
-        [
-            lambda: lake.write(tables.SECTOR_BRIEFINGS, hybrid_query(features, questions, index, generator, embedder, k)),
-            lambda: lake.write(tables.SECTOR_DRILLDOWN, sector_drilldown(features)),
-        ],
-    )
-    return briefings
+
+    def publish_briefings() -> DataFrame:
+        return lake.write(tables.SECTOR_BRIEFINGS, hybrid_query(features, questions, index, generator, embedder, k))
+
+    def publish_figures() -> DataFrame:
+        return lake.write(tables.SECTOR_DRILLDOWN, sector_drilldown(features))
+
+    return in_parallel(lake.spark, [publish_briefings, publish_figures])[0]

@@ -20,8 +20,14 @@ LISTING_SCHEMA = "layer string, table_name string, column_name string, ordinal i
 def set_up_lakehouse(lake: Lakehouse, existing: Mapping[str, str]) -> None:
     """Create what is missing of the layers, the file areas and the tables that ``existing`` maps to Parquet paths."""
     lake.create_layers()
-    missing = {table: path for table, path in existing.items() if not lake.exists(table)}
-    in_parallel(lake.spark, [partial(lake.register, table, path) for table, path in missing.items()])
+
+    def provide(table: str, path: str) -> None:
+        if lake.exists(table):
+            lake.expose(table)
+        else:
+            lake.register(table, path)
+
+    in_parallel(lake.spark, [partial(provide, table, path) for table, path in existing.items()])
 
 
 def _describe_table(lake: Lakehouse, layer: str, name: str) -> DataFrame:

@@ -60,7 +60,8 @@ def run_audit_reports(
     """Replace ``gold.audit_<report>`` for every report; return each one's stored rows and the time they span."""
     for name, columns in LOG_COLUMNS.items():
         require_columns(logs[name], columns.split(), f"The log {name}")
-    timeline, events, usage = logs["run_timeline"], logs["audit_events"], logs["endpoint_usage"]
+    timeline, events = logs["run_timeline"], logs["audit_events"]
+    usage, billing = logs["endpoint_usage"], logs["billing_usage"]
     recent = {"after": options.after, "user": options.user, "n": options.recent_rows}
     writes = audit.logged_writes(events)
     reports = {
@@ -71,7 +72,7 @@ def run_audit_reports(
         "recent_access": partial(audit.recent_access, events, **recent),
         "usage_by_entity": partial(audit.usage_by_entity, usage, options.endpoint),
         "recent_endpoint_usage": partial(audit.recent_endpoint_usage, usage, options.endpoint, options.endpoint_rows),
-        "recent_billing": partial(audit.recent_billing, logs["billing_usage"], options.billing_since, options.recent_rows),
+        "recent_billing": partial(audit.recent_billing, billing, options.billing_since, options.recent_rows),
         "table_write_history": partial(audit.table_history, writes, options.table),
         "layer_history": partial(audit.layer_history, writes),
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.functions.vectors import EMBEDDING_WIDTH, vector_state
 from foliolake.models.signatures import Embedder
 from foliolake.operators.documents import (
     CHUNK_OVERLAP,
@@ -27,7 +28,6 @@ from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 
 CHUNK_COLUMNS = ("doc_id", "project_id", "chunk_id", "text")
-INDEX_COLUMNS = ("chunk_id", "project_id", "text", "embedding")
 EDITION_COLUMNS = ("doc_id", "fetched_at", "file_id", "outcome")
 
 
@@ -53,7 +53,7 @@ def report_chunks(
     attempts: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, extractor: Extractor = form_feed_pages
 ) -> DataFrame:
     """The chunks of each document's newest download. If that is unreadable, no older one takes its place."""
-    texts = extract_text(newest_downloads(attempts), extractor)
+    texts = extract_text(spread(newest_downloads(attempts)), extractor)
     return chunk_text(texts.select("doc_id", "project_id", "text"), size, overlap)
 
 
@@ -63,6 +63,19 @@ def reembed_index(lake: Lakehouse, chunks: DataFrame, embedder: Embedder) -> Dat
     return lake.write(tables.INDEX, embedded, {"failed": F.count("error")})
 
 
+def repair_index(lake: Lakehouse, embedder: Embedder, width: int = EMBEDDING_WIDTH) -> DataFrame:
+    """Embed again only the chunks that no search can find, such as those of a failed call, and return the index.
+
+    The repaired chunks are also stored by themselves, with the ``fault`` that their old vector had.
+    """
+    index = lake.read(tables.INDEX)
+    diagnosed = index.withColumn("fault", vector_state(F.col("embedding"), width))
+    # Stored first, the few faulty chunks reach the model in full batches and on all cores.
+    faulty = stash(diagnosed.filter("fault != 'ok'").drop("embedding"))
+    repairs = lake.write(tables.INDEX_REPAIRS, embed_text(faulty, embedder), {"failed": F.count("error")})
+    return lake.merge(tables.INDEX, repairs.select(index.columns), ["chunk_id"])
+
+
 def build_report_index(
     lake: Lakehouse,
     pages: DataFrame,
@@ -80,8 +93,10 @@ def build_report_index(
     """
 
     def build() -> DataFrame:
-        files = lake.write(tables.REPORT_FILES, fetch_documents(list_documents(pages), source), outcome_counts("failed"))
-        extracted = extract_text(spread(files.filter("outcome = 'saved'").select("doc_id", "project_id", "content")), extractor)
+        fetched = fetch_documents(list_documents(pages), source)
+        files = lake.write(tables.REPORT_FILES, fetched, outcome_counts("failed"))
+        saved = files.filter("outcome = 'saved'").select("doc_id", "project_id", "content")
+        extracted = extract_text(spread(saved), extractor)
         texts, _ = in_parallel(
             lake.spark,
             [
@@ -99,7 +114,9 @@ def build_report_index(
 def unseen_downloads(lake: Lakehouse, attempts: DataFrame, editions_table: str) -> DataFrame:
     """Each document's newest download, unless ``editions_table`` already records it or a newer one."""
     downloads = newest_downloads(attempts)
-    return newer_editions(downloads, lake.read(editions_table)) if lake.exists(editions_table) else downloads
+    if lake.exists(editions_table):
+        downloads = newer_editions(downloads, lake.read(editions_table))
+    return spread(downloads)
 
 
 def sync_index(

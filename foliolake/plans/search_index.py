@@ -15,7 +15,6 @@ from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 
 MIN_CELLS = 32
-TRAINING_ROWS_PER_CELL = 256
 # A search opens at least this many cells per square root of all cells.
 PROBE_FACTOR = 3
 # The build searches for this many of its own chunks to see how far true neighbours scatter.
@@ -40,7 +39,8 @@ def _probes_needed(vectors: DataFrame, means: DataFrame, width: int) -> int:
     """How many cells a search must open to find nearly all exact neighbours of some trial chunks."""
     trials = vectors.selectExpr("chunk_id AS question_id", "embedding").orderBy(F.xxhash64("question_id"))
     trials = checkpoint(nearest_cells(trials.limit(TRIAL_SEARCHES), means, MAX_CELLS, width))
-    neighbours = retrieve_top_k(trials, vectors, TOP_K + 1, carry=["cell"], width=width).filter("question_id != chunk_id")
+    nearest = retrieve_top_k(trials, vectors, TOP_K + 1, carry=["cell"], width=width)
+    neighbours = nearest.filter("question_id != chunk_id")
     placed = neighbours.join(trials.selectExpr("question_id", "cell AS best_first"), "question_id")
     return placed.agg(F.percentile_approx(F.expr("array_position(best_first, cell)"), TRIAL_RECALL)).first()[0] or 1
 
@@ -48,19 +48,15 @@ def _probes_needed(vectors: DataFrame, means: DataFrame, width: int) -> int:
 def build_search_index(lake: Lakehouse, index: DataFrame, width: int = EMBEDDING_WIDTH) -> None:
     """Store every usable vector in the folder of its cell, and the cell means that lead a search there.
 
-    There are about as many cells as vectors per cell. Their centres are learnt from an even share of the
-    chunks. The number of cells to open is measured, so vectors without structure cost speed, not recall.
+    There are about as many cells as vectors per cell. The number of cells to open is measured, so vectors
+    without structure cost speed, not recall.
     """
-    n_chunks = index.count()
-    n_cells = min(max(math.isqrt(n_chunks), MIN_CELLS), MAX_CELLS)
-    training = index.filter(F.pmod(F.xxhash64("chunk_id"), F.lit(n_chunks + 1)) < TRAINING_ROWS_PER_CELL * n_cells)
-    cells = fit_cells(training, n_cells, max_passes=1, width=width)
-    if not cells.sizes.any():
-        cells = fit_cells(index, n_cells, max_passes=1, width=width)
-
+    n_cells = min(max(math.isqrt(index.count()), MIN_CELLS), MAX_CELLS)
+    cells = fit_cells(index, n_cells, max_passes=1, width=width)
     placed = assign_cells(index.select("chunk_id", "project_id", "embedding"), cells, keep_vectors=True)
     # Rebalancing splits a cell that is much larger than the rest over several tasks.
-    vectors = lake.write(tables.SEARCH_VECTORS, placed.drop("distance").hint("rebalance", "cell"), partition_by=["cell"])
+    by_cell = placed.drop("distance").hint("rebalance", "cell")
+    vectors = lake.write(tables.SEARCH_VECTORS, by_cell, partition_by=["cell"])
     means = cells.to_frame(lake.spark)
     probes = max(math.ceil(PROBE_FACTOR * math.sqrt(n_cells)), _probes_needed(vectors, means, width))
     lake.write(tables.SEARCH_CELLS, means, progress={"probes": probes, "vectors": lake.version(tables.SEARCH_VECTORS)})
@@ -72,8 +68,8 @@ def search_stored_index(
     """The ``k`` best chunks of each question's ``probes`` nearest cells, with true scores. Other cells aren't read."""
     built = lake.progress(tables.SEARCH_CELLS)
     means = lake.read(tables.SEARCH_CELLS)
-    routed = nearest_cells(questions.select("question_id", "embedding"), means, max(probes or built["probes"], k), width)
-    routed = checkpoint(routed)
+    n_opened = max(probes or built["probes"], k)
+    routed = checkpoint(nearest_cells(questions.select("question_id", "embedding"), means, n_opened, width))
     opened = [row["cell"] for row in routed.select(F.explode("cell").alias("cell")).distinct().collect()]
     vectors = lake.read(tables.SEARCH_VECTORS, version=built["vectors"]).filter(F.col("cell").isin(opened))
     return retrieve_top_k(routed, vectors, k, within="cell", width=width)

@@ -11,7 +11,6 @@ from foliolake.functions.dates import utc_week_start
 from foliolake.operators.cleaning import (
     FIELD_MAPPING,
     INGESTED_AT,
-    SILVER_COLUMNS,
     classify_changes,
     clean_records,
     latest_records,
@@ -66,7 +65,8 @@ def upsert_silver(lake: Lakehouse, bronze: DataFrame, mapping: Mapping[str, str]
     """
     change = F.col("change")
     counts = {kind: F.count_if(change == kind) for kind in ("inserted", "updated")}
-    classified = classify_changes(to_silver(bronze, mapping), lake.read(tables.SILVER))
+    silver = lake.read(tables.SILVER)
+    classified = classify_changes(latest_records(clean_records(bronze, mapping)).select(silver.columns), silver)
     changes = lake.write(tables.SILVER_CHANGES, classified, counts).filter(change != "unchanged")
     measured = lake.metrics(tables.SILVER_CHANGES)
     return lake.merge(tables.SILVER, changes.drop("change"), ["project_id"], metrics={k: measured[k] for k in counts})
@@ -92,8 +92,10 @@ def refresh_gold_by_week(lake: Lakehouse, bronze: DataFrame, mapping: Mapping[st
     records = clean_records(bronze, mapping).withColumn("week_start", utc_week_start("loaded_at"))
     loads = stash(latest_records(records, ["project_id", "week_start"]))
     weekly = commitments_by_week(silver, loads, weeks)
-    weekly = lake.merge(tables.GOLD_BY_WEEK, stash(weekly) if lake.exists(tables.GOLD_BY_WEEK) else weekly, ["week_start"])
+    if lake.exists(tables.GOLD_BY_WEEK):
+        weekly = stash(weekly)
+    weekly = lake.merge(tables.GOLD_BY_WEEK, weekly, ["week_start"])
     lake.write(tables.GOLD, weekly.filter(F.col("week_start") == weeks[-1]).drop("week_start"))
-    newest = latest_records(loads).select(*SILVER_COLUMNS)
+    newest = latest_records(loads).select(silver.columns)
     lake.merge(tables.SILVER, newest, ["project_id"], progress={"loaded_until": newest_load_by_week[weeks[-1]]})
     return weekly

@@ -142,7 +142,8 @@ def run_weekly_refresh(
 def refresh_summary(lake: Lakehouse, run_id: str) -> DataFrame:
     """Each output with its task, its stored rows (training rows for the model) and how often the run wrote it."""
     writes = lake.history().selectExpr("table_name", "version", "run_id", "bigint(operation_metrics['rows']) AS n_rows")
-    models = ModelRegistry(lake).versions().selectExpr("'model' AS table_name", "version", "run_id", "n_train AS n_rows")
+    versions = ModelRegistry(lake).versions()
+    models = versions.selectExpr("'model' AS table_name", "version", "run_id", "n_train AS n_rows")
     return (
         literal_rows(lake.spark, OUTPUTS, "output string, task string, table_name string")
         .join(writes.unionByName(models), "table_name", "left")

@@ -18,6 +18,7 @@ from foliolake.queries.ingest import IS_JSON_OBJECT_SQL
 from foliolake.queries.portfolio import LOWEST_REGION_PER_SECTOR_SQL
 from foliolake.queries.projects import PROJECT_FEATURES_BUILD_SQL, feature_rows
 from foliolake.queries.search import RETRIEVE_TOP_CHUNKS_SQL, SEARCH_INPUTS_SQL
+from foliolake.runtime import spread
 from foliolake.sources.inputs import read_input
 from foliolake.sources.lakehouse import Lakehouse
 
@@ -26,8 +27,13 @@ def _questions_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_input(spark, data_dir, "golden_questions"), read_input(spark, data_dir, "chunk_vectors")
 
 
+def _replies_and_questions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "judge_replies"), read_input(spark, data_dir, "golden_questions")
+
+
 CONTEXTS_SQL = rf"""
-SELECT question_id, list(chunk_id ORDER BY rank) AS chunk_ids, list_sort(list_distinct(list(hit.project_id))) AS sources,
+SELECT question_id, list(chunk_id ORDER BY rank) AS chunk_ids,
+       list_sort(list_distinct(list(hit.project_id))) AS sources,
        string_agg('[Project ' || coalesce(hit.project_id, 'unknown') || e']\n' || text, e'\n\n---\n\n' ORDER BY rank)
            AS context
 FROM ({RETRIEVE_TOP_CHUNKS_SQL}) hit JOIN chunk_vectors USING (chunk_id) GROUP BY question_id"""
@@ -51,7 +57,7 @@ SELECT question_id, outcome, coalesce(chunk_ids, []) AS chunk_ids, coalesce(sour
 FROM (
     WITH {SEARCH_INPUTS_SQL}
     SELECT question_id, CASE WHEN question_id IN (SELECT question_id FROM questions WHERE norm > 0) THEN 'answered'
-                             WHEN regexp_matches(question, '[^\s\pZ\x0B\x1C-\x1F\x85]') THEN 'no_vector'
+                             WHEN regexp_matches(question, '[^\s\pZ\x0B\x85]') THEN 'no_vector'
                              ELSE 'blank' END AS outcome
     FROM golden_questions
 ) LEFT JOIN ({CONTEXTS_SQL}) USING (question_id)"""
@@ -105,15 +111,15 @@ FROM judge_replies JOIN golden_questions USING (question_id) WHERE case_text IS
 
 def judge_prompt_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grading prompt of every logged answer, so that another judge can grade past runs."""
-    cases = judging.logged_cases(read_input(spark, data_dir, "judge_replies"), read_input(spark, data_dir, "golden_questions"))
+    cases = judging.logged_cases(*_replies_and_questions(spark, data_dir))
     return judging.build_judge_prompts(cases).select("reply_id", "question_id", "case_text", "prompt")
 
 
 def hosted_answer_judging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every logged answer through the configured judge; ``model`` names what answered."""
-    replies, golden = read_input(spark, data_dir, "judge_replies"), read_input(spark, data_dir, "golden_questions")
     judge = configured_chat(spark, "judge")
-    return regrade_logged_answers(Lakehouse.scratch(spark), replies, golden, judge).withColumn("model", F.lit(judge.name))
+    verdicts = regrade_logged_answers(Lakehouse.scratch(spark), *_replies_and_questions(spark, data_dir), judge)
+    return verdicts.withColumn("model", F.lit(judge.name))
 
 
 JUDGE_VERDICT_PARSE_SQL = rf"""
@@ -134,7 +140,7 @@ FROM spans LEFT JOIN members USING (reply_id) GROUP BY reply_id, parsed, reply""
 
 def judge_verdict_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and rationale from every free-text reply of the judge, however malformed."""
-    verdicts = judging.parse_verdicts(read_input(spark, data_dir, "judge_replies"))
+    verdicts = judging.parse_verdicts(spread(read_input(spark, data_dir, "judge_replies")))
     return verdicts.select("reply_id", "parsed", "relevance", "correctness", "rationale")
 
 
@@ -179,8 +185,8 @@ SELECT *, (row_number() OVER (ORDER BY mean_correctness NULLS LAST, question_id)
 
 def weakest_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden questions ranked by correctness over all runs, to find those that keep failing."""
-    verdicts = judging.final_verdicts(read_input(spark, data_dir, "judge_replies"))
-    return judging.weakest_questions(verdicts, read_input(spark, data_dir, "golden_questions"))
+    replies, golden = _replies_and_questions(spark, data_dir)
+    return judging.weakest_questions(judging.final_verdicts(replies), golden)
 
 
 ANSWER_CITATION_CHECK_SQL = """

@@ -71,13 +71,15 @@ WHERE job_id IS NOT NULL GROUP BY ALL"""
 
 def job_usage_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed usage per job by how its runs ended, to show what failed runs cost."""
-    return audit.usage_by_run_outcome(read_input(spark, data_dir, "billing_usage"), read_input(spark, data_dir, "run_timeline"))
+    billing, timeline = read_input(spark, data_dir, "billing_usage"), read_input(spark, data_dir, "run_timeline")
+    return audit.usage_by_run_outcome(billing, timeline)
 
 
 RECENT_QUERIES_PER_USER_SQL = """
-SELECT executed_by, (row_number() OVER (PARTITION BY executed_by ORDER BY start_time DESC, statement_id DESC))::INT AS rank,
-       * EXCLUDE (executed_by)
-FROM query_history WHERE executed_by IS NOT NULL AND start_time > TIMESTAMPTZ '2026-07-08 00:00:00+00' QUALIFY rank <= 20"""
+SELECT executed_by, (row_number() OVER newest_first)::INT AS rank, * EXCLUDE (executed_by)
+FROM query_history WHERE executed_by IS NOT NULL AND start_time > TIMESTAMPTZ '2026-07-08 00:00:00+00'
+WINDOW newest_first AS (PARTITION BY executed_by ORDER BY start_time DESC, statement_id DESC)
+QUALIFY rank <= 20"""
 
 
 def recent_queries_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,8 @@ def layer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_LINEAGE_CLOSURE_SQL = """
 WITH RECURSIVE links AS (
-    SELECT DISTINCT * FROM (SELECT table_name, unnest(source_tables) AS source FROM audit_events WHERE service_name = 'commits')
+    SELECT DISTINCT *
+    FROM (SELECT table_name, unnest(source_tables) AS source FROM audit_events WHERE service_name = 'commits')
     WHERE table_name <> source
 ), reached(table_name, upstream_table, hops) USING KEY (table_name, upstream_table) AS (
     SELECT table_name, source, 1 FROM links

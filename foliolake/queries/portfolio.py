@@ -109,7 +109,8 @@ def portfolio_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 APP_ANALYTICS_REFRESH_SQL = f"""
 SELECT 'headline' AS panel, 'projects' AS item, count(*) AS n, NULL::DOUBLE AS figure FROM projects
 UNION ALL SELECT 'headline', 'feature_rows', count(*), NULL FROM ({PROJECT_FEATURES_BUILD_SQL})
-UNION ALL SELECT 'completion', region, count(*), {COMPLETION_RATE_SQL} FROM ({KNOWN_REGION_FEATURES_SQL}) GROUP BY region
+UNION ALL SELECT 'completion', region, count(*), {COMPLETION_RATE_SQL}
+FROM ({KNOWN_REGION_FEATURES_SQL}) GROUP BY region
 UNION ALL (SELECT 'countries', country, NULL, {BILLIONS_SQL} FROM projects
            WHERE country IS NOT NULL AND commitment_usd IS NOT NULL
            GROUP BY country ORDER BY sum(commitment_usd) DESC, country LIMIT 15)

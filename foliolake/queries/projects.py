@@ -89,7 +89,8 @@ def silver_projects_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROJECT_STATUS_HISTORY_SQL = """
 WITH seen AS (
-    SELECT id AS project_id, _ingested_at AS seen_at, max(status) AS status FROM projects_raw WHERE id <> '' GROUP BY ALL
+    SELECT id AS project_id, _ingested_at AS seen_at, max(status) AS status
+    FROM projects_raw WHERE id <> '' GROUP BY ALL
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY seen_at)
             - row_number() OVER (PARTITION BY project_id, status ORDER BY seen_at) AS island FROM seen
@@ -131,7 +132,8 @@ FROM states GROUP BY ALL"""
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the weekly loads to silver, and show the stored gold totals after each week."""
-    return transform.refresh_gold_by_week(_lake_with_silver(spark, data_dir), read_input(spark, data_dir, "projects_raw"))
+    lake = _lake_with_silver(spark, data_dir)
+    return transform.refresh_gold_by_week(lake, read_input(spark, data_dir, "projects_raw"))
 
 
 PROJECT_FEATURES_BUILD_SQL = """
@@ -246,4 +248,5 @@ def commitment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of the commitment per sector and status."""
     percentiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
     silver = read_input(spark, data_dir, "projects")
-    return profiling.percentile_profile(silver, ["primary_sector", "status"], "commitment_usd", percentiles).drop("maximum")
+    profile = profiling.percentile_profile(silver, ["primary_sector", "status"], "commitment_usd", percentiles)
+    return profile.drop("maximum")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.functions.vectors import vector_state
 from foliolake.models.configured import configured_embedder
 from foliolake.models.standins import hashed_term_counts
 from foliolake.operators.documents import compare_chunk_sizes, extract_text, newest_downloads
@@ -99,7 +100,7 @@ FROM sizes z JOIN sentences s ON s.doc_id = z.doc_id GROUP BY z.doc_id, z.chunk_
 
 def chunk_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk sizes 1,500 and 800 compared by index size and by the sentences their boundaries cut."""
-    texts = extract_text(newest_downloads(read_input(spark, data_dir, "report_files")))
+    texts = extract_text(spread(newest_downloads(read_input(spark, data_dir, "report_files"))))
     return compare_chunk_sizes(texts, [1500, 800])
 
 
@@ -113,8 +114,8 @@ def report_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     files = recorded_downloads(read_input(spark, data_dir, "report_files"))
     pages = read_input(spark, data_dir, "api_pages")
     index = indexing.build_report_index(Lakehouse.scratch(spark), pages, files, hashed_term_counts)
-    vector_sum = F.expr("aggregate(array_remove(embedding, 0F), 0D, (total, value) -> total + value)")
-    return index.select("chunk_id", "project_id", "text", F.array_size("embedding").alias("dims"), vector_sum.alias("vector_sum"))
+    vector_sum = "aggregate(array_remove(embedding, 0F), 0D, (total, value) -> total + value) AS vector_sum"
+    return index.selectExpr("chunk_id", "project_id", "text", "array_size(embedding) AS dims", vector_sum)
 
 
 def chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,8 @@ def hosted_chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.withColumn("model", F.lit(embedder.name))
 
 
-EMBEDDING_PREVIEW_SQL = "SELECT chunk_id, len(embedding)::INT AS dims, text FROM chunk_vectors ORDER BY chunk_id LIMIT 3"
+EMBEDDING_PREVIEW_SQL = """
+SELECT chunk_id, len(embedding)::INT AS dims, text FROM chunk_vectors ORDER BY chunk_id LIMIT 3"""
 
 
 def embedding_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +150,12 @@ def embedding_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 IS_FINITE_VECTOR_SQL = "len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
 VECTOR_LENGTH_SQL = "sqrt(coalesce(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x)), 0))"
 
+VECTOR_STATE_SQL = f"""
+CASE WHEN embedding IS NULL THEN 'missing' WHEN NOT {IS_FINITE_VECTOR_SQL} THEN 'not_finite'
+     WHEN {VECTOR_LENGTH_SQL} = 0 THEN 'zero' WHEN len(embedding) <> 1024 THEN 'wrong_width' ELSE 'ok' END"""
+
 EMBEDDING_WIDTH_CHECK_SQL = f"""
-SELECT CASE WHEN embedding IS NULL THEN 'missing' WHEN NOT {IS_FINITE_VECTOR_SQL} THEN 'not_finite'
-            WHEN {VECTOR_LENGTH_SQL} = 0 THEN 'zero' WHEN len(embedding) <> 1024 THEN 'wrong_width' ELSE 'ok' END AS state,
-       len(embedding)::INT AS dims, count(*) AS n_chunks, min(chunk_id, 3) AS examples
+SELECT {VECTOR_STATE_SQL} AS state, len(embedding)::INT AS dims, count(*) AS n_chunks, min(chunk_id, 3) AS examples
 FROM chunk_vectors GROUP BY ALL"""
 
 
@@ -170,6 +174,27 @@ def vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return l2_normalize(read_input(spark, data_dir, "chunk_vectors").select("chunk_id", "embedding"))
 
 
+def _lake_with_index(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lake = Lakehouse.scratch(spark)
+    lake.register(tables.INDEX, input_path(data_dir, "chunk_vectors"), INPUT_SCHEMAS["chunk_vectors"])
+    return lake
+
+
+INDEX_VECTOR_REPAIR_SQL = f"""
+SELECT chunk_id, nullif({VECTOR_STATE_SQL}, 'ok') AS fault,
+       if(fault IS NULL OR regexp_matches(text, '[A-Za-z0-9]'), 'ok', 'zero') AS state
+FROM chunk_vectors"""
+
+
+def index_vector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the chunks with unusable vectors again, and show each chunk's old ``fault`` and its ``state`` now."""
+    lake = _lake_with_index(spark, data_dir)
+    index = indexing.repair_index(lake, hashed_term_counts)
+    states = index.select("chunk_id", vector_state(F.col("embedding")).alias("state"))
+    faults = lake.read(tables.INDEX_REPAIRS, ["chunk_id", "fault"])
+    return states.join(faults, "chunk_id", "left").select("chunk_id", "fault", "state")
+
+
 CHUNK_INDEX_SYNC_SQL = f"""
 WITH fresh AS ({NEWEST_CHUNKS_SQL})
 SELECT chunk_id, project_id, text, 1024 AS dims,
@@ -180,8 +205,7 @@ WHERE regexp_replace(chunk_id, '_[^_]*$', '') NOT IN (SELECT doc_id FROM fresh)"
 
 def chunk_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the index in line with new and revised reports, and show what happened to each stored chunk."""
-    lake = Lakehouse.scratch(spark)
-    lake.register(tables.INDEX, input_path(data_dir, "chunk_vectors"), INPUT_SCHEMAS["chunk_vectors"])
+    lake = _lake_with_index(spark, data_dir)
     index = indexing.sync_index(lake, read_input(spark, data_dir, "report_files"), hashed_term_counts)
     stored = index.select("chunk_id", "project_id", "text", F.array_size("embedding").alias("dims"))
     changes = lake.read(tables.INDEX_CHANGES, ["chunk_id", "change"])

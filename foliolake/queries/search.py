@@ -21,7 +21,7 @@ WHERE len(embedding) = 1024 AND {IS_FINITE_VECTOR_SQL}"""
 
 SEARCH_INPUTS_SQL = rf"""
 questions AS MATERIALIZED (
-    {FULL_VECTORS_SQL.format(table="golden_questions")} AND regexp_matches(question, '[^\s\pZ\x0B\x1C-\x1F\x85]')
+    {FULL_VECTORS_SQL.format(table="golden_questions")} AND regexp_matches(question, '[^\s\pZ\x0B\x85]')
 ), chunks AS MATERIALIZED ({FULL_VECTORS_SQL.format(table="chunk_vectors")})"""
 
 HIT_RANK_SQL = "(row_number() OVER (PARTITION BY question_id ORDER BY hit.score DESC, chunk_id))::INT"

@@ -82,7 +82,8 @@ WITH events AS (
 )
 SELECT email, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n_events,
        count(*) FILTER (service_name = 'commits') AS n_writes
-FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY email ORDER BY event_time) AS session FROM pauses)
+FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY email ORDER BY event_time) AS session
+      FROM pauses)
 GROUP BY email, session"""
 
 

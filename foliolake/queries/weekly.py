@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from foliolake.models.standins import echo_context, hashed_term_counts, word_overlap_judge
 from foliolake.plans.weekly import WeeklySettings, refresh_summary, run_weekly_refresh
 from foliolake.queries.ingest import PAGE_ENTRIES_SQL, PULL_WALK_SQL, SHOWN_FIELDS_SQL
-from foliolake.queries.projects import GOLD_COMMITMENTS_BY_SECTOR_SQL, PROJECT_FEATURES_BUILD_SQL, SILVER_PROJECTS_BUILD_SQL
+from foliolake.queries.projects import (
+    GOLD_COMMITMENTS_BY_SECTOR_SQL,
+    PROJECT_FEATURES_BUILD_SQL,
+    SILVER_PROJECTS_BUILD_SQL,
+)
 from foliolake.queries.reports import REPORT_DOWNLOAD_METADATA_SQL, REPORT_INDEX_BUILD_SQL
 from foliolake.sources.lakehouse import Lakehouse
 
@@ -30,7 +34,7 @@ SELECT output, task, n_rows::BIGINT AS n_rows, 1 AS times_built FROM (
     UNION ALL SELECT unnest(['chunks', 'embeddings']), 'index', count(*) FROM chunks
     UNION ALL SELECT 'test_scores', 'evaluate', sum(n_test) FROM classes
     UNION ALL SELECT 'eval_results', 'evaluate', count(reference) FROM golden_questions
-    WHERE regexp_matches(question, '[^\s\pZ\x0B\x1C-\x1F\x85]'))"""
+    WHERE regexp_matches(question, '[^\s\pZ\x0B\x85]'))"""
 
 
 def weekly_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,16 @@ def write_parquet(
     return observation.get if metrics else {}
 
 
+def stash_measured(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    """``rows`` read back from Parquet in the shared folder, and the ``metrics`` measured while writing them."""
+    path = scratch_path(rows.sparkSession)
+    measured = write_parquet(rows, path, metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
 def stash(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later steps can prune columns and the planner sees the real size."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stash_measured(rows, {})[0]
 
 
 @contextmanager
@@ -90,6 +95,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Hand a small input to all cores before costly per-row work. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -113,6 +124,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def quoted(name: str) -> str:
+    """A name in backticks, so that Spark takes dots, spaces and backticks in it literally."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail before any work starts if ``rows``, described as ``what``, lacks one of ``columns``."""
     missing = sorted(set(columns) - set(rows.columns))

@@ -14,7 +14,9 @@ from foliolake.operators.documents import FileSource, newest_downloads
 from foliolake.runtime import stash
 from foliolake.sources.http import Fetch, http_get
 
-DOWNLOAD_SCHEMA = pa.schema({"pdfurl": pa.string(), "content": pa.binary(), "n_bytes": pa.int64(), "error": pa.string()})
+DOWNLOAD_SCHEMA = pa.schema(
+    {"pdfurl": pa.string(), "content": pa.binary(), "n_bytes": pa.int64(), "error": pa.string()}
+)
 
 
 def recorded_downloads(attempts: DataFrame) -> FileSource:

@@ -95,12 +95,15 @@ def _pages_still_needed(attempts: DataFrame, rules: PagingRules, look_ahead: int
         .filter("first IS NOT NULL")
     )
     first = F.col("first")
-    last = F.least(F.coalesce("total", F.lit(0)) - 1, F.lit(rules.max_offset), first + (look_ahead - 1) * rules.page_size)
+    end_of_wave = first + (look_ahead - 1) * rules.page_size
+    last = F.least(F.coalesce("total", F.lit(0)) - 1, F.lit(rules.max_offset), end_of_wave)
     offsets = F.sequence(first, F.greatest(first, last).cast("int"), F.lit(rules.page_size))
     return unfinished.select("pull_id", F.explode(offsets).alias("page_offset"))
 
 
-def read_paged_api(pulls: DataFrame, rules: PagingRules = PagingRules(), client: FeedClient = FeedClient()) -> DataFrame:
+def read_paged_api(
+    pulls: DataFrame, rules: PagingRules = PagingRules(), client: FeedClient = FeedClient()
+) -> DataFrame:
     """Walk the feed at each ``pull_id`` and ``url``, and return every attempt in the shape of ``api_pages``.
 
     Pages are requested in parallel waves. Each wave is stored before the stop rules look at it, so using the

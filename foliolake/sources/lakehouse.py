@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliolake.runtime import estimated_bytes, scratch_path, write_parquet
+from foliolake.runtime import estimated_bytes, quoted, scratch_path, write_parquet
 from foliolake.sources.journal import Journal, make_folder
 
 log = logging.getLogger(__name__)
@@ -123,6 +123,15 @@ class Lakehouse:
         make_folder(self.spark, folder)
         return self.spark.read.schema(HISTORY_SCHEMA).option("recursiveFileLookup", True).json(folder)
 
+    def expose(self, table: str) -> None:
+        """With a namespace, make the table's current files readable by name in Spark's catalog."""
+        if not self.namespace:
+            return
+        note, (layer, name) = self._note(table), table.split(".")
+        columns = ", ".join(map(quoted, StructType.fromJson(note["schema"]).names))
+        scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(path)}" for path in note["paths"])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(layer)}.{name} AS {scans}")
+
     def register(self, table: str, path: str, schema: str | None = None) -> DataFrame:
         """Publish existing Parquet data as the table without copying it. Later writes leave it untouched."""
         columns = StructType.fromDDL(schema) if schema else self.spark.read.parquet(path).schema
@@ -266,9 +275,5 @@ class Lakehouse:
         }
         self._journal(table).add(note, after=current["version"])
         log.info("%s %s %s", operation, table, figures)
-        if self.namespace:
-            layer, name = table.split(".")
-            columns = ", ".join("`{}`".format(column.replace("`", "``")) for column in schema.names)
-            scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(layer)}.{name} AS {scans}")
+        self.expose(table)
         return self._load(note)

@@ -26,6 +26,7 @@ CHUNKS = "docs.report_chunks"
 CHUNKED_EDITIONS = "docs.chunked_editions"
 INDEX = "docs.chunk_vectors"
 INDEX_CHANGES = "docs.index_changes"
+INDEX_REPAIRS = "docs.index_repairs"
 INDEXED_EDITIONS = "docs.indexed_editions"
 QUESTION_VECTORS = "docs.question_vectors"
 CELL_MEANS = "docs.cell_means"

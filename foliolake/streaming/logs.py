@@ -33,7 +33,7 @@ def _first_deliveries(
     """
     folder, batch = f"{stream_folder(lake, table)}/seen", F.lit(progress["batch"])
     dated = arrived.select(key, utc_date(time).alias("day")).withColumn("week", F.trunc("day", "week"))
-    ids = dated.distinct().sortWithinPartitions("week", "day").withColumn("batch", batch)
+    ids = dated.sortWithinPartitions("week", "day").withColumn("batch", batch)
     ids.write.parquet(folder, mode="append", partitionBy="week")
     if not lake.exists(table):
         return arrived.distinct()
@@ -42,7 +42,7 @@ def _first_deliveries(
     on_those_days = F.col("week").isin(*set(week_by_day.values())) & F.col("day").isin(*week_by_day)
     seen = lake.spark.read.schema(ids.schema).parquet(folder).filter(on_those_days & (F.col("batch") != batch))
     # Looking the batch up among the ids, not the reverse, lets Spark leave the larger side where it is.
-    repeats = seen.select(key).join(ids, key, "semi")
+    repeats = seen.select(key).join(arrived.select(key).distinct(), key, "semi").distinct()
     return arrived.distinct().join(repeats, key, "anti")
 
 

@@ -40,13 +40,19 @@ def stream_bronze(lake: Lakehouse, pages: DataFrame, interval: str | None = None
             )
             lake.append(tables.STREAMED_BRONZE, records, progress=progress)
 
-    return start_stream(lake, tables.STREAMED_BRONZE, pages.filter(F.col("feed") == PROJECT_FEED), write_batch, interval)
+    project_pages = pages.filter(F.col("feed") == PROJECT_FEED)
+    return start_stream(lake, tables.STREAMED_BRONZE, project_pages, write_batch, interval)
 
 
 def stream_silver(
     lake: Lakehouse, bronze: DataFrame, mapping: Mapping[str, str] = FIELD_MAPPING, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep silver current. It holds each row's ``loaded_at``, so a late or repeated record never beats a newer one."""
+    """Keep silver current. It holds each row's ``loaded_at``, so a late or repeated record never beats a newer one.
+
+    A table from a batch build first gets that column, as null: any arriving record is newer than its rows.
+    """
+    if lake.exists(tables.SILVER) and "loaded_at" not in (built := lake.read(tables.SILVER)).columns:
+        lake.write(tables.SILVER, built.withColumn("loaded_at", F.lit(None).cast("timestamp")))
 
     def write_batch(records: DataFrame, progress: Progress) -> None:
         with cached(latest_records(records)) as newest:

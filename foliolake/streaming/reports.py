@@ -8,7 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.text import window_step
 from foliolake.functions.vectors import EMBEDDING_WIDTH
-from foliolake.operators.documents import CHUNK_OVERLAP, CHUNK_SIZE, Extractor, chunk_text, extract_text, form_feed_pages
+from foliolake.operators.documents import (
+    CHUNK_OVERLAP,
+    CHUNK_SIZE,
+    Extractor,
+    chunk_text,
+    extract_text,
+    form_feed_pages,
+)
 from foliolake.operators.ranking import top_per_group
 from foliolake.operators.retrieval import TOP_K, posed_questions, retrieve_top_k
 from foliolake.plans.indexing import CHUNK_COLUMNS, EDITION_COLUMNS, outcome_counts, unseen_downloads

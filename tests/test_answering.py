@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+from urllib.error import HTTPError
 
 import pytest
 
@@ -32,8 +33,8 @@ def index(spark):
 
 def golden(spark, *questions):
     rows = [
-        {"question_id": number, "question": text, "reference": "r", "sector": text, "embedding": term_counts(text or "")}
-        for number, text in enumerate(questions)
+        {"question_id": n, "question": text, "reference": "r", "sector": text, "embedding": term_counts(text or "")}
+        for n, text in enumerate(questions)
     ]
     return table_of(spark, "golden_questions", rows)
 
@@ -79,10 +80,11 @@ def test_the_model_is_called_once_per_answered_question(spark, lake, index, tmp_
 
 
 def test_verdicts(spark):
+    repeated_members = '{"relevance": 1, "relevance": -2, "correctness": 3, "correctness": null, "rationale": ["x"]}'
     verdicts = {
         'Sure:\n```json\n{"relevance": 5,\n"correctness": "0", "rationale": "a \\"{b}\\""}\n```': (5, 0, 'a "{b}"'),
         '{"relevance": 4.0, "correctness": "3.5", "rationale": 7}': (None, None, None),
-        '{"relevance": 1, "relevance": -2, "correctness": 3, "correctness": null, "rationale": ["x"]}': (-2, None, None),
+        repeated_members: (-2, None, None),
         '{"Relevance": 4, "correctness": 9223372036854775808, "notes": {"relevance": 1}}': (None, None, None),
         '{"relevance": true, "correctness": " 4", "rationale": ""}': (None, None, ""),
     }
@@ -160,3 +162,30 @@ def test_hosted_vectors_are_put_back_in_order():
         return {"data": [{"index": n, "embedding": [len(text)]} for n, text in enumerate(request["input"])][::-1]}
 
     assert HostedEmbedder("https://models.example", transport=reversed_service)(["a", "bb"]) == [[1], [2]]
+
+
+@pytest.mark.parametrize(
+    ("statuses", "error", "n_waits"), [([429, 503], None, 2), ([503] * 3, ConnectionError, 2), ([400], HTTPError, 0)]
+)
+def test_only_a_busy_service_is_asked_again(monkeypatch, statuses, error, n_waits):
+    waits, refusals = [], iter(statuses)
+
+    def service(url, request, headers, timeout):
+        if status := next(refusals, None):
+            raise HTTPError(url, status, "refused", {}, None)
+        return {"choices": [{"message": {"content": "at last"}}]}
+
+    monkeypatch.setattr("time.sleep", waits.append)
+    chat = HostedChat("https://models.example", transport=service)
+    if error:
+        with pytest.raises(error):
+            chat("Why?", 50)
+    else:
+        assert chat("Why?", 50) == "at last"
+    assert waits == pytest.approx([1, 2][:n_waits], rel=0.25)
+
+
+def test_the_wording_and_the_token_limit_are_parameters(spark, index):
+    questions, template = golden(spark, "roads"), "{question}? {context} Answer:"
+    answered = answer_questions(questions, index, moody_model, k=1, max_tokens=700, template=template)
+    assert tuples(answered, "answer") == [("700|roads? [Project P2]\nroads Answer:",)]

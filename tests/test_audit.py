@@ -6,8 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from foliolake.operators import audit
-from foliolake.operators.lineage import upstream_closure
+from foliolake.operators import audit, lineage
 from foliolake.plans.governance import LOG_COLUMNS, AuditOptions, run_audit_reports
 from foliolake.queries import audit as queries
 from foliolake.runtime import literal_rows
@@ -75,7 +74,8 @@ def test_latency_percentiles_are_within_their_error(spark):
     durations = defaultdict(list)
     for statement in input_rows(data_dir("sf0.1"), "query_history"):
         if statement["total_duration_ms"] is not None:
-            durations[statement["start_time"].date(), statement["execution_status"]].append(statement["total_duration_ms"])
+            group = statement["start_time"].date(), statement["execution_status"]
+            durations[group].append(statement["total_duration_ms"])
     rows = dicts(queries.query_latency_percentiles(spark, data_dir("sf0.1")))
     assert len(rows) == len(durations)
     for row in rows:
@@ -118,7 +118,10 @@ def test_large_user_estimates_are_close_and_ignore_repeats(spark):
     assert once[1] == pytest.approx((150_000, 300_000), rel=0.03)
 
 
-def test_lineage_equals_a_breadth_first_search(spark):
+@pytest.mark.parametrize(("few_paths", "chain_growth"), [(lineage.FEW_PATHS, lineage.CHAIN_GROWTH), (900, 0)])
+def test_lineage_equals_a_breadth_first_search(spark, monkeypatch, few_paths, chain_growth):
+    monkeypatch.setattr(lineage, "FEW_PATHS", few_paths)
+    monkeypatch.setattr(lineage, "CHAIN_GROWTH", chain_growth)
     chance = random.Random(4)
     links = [(f"t{n + 1}", f"t{n}") for n in range(70)] + [("t0", "t70"), ("t5", "t5"), ("t1", "t0"), ("t1", None)]
     links += [(f"r{chance.randrange(60)}", f"r{chance.randrange(60)}") for _ in range(90)]
@@ -128,7 +131,8 @@ def test_lineage_equals_a_breadth_first_search(spark):
         while frontier := {source for fed, source in links if fed in frontier} - seen:
             seen, hops = seen | frontier, hops + 1
             expected += [(table, source, hops) for source in frontier]
-    assert_same_rows(tuples(upstream_closure(literal_rows(spark, links, "table_name string, upstream_table string"))), expected)
+    closure = lineage.upstream_closure(literal_rows(spark, links, "table_name string, upstream_table string"))
+    assert_same_rows(tuples(closure), expected)
 
 
 @pytest.fixture
@@ -139,11 +143,11 @@ def logs(spark):
 def test_reports_can_be_narrowed(lake, logs):
     job = logs["run_timeline"].first().job_id
     endpoint = logs["endpoint_usage"].dropna(subset="endpoint_name").first().endpoint_name
-    options = AuditOptions(
-        recent_rows=2, endpoint_rows=3, job_id=job, user="scheduler@ops.example", endpoint=endpoint, table="no.such_table"
-    )
+    subjects = {"job_id": job, "user": "scheduler@ops.example", "endpoint": endpoint, "table": "no.such_table"}
+    options = AuditOptions(recent_rows=2, endpoint_rows=3, **subjects)
     counts = dict(tuples(run_audit_reports(lake, logs, options), "report", "n_rows"))
-    assert counts.items() >= {"recent_access": 2, "recent_billing": 2, "recent_endpoint_usage": 3, "table_write_history": 0}.items()
+    expected = {"recent_access": 2, "recent_billing": 2, "recent_endpoint_usage": 3, "table_write_history": 0}
+    assert counts.items() >= expected.items()
     assert set(tuples(lake.read("gold.audit_task_run_durations"), "job_id")) == {(job,)}
     assert set(tuples(lake.read("gold.audit_recent_access"), "email")) == {(options.user,)}
 

@@ -11,7 +11,7 @@ import pytest
 from foliolake.models.standins import hashed_term_counts
 from foliolake.operators.documents import compare_chunk_sizes, extract_text, list_documents, python_extractor
 from foliolake.operators.embedding import embed_text, l2_normalize, parse_vectors
-from foliolake.plans.indexing import build_report_index, report_chunks, sync_index
+from foliolake.plans.indexing import build_report_index, reembed_index, repair_index, report_chunks, sync_index
 from foliolake.queries.reports import chunk_embedding, hosted_chunk_embedding
 from foliolake.runtime import literal_rows
 from foliolake.sources import tables
@@ -51,7 +51,8 @@ def test_unusable_hits_go_before_the_newest_is_chosen(spark):
 def test_extraction_outcomes(spark, in_python):
     # Bytes corrupted on purpose: a stray byte, a cut-off character, an encoded surrogate and an overlong form.
     corrupt = [b"a\xff", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
-    files = literal_rows(spark, [(content,) for content in (b" a\f\fb ", b"", b" \f", None, *corrupt)], "content binary")
+    contents = [b" a\f\fb ", b"", b" \f", None, *corrupt]
+    files = literal_rows(spark, [(content,) for content in contents], "content binary")
     extractor = [python_extractor(lambda content: content.decode().split("\f"))] if in_python else []
     assert tuples(extract_text(files, *extractor), "outcome", "n_pages", "n_chars", "text") == [
         ("ok", 3, 3, "a b"),
@@ -64,7 +65,8 @@ def test_extraction_outcomes(spark, in_python):
 
 def test_chunks_rebuild_the_newest_edition(spark):
     text = "".join(chr(0x1F600 + number % 50) for number in range(2601))
-    files = downloads(spark, ("a", 1, b"older"), ("a", 2, text.encode()), ("a", 3, None), ("b", 1, b"fine"), ("b", 2, b"\xff"))
+    editions = [("a", 1, b"older"), ("a", 2, text.encode()), ("a", 3, None), ("b", 1, b"fine"), ("b", 2, b"\xff")]
+    files = downloads(spark, *editions)
     chunks = sorted(tuples(report_chunks(files), "chunk_id", "text"))
     assert [(key, len(chunk)) for key, chunk in chunks] == [("a_0", 1500), ("a_1", 1301), ("a_2", 1)]
     assert "".join(chunk[:1300] for _, chunk in chunks) == text
@@ -110,7 +112,8 @@ def test_without_a_service_hosted_embedding_says_that_it_used_the_stand_in(spark
 def test_a_failed_embedding_affects_only_its_own_row(spark):
     texts = [f"text {number}" for number in range(200)] + ["poison", None]
     rows = dicts(embed_text(literal_rows(spark, [(text,) for text in texts], "text string"), picky_embedder))
-    assert {row["text"]: row["embedding"] for row in rows if not row["error"]} == {t: term_counts(t) for t in texts[:200]}
+    embedded = {row["text"]: row["embedding"] for row in rows if not row["error"]}
+    assert embedded == {text: term_counts(text) for text in texts[:200]}
     assert {(row["text"], row["embedding"]) for row in rows if row["error"]} == {("poison", None), (None, None)}
 
 
@@ -122,7 +125,8 @@ def test_a_model_that_returns_the_wrong_shape_fails_its_rows(spark):
 def test_vector_text_is_parsed_and_never_evaluated(spark):
     good = {"[0.5, -1.25]": [0.5, -1.25], " [] ": [], "[1.0E-2,3]": [float(np.float32(0.01)), 3.0]}
     # Made-up broken and hostile exports.
-    bad = ["[0.5, -1.25", "[1] x", "[1,]", "[NaN]", '["1"]', "[null]", "[1e99]", "[[1]]", "[1 2]", "__import__('os')", "", None]
+    bad = ["[0.5, -1.25", "[1] x", "[1,]", "[NaN]", '["1"]', "[null]", "[1e99]", "[[1]]", "[1 2]"]
+    bad += ["__import__('os')", "", None]
     texts = literal_rows(spark, [(text,) for text in (*good, *bad)], "embedding string")
     assert tuples(parse_vectors(texts)) == [(vector,) for vector in good.values()] + [(None,)] * len(bad)
     arrays = literal_rows(spark, [([0.5, 2.0],), ([math.nan],), ([1e300],)], "embedding array<double>")
@@ -131,8 +135,9 @@ def test_vector_text_is_parsed_and_never_evaluated(spark):
 
 def test_normalising_vectors_of_any_width(spark):
     vectors = [None, [3.0, -4.0], [], [0.0], [1.0, None], [math.inf], [3e38, 3e38]]
-    rows = tuples(l2_normalize(literal_rows(spark, [(vector,) for vector in vectors], "embedding array<float>").coalesce(1)))
-    assert rows[:6] == [(None, None), (5.0, pytest.approx([0.6, -0.8])), (0.0, []), (0.0, [0.0]), (None, None), (None, None)]
+    table = literal_rows(spark, [(vector,) for vector in vectors], "embedding array<float>")
+    rows, broken = tuples(l2_normalize(table.coalesce(1))), (None, None)
+    assert rows[:6] == [broken, (5.0, pytest.approx([0.6, -0.8])), (0.0, []), (0.0, [0.0]), broken, broken]
     assert rows[6][1] == pytest.approx([math.sqrt(0.5)] * 2)
 
 
@@ -143,12 +148,14 @@ def fake_file_server(url, timeout):
 
 
 def test_an_index_build_survives_bad_files_and_is_skipped_when_filled(spark, lake):
-    pages = hit_pages(spark, {url: hit(url) for url in ("good", "corrupt", "gone", "silent")} | {"twin": hit("good", "P2")})
+    listing = {url: hit(url) for url in ("good", "corrupt", "gone", "silent")}
+    pages = hit_pages(spark, listing | {"twin": hit("good", "P2")})
     source, expected = web_downloads(fake_file_server), [("good_0", "P1", None), ("twin_0", "P2", None)]
     index = build_report_index(lake, pages, source, hashed_term_counts)
     assert_same_rows(tuples(index, "chunk_id", "project_id", "error"), expected)
     assert (lake.metrics(tables.REPORT_FILES)["failed"], lake.metrics(tables.REPORT_TEXTS)["unreadable"]) == (2, 1)
-    assert sorted(tuples(lake.read(tables.REPORT_METADATA), "file_name")) == [("P1_corrupt.pdf",), ("P1_good.pdf",), ("P2_twin.pdf",)]
+    saved = sorted(tuples(lake.read(tables.REPORT_METADATA), "file_name"))
+    assert saved == [("P1_corrupt.pdf",), ("P1_good.pdf",), ("P2_twin.pdf",)]
     assert all(re.search("/docs/raw_pdfs/", path) for path in lake.read(tables.REPORT_FILES).inputFiles())
 
     skipped = build_report_index(lake, pages, lambda urls: pytest.fail("downloaded again"), refusing_embedder)
@@ -177,3 +184,25 @@ def test_a_sync_tries_a_failed_document_again(spark, lake):
     repaired = sync_index(lake, files, hashed_term_counts)
     assert tuples(lake.read(tables.INDEX_CHANGES), "chunk_id") == [("a_0",)]
     assert dict(tuples(repaired, "text", "embedding")) == {text: term_counts(text) for text in ("poison", "fine")}
+
+
+def test_a_repair_embeds_only_the_chunks_without_a_usable_vector(spark, lake):
+    chunks = table_of(spark, "chunk_vectors", [{"chunk_id": text, "text": text} for text in ("poison", "fine")])
+    reembed_index(lake, chunks, picky_embedder)
+    repaired = repair_index(lake, hashed_term_counts)
+    assert tuples(lake.read(tables.INDEX_REPAIRS), "chunk_id", "fault") == [("poison", "missing")]
+    expected = [(text, term_counts(text), None) for text in ("poison", "fine")]
+    assert_same_rows(tuples(repaired, "text", "embedding", "error"), expected)
+    assert_same_rows(tuples(repair_index(lake, refusing_embedder), "text", "embedding", "error"), expected)
+
+
+def test_a_service_that_is_down_is_not_asked_text_by_text(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def unreachable(texts):
+        with calls.open("a") as marks:
+            marks.write("x" * len(texts))
+        raise ConnectionError("down")
+
+    rows = tuples(embed_text(spark.range(300).selectExpr("string(id) AS text"), unreachable), "error")
+    assert (rows, len(calls.read_text())) == ([("ConnectionError: down",)] * 300, 300)

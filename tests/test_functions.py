@@ -47,7 +47,8 @@ def test_calendar_arithmetic_is_in_utc(spark):
 
 
 def test_amounts_are_plain_decimals_with_optional_commas(spark):
-    junk = ["NaN", "Infinity", "12.5m", "1e3", "1.250.000", " 5", "5\n", "+5", "5.", ".5", "5d", "9" * 400, ",", "", None]
+    junk = ["NaN", "Infinity", "12.5m", "1e3", "1.250.000", " 5", "5\n", "+5", "5.", ".5", "5d"]
+    junk += ["9" * 400, ",", "", None]
     other_script = "\N{ARABIC-INDIC DIGIT FIVE}"
     check(spark, numbers.parse_amount, {"1,000": 1000.0, "-1,2,3.50": -123.5, "007": 7.0, other_script: None})
     check(spark, numbers.parse_amount, dict.fromkeys(junk))
@@ -58,11 +59,17 @@ def test_exact_halves_go_away_from_zero(spark):
     check(spark, lambda part: numbers.percent(part, F.lit(2000)), {125: 6.3, 1001: 50.1, 575: 28.8}, "bigint")
 
 
+def test_leading_bits_work_at_any_magnitude(spark):
+    rounded = {0.0: 0.0, 15.0: 15.0, 17.0: 16.0, -17.0: -18.0, 0.1: 0.09375, 5e-324: 5e-324, 1.01 * 2.0**900: 2.0**900}
+    check(spark, lambda number: numbers.leading_bits(number, 4), rounded | {None: None}, "double")
+
+
 def test_white_space_is_what_python_splits_on(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if code < 0x3100 or chr(code).isspace()]
     samples = ["x".join(characters), "".join(characters), " \t a \n\n b  ", "a\tb", " ", ""]
     assert apply(spark, text.collapse_whitespace, samples) == [" ".join(sample.split()) for sample in samples]
-    assert apply(spark, text.is_blank, [*characters, None]) == [*map(str.isspace, characters), True]
+    unicode_space = [character.isspace() and character not in "\x1c\x1d\x1e\x1f" for character in characters]
+    assert apply(spark, text.is_blank, [*characters, "", None]) == [*unicode_space, True, True]
 
 
 @pytest.mark.parametrize(("size", "overlap"), [(1500, 200), (7, 0), (3, 2), (50_000, 10)])
@@ -119,5 +126,5 @@ def test_vector_states(spark):
         ([1.0], "wrong_width"),
         ([0.0, -1.0], "ok"),
     ]
-    found = apply(spark, lambda vector: vectors.vector_state(vector, 2), [vector for vector, _ in states], "array<float>")
-    assert found == [state for _, state in states]
+    samples, expected = map(list, zip(*states, strict=True))
+    assert apply(spark, lambda vector: vectors.vector_state(vector, 2), samples, "array<float>") == expected

@@ -135,6 +135,9 @@ def test_setup_is_idempotent_and_tables_are_readable_by_name(spark, lake, tmp_pa
     lake.append(TABLE, pairs(spark, ("b", 2)))
     spark.range(1).createOrReplaceTempView("of_another_job")
     set_up_lakehouse(lake, {TABLE: source})
+    assert spark.table("setup_test_silver.projects").count() == 2
+    spark.sql("DROP VIEW setup_test_silver.projects")
+    set_up_lakehouse(lake, {TABLE: source})
 
     assert_same_rows(tuples(spark.table("setup_test_silver.projects")), [("a", 1), ("b", 2)])
     assert all(spark.catalog.getDatabase(lake.database(layer)).description == LAYERS[layer] for layer in LAYERS)

@@ -42,7 +42,7 @@ def attempts(spark, *rows):
         pytest.param([(0, '{"projects": [{"id": "a"}], "total": 900}')], (0, 0, 0, 0, None, 0, "empty"), id="a list"),
         pytest.param([(0, page("a", total=None)), (200, page("b"))], (1, 0, 1, 1, 0, 0, "total"), id="no total"),
         pytest.param([(0, page("a", total=900.0))], (1, 0, 1, 1, 0, 0, "total"), id="fractional total"),
-        pytest.param([(0, '{"projects": {"a": 1, "b": null, "c": {}}}')], (1, 0, 1, 0, 0, 0, "total"), id="odd entries"),
+        pytest.param([(0, '{"projects": {"a": 1, "b": null, "c": {}}}')], (1, 0, 1, 0, 0, 0, "total"), id="mixed"),
         pytest.param([(0, page("a")[:-1]), (200, page("b") + "x")], (0, 3, 0, 0, None, 400, "dead"), id="bad JSON"),
         pytest.param([(0, page("a"), {"attempt": 5}), (70, page("b"))], (0, 3, 0, 0, None, 400, "dead"), id="off grid"),
     ],
@@ -63,7 +63,8 @@ def test_random_logs_match_a_page_by_page_walk(spark, tmp_path):
         for _ in range(chance.randrange(1, 30)):
             ids = chance.sample("abcdef", chance.choice([0, 1, 2, 2, 3, 3, 3]))
             body = chance.choice([page(*ids, total=chance.choice([900, "1700", 5000, 5000]))] * 5 + ["<html>", None])
-            more = {"pull_id": pull, "attempt": chance.randint(1, 5), "http_status": chance.choice([200] * 5 + [503, None])}
+            attempt, status = chance.randint(1, 5), chance.choice([200] * 5 + [503, None])
+            more = {"pull_id": pull, "attempt": attempt, "http_status": status}
             rows.append((200 * chance.randrange(9), body, more))
     log = attempts(spark, *rows)
     log.write.parquet(input_path(str(tmp_path), "api_pages"))
@@ -123,7 +124,8 @@ def test_ingest_keeps_every_field_and_the_dead_offsets_and_replaces_bronze(spark
     )
     ingest_projects(lake, log)
     bronze = ingest_projects(lake, log)
-    assert_same_rows(tuples(bronze, "id", "themes", "status", "_page_offset"), [("a", [{"name": "x"}], None, 200), (None, None, None, 200)])
+    expected = [("a", [{"name": "x"}], None, 200), (None, None, None, 200)]
+    assert_same_rows(tuples(bronze, "id", "themes", "status", "_page_offset"), expected)
     assert bronze.select("_ingested_at").distinct().count() == 1
     assert lake.metrics(tables.BRONZE) == {"rows": 2, "boardapprovaldate": 0, "closingdate": 1}
     assert_same_rows(tuples(lake.read(tables.PULL_PAGES), "page_offset", "error"), [(0, "status 503"), (200, None)])

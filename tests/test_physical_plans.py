@@ -67,7 +67,8 @@ def test_parsing_stays_in_the_jvm(plan, query):
 
 
 @pytest.mark.parametrize(
-    "query", [projects.feature_rows, modeling.stratified_split, modeling.balanced_class_weights, modeling.one_hot_encoding]
+    "query",
+    [projects.feature_rows, modeling.stratified_split, modeling.balanced_class_weights, modeling.one_hot_encoding],
 )
 def test_feature_rows_are_never_shuffled(plan, query):
     assert "Exchange" not in plan(query)

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from foliolake.operators import portfolio, profiling
+from foliolake.operators import cleaning, portfolio, profiling
 from foliolake.operators.cleaning import FIELD_MAPPING, clean_records, coerce_numeric, status_spells, to_silver
 from foliolake.operators.evidence import check_citations
 from foliolake.operators.features import build_features
@@ -17,7 +17,18 @@ from foliolake.queries.projects import GOLD_INCREMENTAL_REFRESH_SQL, commitment_
 from foliolake.runtime import literal_rows
 from foliolake.sources import tables
 from foliolake.sources.inputs import input_path, read_input
-from tests.support import assert_is_percentile, assert_matches_sql, assert_same_rows, at, data_dir, dicts, input_rows, table_of, tuples
+from tests.support import (
+    assert_is_percentile,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_dir,
+    dicts,
+    input_rows,
+    plan_of,
+    table_of,
+    tuples,
+)
 
 
 def bronze(spark, *rows):
@@ -42,7 +53,8 @@ def test_the_latest_load_wins_and_ties_go_to_the_greatest_cleaned_row(spark):
         ("", 3, {}),
         (None, 3, {}),
     )
-    assert_same_rows(tuples(to_silver(raw), "project_id", "status", "commitment_usd"), [("a", "Active", None), ("b", "A", 10.0)])
+    winners = tuples(to_silver(raw), "project_id", "status", "commitment_usd")
+    assert_same_rows(winners, [("a", "Active", None), ("b", "A", 10.0)])
 
 
 def test_field_names_are_a_parameter_and_are_checked(spark):
@@ -68,6 +80,20 @@ def test_a_status_that_returns_opens_a_new_spell(spark):
     ]
 
 
+def test_a_long_history_is_shared_among_tasks(spark, set_option, monkeypatch):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    records = spark.range(6000).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 50)) AS project_id",
+        "timestamp_seconds(id DIV 4) AS loaded_at",
+        "array(NULL, 'Active', 'Active', 'Closed')[pmod(hash(id), 4)] AS status",
+    )
+    in_one_task = tuples(status_spells(records))
+    monkeypatch.setattr(cleaning, "MAX_LOADS_PER_TASK", 100)
+    shared = status_spells(records)
+    assert "lead(" not in plan_of(shared)
+    assert_same_rows(tuples(shared), in_one_task)
+
+
 def test_an_undated_dropped_project_keeps_its_feature_row(spark):
     projects = silver(
         spark,
@@ -98,7 +124,8 @@ def test_a_region_needs_more_than_fifty_projects(spark):
     rows = [{"region": region} for region, size in sizes.items() for _ in range(size)]
     features = build_features(silver(spark, *rows, {"region": "Worse", "status": "Dropped"}))
     assert tuples(portfolio.completion_by_region(features)) == [("More", 51, 100.0), ("Worse", 51, 98.0)]
-    assert tuples(portfolio.completion_by_region(features, 0, ascending=True), "region") == [("Worse",), ("Exactly",), ("More",)]
+    worst_first = portfolio.completion_by_region(features, 0, ascending=True)
+    assert tuples(worst_first, "region") == [("Worse",), ("Exactly",), ("More",)]
 
 
 def test_the_dashboard_and_the_app_differ_where_they_should(spark):
@@ -123,7 +150,8 @@ def test_one_sector_can_be_chosen_by_any_name(spark):
         {"primary_sector": "Roads", "region": "East"},
     )
     features = build_features(projects)
-    assert tuples(portfolio.sector_drilldown(features, sector)) == [(sector, "West", 1, 0.0, 1.0), (sector, "East", 1, 100.0, 0.3)]
+    regions = tuples(portfolio.sector_drilldown(features, sector))
+    assert regions == [(sector, "West", 1, 0.0, 1.0), (sector, "East", 1, 100.0, 0.3)]
     assert tuples(portfolio.lowest_region(features, sector), "region") == [("West",)]
     assert portfolio.lowest_region(features, "Ports").isEmpty()
 
@@ -162,7 +190,9 @@ def test_a_transform_run_stores_its_checks(spark, lake):
     assert lake.metrics(tables.SILVER).items() >= {"rows": 2, "status": 2, "commitment_usd": 1, "country": 0}.items()
     checks = tuples(lake.read(tables.LOAD_CHECKS), "check", "item", "label", "n")
     assert len(checks) == 11
-    assert {("status_counts", "Dropped", None, 1), ("label_balance", None, 1, 1), ("feature_funnel", "saved", 0, 0)} < set(checks)
+    assert ("status_counts", "Dropped", None, 1) in checks
+    assert ("label_balance", None, 1, 1) in checks
+    assert ("feature_funnel", "saved", 0, 0) in checks
 
 
 def test_an_upsert_counts_its_changes_and_can_be_repeated(spark, lake):
@@ -171,7 +201,8 @@ def test_an_upsert_counts_its_changes_and_can_be_repeated(spark, lake):
     raw = bronze(spark, ("P0", 1, same), ("P1", 1, same), ("new", 1, {}))
     merged = tuples(upsert_silver(lake, raw))
     assert lake.metrics(tables.SILVER).items() >= {"inserted": 1, "updated": 1}.items()
-    assert_same_rows(tuples(lake.read(tables.SILVER), "project_id", "country"), [(key, None) for key in ("P0", "P1", "P2", "new")])
+    countries = tuples(lake.read(tables.SILVER), "project_id", "country")
+    assert_same_rows(countries, [(key, None) for key in ("P0", "P1", "P2", "new")])
     assert_same_rows(tuples(upsert_silver(lake, raw)), merged)
     assert lake.metrics(tables.SILVER).items() >= {"inserted": 0, "updated": 0}.items()
 
@@ -190,7 +221,9 @@ def test_gold_is_the_same_whether_loads_come_together_or_apart(spark, lake):
 
 
 def test_a_second_load_in_a_week_replaces_that_week_and_emptied_groups_go(spark, lake):
-    lake.write(tables.SILVER, silver(spark, {"region": "East", "commitment_usd": 1e30}, {"region": "East", "commitment_usd": 1.0}))
+    projects = [{"region": "East", "commitment_usd": amount} for amount in (1e30, 1.0)]
+    lake.write(tables.SILVER, silver(spark, *projects))
     refresh_gold_by_week(lake, bronze(spark, ("P0", 1, {"regionname": "North"})))
     weekly = refresh_gold_by_week(lake, bronze(spark, ("P0", 7, {"regionname": "West"})))
-    assert_same_rows(tuples(weekly), [(date(2026, 6, 1), "East", None, 1.0, 1), (date(2026, 6, 1), "West", None, None, 1)])
+    monday = date(2026, 6, 1)
+    assert_same_rows(tuples(weekly), [(monday, "East", None, 1.0, 1), (monday, "West", None, None, 1)])

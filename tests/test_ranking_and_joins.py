@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foliolake.operators.joins import lookup_join
-from foliolake.operators.ranking import dedupe, running_totals, top_per_group, top_rows
+from foliolake.operators.ranking import dedupe, running_totals, sort_all, top_per_group, top_rows
 from foliolake.runtime import literal_rows
 from tests.support import assert_same_rows, tuples
 
@@ -37,10 +37,20 @@ def test_running_totals_number_identical_rows_without_gaps(spark, set_option):
     assert sorted(tuples(numbered, "place")) == [(place,) for place in range(1, 3001)]
 
 
+def test_a_sort_shares_copies_among_tasks(skewed, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    keys = skewed.select("key")
+    assert tuples(sort_all(keys, ["key"])) == tuples(keys.orderBy("key"))
+    assert largest_partition(keys.orderBy("key")) >= 10_000
+    assert largest_partition(sort_all(keys, ["key"])) < 5000
+
+
 def test_a_tie_never_adds_a_row(spark):
-    rows = literal_rows(spark, [("a", 5, "z"), ("a", 5, "y"), ("a", 5, "x"), (None, None, "w")], "k string, v int, t string")
+    values = [("a", 5, "z"), ("a", 5, "y"), ("a", 5, "x"), (None, None, "w")]
+    rows = literal_rows(spark, values, "k string, v int, t string")
     order = [F.desc("v"), "t"]
-    assert_same_rows(tuples(top_per_group(rows.repartition(3), ["k"], order, 2), "t", "rank"), [("x", 1), ("y", 2), ("w", 1)])
+    best_two = top_per_group(rows.repartition(3), ["k"], order, 2)
+    assert_same_rows(tuples(best_two, "t", "rank"), [("x", 1), ("y", 2), ("w", 1)])
     assert_same_rows(tuples(dedupe(rows, ["k"], order), "t"), [("x",), ("w",)])
     assert tuples(top_rows(rows, order, 2), "t", "rank") == [("x", 1), ("y", 2)]
 

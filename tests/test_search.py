@@ -33,21 +33,29 @@ def chunk_table(spark, vectors):
 
 
 def question_table(spark, vectors):
-    return table_of(spark, "golden_questions", [{"question_id": key, "embedding": vector} for key, vector in vectors.items()])
+    rows = [{"question_id": key, "embedding": vector} for key, vector in vectors.items()]
+    return table_of(spark, "golden_questions", rows)
 
 
 def unit_vectors(vectors, width=WIDTH):
     arrays = {key: np.array(vector, float) for key, vector in vectors.items() if vector and len(vector) == width}
-    return {key: array / np.linalg.norm(array) for key, array in arrays.items() if np.isfinite(array).all() and array.any()}
+    usable = {key: array for key, array in arrays.items() if np.isfinite(array).all() and array.any()}
+    return {key: array / np.linalg.norm(array) for key, array in usable.items()}
 
 
 def brute_force(questions, chunks, width=WIDTH):
     """Per question, every usable chunk and its score, best first."""
     offered = unit_vectors(chunks, width)
-    return {
-        question: dict(sorted(((key, math.fsum(unit * asked)) for key, unit in offered.items()), key=lambda hit: (-hit[1], hit[0])))
-        for question, asked in unit_vectors(questions, width).items()
-    }
+
+    def best_first(asked):
+        scores = [(key, math.fsum(unit * asked)) for key, unit in offered.items()]
+        return dict(sorted(scores, key=lambda hit: (-hit[1], hit[0])))
+
+    return {question: best_first(asked) for question, asked in unit_vectors(questions, width).items()}
+
+
+def chunk_ids(ranked, k=None):
+    return {question: list(scores)[:k] for question, scores in ranked.items()}
 
 
 def by_question(hits):
@@ -93,9 +101,10 @@ def questions():
 def test_search_is_exact_and_ties_go_by_id(spark, monkeypatch, questions, chunks, partitions, max_broadcast):
     monkeypatch.setattr(retrieval, "TILE_CHUNKS", 700)
     corpus = chunk_table(spark, chunks).repartition(partitions)
-    hits = retrieve_top_k(question_table(spark, questions), corpus, with_text=True, width=WIDTH, max_broadcast=max_broadcast)
+    asked = question_table(spark, questions)
+    hits = retrieve_top_k(asked, corpus, with_text=True, width=WIDTH, max_broadcast=max_broadcast)
     found, exact = by_question(hits), brute_force(questions, chunks)
-    assert {key: list(scores) for key, scores in found.items()} == {key: list(scores)[:5] for key, scores in exact.items()}
+    assert chunk_ids(found) == chunk_ids(exact, 5)
     assert recall(found, exact) == 1
     assert all(text == f"text of {key}" for key, text in tuples(hits, "chunk_id", "text"))
 
@@ -104,10 +113,11 @@ def test_search_is_exact_and_ties_go_by_id(spark, monkeypatch, questions, chunks
 def test_a_filter_comes_before_the_cut(spark, questions, chunks, max_broadcast):
     listed = F.when(F.col("question_id") > 0, F.lit(["P2", "absent", None]))
     asked = question_table(spark, questions).withColumn("project_id", listed)
-    hits = retrieve_top_k(asked, chunk_table(spark, chunks), 50, within="project_id", width=WIDTH, max_broadcast=max_broadcast)
+    corpus = chunk_table(spark, chunks)
+    hits = retrieve_top_k(asked, corpus, 50, within="project_id", width=WIDTH, max_broadcast=max_broadcast)
     exact = brute_force(questions, {key: vector for key, vector in chunks.items() if len(key) == 2})
     del exact[0]
-    assert {key: list(scores) for key, scores in by_question(hits).items()} == {key: list(scores) for key, scores in exact.items()}
+    assert chunk_ids(by_question(hits)) == chunk_ids(exact)
 
 
 def test_zero_vectors_score_zero_only_with_an_epsilon(spark):
@@ -127,7 +137,8 @@ def test_every_chunk_can_be_scored_against_one_query(spark, questions, chunks):
 
 def test_text_search_equals_brute_force(spark):
     folder = data_dir("sf0.001")
-    texts = run_sql(folder, f"SELECT doc_id, {COLLAPSED_TEXT_SQL} AS text FROM ({NEWEST_DOWNLOADS_SQL.format(key='doc_id')})")
+    newest = NEWEST_DOWNLOADS_SQL.format(key="doc_id")
+    texts = run_sql(folder, f"SELECT doc_id, {COLLAPSED_TEXT_SQL} AS text FROM ({newest})")
     offered = {
         f"{row['doc_id']}_{start // 600}": term_counts(row["text"][start : start + 800])
         for row in texts.to_pylist()
