@@ -5,34 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foliolake.functions.numbers import parse_integer
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Each JSON type by how Spark's name for it begins; all other names are those of numbers.
 JSON_TYPES = {"STRI": "string", "OBJE": "object", "ARRA": "array", "BOOL": "boolean", "VOID": "null"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True if ``text`` is exactly one strict JSON object; false otherwise, also for null.
+def _sole_object(text: Column, kind: str) -> Column:
+    """``text`` read as the Spark type ``kind`` if it is exactly one strict JSON object, and else null.
 
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first
     element of an array whose second element is the text's own hash: that seal is only reached when
     nothing stands between the two, and the text cannot forge it.
     """
     seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(elements, 1) == seal), F.lit(False))
+    sealed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def unsealed(elements: Column) -> Column:
+        return F.when(F.get(elements, 1).cast("string") == seal, F.get(elements, 0))
+
+    # As the argument of a lambda, the text is parsed once although the result is used twice.
+    return F.transform(F.array(F.from_json(sealed, f"array<{kind}>", STRICT_JSON)), unsealed)[0]
+
+
+def is_json_object(text: Column) -> Column:
+    """True if ``text`` is exactly one strict JSON object; false otherwise, also for null."""
+    return _sole_object(text, "string").isNotNull()
 
 
-def member_entries(text: Column, member: str | Column, kind: str = "variant") -> Column:
-    """The entries of the object under a top-level ``member`` of valid JSON; null if there is no such object.
+def parse_object(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one strict JSON object in which no key is repeated; else null."""
+    return _sole_object(text, "variant")
 
-    The map's values are variants, or with ``kind="string"`` their JSON text, from which a string loses its
-    quotes. A member name that varies by row costs an extra parse.
+
+def member_texts(text: Column, member: str | Column) -> Column:
+    """The entries of the object under a top-level ``member`` as JSON text, from which a string loses its quotes.
+
+    A member name that varies by row costs an extra parse.
     """
     if isinstance(member, str):
-        return F.from_json(text, f"`{member}` map<string,{kind}>")[member]
-    value = F.try_element_at(F.from_json(text, "map<string,variant>"), member)
-    return F.from_json(F.to_json(value), f"map<string,{kind}>")
+        return F.from_json(text, f"`{member}` map<string,string>")[member]
+    return F.from_json(F.try_element_at(F.from_json(text, "map<string,string>"), member), "map<string,string>")
 
 
 def json_type(value: Column) -> Column:
@@ -42,6 +57,11 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
+def members(value: Column, path: str = "$") -> Column:
+    """The object at ``path`` of a variant as a map of variants; null if there is anything else or nothing."""
+    return F.try_variant_get(value, path, "map<string,variant>")
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object. Only those cast to a struct, and the cast reads none of their members."""
     return F.try_variant_get(value, "$", "struct<_: string>").isNotNull()
@@ -52,6 +72,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def integer_value(value: Column) -> Column:
+    """A variant that is written as a 64-bit integer, quoted or not; null for anything else, ``4.0`` included."""
+    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), parse_integer(value.cast("string")))
+
+
 def text_member(record: Column, name: str) -> Column:
     """A member of a variant object as unchanged text; null if it is missing or JSON null."""
     return F.try_variant_get(record, f"$['{name}']", "string")

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions.json_text import (
-    is_json_object,
+    integer_value,
     is_object,
     json_type,
-    member_entries,
+    member_texts,
+    members,
+    parse_object,
     string_value,
-    text_member,
 )
-from foliolake.functions.numbers import parse_integer, sum_or_zero
+from foliolake.functions.numbers import sum_or_zero
 from foliolake.operators.ranking import dedupe
 from foliolake.runtime import spread
 
@@ -44,59 +45,56 @@ class PagingRules:
         return (self.max_offset // self.page_size + self.dead_in_a_row - 1) * self.page_size
 
 
-def page_error() -> Column:
-    """Why an attempt gave no page; null for status 200 with a body that is one strict JSON object."""
+def parse_pages(attempts: DataFrame) -> DataFrame:
+    """Add the variant ``page`` where status 200 came with one strict JSON object, and else the ``error``."""
     status = F.col("http_status")
-    return (
+    error = (
         F.when(status.isNull(), "no response")
         .when(status != 200, F.concat(F.lit("status "), status.cast("string")))
-        .when(~is_json_object(F.col("body")), "invalid JSON")
+        .when(F.col("page").isNull(), "invalid JSON")
     )
+    parsed = spread(attempts).withColumn("page", F.when(status == 200, parse_object(F.col("body"))))
+    return parsed.withColumn("error", error)
 
 
-def _entries(field: str | None, kind: str) -> Column:
+def _entry_texts(field: str | None) -> Column:
     body, feed = F.col("body"), F.col("feed")
     if field:
-        return member_entries(body, field, kind)
+        return member_texts(body, field)
     return (
-        F.when(feed == PROJECT_FEED, member_entries(body, PROJECT_FEED, kind))
-        .when(feed == DOCUMENT_FEED, member_entries(body, DOCUMENT_FEED, kind))
-        .otherwise(member_entries(body, feed, kind))
+        F.when(feed == PROJECT_FEED, member_texts(body, PROJECT_FEED))
+        .when(feed == DOCUMENT_FEED, member_texts(body, DOCUMENT_FEED))
+        .otherwise(member_texts(body, feed))
     )
 
 
-def explode_records(
-    pages: DataFrame, field: str | None = None, checked: bool = False, with_text: bool = False
-) -> DataFrame:
+def explode_records(pages: DataFrame, field: str | None = None, with_text: bool = False) -> DataFrame:
     """One row per entry under ``field`` of each good page: ``record_key`` and the variant ``record``.
 
-    By default the field is named like the page's feed. ``checked`` says that all pages are already known to be
-    good, which spares one pass over their text. ``with_text`` adds the entry as JSON in ``record_json``.
+    ``pages`` are attempts, with or without ``parse_pages`` applied. By default the field is named like the
+    page's feed. ``with_text`` adds the entry as JSON in ``record_json``.
     """
-    pages = spread(pages)
-    if not checked:
-        pages = pages.withColumn("body", F.when(page_error().isNull(), F.col("body")))
+    if "page" not in pages.columns:
+        pages = parse_pages(pages)
+    page = F.col("page")
+    entries = members(page, f"$['{field}']") if field else members(F.try_element_at(members(page), F.col("feed")))
+    kept = pages.drop("body", "page", "error").columns
     if not with_text:
-        return pages.select("*", F.explode(_entries(field, "variant")).alias("record_key", "record")).drop("body")
+        return pages.select(*kept, F.explode(entries).alias("record_key", "record"))
 
     # Parsing the page again for its text is several times quicker than printing every variant.
     both = F.map_zip_with(
-        _entries(field, "variant"),
-        _entries(field, "string"),
-        lambda _, record, text: F.struct(record.alias("record"), text.alias("record_json")),
+        entries, _entry_texts(field), lambda _, record, text: F.struct(record.alias("record"), text.alias("text"))
     )
-    entries = pages.select("*", F.explode(both).alias("record_key", "_entry")).select("*", "_entry.*")
-    text = F.when(is_object(F.col("record")), F.col("record_json"))
-    any_entry = F.coalesce(text, F.to_json("record"), F.lit("null"))
-    return entries.withColumn("record_json", any_entry).drop("body", "_entry")
+    record = F.col("entry.record")
+    text = F.coalesce(F.when(is_object(record), F.col("entry.text")), F.to_json(record), F.lit("null"))
+    exploded = pages.select(*kept, F.explode(both).alias("record_key", "entry"))
+    return exploded.select(*kept, "record_key", record, text.alias("record_json"))
 
 
-def object_records(
-    pages: DataFrame, feed: str = PROJECT_FEED, checked: bool = False, with_text: bool = False
-) -> DataFrame:
+def object_records(pages: DataFrame, feed: str = PROJECT_FEED, with_text: bool = False) -> DataFrame:
     """The entries of one feed that are JSON objects."""
-    entries = explode_records(pages.filter(F.col("feed") == feed), feed, checked, with_text)
-    return entries.filter(is_object(F.col("record")))
+    return explode_records(pages.filter(F.col("feed") == feed), feed, with_text).filter(is_object(F.col("record")))
 
 
 def describe_records(pages: DataFrame) -> DataFrame:
@@ -106,17 +104,16 @@ def describe_records(pages: DataFrame) -> DataFrame:
         "feed",
         "record_key",
         string_value(F.try_variant_get("record", "$.id", "variant")).alias("record_id"),
-        F.array_size(F.json_object_keys("record_json")).alias("n_fields"),
+        F.array_size(F.map_keys(members(F.col("record")))).alias("n_fields"),
         F.col("record_json").alias("record"),
     )
 
 
 def field_types(pages: DataFrame, feed: str = PROJECT_FEED) -> DataFrame:
     """Every field and JSON type seen in a feed's records, when it was seen, and whether its type conflicts."""
-    members = F.explode(F.col("record").cast("map<string,variant>")).alias("field", "value")
     types = (
         object_records(pages, feed)
-        .select("pull_id", "fetched_at", members)
+        .select("pull_id", "fetched_at", F.explode(members(F.col("record"))).alias("field", "value"))
         .groupBy("field", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("n_records"),
@@ -135,29 +132,27 @@ def _best_attempts(attempts: DataFrame, rules: PagingRules) -> DataFrame:
     of_feed = attempts.filter(F.col("feed") == rules.feed)
     on_the_way = offset.between(0, rules.furthest_offset) & (offset % rules.page_size == 0)
     reachable = of_feed.filter(on_the_way & (F.col("attempt") <= rules.attempts))
-    good_body = F.when(F.col("error").isNull(), F.col("body"))
-    page = F.from_json(good_body, f"total string, `{rules.feed}` map<string,variant>")
-    entries = F.map_values(F.col("page")[rules.feed])
-    objects = F.filter(entries, is_object)
+    entries = F.try_variant_get("page", f"$['{rules.feed}']", "map<string,struct<id:string>>")
     summaries = (
-        spread(reachable)
-        .withColumn("error", page_error())
-        .withColumn("page", page)
+        parse_pages(reachable)
+        .withColumn("entries", F.map_values(entries))
         .select(
             "pull_id",
             "page_offset",
             "attempt",
             "request_id",
             "error",
-            F.coalesce(parse_integer(F.col("page.total")), F.lit(0)).alias("total"),
-            F.coalesce(F.array_size(entries), F.lit(0)).alias("n_entries"),
-            F.transform(objects, lambda record: text_member(record, "id")).alias("record_ids"),
+            F.coalesce(integer_value(F.try_variant_get("page", "$.total", "variant")), F.lit(0)).alias("total"),
+            F.coalesce(F.array_size("entries"), F.lit(0)).alias("n_entries"),
+            F.array_compact("entries")["id"].alias("record_ids"),
         )
     )
-    every_offset = F.explode(F.sequence(F.lit(0), F.lit(rules.furthest_offset), F.lit(rules.page_size)))
-    untried = of_feed.select("pull_id").distinct().select(
-        "pull_id", every_offset.alias("page_offset"), F.lit("no attempt").alias("error")
-    )
+    # Past a pull's last logged offset every page is dead, so the walk ends within a few of them.
+    logged = F.greatest(F.least(F.max(offset), F.lit(rules.furthest_offset)), F.lit(0))
+    last = F.least(logged + rules.dead_in_a_row * rules.page_size, F.lit(rules.furthest_offset))
+    every_offset = F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(rules.page_size))).alias("page_offset")
+    pulls = of_feed.groupBy("pull_id").agg(last.alias("last"))
+    untried = pulls.select("pull_id", every_offset, F.lit("no attempt").alias("error"))
     preference = [F.col("error").isNotNull(), F.asc_nulls_last("attempt"), "request_id"]
     return dedupe(summaries.unionByName(untried, allowMissingColumns=True), ["pull_id", "page_offset"], preference)
 
@@ -167,7 +162,7 @@ def walk_pulls(attempts: DataFrame, rules: PagingRules = PagingRules()) -> DataF
 
     ``outcome`` is ``kept``, ``empty`` or ``dead``, the last with its ``error``. A pull's final row has a
     ``stop_reason``: ``dead``, ``empty``, ``total`` or ``limit``. A pull's window holds one row per reachable
-    offset, 128 by default, however many attempts were logged.
+    offset, at most 128 by default, however many attempts were logged.
     """
     in_order = Window.partitionBy("pull_id").orderBy("page_offset")
     dead, empty = F.col("error").isNotNull(), F.col("n_entries") == 0
@@ -210,4 +205,4 @@ def kept_records(attempts: DataFrame, walk: DataFrame, feed: str = PROJECT_FEED)
     """The object records of the pages that ``walk`` kept; repeats stay."""
     kept = walk.filter("outcome = 'kept'").select("request_id")
     pages = attempts.filter("http_status = 200").join(kept, "request_id", "semi")
-    return object_records(pages, feed, checked=True, with_text=True)
+    return object_records(pages, feed, with_text=True)

@@ -91,9 +91,7 @@ def refresh_gold_by_week(lake: Lakehouse, bronze: DataFrame, mapping: Mapping[st
     weeks = sorted(newest_load_by_week)
     records = clean_records(bronze, mapping).withColumn("week_start", utc_week_start("loaded_at"))
     loads = stash(latest_records(records, ["project_id", "week_start"]))
-    weekly = commitments_by_week(silver, loads, weeks)
-    if lake.exists(tables.GOLD_BY_WEEK):
-        weekly = stash(weekly)
+    weekly = lake.staged(tables.GOLD_BY_WEEK, commitments_by_week(silver, loads, weeks))
     weekly = lake.merge(tables.GOLD_BY_WEEK, weekly, ["week_start"])
     lake.write(tables.GOLD, weekly.filter(F.col("week_start") == weeks[-1]).drop("week_start"))
     newest = latest_records(loads).select(silver.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliolake.runtime import estimated_bytes, quoted, scratch_path, write_parquet
+from foliolake.runtime import estimated_bytes, fits_broadcast, quoted, scratch_path, stash, write_parquet
 from foliolake.sources.journal import Journal, make_folder
 
 log = logging.getLogger(__name__)
@@ -156,6 +156,10 @@ class Lakehouse:
         current = self._extendable(table, rows)
         return self._store(table, "APPEND", current, rows, current["paths"] if current else [], metrics, progress)
 
+    def staged(self, table: str, changes: DataFrame) -> DataFrame:
+        """Costly ``changes`` computed once for ``merge``. A missing table reads them only once anyway."""
+        return stash(changes) if self.exists(table) else changes
+
     def merge(
         self,
         table: str,
@@ -172,7 +176,7 @@ class Lakehouse:
         Null keys match each other. With ``combine``, the matched rows and the changes are stacked and the
         function's result is stored for them. Stored rows outside ``scope`` never match. A change that meets
         ``delete_if`` removes its matches and isn't stored itself. Only files that hold a matched row are
-        rewritten. ``changes`` is read more than once, so it should be stored or cached.
+        rewritten. ``changes`` is read more than once, so it should be stored, cached or ``staged``.
         """
         current = self._extendable(table, changes)
         key = F.struct(*keys)
@@ -182,6 +186,9 @@ class Lakehouse:
         if current is None:
             return self._store(table, "MERGE", None, combine(changes) if combine else changes, [], metrics, progress)
 
+        if not fits_broadcast(changed_keys):
+            # The keys alone are often small enough, which the planner only sees once they are stored.
+            changed_keys = stash(changed_keys)
         matches = (key == F.col("_key")) & (F.lit(True) if scope is None else scope)
         affected, untouched = self._load(current), []
         if estimated_bytes(affected) > self.small_table_bytes:

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.dates import period_number, utc_date, utc_hour
 from foliolake.operators.audit import WRITE_SERVICE
-from foliolake.runtime import cached
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
 from foliolake.streaming.sink import start_stream, stream_folder
@@ -46,6 +45,12 @@ def _first_deliveries(
     return arrived.distinct().join(repeats, key, "anti")
 
 
+def _earliest(arrived: DataFrame, time: str, seconds_before: int = 0) -> Column:
+    """A constant instant up to a batch's first. Limited to rows from then on, a merge skips the older files."""
+    second = arrived.agg(F.unix_seconds(F.min(time)) - seconds_before).first()[0]
+    return F.timestamp_seconds(F.lit(second).cast("bigint"))
+
+
 def _sum_hours(usage: DataFrame) -> DataFrame:
     figures = [name for name in usage.columns if name not in HOURLY_KEYS]
     return usage.groupBy(*HOURLY_KEYS).agg(*(F.sum(name).alias(name) for name in figures))
@@ -65,8 +70,9 @@ def stream_hourly_usage(lake: Lakehouse, calls: DataFrame, interval: str | None
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         new_calls = _first_deliveries(lake, tables.HOURLY_USAGE, arrived, "call_id", "hour_start", progress)
-        with cached(_sum_hours(new_calls.drop("call_id"))) as hours:
-            lake.merge(tables.HOURLY_USAGE, hours, HOURLY_KEYS, combine=_sum_hours, progress=progress)
+        hours = lake.staged(tables.HOURLY_USAGE, _sum_hours(new_calls.drop("call_id")))
+        within_reach = F.col("hour_start") >= _earliest(arrived, "hour_start")
+        lake.merge(tables.HOURLY_USAGE, hours, HOURLY_KEYS, _sum_hours, within_reach, progress=progress)
 
     return start_stream(lake, tables.HOURLY_USAGE, single_calls, write_batch, interval)
 
@@ -111,9 +117,9 @@ def stream_sessions(
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         new_events = _first_deliveries(lake, tables.ACCESS_SESSIONS, arrived, "event_id", "session_start", progress)
-        with cached(_fuse(new_events.withColumn("group", period_number("session_start", gap_seconds)))) as slots:
-            earliest = slots.agg(F.unix_seconds(F.min("session_start")) - gap_seconds).first()[0]
-            within_reach = F.col("session_end") >= F.timestamp_seconds(F.lit(earliest).cast("bigint"))
-            lake.merge(tables.ACCESS_SESSIONS, slots, ["email"], join_sessions, within_reach, progress=progress)
+        slotted = new_events.withColumn("group", period_number("session_start", gap_seconds))
+        slots = lake.staged(tables.ACCESS_SESSIONS, _fuse(slotted))
+        within_reach = F.col("session_end") >= _earliest(arrived, "session_start", gap_seconds)
+        lake.merge(tables.ACCESS_SESSIONS, slots, ["email"], join_sessions, within_reach, progress=progress)
 
     return start_stream(lake, tables.ACCESS_SESSIONS, single_events.filter("email IS NOT NULL"), write_batch, interval)

@@ -12,12 +12,12 @@ from foliolake.functions.json_text import text_member
 from foliolake.operators.cleaning import FIELD_MAPPING, INGESTED_AT, clean_records, latest_records
 from foliolake.operators.features import HONEST_FEATURES, OPEN_STATUSES, fill_sentinels
 from foliolake.operators.forest import score
-from foliolake.operators.paging import PROJECT_FEED, object_records, page_error
-from foliolake.runtime import cached, spread
+from foliolake.operators.paging import PROJECT_FEED, object_records, parse_pages
+from foliolake.runtime import cached
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
 from foliolake.sources.registry import CHAMPION, ModelRegistry
-from foliolake.streaming.sink import already_applied, start_stream
+from foliolake.streaming.sink import already_applied, start_stream, take_over
 
 
 def stream_bronze(lake: Lakehouse, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -27,10 +27,11 @@ def stream_bronze(lake: Lakehouse, pages: DataFrame, interval: str | None = None
     """
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
-        with cached(spread(arrived).withColumn("reason", page_error())) as checked:
+        with cached(parse_pages(arrived)) as parsed:
             if not already_applied(lake, tables.QUARANTINE, progress):
-                lake.append(tables.QUARANTINE, checked.filter("reason IS NOT NULL"), progress=progress)
-            records = object_records(checked.filter("reason IS NULL"), checked=True, with_text=True).select(
+                failed = parsed.filter("error IS NOT NULL").drop("page").withColumnRenamed("error", "reason")
+                lake.append(tables.QUARANTINE, failed, progress=progress)
+            records = object_records(parsed, with_text=True).select(
                 "request_id",
                 "record_key",
                 "fetched_at",
@@ -49,14 +50,13 @@ def stream_silver(
 ) -> StreamingQuery:
     """Keep silver current. It holds each row's ``loaded_at``, so a late or repeated record never beats a newer one.
 
-    A table from a batch build first gets that column, as null: any arriving record is newer than its rows.
+    Rows from a batch build have no such time, and any arriving record replaces them.
     """
-    if lake.exists(tables.SILVER) and "loaded_at" not in (built := lake.read(tables.SILVER)).columns:
-        lake.write(tables.SILVER, built.withColumn("loaded_at", F.lit(None).cast("timestamp")))
+    take_over(lake, tables.SILVER, "loaded_at", "timestamp")
 
     def write_batch(records: DataFrame, progress: Progress) -> None:
-        with cached(latest_records(records)) as newest:
-            lake.merge(tables.SILVER, newest, ["project_id"], combine=latest_records, progress=progress)
+        newest = lake.staged(tables.SILVER, latest_records(records))
+        lake.merge(tables.SILVER, newest, ["project_id"], combine=latest_records, progress=progress)
 
     return start_stream(lake, tables.SILVER, clean_records(bronze, mapping), write_batch, interval)
 

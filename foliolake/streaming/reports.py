@@ -22,7 +22,7 @@ from foliolake.plans.indexing import CHUNK_COLUMNS, EDITION_COLUMNS, outcome_cou
 from foliolake.runtime import cached
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
-from foliolake.streaming.sink import start_stream
+from foliolake.streaming.sink import start_stream, take_over
 
 
 def stream_chunks(
@@ -39,6 +39,7 @@ def stream_chunks(
     file out even where the newest one left no chunks.
     """
     window_step(size, overlap)
+    take_over(lake, tables.CHUNKS, "file_id", "bigint")
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         with cached(extract_text(unseen_downloads(lake, arrived, tables.CHUNKED_EDITIONS), extractor)) as texts:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.sources.lakehouse import Lakehouse, Progress
@@ -20,6 +21,12 @@ def stream_folder(lake: Lakehouse, table: str) -> str:
     return f"{lake.root}/streams/{table}"
 
 
+def take_over(lake: Lakehouse, table: str, column: str, data_type: str) -> None:
+    """Give a table from a batch build the further column that its stream keeps, as null."""
+    if lake.exists(table) and column not in (built := lake.read(table)).columns:
+        lake.write(table, built.withColumn(column, F.lit(None).cast(data_type)))
+
+
 def start_stream(
     lake: Lakehouse,
     table: str,

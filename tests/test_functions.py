@@ -113,6 +113,14 @@ def test_json_check_agrees_with_a_strict_parser(spark):
     check(spark, json_text.is_json_object, {sample: is_one_strict_object(sample) for sample in samples} | {None: False})
 
 
+def test_a_parsed_object_keeps_its_values(spark):
+    # Made-up JSON, all but the first corrupted on purpose.
+    samples = [' {"a": [1, "x"]}\n', '{"a": 1} x', '{"a": 1},7', '{"a": 1}]', '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
+    samples += ['{"a": 1, "a": 2}', '{"a": [1', '{"a": "\n"}', "[{}]", '"{}"', "", None]
+    expected = {samples[0]: '{"a":[1,"x"]}'} | dict.fromkeys(samples[1:])
+    check(spark, lambda value: F.to_json(json_text.parse_object(value)), expected)
+
+
 def test_vector_states(spark):
     states = [
         (None, "missing"),

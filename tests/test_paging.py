@@ -97,6 +97,11 @@ def test_entries_of_any_type_are_listed(spark):
     )
 
 
+def test_a_feed_of_any_name_has_its_entries_under_that_name(spark):
+    log = attempts(spark, (0, json.dumps({"who's next?": {"a": {"id": "x"}}}), {"feed": "who's next?"}))
+    assert tuples(describe_records(log), "record_key", "record_id", "record") == [("a", "x", '{"id":"x"}')]
+
+
 def test_null_alone_is_no_type_conflict(spark):
     records = {"a": {"n": 1, "s": "1", "N": [1]}, "b": {"n": "1", "s": None}, "c": {"n": -0.5, "o": {}, "f": False}}
     types = field_types(attempts(spark, (0, json.dumps({"projects": records}))))

@@ -99,3 +99,8 @@ def test_file_contents_are_not_shuffled_for_their_size(plan):
 @pytest.mark.parametrize("query", [chunk_rows, reports.report_text_extraction, reports.chunk_size_comparison])
 def test_white_space_is_collapsed_once(plan, query):
     assert plan(query).count("regexp_replace") == 1
+
+
+@pytest.mark.parametrize("query", [ingest.api_pull_completeness, ingest.landing_schema_drift, download_sizes])
+def test_a_page_is_parsed_once(plan, query):
+    assert plan(query).count("from_json") == 1
