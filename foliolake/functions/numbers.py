@@ -48,6 +48,11 @@ def leading_bits(number: Column, bits: int) -> Column:
     return F.floor(number / unit) * unit
 
 
+def hash_share(value: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but follows from ``value``, so that a retried task repeats it."""
+    return F.xxhash64(value) / 2.0**64 + 0.5
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """The unrounded quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -19,8 +19,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolake.functions.numbers import hash_share
 from foliolake.functions.vectors import EMBEDDING_WIDTH, vector_state
-from foliolake.operators.matrices import list_array, row_norms, vector_blocks
+from foliolake.operators.matrices import BLOCK_ROWS, as_matrix, list_array, row_norms, vector_blocks
 from foliolake.operators.ranking import dedupe
 from foliolake.runtime import extended_schema
 
@@ -32,6 +33,8 @@ MAX_SEED_SAMPLE = 16_384
 SEED_SAMPLE_PER_CELL = 32
 SEED_DRAWS = 32
 SEED_REFINEMENTS = 10
+# A task emits a sum for every cell, so it should read at least this many vectors per cell.
+VECTORS_PER_SUBTOTAL = 64
 # Centres this close to the nearest count as tied and the first wins, so rounding cannot part equal vectors.
 TIE_SLACK = 1e-10
 
@@ -61,20 +64,20 @@ def _add_to_cells(sums: np.ndarray, units: np.ndarray, cells: np.ndarray) -> Non
         sums[cell] += units[cells == cell].sum(axis=0)
 
 
-def _seed_candidates(vectors: DataFrame, size: int, width: int) -> np.ndarray:
+def _seed_candidates(vectors: DataFrame, n_rows: int, size: int, width: int) -> np.ndarray:
     """Up to ``size`` distinct unit vectors: those with the lowest hash.
 
     Only a narrow range of hashes is shuffled to find them. It widens if copies and broken vectors leave too few.
     """
-    drawn = vectors.withColumn("draw", F.xxhash64("embedding") / 2.0**64 + 0.5)
-    reach = 2 * size / max(vectors.count(), 1)
+    drawn = vectors.withColumn("draw", hash_share("embedding"))
+    reach = 2 * size / max(n_rows, 1)
     while True:
         in_reach = drawn.filter((F.col("draw") <= reach) & (vector_state(F.col("embedding"), width) == "ok"))
         found = dedupe(in_reach, ["draw"], ["draw"]).orderBy("draw").limit(size).toArrow()
         if found.num_rows == size or reach >= 1:
             break
         reach *= 16
-    matrix = found["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
+    matrix = as_matrix(found["embedding"], width)
     return matrix / row_norms(matrix)[:, None]
 
 
@@ -88,8 +91,9 @@ def _seed_centres(sample: np.ndarray, n_cells: int, seed: int) -> np.ndarray:
         gaps = np.minimum(gaps, 2 - 2 * (sample @ drawn.T).max(axis=1))
         gaps[gaps < 10 * TIE_SLACK] = 0
         centres = np.vstack([centres, drawn])
+    blocks = np.array_split(sample, math.ceil(len(sample) / BLOCK_ROWS))
     for _ in range(SEED_REFINEMENTS):
-        cells, sums = _nearest(sample, centres), np.zeros_like(centres)
+        cells, sums = np.concatenate([_nearest(block, centres) for block in blocks]), np.zeros_like(centres)
         _add_to_cells(sums, sample, cells)
         sizes = np.bincount(cells, minlength=len(centres))[:, None]
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
@@ -121,13 +125,13 @@ def _regroup(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None
             F.sum("moved").alias("moved"),
             vector_to_array(Summarizer.sum(array_to_vector(F.col("sum")))).alias("sum"),
         )
-        .collect()
+        .toArrow()
     )
     shipped.unpersist()
-    means, sizes = anchors.copy(), np.zeros(len(anchors), np.int64)
-    for cell, size, _, total in totals:
-        means[cell], sizes[cell] = np.array(total) / size, size
-    return Cells(anchors, means, sizes), sum(row["moved"] for row in totals)
+    used, means, sizes = totals["cell"].to_numpy(), anchors.copy(), np.zeros(len(anchors), np.int64)
+    sizes[used] = totals["size"].to_numpy()
+    means[used] = as_matrix(totals["sum"], anchors.shape[1]) / sizes[used, None]
+    return Cells(anchors, means, sizes), int(totals["moved"].to_numpy().sum())
 
 
 def fit_cells(
@@ -141,8 +145,9 @@ def fit_cells(
     """Group the usable vectors until at most ``unstable_share`` of them lie nearer to another cell's mean."""
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"The number of cells must lie from 1 to {MAX_CELLS}, not {n_cells}")
-    vectors = index.select("embedding")
-    sample = _seed_candidates(vectors, min(SEED_SAMPLE_PER_CELL * n_cells, MAX_SEED_SAMPLE), width)
+    n_rows, cores = index.count(), index.sparkSession.sparkContext.defaultParallelism
+    vectors = index.select("embedding").coalesce(max(cores, n_rows // (VECTORS_PER_SUBTOTAL * n_cells)))
+    sample = _seed_candidates(vectors, n_rows, min(SEED_SAMPLE_PER_CELL * n_cells, MAX_SEED_SAMPLE), width)
     if not len(sample):
         return Cells(sample, sample, np.zeros(0, np.int64))
     cells, _ = _regroup(vectors, _seed_centres(sample, n_cells, seed), None)
@@ -176,7 +181,7 @@ def nearest_cells(rows: DataFrame, cell_means: DataFrame, n: int, width: int = E
     stored = cell_means.select("cell", "mean").orderBy("cell").limit(MAX_CELLS + 1).toArrow()
     if stored.num_rows > MAX_CELLS:
         raise ValueError(f"There are more than {MAX_CELLS} cells")
-    means = stored["mean"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    means = as_matrix(stored["mean"], width)
     directions = means / np.maximum(row_norms(means), TIE_SLACK)[:, None]
     shipped = rows.sparkSession.sparkContext.broadcast((stored["cell"].to_numpy(), directions))
 

@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foliolake.runtime import fits_broadcast, literal_rows
 
 # Hot keys are cut into pieces of this part of an average partition, since a few pieces will land together.
 PIECES_PER_PARTITION = 8
-# Beyond the most frequent keys, none can hold more than one in this many rows.
-MAX_HOT_KEYS = 10_000
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
-    """The hash of each key that needs splitting, with its number of pieces."""
-    counts = rows.select(key_hash.alias("key")).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect())
-    total = frequent.pop(None, 0)
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[Row]:
+    """The hash of each key that fills several pieces, and how many. Half the pieces bound the number of such keys."""
     all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return [(key, pieces) for key, count in frequent.items() if (pieces := all_pieces * count // total) > 1]
+    counts = rows.groupBy(key_hash.alias("key")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    return counts.select("key", F.floor(share * all_pieces).alias("pieces")).filter("pieces > 1").collect()
 
 
 def lookup_join(

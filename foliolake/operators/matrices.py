@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,26 @@ import pyarrow.compute as pc
 BLOCK_ROWS = 1024
 
 
+class VectorBlock(NamedTuple):
+    """Some rows, their vectors as a matrix of doubles, and the length of each."""
+
+    rows: pa.RecordBatch
+    matrix: np.ndarray
+    norms: np.ndarray
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column of lists of ``width`` numbers as a matrix of doubles; a null value becomes NaN."""
+    return np.asarray(pc.list_flatten(vectors)).astype(np.float64).reshape(-1, width)
+
+
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     """The Euclidean length of each row. Equal rows get equal lengths wherever they stand."""
     return np.sqrt(np.square(matrix).sum(axis=1))
 
 
-def vector_blocks(
-    batches: Iterable[pa.RecordBatch], width: int, keep_zero: bool = False
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Yield blocks of the rows with a usable ``embedding``, each with its matrix and its row norms.
+def vector_blocks(batches: Iterable[pa.RecordBatch], width: int, keep_zero: bool = False) -> Iterator[VectorBlock]:
+    """Yield the rows with a usable ``embedding`` in blocks.
 
     Usable means ``width`` finite values that, unless ``keep_zero`` is set, aren't all zero.
     """
@@ -28,14 +40,13 @@ def vector_blocks(
         for start in range(0, batch.num_rows, BLOCK_ROWS):
             rows = batch.slice(start, BLOCK_ROWS)
             rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), width))
-            values = rows["embedding"].flatten().to_numpy(zero_copy_only=False)
-            matrix = values.astype(np.float64).reshape(-1, width)
+            matrix = as_matrix(rows["embedding"], width)
             norms = row_norms(matrix)
             usable = np.isfinite(norms) & (keep_zero | (norms > 0))
             if not usable.all():
                 rows, matrix, norms = rows.filter(usable), matrix[usable], norms[usable]
             if rows.num_rows:
-                yield rows, matrix, norms
+                yield VectorBlock(rows, matrix, norms)
 
 
 def list_array(matrix: np.ndarray) -> pa.ListArray:

@@ -8,9 +8,7 @@ broadcast, both sides are cut into blocks and each pair of blocks is searched in
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +20,9 @@ from pyspark.sql.types import StructType
 from foliolake.functions.text import is_blank
 from foliolake.functions.vectors import EMBEDDING_WIDTH
 from foliolake.operators.joins import lookup_join
-from foliolake.operators.matrices import BLOCK_ROWS, row_norms, vector_blocks
+from foliolake.operators.matrices import row_norms, vector_blocks
 from foliolake.operators.ranking import top_per_group
+from foliolake.operators.scoreboard import Search
 from foliolake.runtime import extended_schema, stash
 
 TOP_K = 5
@@ -31,73 +30,10 @@ TOP_K = 5
 MAX_BROADCAST_QUESTIONS = 4096
 MAX_BROADCAST_HITS = 500_000
 TILE_CHUNKS = 16_384
-# A matrix product rounds differently by position; scores this close to the cut are worked out again singly.
-SCORE_SLACK = 1e-9
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The part of a search that runs in one task: some questions against some chunks."""
-
-    k: int
-    eps: float
-    width: int
-    within: str | None
-
-    def _allowed(self, askers: dict, chunks: pa.RecordBatch, n_questions: int) -> np.ndarray:
-        """For each question and chunk, whether the chunk's ``within`` value is one the question lists."""
-        values = chunks[self.within].dictionary_encode(null_encoding="encode")
-        by_value = np.zeros((n_questions, len(values.dictionary)), bool)
-        for position, value in enumerate(values.dictionary.to_pylist()):
-            by_value[askers.get(value, []), position] = True
-        return by_value[:, values.indices.to_numpy()]
-
-    def _keep_best(self, matches: pa.Table, floors: np.ndarray) -> pa.Table:
-        """Cut ``matches`` to ``k`` per question, and raise ``floors`` to each question's k-th best score."""
-        ranked = matches.sort_by([("_asker", "ascending"), ("score", "descending"), ("chunk_id", "ascending")])
-        askers = ranked["_asker"].to_numpy()
-        places = np.arange(len(askers)) - np.searchsorted(askers, askers) + 1
-        floors[askers[places == self.k]] = ranked["score"].to_numpy()[places == self.k]
-        return ranked.filter(places <= self.k)
-
-    def run(self, questions: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = list(vector_blocks(questions.to_batches(), self.width, self.eps > 0))
-        if not blocks:
-            return
-        parts, matrices, norms = zip(*blocks, strict=True)
-        questions, asked, asked_norms = pa.Table.from_batches(parts), np.vstack(matrices), np.concatenate(norms)
-        asked_norms += self.eps
-        askers = defaultdict(list)
-        for asker, values in enumerate(questions[self.within].to_pylist() if self.within else []):
-            for value in set(values or []) - {None}:
-                askers[value].append(asker)
-
-        best, floors = [], np.full(len(asked), -2.0)
-        for chunks, matrix, norms in vector_blocks(batches, self.width, self.eps > 0):
-            allowed = self._allowed(askers, chunks, len(asked)) if self.within else np.ones((len(asked), 1), bool)
-            active = np.flatnonzero(allowed.any(axis=1))
-            lengths = np.outer(asked_norms[active], norms + self.eps)
-            rough = np.where(allowed[active], asked[active] @ matrix.T / lengths, -np.inf)
-            cut = np.partition(rough, -min(self.k, len(matrix)), axis=1)[:, -min(self.k, len(matrix))]
-            rows, columns = np.nonzero(rough >= np.maximum(cut, floors[active])[:, None] - SCORE_SLACK)
-            if len(rows):
-                scores = _paired_dots(asked, active[rows], matrix, columns) / lengths[rows, columns]
-                found = pa.table(chunks.drop_columns("embedding").take(columns))
-                found = found.append_column("score", [scores]).append_column("_asker", [active[rows]])
-                best = [self._keep_best(pa.concat_tables([*best, found]), floors)]
-        for matches in best:
-            question_ids = questions["question_id"].take(matches["_asker"])
-            yield from matches.drop_columns("_asker").append_column("question_id", question_ids).to_batches()
-
-
-def _paired_dots(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """The dot product of each listed pair, summed in a fixed order so that equal vectors tie exactly."""
-    pieces = [slice(start, start + BLOCK_ROWS) for start in range(0, len(left_rows), BLOCK_ROWS)]
-    return np.concatenate([(left[left_rows[piece]] * right[right_rows[piece]]).sum(axis=1) for piece in pieces])
 
 
 def _search_in_tiles(
-    search: _Search, questions: DataFrame, chunks: DataFrame, block_questions: int, schema: StructType
+    search: Search, questions: DataFrame, chunks: DataFrame, block_questions: int, schema: StructType
 ) -> DataFrame:
     """Search each block of questions against each block of chunks. Unique ids keep the blocks even."""
     n_across = max(math.ceil(questions.count() / block_questions), 1)
@@ -111,7 +47,7 @@ def _search_in_tiles(
         return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        found = list(search.run(asked, offered.drop_columns(["_across", "_down"]).to_batches()))
+        found = list(search.best_matches(asked, offered.drop_columns(["_across", "_down"]).to_batches()))
         return pa.Table.from_batches(found) if found else arrow_schema.empty_table()
 
     left = questions.withColumn("_across", own_block("question_id", n_across)).withColumn("_down", every_block(n_down))
@@ -143,13 +79,13 @@ def retrieve_top_k(
     asked = questions.select("question_id", *scope, "embedding").filter(F.array_size("embedding") == width)
     chunks = corpus.select(*dict.fromkeys(["chunk_id", *carry, *scope]), "embedding")
     schema = extended_schema(chunks.drop("embedding"), "score double").add(asked.schema["question_id"])
-    search = _Search(k, eps, width, within)
+    search = Search(k, eps, width, within)
 
     head = asked.limit(max_broadcast + 1).toArrow()
     few_questions = head.num_rows <= max_broadcast
     if few_questions:
         shipped = corpus.sparkSession.sparkContext.broadcast(head)
-        candidates = chunks.mapInArrow(lambda batches: search.run(shipped.value, batches), schema)
+        candidates = chunks.mapInArrow(lambda batches: search.best_matches(shipped.value, batches), schema)
     else:
         candidates = _search_in_tiles(search, asked, chunks, max_broadcast, schema)
     hits = top_per_group(candidates, ["question_id"], [F.desc("score"), "chunk_id"], k)

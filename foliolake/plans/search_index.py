@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.functions.numbers import hash_share
 from foliolake.functions.vectors import EMBEDDING_WIDTH
 from foliolake.operators.clustering import MAX_CELLS, assign_cells, fit_cells, nearest_cells
 from foliolake.operators.retrieval import TOP_K, retrieve_top_k
@@ -17,7 +18,7 @@ from foliolake.sources.lakehouse import Lakehouse
 MIN_CELLS = 32
 # A search opens at least this many cells per square root of all cells.
 PROBE_FACTOR = 3
-# The build searches for this many of its own chunks to see how far true neighbours scatter.
+# The build searches for about this many of its own chunks to see how far true neighbours scatter.
 TRIAL_SEARCHES = 64
 TRIAL_RECALL = 0.97
 
@@ -35,10 +36,11 @@ def build_topic_map(lake: Lakehouse, index: DataFrame, n_cells: int = 32, width:
     return members
 
 
-def _probes_needed(vectors: DataFrame, means: DataFrame, width: int) -> int:
+def _probes_needed(vectors: DataFrame, n_vectors: int, means: DataFrame, width: int) -> int:
     """How many cells a search must open to find nearly all exact neighbours of some trial chunks."""
-    trials = vectors.selectExpr("chunk_id AS question_id", "embedding").orderBy(F.xxhash64("question_id"))
-    trials = checkpoint(nearest_cells(trials.limit(TRIAL_SEARCHES), means, MAX_CELLS, width))
+    drawn = vectors.filter(hash_share("chunk_id") * n_vectors <= TRIAL_SEARCHES)
+    trials = drawn.selectExpr("chunk_id AS question_id", "embedding")
+    trials = checkpoint(nearest_cells(trials.hint("rebalance"), means, MAX_CELLS, width))
     nearest = retrieve_top_k(trials, vectors, TOP_K + 1, carry=["cell"], width=width)
     neighbours = nearest.filter("question_id != chunk_id")
     placed = neighbours.join(trials.selectExpr("question_id", "cell AS best_first"), "question_id")
@@ -58,7 +60,8 @@ def build_search_index(lake: Lakehouse, index: DataFrame, width: int = EMBEDDING
     by_cell = placed.drop("distance").hint("rebalance", "cell")
     vectors = lake.write(tables.SEARCH_VECTORS, by_cell, partition_by=["cell"])
     means = cells.to_frame(lake.spark)
-    probes = max(math.ceil(PROBE_FACTOR * math.sqrt(n_cells)), _probes_needed(vectors, means, width))
+    measured = _probes_needed(vectors, int(cells.sizes.sum()), means, width)
+    probes = max(math.ceil(PROBE_FACTOR * math.sqrt(n_cells)), measured)
     lake.write(tables.SEARCH_CELLS, means, progress={"probes": probes, "vectors": lake.version(tables.SEARCH_VECTORS)})
 
 

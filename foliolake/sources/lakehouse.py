@@ -200,11 +200,17 @@ class Lakehouse:
         rows = affected.join(changed_keys, matches, "anti").unionByName(changes)
         return self._store(table, "MERGE", current, rows, untouched, metrics, progress)
 
-    def compact(self, table: str) -> DataFrame:
-        """Rewrite a table that many appends or merges have left in small files."""
+    def compact(self, table: str, below_bytes: int = 128 * 2**20) -> DataFrame:
+        """Rewrite the small pieces that many appends or merges have left; those of ``below_bytes`` or more stay."""
         current = self._note(table)
-        rows = self._load(current).hint("rebalance", *current["partition_by"])
-        return self._store(table, "COMPACT", current, rows, [], None, None, current["partition_by"])
+        small, large = [], []
+        for path in current["paths"]:
+            size = estimated_bytes(self._load({**current, "paths": [path]}))
+            (small if size < below_bytes else large).append(path)
+        if not small:
+            return self._load(current)
+        rows = self._load({**current, "paths": small}).hint("rebalance", *current["partition_by"])
+        return self._store(table, "COMPACT", current, rows, large, None, None, current["partition_by"])
 
     def _journal(self, table: str) -> Journal:
         if not re.fullmatch(rf"({'|'.join(LAYERS)})\.\w+", table):

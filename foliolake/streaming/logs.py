@@ -38,8 +38,9 @@ def _first_deliveries(
         return arrived.distinct()
 
     week_by_day = dict(dated.select("day", "week").distinct().collect())
-    on_those_days = F.col("week").isin(*set(week_by_day.values())) & F.col("day").isin(*week_by_day)
-    seen = lake.spark.read.schema(ids.schema).parquet(folder).filter(on_those_days & (F.col("batch") != batch))
+    weeks = {f"{folder}/week={week}" for week in week_by_day.values()}
+    noted = lake.spark.read.schema(ids.drop("week").schema).parquet(*weeks)
+    seen = noted.filter(F.col("day").isin(*week_by_day) & (F.col("batch") != batch))
     # Looking the batch up among the ids, not the reverse, lets Spark leave the larger side where it is.
     repeats = seen.select(key).join(arrived.select(key).distinct(), key, "semi").distinct()
     return arrived.distinct().join(repeats, key, "anti")

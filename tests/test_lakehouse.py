@@ -78,6 +78,15 @@ def test_merge_rewrites_only_the_files_it_must(spark, lake):
     assert_same_rows(tuples(compacted), [("a", 1), ("b", 20), ("c", 3)])
 
 
+def test_compaction_leaves_large_pieces_alone(spark, lake):
+    large_files = set(lake.write(TABLE, spark.range(50_000)).inputFiles())
+    for _ in range(3):
+        lake.append(TABLE, spark.range(1).coalesce(1))
+    compacted = lake.compact(TABLE, below_bytes=10_000)
+    assert large_files < set(compacted.inputFiles())
+    assert (len(compacted.inputFiles()), compacted.count()) == (len(large_files) + 1, 50_003)
+
+
 def test_registered_files_are_never_changed(spark, lake, tmp_path):
     source = str(tmp_path / "source")
     pairs(spark, ("a", 1), ("b", 2)).write.parquet(source)

@@ -147,4 +147,5 @@ def test_a_late_event_joins_two_sessions(spark, lake, tmp_path):
 
     assert sessions_after((1, "10:00"), (2, "11:00"), (3, "11:30:00.000001")) == [1, 1, 1]
     assert sessions_after((1, "10:00")) == [1, 1, 1]
+    assert sessions_after() == [1, 1, 1]
     assert sessions_after((4, "10:30")) == [3, 1]
