@@ -17,7 +17,6 @@ from foliolake.operators.audit import table_history
 from foliolake.operators.documents import CHUNK_OVERLAP, CHUNK_SIZE, Extractor, form_feed_pages, python_extractor
 from foliolake.operators.embedding import embedding_health
 from foliolake.operators.forest import ForestSettings
-from foliolake.operators.paging import DOCUMENT_FEED, PagingRules
 from foliolake.operators.profiling import non_null_profile, value_counts
 from foliolake.operators.retrieval import TOP_K
 from foliolake.plans import answers, dashboards, governance, indexing, search_index, training, transform, weekly
@@ -25,11 +24,11 @@ from foliolake.plans.ingest import ingest_projects
 from foliolake.runtime import literal_rows
 from foliolake.session import get_session
 from foliolake.sources import tables
-from foliolake.sources.downloads import recorded_downloads, web_downloads
-from foliolake.sources.feed import read_paged_api
 from foliolake.sources.inputs import inspect_input, read_input, stream_input
-from foliolake.sources.lakehouse import Lakehouse
+from foliolake.sources.lakehouse import Lakehouse, MissingTableError
+from foliolake.sources.origins import Origin
 from foliolake.sources.pdf import pdf_pages
+from foliolake.sources.registry import MissingModelError
 from foliolake.streaming.logs import stream_hourly_usage, stream_sessions
 from foliolake.streaming.projects import stream_bronze, stream_scores, stream_silver
 from foliolake.streaming.reports import stream_best_passages, stream_chunks
@@ -56,7 +55,9 @@ def _instant(text: str) -> datetime:
 ARGUMENTS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "source": {"help": "web address of the live search service, or a folder of input tables to replay"},
-    "--hits": {"type": int, "default": 30, "help": "how many reports to ask the live service for"},
+    "--project-feed": {"help": "web address of the live project feed, in place of the recorded requests"},
+    "--report-feed": {"help": "web address of the live report search, in place of the recorded requests"},
+    "--hits": {"type": int, "default": Origin.hits, "help": "how many reports to ask the live service for"},
     "--pdf": {"action": "store_true", "help": "the reports are PDF files, not text"},
     "--size": {"type": int, "default": CHUNK_SIZE, "help": "characters per chunk"},
     "--overlap": {"type": int, "default": CHUNK_OVERLAP, "help": "characters that neighbouring chunks share"},
@@ -91,16 +92,6 @@ def _job(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
-def _is_live(source: str) -> bool:
-    return source.startswith(("http://", "https://"))
-
-
-def _attempts(lake: Lakehouse, source: str, rules: PagingRules) -> DataFrame:
-    if _is_live(source):
-        return read_paged_api(literal_rows(lake.spark, [(1, source)], "pull_id bigint, url string"), rules)
-    return read_input(lake.spark, source, "api_pages")
-
-
 def _extractor(options: Namespace) -> Extractor:
     return python_extractor(pdf_pages) if options.pdf else form_feed_pages
 
@@ -116,7 +107,7 @@ def _writes(lake: Lakehouse, table: str | None) -> DataFrame:
 @_job("ingest", "source")
 def _ingest(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Load the project feed into bronze."""
-    return non_null_profile(ingest_projects(lake, _attempts(lake, options.source, PagingRules())))
+    return non_null_profile(ingest_projects(lake, Origin(options.source).project_pages(lake.spark)))
 
 
 @_job("transform")
@@ -163,17 +154,9 @@ def _score(lake: Lakehouse, options: Namespace) -> DataFrame:
 @_job("index", "source", "--hits", "--pdf", "--size", "--overlap", "--force")
 def _index(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Download, chunk and embed the reports, unless the index is already filled."""
-    spark, source = lake.spark, options.source
-    one_page = PagingRules(DOCUMENT_FEED, page_size=options.hits, max_offset=0, dead_in_a_row=1)
+    origin, embedder = Origin(options.source, options.hits), configured_embedder(lake.spark)
     index = indexing.build_report_index(
-        lake,
-        _attempts(lake, source, one_page),
-        web_downloads() if _is_live(source) else recorded_downloads(read_input(spark, source, "report_files")),
-        configured_embedder(spark),
-        _extractor(options),
-        options.size,
-        options.overlap,
-        options.force,
+        lake, origin, embedder, _extractor(options), options.size, options.overlap, options.force
     )
     return embedding_health(index)
 
@@ -269,7 +252,18 @@ def _history(lake: Lakehouse, options: Namespace) -> DataFrame:
     return _writes(lake, options.table)
 
 
-@_job("weekly", "--input", "--run-id", "--pdf", "--trees", "--depth", "--force")
+@_job(
+    "weekly",
+    "--input",
+    "--project-feed",
+    "--report-feed",
+    "--hits",
+    "--run-id",
+    "--pdf",
+    "--trees",
+    "--depth",
+    "--force",
+)
 def _weekly(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Run or resume the whole weekly refresh."""
     spark, run_id = lake.spark, options.run_id or f"{datetime.now(UTC):%G-W%V}"
@@ -280,6 +274,8 @@ def _weekly(lake: Lakehouse, options: Namespace) -> DataFrame:
         _extractor(options),
         ForestSettings(options.trees, options.depth),
         options.force,
+        project_origin=Origin(options.project_feed or options.input),
+        report_origin=Origin(options.report_feed or options.input, options.hits),
     )
     weekly.run_weekly_refresh(lake, options.input, run_id, settings)
     return weekly.refresh_summary(lake, run_id)
@@ -307,4 +303,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("foliolake").setLevel(logging.INFO)
     lake = Lakehouse(get_session(), options.root, options.namespace)
     lake.create_layers()
-    options.job(lake, options).show(options.rows, truncate=False)
+    try:
+        options.job(lake, options).show(options.rows, truncate=False)
+    except (MissingTableError, MissingModelError) as missing:
+        raise SystemExit(f"{missing} in {lake.root}; run the job that makes it first") from None

@@ -53,9 +53,10 @@ def coerce_numeric(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def clean_records(bronze: DataFrame, mapping: Mapping[str, str] = FIELD_MAPPING) -> DataFrame:
     """Rename and type every bronze record that has an id. Its load time stays as ``loaded_at``."""
     require_columns(bronze, [*mapping.values(), INGESTED_AT], "Bronze")
-    renamed = bronze.selectExpr(
-        *(f"{quoted(mapping[name])} AS {name}" for name in SILVER_COLUMNS), f"{INGESTED_AT} AS loaded_at"
-    )
+    fields = {name: quoted(mapping[name]) for name in SILVER_COLUMNS}
+    # Bronze has an inferred schema, so a load may bring an id as a number or a name as a list.
+    values = {name: field if name in AMOUNT_COLUMNS else f"string({field})" for name, field in fields.items()}
+    renamed = bronze.selectExpr(*values.values(), INGESTED_AT).toDF(*values, "loaded_at")
     return coerce_numeric(parse_dates(renamed.filter("project_id != ''"), DATE_COLUMNS), AMOUNT_COLUMNS)
 
 

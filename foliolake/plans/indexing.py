@@ -11,7 +11,6 @@ from foliolake.operators.documents import (
     CHUNK_OVERLAP,
     CHUNK_SIZE,
     Extractor,
-    FileSource,
     chunk_text,
     document_of,
     extract_text,
@@ -26,6 +25,7 @@ from foliolake.plans.catalog import build_if_empty
 from foliolake.runtime import in_parallel, spread, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
+from foliolake.sources.origins import Origin
 
 CHUNK_COLUMNS = ("doc_id", "project_id", "chunk_id", "text")
 EDITION_COLUMNS = ("doc_id", "fetched_at", "file_id", "outcome")
@@ -41,9 +41,13 @@ def _publish_metadata(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
     return lake.write(tables.REPORT_METADATA, saved.select("doc_id", "project_id", "doc_date", "file_name", "n_bytes"))
 
 
-def record_downloads(lake: Lakehouse, pages: DataFrame, source: FileSource) -> DataFrame:
+def _fetch_reports(lake: Lakehouse, origin: Origin) -> DataFrame:
+    return fetch_documents(list_documents(origin.document_pages(lake.spark)), origin.report_files(lake.spark))
+
+
+def record_downloads(lake: Lakehouse, origin: Origin) -> DataFrame:
     """Store and return how each listed report's download went, and replace the metadata of the saved ones."""
-    documents = fetch_documents(list_documents(pages), source).drop("content")
+    documents = _fetch_reports(lake, origin).drop("content")
     downloads = lake.write(tables.REPORT_DOWNLOADS, documents, outcome_counts("failed"))
     _publish_metadata(lake, downloads)
     return downloads
@@ -78,23 +82,21 @@ def repair_index(lake: Lakehouse, embedder: Embedder, width: int = EMBEDDING_WID
 
 def build_report_index(
     lake: Lakehouse,
-    pages: DataFrame,
-    source: FileSource,
+    origin: Origin,
     embedder: Embedder,
     extractor: Extractor = form_feed_pages,
     size: int = CHUNK_SIZE,
     overlap: int = CHUNK_OVERLAP,
     force: bool = False,
 ) -> DataFrame:
-    """Download, extract, chunk and embed the reports that ``pages`` list, and return the index.
+    """Download, extract, chunk and embed the reports that ``origin`` lists, and return the index.
 
     Nothing runs if the index has rows, unless forced. The index is published last, so a build that stops
     midway is redone. Failed downloads and unreadable files keep a row with that outcome in their stage's table.
     """
 
     def build() -> DataFrame:
-        fetched = fetch_documents(list_documents(pages), source)
-        files = lake.write(tables.REPORT_FILES, fetched, outcome_counts("failed"))
+        files = lake.write(tables.REPORT_FILES, _fetch_reports(lake, origin), outcome_counts("failed"))
         saved = files.filter("outcome = 'saved'").select("doc_id", "project_id", "content")
         extracted = extract_text(spread(saved), extractor)
         texts, _ = in_parallel(

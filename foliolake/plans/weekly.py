@@ -28,10 +28,10 @@ from foliolake.plans.training import evaluate_stored_model, train_champion
 from foliolake.plans.transform import run_transform
 from foliolake.runtime import in_parallel, literal_rows
 from foliolake.sources import tables
-from foliolake.sources.downloads import recorded_downloads
 from foliolake.sources.inputs import read_input
 from foliolake.sources.journal import Journal
 from foliolake.sources.lakehouse import Lakehouse
+from foliolake.sources.origins import Origin
 from foliolake.sources.registry import ModelRegistry
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,10 @@ OUTPUTS = [
 
 @dataclass(frozen=True)
 class WeeklySettings:
-    """The models a refresh uses. A filled report index is kept unless ``rebuild_index`` is set."""
+    """The models a refresh uses, and origins that take the place of the input folder.
+
+    A filled report index is kept unless ``rebuild_index`` is set.
+    """
 
     embedder: Embedder
     generator: ChatModel
@@ -69,6 +72,8 @@ class WeeklySettings:
     extractor: Extractor = form_feed_pages
     forest: ForestSettings = ForestSettings()
     rebuild_index: bool = False
+    project_origin: Origin | None = None
+    report_origin: Origin | None = None
 
 
 def _task_journal(lake: Lakehouse, run_id: str, task: str) -> Journal:
@@ -94,21 +99,12 @@ def _run_task(lake: Lakehouse, run_id: str, task: str, work: Callable[[], object
     record("succeeded")
 
 
-def run_weekly_refresh(
-    lake: Lakehouse, input_dir: str, run_id: str, settings: WeeklySettings, stop_after: str | None = None
-) -> None:
-    """Run or resume a refresh from the tables in ``input_dir``. Tasks that follow ``stop_after`` don't start."""
-    if not re.fullmatch(r"\w[\w.-]*", run_id):
-        raise ValueError(f"A run id is made of letters, digits, dots and dashes, unlike {run_id!r}")
-    if stop_after not in (None, *PREREQUISITES):
-        raise ValueError(f"There is no task {stop_after!r}")
-    spark, lake = lake.spark, replace(lake, run_id=run_id)
-    lake.create_layers()
+def _tasks(lake: Lakehouse, input_dir: str, settings: WeeklySettings) -> dict[str, Callable[[], object]]:
+    spark = lake.spark
+    projects, reports = settings.project_origin or Origin(input_dir), settings.report_origin or Origin(input_dir)
 
     def index() -> None:
-        files = recorded_downloads(read_input(spark, input_dir, "report_files"))
-        pages = read_input(spark, input_dir, "api_pages")
-        build_report_index(lake, pages, files, settings.embedder, settings.extractor, force=settings.rebuild_index)
+        build_report_index(lake, reports, settings.embedder, settings.extractor, force=settings.rebuild_index)
 
     def evaluate() -> None:
         golden, chunks = read_input(spark, input_dir, "golden_questions"), lake.read(tables.INDEX)
@@ -120,14 +116,27 @@ def run_weekly_refresh(
             ],
         )
 
-    work = {
-        "ingest": lambda: ingest_projects(lake, read_input(spark, input_dir, "api_pages")),
+    return {
+        "ingest": lambda: ingest_projects(lake, projects.project_pages(spark)),
         "transform": lambda: run_transform(lake, lake.read(tables.BRONZE)),
         "train": lambda: train_champion(lake, lake.read(tables.FEATURES), settings.forest),
         "index": index,
         "evaluate": evaluate,
     }
 
+
+def run_weekly_refresh(
+    lake: Lakehouse, input_dir: str, run_id: str, settings: WeeklySettings, stop_after: str | None = None
+) -> None:
+    """Run or resume a refresh from the tables in ``input_dir``. Tasks that follow ``stop_after`` don't start."""
+    if not re.fullmatch(r"\w[\w.-]*", run_id):
+        raise ValueError(f"A run id is made of letters, digits, dots and dashes, unlike {run_id!r}")
+    if stop_after not in (None, *PREREQUISITES):
+        raise ValueError(f"There is no task {stop_after!r}")
+    lake = replace(lake, run_id=run_id)
+    lake.create_layers()
+    work = _tasks(lake, input_dir, settings)
+
     def run_branch(*branch: str) -> None:
         for task in branch:
             before = PREREQUISITES[task]
@@ -135,7 +144,7 @@ def run_weekly_refresh(
             if may_start and task_state(lake, run_id, task) != "succeeded":
                 _run_task(lake, run_id, task, work[task])
 
-    in_parallel(spark, [lambda: run_branch("ingest", "transform", "train"), lambda: run_branch("index")])
+    in_parallel(lake.spark, [lambda: run_branch("ingest", "transform", "train"), lambda: run_branch("index")])
     run_branch("evaluate")
 
 

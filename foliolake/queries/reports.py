@@ -15,9 +15,9 @@ from foliolake.plans import indexing
 from foliolake.queries.ingest import PAGE_ENTRIES_SQL
 from foliolake.runtime import spread
 from foliolake.sources import tables
-from foliolake.sources.downloads import recorded_downloads
 from foliolake.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from foliolake.sources.lakehouse import Lakehouse
+from foliolake.sources.origins import Origin
 
 COLLAPSED_TEXT_SQL = r"trim(regexp_replace(try(decode(content)), '[\s\pZ\x0B\x1C-\x1F\x85]+', ' ', 'g'), ' ')"
 
@@ -48,8 +48,7 @@ FROM ({LISTED_FILES_SQL})"""
 
 def report_download_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter the document search hits, fetch each report once and record which were saved."""
-    files = recorded_downloads(read_input(spark, data_dir, "report_files"))
-    downloads = indexing.record_downloads(Lakehouse.scratch(spark), read_input(spark, data_dir, "api_pages"), files)
+    downloads = indexing.record_downloads(Lakehouse.scratch(spark), Origin(data_dir))
     return downloads.select("doc_id", "project_id", "doc_date", "outcome", "file_name", "n_bytes")
 
 
@@ -111,9 +110,7 @@ FROM (WITH files AS ({LISTED_FILES_SQL}) {CHUNKED_FILES_SQL})"""
 
 def report_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report index from the search hits with the stand-in embedder, and summarise each stored vector."""
-    files = recorded_downloads(read_input(spark, data_dir, "report_files"))
-    pages = read_input(spark, data_dir, "api_pages")
-    index = indexing.build_report_index(Lakehouse.scratch(spark), pages, files, hashed_term_counts)
+    index = indexing.build_report_index(Lakehouse.scratch(spark), Origin(data_dir), hashed_term_counts)
     vector_sum = "aggregate(array_remove(embedding, 0F), 0D, (total, value) -> total + value) AS vector_sum"
     return index.selectExpr("chunk_id", "project_id", "text", "array_size(embedding) AS dims", vector_sum)
 

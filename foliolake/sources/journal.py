@@ -15,6 +15,12 @@ def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """``location`` itself, or for a relative one the full path that Spark would take it to mean."""
+    files, path = _resolve(spark, location)
+    return location if path.isAbsolute() else files.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     files, path = _resolve(spark, location)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliolake.runtime import estimated_bytes, fits_broadcast, quoted, scratch_path, stash, write_parquet
-from foliolake.sources.journal import Journal, make_folder
+from foliolake.sources.journal import Journal, absolute_path, make_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +65,10 @@ class Lakehouse:
     run_id: str | None = None
     small_table_bytes: int = 64 * 2**20
 
+    def __post_init__(self) -> None:
+        # The history names files by path, which must mean the same from any working folder.
+        object.__setattr__(self, "root", absolute_path(self.spark, self.root))
+
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Lakehouse:
         """An empty lakehouse in the session's shared folder."""
@@ -220,7 +224,8 @@ class Lakehouse:
     def _note(self, table: str, version: int | None = None) -> dict[str, Any]:
         note = self._journal(table).read(version)
         if note is None:
-            raise MissingTableError(table if version is None else f"{table}, version {version}")
+            wanted = table if version is None else f"{table} at version {version}"
+            raise MissingTableError(f"There is no table {wanted}")
         return note
 
     def _load(self, note: Mapping[str, Any]) -> DataFrame:

@@ -15,6 +15,10 @@ from foliolake.sources.lakehouse import Lakehouse
 CHAMPION = "champion"
 
 
+class MissingModelError(LookupError):
+    """No model was stored at that path, version or alias."""
+
+
 def save_model(spark: SparkSession, model: OutcomeModel, path: str) -> None:
     """Store a forest with its encoding in a new folder."""
     model.forest.write().session(spark).save(f"{path}/forest")
@@ -32,7 +36,7 @@ def load_model(spark: SparkSession, path: str) -> OutcomeModel:
     """The model that ``save_model`` stored at ``path``."""
     inputs = Journal(spark, f"{path}/inputs").read()
     if inputs is None:
-        raise LookupError(f"There is no complete model at {path}")
+        raise MissingModelError(f"There is no complete model at {path}")
     forest = Forest.stored(spark, f"{path}/forest")
     settings = ForestSettings(**inputs["settings"])
     return OutcomeModel(Encoding(**inputs["encoding"]), inputs["bin_edges"], forest, settings, inputs["n_train"])
@@ -66,7 +70,7 @@ class ModelRegistry:
             return which
         note = Journal(self.lake.spark, f"{self._folder}/aliases/{which}").read()
         if note is None:
-            raise LookupError(f"No model is called {which!r}")
+            raise MissingModelError(f"There is no model called {which!r}")
         return note["target"]
 
     def load(self, which: int | str = CHAMPION) -> OutcomeModel:
@@ -82,5 +86,5 @@ class ModelRegistry:
     def _path(self, version: int) -> str:
         note = Journal(self.lake.spark, f"{self._folder}/versions").read(version)
         if note is None:
-            raise LookupError(f"There is no model version {version}")
+            raise MissingModelError(f"There is no model version {version}")
         return note["path"]

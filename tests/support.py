@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import math
 import os
+import pkgutil
 import re
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
@@ -16,6 +19,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+import foliolake.queries
 from foliolake.runtime import literal_rows
 from foliolake.sources.inputs import INPUT_SCHEMAS, input_path
 
@@ -25,6 +29,15 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def all_queries() -> Iterator[tuple[Callable[[SparkSession, str], DataFrame], str | None]]:
+    """Every ready-made query, with the SQL that states its result if there is any."""
+    for found in pkgutil.iter_modules(foliolake.queries.__path__):
+        module = importlib.import_module(f"foliolake.queries.{found.name}")
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and not name.startswith("_"):
+                yield query, getattr(module, f"{name.upper()}_SQL", None)
+
+
 def input_rows(folder: str, name: str) -> list[dict[str, Any]]:
     """An input table as plain dictionaries, read without Spark."""
     return pq.read_table(input_path(folder, name)).to_pylist()

@@ -15,7 +15,8 @@ from foliolake.plans.indexing import build_report_index, reembed_index, repair_i
 from foliolake.queries.reports import chunk_embedding, hosted_chunk_embedding
 from foliolake.runtime import literal_rows
 from foliolake.sources import tables
-from foliolake.sources.downloads import web_downloads
+from foliolake.sources.feed import FeedClient
+from foliolake.sources.origins import Origin
 from foliolake.sources.pdf import plain_pdf_pages
 from tests.support import assert_same_rows, at, data_dir, dicts, downloads, input_rows, table_of, term_counts, tuples
 
@@ -141,26 +142,36 @@ def test_normalising_vectors_of_any_width(spark):
     assert rows[6][1] == pytest.approx([math.sqrt(0.5)] * 2)
 
 
-def fake_file_server(url, timeout):
+def fake_report_service(url, timeout):
+    if url.startswith("https://search.example"):
+        listing = {name: hit(name) for name in ("good", "corrupt", "gone", "silent")} | {"twin": hit("good", "P2")}
+        return 200, json.dumps({"documents": listing}).encode()
     if url == "silent":
         raise TimeoutError
     return {"good": (200, b"two words"), "corrupt": (200, b"\xff"), "gone": (404, b"not found")}[url]
 
 
+class UntouchableOrigin(Origin):
+    def document_pages(self, spark):
+        pytest.fail("searched again")
+
+    def report_files(self, spark):
+        pytest.fail("downloaded again")
+
+
 def test_an_index_build_survives_bad_files_and_is_skipped_when_filled(spark, lake):
-    listing = {url: hit(url) for url in ("good", "corrupt", "gone", "silent")}
-    pages = hit_pages(spark, listing | {"twin": hit("good", "P2")})
-    source, expected = web_downloads(fake_file_server), [("good_0", "P1", None), ("twin_0", "P2", None)]
-    index = build_report_index(lake, pages, source, hashed_term_counts)
+    origin = Origin("https://search.example", client=FeedClient(fake_report_service, pause=0))
+    expected = [("good_0", "P1", None), ("twin_0", "P2", None)]
+    index = build_report_index(lake, origin, hashed_term_counts)
     assert_same_rows(tuples(index, "chunk_id", "project_id", "error"), expected)
     assert (lake.metrics(tables.REPORT_FILES)["failed"], lake.metrics(tables.REPORT_TEXTS)["unreadable"]) == (2, 1)
     saved = sorted(tuples(lake.read(tables.REPORT_METADATA), "file_name"))
     assert saved == [("P1_corrupt.pdf",), ("P1_good.pdf",), ("P2_twin.pdf",)]
     assert all(re.search("/docs/raw_pdfs/", path) for path in lake.read(tables.REPORT_FILES).inputFiles())
 
-    skipped = build_report_index(lake, pages, lambda urls: pytest.fail("downloaded again"), refusing_embedder)
+    skipped = build_report_index(lake, UntouchableOrigin("anywhere"), refusing_embedder)
     assert_same_rows(tuples(skipped, "chunk_id", "project_id", "error"), expected)
-    assert build_report_index(lake, pages, source, hashed_term_counts, size=5, overlap=0, force=True).count() == 4
+    assert build_report_index(lake, origin, hashed_term_counts, size=5, overlap=0, force=True).count() == 4
 
 
 def test_a_sync_replaces_whole_documents_and_embeds_nothing_twice(spark, lake):

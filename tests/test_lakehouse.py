@@ -35,6 +35,11 @@ def test_a_write_replaces_rows_and_schema_and_keeps_earlier_versions(spark, lake
     assert tuples(reopened.read(TABLE, ["value"], version=1)) == [(1,)]
 
 
+def test_a_relative_root_is_pinned_down(spark):
+    root = Lakehouse(spark, "lakes/mine").root
+    assert root.startswith("file:/") and root.endswith("/lakes/mine")
+
+
 def test_a_table_can_be_rewritten_from_itself(spark, lake):
     stored = lake.write(TABLE, pairs(spark, ("a", 1)))
     assert tuples(lake.write(TABLE, stored.withColumn("value", F.col("value") + 1))) == [("a", 2)]

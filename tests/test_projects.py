@@ -64,6 +64,11 @@ def test_field_names_are_a_parameter_and_are_checked(spark):
     assert tuples(to_silver(raw, FIELD_MAPPING | {"commitment_usd": "loan.total"}), "commitment_usd") == [(5.0,)]
 
 
+def test_a_field_that_came_as_a_number_is_cleaned_too(spark):
+    raw = bronze(spark, ("a", 1, {})).withColumns({"id": F.lit(7), "totalamt": F.lit(1e8), "closingdate": F.lit(2031)})
+    assert tuples(to_silver(raw), "project_id", "commitment_usd", "closing_date") == [("7", 1e8, None)]
+
+
 def test_absent_columns_are_not_coerced(spark):
     rows = literal_rows(spark, [("1,000", 2)], "amount string, year int")
     assert dicts(coerce_numeric(rows, ["amount", "year", "absent"])) == [{"amount": 1000.0, "year": 2.0}]

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-import foliolake.queries
 from foliolake.queries.weekly import weekly_refresh_run
 from foliolake.sources.inputs import INPUT_SCHEMAS, input_path
-from tests.support import assert_matches_sql, data_dir
+from tests.support import all_queries, assert_matches_sql, data_dir
 
 # Per table, the columns that may be null and those in which one value is given a third of the rows.
 NULLABLE = {
@@ -47,16 +43,9 @@ MAY_REPEAT = ("projects_raw", "run_timeline", "audit_events", "endpoint_usage")
 # In these logs, rows with the same id are always copies of each other.
 DELIVERY_IDS = {"audit_events": "event_id", "endpoint_usage": "call_id"}
 
-
-def queries_with_sql():
-    for found in pkgutil.iter_modules(foliolake.queries.__path__):
-        module = importlib.import_module(f"foliolake.queries.{found.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and (sql := getattr(module, f"{name.upper()}_SQL", None)):
-                yield pytest.param(query, sql, id=name)
-
-
-each_query = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+each_query = pytest.mark.parametrize(
+    ("query", "sql"), [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql]
+)
 
 
 @pytest.fixture(scope="module")
