@@ -15,7 +15,7 @@ from foliolake.models.configured import configured_chat, configured_embedder
 from foliolake.operators.answering import embed_questions, sector_questions
 from foliolake.operators.audit import table_history
 from foliolake.operators.documents import CHUNK_OVERLAP, CHUNK_SIZE, Extractor, form_feed_pages, python_extractor
-from foliolake.operators.embedding import embedding_health
+from foliolake.operators.embedding import NORM_EPSILON, embedding_health
 from foliolake.operators.forest import ForestSettings
 from foliolake.operators.profiling import non_null_profile, value_counts
 from foliolake.operators.retrieval import TOP_K
@@ -213,7 +213,7 @@ def _grade(lake: Lakehouse, options: Namespace) -> DataFrame:
     spark = lake.spark
     golden, index = read_input(spark, options.input, "golden_questions"), lake.read(tables.INDEX)
     chat, judge = configured_chat(spark), configured_chat(spark, "judge")
-    answers.evaluate_answers(lake, golden, index, chat, judge, configured_embedder(spark), options.k)
+    answers.evaluate_answers(lake, golden, index, chat, judge, configured_embedder(spark), options.k, NORM_EPSILON)
     return lake.read(tables.ANSWER_GRADE_MEANS)
 
 

@@ -34,6 +34,13 @@ def vector_state(vector: Column, width: int = EMBEDDING_WIDTH) -> Column:
     )
 
 
+def is_searchable(vector: Column, width: int = EMBEDDING_WIDTH, keep_zero: bool = False) -> Column:
+    """True for ``width`` finite values that, unless ``keep_zero`` is set, aren't all zero."""
+    if keep_zero:
+        return is_finite(vector) & (F.size(vector) == width)
+    return vector_state(vector, width) == "ok"
+
+
 def parse_number_list(text: Column) -> Column:
     """Text such as ``[0.5, -1.25]`` as 32-bit floats; null unless it is one complete list of numbers."""
     return F.from_json(F.when(text.rlike(NUMBER_LIST_PATTERN), text), "array<float>", STRICT_JSON)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.text import fill_template, is_blank
-from foliolake.functions.vectors import EMBEDDING_WIDTH, vector_state
+from foliolake.functions.vectors import EMBEDDING_WIDTH, is_searchable
 from foliolake.models.prompts import ANSWER_TEMPLATE, PASSAGE_SEPARATOR
 from foliolake.models.signatures import ChatModel, Embedder, describe_failure
 from foliolake.operators.embedding import embed_text
@@ -111,6 +111,7 @@ def answer_questions(
     generator: ChatModel,
     embedder: Embedder | None = None,
     k: int = TOP_K,
+    eps: float = 0.0,
     max_tokens: int = ANSWER_TOKENS,
     template: str = ANSWER_TEMPLATE,
     width: int = EMBEDDING_WIDTH,
@@ -119,20 +120,18 @@ def answer_questions(
 
     The outcome is ``blank``, ``no_vector``, ``failed`` (the model call did) or ``answered``. Questions bring
     their ``embedding`` unless an ``embedder`` is given, which must be the model that embedded the corpus.
+    With an ``eps`` above 0, as in ``retrieve_top_k``, a question with a zero vector is answered too.
     """
     if embedder:
         questions = embed_questions(questions, embedder)
-    contexts = build_context(retrieve_top_k(posed_questions(questions), corpus, k, with_text=True, width=width))
-    outcome = (
-        F.when(is_blank(F.col("question")), "blank")
-        .when(vector_state(F.col("embedding"), width) != "ok", "no_vector")
-        .otherwise("answered")
-    )
+    hits = retrieve_top_k(posed_questions(questions), corpus, k, eps, with_text=True, width=width)
+    searchable = is_searchable(F.col("embedding"), width, keep_zero=eps > 0)
+    outcome = F.when(is_blank(F.col("question")), "blank").when(searchable, "answered").otherwise("no_vector")
     nothing_found = {name: F.coalesce(name, F.array()) for name in ("passages", "chunk_ids", "sources")}
     informed = (
         questions.withColumn("outcome", outcome)
         .drop("embedding")
-        .join(contexts, "question_id", "left")
+        .join(build_context(hits), "question_id", "left")
         .withColumns({**nothing_found, "context": F.coalesce("context", F.when(F.col("outcome") == "answered", ""))})
     )
     answers = generate_text(build_prompts(informed, template).drop("context"), generator, max_tokens)

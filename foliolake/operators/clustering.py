@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.numbers import hash_share
-from foliolake.functions.vectors import EMBEDDING_WIDTH, vector_state
+from foliolake.functions.vectors import EMBEDDING_WIDTH, is_searchable
 from foliolake.operators.matrices import BLOCK_ROWS, as_matrix, list_array, row_norms, vector_blocks
 from foliolake.operators.ranking import dedupe
 from foliolake.runtime import extended_schema
@@ -72,7 +72,7 @@ def _seed_candidates(vectors: DataFrame, n_rows: int, size: int, width: int) ->
     drawn = vectors.withColumn("draw", hash_share("embedding"))
     reach = 2 * size / max(n_rows, 1)
     while True:
-        in_reach = drawn.filter((F.col("draw") <= reach) & (vector_state(F.col("embedding"), width) == "ok"))
+        in_reach = drawn.filter((F.col("draw") <= reach) & is_searchable(F.col("embedding"), width))
         found = dedupe(in_reach, ["draw"], ["draw"]).orderBy("draw").limit(size).toArrow()
         if found.num_rows == size or reach >= 1:
             break

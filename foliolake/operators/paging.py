@@ -2,7 +2,7 @@
 
 A pull asks for offsets 0, 200, 400 and on, and decides after each page whether to go further. Those stop
 rules are stated here as windows over page summaries, so any number of pulls is replayed in parallel and
-page bodies stay out of the shuffles.
+no window holds a page's body.
 """
 
 from __future__ import annotations

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,24 +36,35 @@ TILE_CHUNKS = 16_384
 def _search_in_tiles(
     search: Search, questions: DataFrame, chunks: DataFrame, block_questions: int, schema: StructType
 ) -> DataFrame:
-    """Search each block of questions against each block of chunks. Unique ids keep the blocks even."""
-    n_across = max(math.ceil(questions.count() / block_questions), 1)
-    n_down = max(math.ceil(chunks.count() / TILE_CHUNKS), 1)
-    arrow_schema = to_arrow_schema(schema)
+    """Search each block of questions against each block of the chunks that they may have.
 
-    def own_block(key: str, n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
+    Every ``within`` value is a scope with as many blocks as its size needs, and unique ids keep them even.
+    """
+    if search.within:
+        questions = questions.withColumn("_scope", F.explode(F.array_distinct(search.within))).drop(search.within)
+        chunks = chunks.withColumn("_scope", F.col(search.within))
+    else:
+        questions, chunks = questions.withColumn("_scope", F.lit(0)), chunks.withColumn("_scope", F.lit(0))
+
+    def blocks_needed(rows: DataFrame, size: int, axis: str) -> DataFrame:
+        return rows.groupBy("_scope").agg(F.ceil(F.count("*") / size).alias(axis))
+
+    grid = stash(
+        blocks_needed(questions, block_questions, "_across").join(blocks_needed(chunks, TILE_CHUNKS, "_down"), "_scope")
+    )
+    tile, arrow_schema, unfiltered = grid.columns, to_arrow_schema(schema), replace(search, within=None)
 
-    def every_block(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    def tiled(rows: DataFrame, key: str, own_axis: str, other_axis: str) -> GroupedData:
+        sized = lookup_join(rows, grid, ["_scope"], spread_by=key, how="inner")
+        placed = sized.withColumn(own_axis, F.pmod(F.xxhash64(key), own_axis))
+        return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1))).groupBy(tile)
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        found = list(search.best_matches(asked, offered.drop_columns(["_across", "_down"]).to_batches()))
+        found = list(unfiltered.best_matches(asked, offered.drop_columns(tile).to_batches()))
         return pa.Table.from_batches(found) if found else arrow_schema.empty_table()
 
-    left = questions.withColumn("_across", own_block("question_id", n_across)).withColumn("_down", every_block(n_down))
-    right = chunks.withColumn("_down", own_block("chunk_id", n_down)).withColumn("_across", every_block(n_across))
-    return left.groupBy("_across", "_down").cogroup(right.groupBy("_across", "_down")).applyInArrow(search_tile, schema)
+    left, right = tiled(questions, "question_id", "_across", "_down"), tiled(chunks, "chunk_id", "_down", "_across")
+    return left.cogroup(right).applyInArrow(search_tile, schema)
 
 
 def retrieve_top_k(

@@ -24,9 +24,10 @@ def run_answering(
     generator: ChatModel,
     embedder: Embedder | None = None,
     k: int = TOP_K,
+    eps: float = 0.0,
 ) -> DataFrame:
     """Answer every question from its ``k`` best passages, and replace the stored answers, sources and passages."""
-    answers = answer_questions(questions, index, generator, embedder, k)
+    answers = answer_questions(questions, index, generator, embedder, k, eps)
     return lake.write(tables.ANSWERS, answers, {"failed": F.count("error")})
 
 
@@ -38,9 +39,10 @@ def evaluate_answers(
     judge: ChatModel | RecordedReplies,
     embedder: Embedder | None = None,
     k: int = TOP_K,
+    eps: float = 0.0,
 ) -> DataFrame:
     """Answer the golden questions, grade those with a reference answer, and replace the grades and their means."""
-    answers = run_answering(lake, golden, index, generator, embedder, k)
+    answers = run_answering(lake, golden, index, generator, embedder, k, eps)
     gradable = answers.filter("outcome = 'answered' AND reference IS NOT NULL")
     cases = gradable.select("question_id", "question", "reference", "answer", "sources")
     verdicts = parse_verdicts(judge_answers(cases, judge))

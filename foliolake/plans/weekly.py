@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from foliolake.models.signatures import ChatModel, Embedder
 from foliolake.operators.documents import Extractor, form_feed_pages
+from foliolake.operators.embedding import NORM_EPSILON
 from foliolake.operators.forest import ForestSettings
 from foliolake.plans.answers import evaluate_answers
 from foliolake.plans.indexing import build_report_index
@@ -106,15 +107,13 @@ def _tasks(lake: Lakehouse, input_dir: str, settings: WeeklySettings) -> dict[st
     def index() -> None:
         build_report_index(lake, reports, settings.embedder, settings.extractor, force=settings.rebuild_index)
 
-    def evaluate() -> None:
+    def grade() -> None:
         golden, chunks = read_input(spark, input_dir, "golden_questions"), lake.read(tables.INDEX)
-        in_parallel(
-            spark,
-            [
-                lambda: evaluate_stored_model(lake, lake.read(tables.FEATURES)),
-                lambda: evaluate_answers(lake, golden, chunks, settings.generator, settings.judge, settings.embedder),
-            ],
-        )
+        # The epsilon keeps in a question that the model embeds as zeros; leaving it out would flatter the means.
+        evaluate_answers(lake, golden, chunks, settings.generator, settings.judge, settings.embedder, eps=NORM_EPSILON)
+
+    def evaluate() -> None:
+        in_parallel(spark, [lambda: evaluate_stored_model(lake, lake.read(tables.FEATURES)), grade])
 
     return {
         "ingest": lambda: ingest_projects(lake, projects.project_pages(spark)),

@@ -112,6 +112,12 @@ def test_an_evaluation_goes_on_after_bad_replies(spark, lake, index):
     assert tuples(lake.read(tables.ANSWER_GRADE_MEANS)) == [(3, 2, 4.0, 2.0)]
 
 
+@pytest.mark.parametrize(("eps", "graded"), [(0.0, ["roads"]), (1e-9, ["roads", "?"])])
+def test_an_epsilon_keeps_a_question_without_words_in_the_evaluation(spark, lake, index, eps, graded):
+    grades = evaluate_answers(lake, golden(spark, "roads", "?", " "), index, echo_context, echo_context, eps=eps)
+    assert_same_rows(tuples(grades, "question"), [(question,) for question in graded])
+
+
 def test_a_sector_keeps_its_figures_when_the_model_fails(spark, lake, index):
     usual = {"project_id": "P1", "status": "Closed", "commitment_usd": 2e6}
     projects = [usual | {"primary_sector": "clinics", "region": "East"}, usual | {"primary_sector": "ports"}]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ import pytest
 
 from foliolake.queries.weekly import weekly_refresh_run
 from foliolake.sources.inputs import INPUT_SCHEMAS, input_path
-from tests.support import all_queries, assert_matches_sql, data_dir
+from tests.support import all_queries, assert_matches_sql, at, data_dir
 
 # Per table, the columns that may be null and those in which one value is given a third of the rows.
 NULLABLE = {
@@ -39,6 +41,20 @@ HOT = {
     "endpoint_usage": "endpoint_name window_start_time",
     "billing_usage": "usage_metadata usage_date",
 }
+# Made-up awkward values for each column type, some of them corrupted on purpose.
+ODD_VALUES = {
+    pa.string(): ["", " ", "\N{GRINNING FACE}", "\N{FULLWIDTH DIGIT ONE}", "a\0b", "'\"`\\", "a\nb", "%s{}", "a_b_"],
+    pa.timestamp("us", "UTC"): [at("1969-12-31T23:59:59.5"), at("2026-07-08T00:00:00.000001"), at("2199-01-01")],
+    pa.date32(): [date.min, date(1582, 10, 10), date(1970, 1, 1), date.max],
+    pa.float64(): [-0.0, 1e7, -5e6, 1e15, 1e-300],
+    pa.list_(pa.field("element", pa.float32())): [
+        [],
+        [1.0] * 1025,
+        *([value] * 1024 for value in (None, 3e38, -0.0, math.inf)),
+    ],
+    pa.binary(): [b"\f", b"\xef\xbb\xbfa", b"a\0b. c", b". . ! ?"],
+}
+UNIQUE_TEXT = {"projects": "project_id", "chunk_vectors": "chunk_id"}
 MAY_REPEAT = ("projects_raw", "run_timeline", "audit_events", "endpoint_usage")
 # In these logs, rows with the same id are always copies of each other.
 DELIVERY_IDS = {"audit_events": "event_id", "endpoint_usage": "call_id"}
@@ -48,26 +64,36 @@ each_query = pytest.mark.parametrize(
 )
 
 
+def roughened(name, table, chance):
+    """A table's rows with odd values, hot keys, further nulls and repeats, shuffled."""
+    rows = table.to_pylist()
+
+    def overwrite(column, one_in, values):
+        for row in chance.sample(rows, len(rows) // one_in):
+            row[column] = chance.choice(values)
+
+    for field in table.schema:
+        if field.type in ODD_VALUES and field.name != UNIQUE_TEXT.get(name):
+            overwrite(field.name, 12, ODD_VALUES[field.type])
+    for column in HOT.get(name, "").split():
+        overwrite(column, 3, [table[column].drop_null()[0].as_py()])
+    for column in NULLABLE[name].split():
+        overwrite(column, 12, [None])
+    if key := DELIVERY_IDS.get(name):
+        originals = {row[key]: row for row in rows}
+        rows = [originals[row[key]] for row in rows]
+    if name in MAY_REPEAT:
+        rows += chance.choices(rows, k=len(rows) // 5) + [rows[-1]] * (len(rows) // 3)
+    return chance.sample(rows, len(rows))
+
+
 @pytest.fixture(scope="module")
 def rough_dir(tmp_path_factory):
-    """The smallest tables with further nulls, hot keys and repeated rows, shuffled and cut into several files."""
+    """The smallest tables, roughened and cut into several files."""
     folder, chance = tmp_path_factory.mktemp("rough"), random.Random(5)
     for name in INPUT_SCHEMAS:
         table = pq.read_table(input_path(data_dir("sf0.001"), name))
-        rows = table.to_pylist()
-        for column in HOT.get(name, "").split():
-            value = table[column].drop_null()[0].as_py()
-            for row in chance.sample(rows, len(rows) // 3):
-                row[column] = value
-        for column in NULLABLE[name].split():
-            for row in chance.sample(rows, len(rows) // 12):
-                row[column] = None
-        if key := DELIVERY_IDS.get(name):
-            originals = {row[key]: row for row in rows}
-            rows = [originals[row[key]] for row in rows]
-        if name in MAY_REPEAT:
-            rows += chance.choices(rows, k=len(rows) // 5) + [rows[-1]] * (len(rows) // 3)
-        chance.shuffle(rows)
+        rows = roughened(name, table, chance)
         target = folder / f"{name}.parquet"
         target.mkdir()
         for part in range(3):

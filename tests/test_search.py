@@ -14,7 +14,17 @@ from foliolake.plans.search_index import build_search_index, build_topic_map, se
 from foliolake.queries import search
 from foliolake.queries.reports import COLLAPSED_TEXT_SQL, NEWEST_DOWNLOADS_SQL
 from foliolake.sources import tables
-from tests.support import data_dir, dicts, input_rows, plan_of, run_sql, table_of, term_counts, tuples
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    dicts,
+    input_rows,
+    plan_of,
+    run_sql,
+    table_of,
+    term_counts,
+    tuples,
+)
 
 WIDTH = 24
 UNUSABLE = [None, [], [1.0] * 3, [0.0] * WIDTH, [math.nan] * WIDTH, [math.inf] * WIDTH, [None] + [1.0] * (WIDTH - 1)]
@@ -120,6 +130,18 @@ def test_a_filter_comes_before_the_cut(spark, questions, chunks, max_broadcast):
     assert chunk_ids(by_question(hits)) == chunk_ids(exact)
 
 
+def test_scopes_of_very_different_size_give_the_same_hits_in_blocks(spark, monkeypatch, set_option, questions, chunks):
+    monkeypatch.setattr(retrieval, "TILE_CHUNKS", 300)
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    listed = F.expr("slice(array('P3', 'P5', 'P4', 'P5'), 1, int(question_id % 5))")
+    asked, corpus = question_table(spark, questions).withColumn("project_id", listed), chunk_table(spark, chunks)
+    at_once, in_blocks = (
+        tuples(retrieve_top_k(asked, corpus, within="project_id", width=WIDTH, max_broadcast=n)) for n in (4096, 4)
+    )
+    assert len(at_once) == 16 * 5
+    assert_same_rows(in_blocks, at_once)
+
+
 def test_zero_vectors_score_zero_only_with_an_epsilon(spark):
     corpus = chunk_table(spark, {"b": [0.0, 0.0], "a": [-2.0, 0.0], "c": [5.0, 0.0]})
     asked = question_table(spark, {1: [1.0, 0.0], 2: [0.0, 0.0]})
