@@ -36,6 +36,15 @@ def build_topic_map(lake: Lakehouse, index: DataFrame, n_cells: int = 32, width:
     return members
 
 
+def _gather_cells(placed: DataFrame, means: DataFrame, usual_size: int) -> DataFrame:
+    """Bring each cell's rows together for writing. A cell of several times the usual size goes to as many tasks."""
+    pieces = means.select("cell", F.greatest(F.floor(F.col("n_chunks") / usual_size), F.lit(1)).alias("piece"))
+    # There is one row per cell to broadcast, so at most MAX_CELLS.
+    sized = placed.join(F.broadcast(pieces), "cell", "left")
+    salted = sized.withColumn("piece", F.pmod(F.xxhash64("chunk_id"), "piece"))
+    return salted.hint("rebalance", "cell", "piece").drop("piece")
+
+
 def _probes_needed(vectors: DataFrame, n_vectors: int, means: DataFrame, width: int) -> int:
     """How many cells a search must open to find nearly all exact neighbours of some trial chunks."""
     drawn = vectors.filter(hash_share("chunk_id") * n_vectors <= TRIAL_SEARCHES)
@@ -56,11 +65,10 @@ def build_search_index(lake: Lakehouse, index: DataFrame, width: int = EMBEDDING
     n_cells = min(max(math.isqrt(index.count()), MIN_CELLS), MAX_CELLS)
     cells = fit_cells(index, n_cells, max_passes=1, width=width)
     placed = assign_cells(index.select("chunk_id", "project_id", "embedding"), cells, keep_vectors=True)
-    # Rebalancing splits a cell that is much larger than the rest over several tasks.
-    by_cell = placed.drop("distance").hint("rebalance", "cell")
+    means, n_vectors = cells.to_frame(lake.spark), int(cells.sizes.sum())
+    by_cell = _gather_cells(placed.drop("distance"), means, max(n_vectors // n_cells, 1))
     vectors = lake.write(tables.SEARCH_VECTORS, by_cell, partition_by=["cell"])
-    means = cells.to_frame(lake.spark)
-    measured = _probes_needed(vectors, int(cells.sizes.sum()), means, width)
+    measured = _probes_needed(vectors, n_vectors, means, width)
     probes = max(math.ceil(PROBE_FACTOR * math.sqrt(n_cells)), measured)
     lake.write(tables.SEARCH_CELLS, means, progress={"probes": probes, "vectors": lake.version(tables.SEARCH_VECTORS)})
 
