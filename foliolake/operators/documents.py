@@ -110,17 +110,13 @@ def extract_text(files: DataFrame, extractor: Extractor = form_feed_pages) -> Da
     return described.drop("content", "_pages")
 
 
-def chunk_text(
-    documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, keep_empty: bool = False
-) -> DataFrame:
+def chunk_text(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Cut each document's ``text`` into overlapping windows, with ``chunk_id`` ``<doc_id>_<number>``.
 
-    Other columns are repeated on every chunk. A document without text gives no row, or with ``keep_empty``
-    one whose ``chunk_id`` and ``text`` are null.
+    Other columns are repeated on every chunk. A document without text gives no row.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in documents.columns if name != "text"]
-    numbered = explode(character_windows(F.col("text"), size, overlap)).alias("_number", "text")
+    numbered = F.posexplode(character_windows(F.col("text"), size, overlap)).alias("_number", "text")
     windows = documents.select(*others, numbered)
     chunk_id = F.concat("doc_id", F.lit("_"), F.col("_number").cast("string"))
     return windows.select(*others, chunk_id.alias("chunk_id"), "text")

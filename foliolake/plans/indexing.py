@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,21 +141,24 @@ def sync_index(
     texts = stash(extract_text(unseen_downloads(lake, attempts, tables.INDEXED_EDITIONS), extractor))
     chunks = chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS)
     revised = texts.filter("outcome = 'ok'").select("doc_id")
-    superseded = index.select("chunk_id").join(revised, document_of(F.col("chunk_id")) == F.col("doc_id"), "semi")
+    document = document_of(F.col("chunk_id")).alias("doc_id")
+    superseded = index.select("chunk_id", document).join(revised, "doc_id", "semi").drop("doc_id")
     classified = chunks.join(superseded.withColumn("change", F.lit("replaced")), "chunk_id", "left")
 
     counts = {kind: F.count_if(F.col("change") == kind) for kind in ("added", "replaced")}
-    embedded = embed_text(classified.fillna({"change": "added"}), embedder)
-    changes, n_superseded = in_parallel(
-        lake.spark,
-        [lambda: lake.write(tables.INDEX_CHANGES, embedded, {**counts, "failed": F.count("error")}), superseded.count],
-    )
-    figures = {name: value for name, value in lake.metrics(tables.INDEX_CHANGES).items() if name != "rows"}
-    figures["removed"] = n_superseded - figures["replaced"]
-    synced = lake.merge(tables.INDEX, changes.select(index.columns), [document_of(F.col("chunk_id"))], metrics=figures)
+    store_changes = partial(lake.write, tables.INDEX_CHANGES, classified.fillna({"change": "added"}), counts)
+    changes, n_superseded = in_parallel(lake.spark, [store_changes, superseded.count])
+    measured = lake.metrics(tables.INDEX_CHANGES)
+    figures = {
+        **{kind: measured[kind] for kind in counts},
+        "removed": n_superseded - measured["replaced"],
+        "failed": F.count_if(F.col("embedding").isNull()),
+    }
+    embedded = embed_text(changes, embedder).select(index.columns)
+    synced = lake.merge(tables.INDEX, embedded, [document], keys_from=changes, metrics=figures)
 
     editions = texts.select(*EDITION_COLUMNS)
-    if figures["failed"]:
-        editions = editions.join(changes.filter("error IS NOT NULL"), "doc_id", "anti")
+    if lake.metrics(tables.INDEX)["failed"]:
+        editions = editions.join(synced.filter("embedding IS NULL").select(document).distinct(), "doc_id", "anti")
     lake.merge(tables.INDEXED_EDITIONS, editions, ["doc_id"])
     return synced

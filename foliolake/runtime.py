@@ -57,22 +57,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_parquet(
-    rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: Sequence[str] = ()
-) -> dict[str, Any]:
-    """Write ``rows`` to a new folder and return the ``metrics`` aggregates, measured in the same pass."""
+def observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """``rows``, and a function that waits for the first action on them and gives the aggregates ``metrics``.
+
+    That action must run in the session of ``rows``; Spark reports to no other.
+    """
+    if not metrics:
+        return rows, dict
     observation = Observation()
-    if metrics:
-        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return observation.get if metrics else {}
+    return rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), lambda: observation.get
 
 
 def stash_measured(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
     """``rows`` read back from Parquet in the shared folder, and the ``metrics`` measured while writing them."""
     path = scratch_path(rows.sparkSession)
-    measured = write_parquet(rows, path, metrics)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+    rows, measured = observed(rows, metrics)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured()
 
 
 def stash(rows: DataFrame) -> DataFrame:

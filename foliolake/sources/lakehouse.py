@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliolake.runtime import estimated_bytes, fits_broadcast, quoted, scratch_path, stash, write_parquet
+from foliolake.runtime import estimated_bytes, fits_broadcast, observed, quoted, scratch_path, stash
 from foliolake.sources.journal import Journal, absolute_path, make_folder
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ HISTORY_SCHEMA = """
     table_name string, version bigint, operation string, committed_at timestamp, user_name string,
     run_id string, operation_parameters map<string, string>, operation_metrics map<string, string>"""
 
-# A history metric is an aggregate over the written rows, or a figure known beforehand.
+# A history metric is an aggregate over the new rows, or a figure known beforehand.
 Metrics = Mapping[str, Column | int]
 # Bookmarks that an incremental job publishes in the same step as its rows, so that neither can run ahead.
 Progress = Mapping[str, str | int]
@@ -114,7 +114,7 @@ class Lakehouse:
         return rows.select(*columns) if columns else rows
 
     def metrics(self, table: str) -> dict[str, int]:
-        """The figures recorded with the table's last write; ``rows`` counts the rows written."""
+        """The figures recorded with the table's last write; ``rows`` counts its new rows."""
         return self._note(table)["operation_metrics"]
 
     def progress(self, table: str) -> Progress:
@@ -171,25 +171,25 @@ class Lakehouse:
         keys: Sequence[str | Column],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         scope: Column | None = None,
-        delete_if: Column | None = None,
+        keys_from: DataFrame | None = None,
         metrics: Metrics | None = None,
         progress: Progress | None = None,
     ) -> DataFrame:
         """Put ``changes`` in place of the stored rows with the same keys, and return the stored table.
 
         Null keys match each other. With ``combine``, the matched rows and the changes are stacked and the
-        function's result is stored for them. Stored rows outside ``scope`` never match. A change that meets
-        ``delete_if`` removes its matches and isn't stored itself. Only files that hold a matched row are
-        rewritten. ``changes`` is read more than once, so it should be stored, cached or ``staged``.
+        function's result is stored for them. Stored rows outside ``scope`` never match. Only files that hold a
+        matched row are rewritten.
+
+        ``changes`` is read twice, so it should be stored, cached or ``staged``, unless the keys to replace are
+        taken from ``keys_from``. A key that stands only there is deleted.
         """
         current = self._extendable(table, changes)
-        key = F.struct(*keys)
-        changed_keys = changes.select(key.alias("_key")).distinct()
-        if delete_if is not None:
-            changes = changes.filter(~delete_if)
         if current is None:
             return self._store(table, "MERGE", None, combine(changes) if combine else changes, [], metrics, progress)
 
+        key = F.struct(*keys)
+        changed_keys = (changes if keys_from is None else keys_from).select(key.alias("_key")).distinct()
         if not fits_broadcast(changed_keys):
             # The keys alone are often small enough, which the planner only sees once they are stored.
             changed_keys = stash(changed_keys)
@@ -201,8 +201,8 @@ class Lakehouse:
             affected, untouched = self._split_files(affected, [row["_file"] for row in hit.collect()])
         if combine:
             changes = combine(affected.join(changed_keys, matches, "semi").unionByName(changes))
-        rows = affected.join(changed_keys, matches, "anti").unionByName(changes)
-        return self._store(table, "MERGE", current, rows, untouched, metrics, progress)
+        survivors = affected.join(changed_keys, matches, "anti")
+        return self._store(table, "MERGE", current, changes, untouched, metrics, progress, survivors=survivors)
 
     def compact(self, table: str, below_bytes: int = 128 * 2**20) -> DataFrame:
         """Rewrite the small pieces that many appends or merges have left; those of ``below_bytes`` or more stay."""
@@ -258,11 +258,17 @@ class Lakehouse:
         metrics: Metrics | None,
         progress: Progress | None,
         partition_by: Sequence[str] = (),
+        survivors: DataFrame | None = None,
     ) -> DataFrame:
+        """Write and publish new ``rows``, beside the files at ``kept_paths`` and a copy of the old ``survivors``."""
         folder = f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
         figures = {"rows": F.count("*"), **(metrics or {})}
-        aggregates = {name: value for name, value in figures.items() if isinstance(value, Column)}
-        figures.update(write_parquet(rows, folder, aggregates, partition_by))
+        rows, measured = observed(rows, {name: value for name, value in figures.items() if isinstance(value, Column)})
+        if survivors is not None:
+            # A union runs in the session of its left side, and a stream's batches have a session of their own.
+            rows = rows.unionByName(survivors).select(*map(quoted, survivors.columns))
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        figures.update(measured())
         paths = [*kept_paths, folder]
         return self._publish(table, operation, current, rows.schema, paths, figures, progress, partition_by)
 

@@ -43,8 +43,8 @@ def stream_chunks(
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         with cached(extract_text(unseen_downloads(lake, arrived, tables.CHUNKED_EDITIONS), extractor)) as texts:
-            chunks = chunk_text(texts, size, overlap, keep_empty=True).select(*CHUNK_COLUMNS, "file_id")
-            lake.merge(tables.CHUNKS, chunks, ["doc_id"], delete_if=F.col("chunk_id").isNull())
+            chunks = chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS, "file_id")
+            lake.merge(tables.CHUNKS, chunks, ["doc_id"], keys_from=texts)
             editions, unreadable = texts.select(*EDITION_COLUMNS), outcome_counts("unreadable")
             lake.merge(tables.CHUNKED_EDITIONS, editions, ["doc_id"], metrics=unreadable, progress=progress)
 

@@ -187,6 +187,20 @@ def test_a_sync_replaces_whole_documents_and_embeds_nothing_twice(spark, lake):
     assert_same_rows(tuples(again), tuples(synced))
 
 
+def test_a_sync_sends_each_new_chunk_to_the_model_once(spark, lake, tmp_path):
+    sent = tmp_path / "sent"
+
+    def noting_embedder(texts):
+        with sent.open("a") as notes:
+            notes.write(" ".join(texts) + " ")
+        return hashed_term_counts(texts)
+
+    lake.write(tables.INDEX, table_of(spark, "chunk_vectors", [{"chunk_id": "kept_0", "text": "old"}]))
+    sync_index(lake, downloads(spark, ("a", 1, b"first"), ("b", 1, b"second")), noting_embedder).collect()
+    assert sorted(sent.read_text().split()) == ["first", "second"]
+    assert lake.metrics(tables.INDEX)["failed"] == 0
+
+
 def test_a_sync_tries_a_failed_document_again(spark, lake):
     lake.write(tables.INDEX, table_of(spark, "chunk_vectors", []))
     files = downloads(spark, ("a", 1, b"poison"), ("b", 1, b"fine"))

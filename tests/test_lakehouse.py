@@ -59,8 +59,10 @@ def test_merge_replaces_adds_and_deletes(spark, lake, small_table_bytes):
     lake = replace(lake, small_table_bytes=small_table_bytes)
     lake.write(TABLE, pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4), ("gone", 5)))
     changes = pairs(spark, ("a", 10), (None, 40), ("new", 6), ("gone", None))
-    merged = lake.merge(TABLE, changes, ["key"], delete_if=F.col("value").isNull())
+    kept = changes.filter("value IS NOT NULL")
+    merged = lake.merge(TABLE, kept, ["key"], keys_from=changes, metrics={"total": F.sum("value")})
     assert_same_rows(tuples(merged), [("a", 10), ("b", 3), (None, 40), ("new", 6)])
+    assert lake.metrics(TABLE) == {"rows": 3, "total": 56}
 
 
 def test_merge_combines_only_matches_in_scope(spark, lake):
