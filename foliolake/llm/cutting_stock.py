@@ -7,6 +7,7 @@ size share a bin. The work depends on the number of sizes, not on the number of
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -14,11 +15,18 @@ import numpy as np
 OPTIMALITY_GAP = 1e-3
 # A bound on the search. Whenever it ends, the patterns hold every item.
 MAX_PRICINGS = 200
+# The simplex prices swing widely. Pricing near the best prices known so far needs far fewer patterns.
+DAMPING = 0.9
+POOL_PER_SIZE = 3
 EPSILON = 1e-7
 
 Pattern = tuple[int, ...]
 
 
+def _most_bins(pattern: np.ndarray, items: np.ndarray) -> int:
+    return int((items[pattern > 0] // pattern[pattern > 0]).min())
+
+
 def price_patterns(values: np.ndarray) -> np.ndarray:
     """For each size, as a row, the most valuable pattern that has an item of it: an unbounded knapsack."""
     capacity = len(values)
@@ -35,6 +43,20 @@ def price_patterns(values: np.ndarray) -> np.ndarray:
     return filling[capacity - 1 :: -1] + np.eye(capacity)
 
 
+def first_fit_decreasing(demand: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Patterns that always take the largest remaining item that fits, and how many bins each fills."""
+    left = demand.copy()
+    while left.any():
+        pattern, room = np.zeros_like(left), len(left)
+        while (fitting := np.flatnonzero((left - pattern)[:room])).size:
+            item = fitting[-1]
+            pattern[item] = min(left[item], room // (item + 1))
+            room -= pattern[item] * (item + 1)
+        times = _most_bins(pattern, left)
+        left -= times * pattern
+        yield pattern, times
+
+
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows, and how often to use each, in fractions, to meet the demand with the fewest bins.
 
@@ -46,15 +68,21 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     patterns, inverse = np.diag(per_bin).astype(float), np.diag(1 / per_bin)
     # A trace of demand for every size keeps the method from circling among equally good solutions.
     uses = inverse @ (demand + np.random.default_rng(0).uniform(1e-6, 2e-6, capacity))
+    prices = inverse.sum(axis=0)
+    proposed = np.vstack([patterns, *(pattern for pattern, _ in first_fit_decreasing(demand))])
+    # No pattern is worth more than a bin at the safe prices, so they bound the number of bins from below.
+    safe = np.arange(1, capacity + 1) / capacity
     for _ in range(MAX_PRICINGS):
-        prices = inverse.sum(axis=0)
-        proposed = price_patterns(prices)
-        if (proposed @ prices).max() <= 1 + OPTIMALITY_GAP:
+        if prices @ demand <= (1 + OPTIMALITY_GAP) * (safe @ demand):
             break
+        damped = np.where(demand > 0, DAMPING * safe + (1 - DAMPING) * prices, 0)
+        fresh = price_patterns(damped)[demand > 0]
+        safe = max(safe, damped / (fresh @ damped).max(), key=demand.dot)
+        proposed = np.vstack((fresh, proposed[np.argsort(-(proposed @ damped))[: POOL_PER_SIZE * capacity]]))
         for _ in range(capacity):
             worth = proposed @ prices
             entering = int(worth.argmax())
-            if worth[entering] <= 1 + OPTIMALITY_GAP:
+            if worth[entering] <= 1 + EPSILON:
                 break
             direction = inverse @ proposed[entering]
             room = np.where(direction > EPSILON, uses / np.maximum(direction, EPSILON), np.inf)
@@ -67,16 +95,6 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return patterns.astype(np.int64), uses
 
 
-def _fill_greedily(left: np.ndarray) -> np.ndarray:
-    """One bin, filled again and again with the largest remaining item that fits."""
-    pattern, room = np.zeros_like(left), len(left)
-    while (fitting := np.flatnonzero((left - pattern)[:room])).size:
-        item = fitting[-1]
-        pattern[item] = min(left[item], room // (item + 1))
-        room -= pattern[item] * (item + 1)
-    return pattern
-
-
 def plan_bins(demand: np.ndarray) -> dict[Pattern, int]:
     """How many bins of each pattern hold exactly the demand. A pattern is given as the sizes of its items.
 
@@ -87,16 +105,15 @@ def plan_bins(demand: np.ndarray) -> dict[Pattern, int]:
     plan: Counter[Pattern] = Counter()
 
     def use(pattern: np.ndarray, wanted: float) -> None:
-        items = np.flatnonzero(pattern)
-        if times := int(min(wanted, (left[items] // pattern[items]).min())):
-            plan[tuple(np.repeat(items + 1, pattern[items]).tolist())] += times
-            left[items] -= times * pattern[items]
+        if times := min(int(wanted), _most_bins(pattern, left)):
+            plan[tuple(np.repeat(np.arange(1, len(left) + 1), pattern).tolist())] += times
+            left[:] -= times * pattern
 
     patterns, uses = solve_relaxation(demand)
     for pattern, times in zip(patterns, uses, strict=True):
         use(pattern, times)
     for number in np.argsort(-(uses % 1), kind="stable"):
         use(patterns[number], round(uses[number] % 1))
-    while left.any():
-        use(_fill_greedily(left), np.inf)
+    for pattern, times in first_fit_decreasing(left):
+        use(pattern, times)
     return dict(plan)

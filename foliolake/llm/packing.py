@@ -33,7 +33,7 @@ def _slots(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, int, int, int, in
         first_sequence += sequences
 
 
-def pack_pieces(pieces: DataFrame, max_length: int = 2048, size_classes: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_length: int = 2048, size_classes: int = 512) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``, replacing columns of those names.
 
     Lengths are rounded up to ``size_classes`` sizes, and only the histogram of those is collected. The

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foliolake.llm.corpus import Columns, arrow_schema, distinct_documents, record_batch, whole_text
-from foliolake.llm.strings import bounds_of, byte_lists, owners
+from foliolake.llm.strings import bounds_of, byte_lists, owners, ranges
 from foliolake.runtime import spread
 
 # Text whose different words are encoded together. The more, the fewer words are encoded again and again.
@@ -71,6 +71,7 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     added_tokens = tokenizer.get_added_tokens_decoder().values()
     for lead in {*SPACE_LEAD_BYTES, *(token.content.encode()[0] for token in added_tokens)}:
         edges[: len(before)] &= after != lead
+    edges[bounds - 1] = False
     edges[bounds] = True
     cuts = np.flatnonzero(edges)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
@@ -79,28 +80,21 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, bounds)), encoded.values)
 
 
-def _cut(doc_ids: np.ndarray, encoded: pa.LargeListArray, end_id: int, max_length: int, max_rest: int) -> Columns:
+def _cut(doc_ids: np.ndarray, encoded: pa.LargeListArray, end_id: int, max_length: int) -> Columns:
     bounds = encoded.offsets.to_numpy()
     ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
     doc_tokens = np.diff(bounds) + 1
-    n_full, rest = np.divmod(doc_tokens, max_length)
-    half = np.where(rest > max_rest, rest // 2, 0)
-    kinds = np.column_stack((np.full_like(rest, max_length), half, rest - half))
-    copies = np.column_stack((n_full, half > 0, rest > 0))
-    length, doc = np.repeat(kinds, copies.ravel()), owners(bounds_of(copies.sum(axis=1)))
-    start = bounds_of(length)[:-1] - bounds_of(doc_tokens)[doc]
+    n_pieces = -(-doc_tokens // max_length)
+    doc = owners(bounds_of(n_pieces))
+    start = ranges(np.zeros_like(n_pieces), n_pieces) * max_length
+    length = np.minimum(doc_tokens[doc] - start, max_length)
     buffers = [None, pa.py_buffer(bounds_of(length) * 4), pa.py_buffer(ids)]
     packed = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
     return {"doc_id": doc_ids[doc], "start": start, "length": length, "doc_tokens": doc_tokens[doc], "ids": packed}
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 1, max_rest_share: float = 0.8
-) -> DataFrame:
-    """Encode each whole text, append ``end_id``, and cut it into pieces of ``max_length`` and a rest.
-
-    A rest of more than ``max_rest_share`` of a sequence is halved, since a corpus has too few short documents to
-    fill up all such sequences. A share of 1 cuts only what cannot fit, at the price of more padding.
+def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 1) -> DataFrame:
+    """Encode each whole text, append ``end_id``, and cut only what is longer than ``max_length``.
 
     A piece has ``doc_id``, ``start`` (the ids of its document before it), ``length``, ``doc_tokens`` and ``ids``,
     as little-endian 32-bit numbers. The tokenizer's file is read here and travels with the tasks.
@@ -111,7 +105,7 @@ def cut_pieces(
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     encode = _encode_words if _encodes_words_apart(json.loads(definition)) else _encode_texts
-    schema, max_rest = arrow_schema(PIECES), int(max_rest_share * max_length)
+    schema = arrow_schema(PIECES)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
@@ -125,7 +119,7 @@ def cut_pieces(
             for first, last in pairwise(np.unique([0, *cuts, len(batch)])):
                 part = batch[first:last]
                 encoded = encode(tokenizer, part["text"])
-                yield record_batch(_cut(part["doc_id"].to_numpy(), encoded, end_id, max_length, max_rest), schema)
+                yield record_batch(_cut(part["doc_id"].to_numpy(), encoded, end_id, max_length), schema)
 
     texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     return spread(texts).mapInArrow(tokenize, PIECES)
