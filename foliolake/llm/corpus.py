@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -111,6 +111,12 @@ def map_chunks(
     return spread(rows).mapInArrow(each_chunk, columns)
 
 
+def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
+    """The rows that ``work`` makes of each group, whose size the caller must have bounded."""
+    schema = arrow_schema(columns)
+    return groups.applyInArrow(lambda group: pa.Table.from_batches([record_batch(work(group), schema)]), columns)
+
+
 def annotate(
     docs: DataFrame, work: Callable[[pa.Array], Columns], columns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:

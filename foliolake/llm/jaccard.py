@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from foliolake.llm.components import connected_components, relabel
 from foliolake.llm.corpus import (
     Columns,
-    arrow_schema,
     distinct_documents,
     join_by_id,
     map_chunks,
-    record_batch,
+    map_groups,
     union_all,
     whole_text,
 )
@@ -235,9 +234,8 @@ def _verify(sides: DataFrame, sets: DataFrame, compare: partial[Columns], column
     tiles = F.explode(F.when(is_left, along_row).otherwise(along_column))
     placed = sized.select("job", tiles.alias("tile"), "is_left", "doc_id", "label")
 
-    schema = arrow_schema(columns)
     loaded = join_by_id(sets.select("doc_id", "shingles"), placed).groupBy("job", "tile")
-    return loaded.applyInArrow(lambda tile: pa.Table.from_batches([record_batch(compare(tile), schema)]), columns)
+    return map_groups(loaded, compare, columns)
 
 
 def _side(rows: DataFrame, job: Column, is_left: bool, label: str = "doc_id") -> DataFrame:

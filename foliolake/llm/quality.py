@@ -130,3 +130,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFra
     }
     measured = annotate(docs, partial(_measure, rules), MEASURES)
     return measured.withColumn("dup_ngram_chars", F.map_from_entries("dup_ngram_chars")).withColumns(verdict)
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with their own columns and no others."""
+    judged = judge_quality(docs.select("text", F.struct("*").alias("row")), rules)
+    return judged.filter("kept").select("row.*")

@@ -7,10 +7,25 @@ from pyspark.sql import functions as F
 
 from foliolake.llm.corpus import read_corpus
 from foliolake.llm.decontamination import find_contamination
+from foliolake.llm.html_extraction import extract_articles
 from foliolake.llm.jaccard import Similarity, jaccard_components
+from foliolake.llm.language import identify_languages, train_languages
 from foliolake.llm.packing import pack_pieces
+from foliolake.llm.pii import find_pii, train_pii_tagger
+from foliolake.llm.pii_examples import default_examples
+from foliolake.llm.pii_patterns import PATTERN_KINDS
 from foliolake.llm.quality import judge_quality
+from foliolake.llm.substring_dedup import remove_repeats
 from foliolake.llm.tokenizing import cut_pieces, tokenizer_file
+from foliolake.llm.toxicity import score_toxicity, train_toxicity
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _listed(spans: str, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +40,40 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the third of them that is ``held_out``."""
+    docs = read_corpus(spark, sf_dir).withColumn("held_out", _in_fold(1, 3))
+    found = identify_languages(docs, train_languages(docs.filter("NOT held_out")))
+    spans = _listed("lang_spans", "lang", "start", "end").alias("spans")
+    return found.select("doc_id", "held_out", "lang_pred", "score", spans)
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without what its host puts around it."""
+    return extract_articles(read_corpus(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without any 400 bytes that occur twice in the corpus."""
+    cleaned = remove_repeats(read_corpus(spark, sf_dir), min_bytes=400, keep_first=False)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the fifth of them that is ``held_out``."""
+    docs, held_out = read_corpus(spark, sf_dir), _in_fold(0, 5)
+    scored = score_toxicity(docs, train_toxicity(docs, read_corpus(spark, sf_dir, "labels").filter(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    spans = _listed("toxic_spans", "start", "end").alias("spans")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, spans)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How repetitive each document is, and whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -32,6 +81,21 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_quality(read_corpus(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document has personal data, and how many of the findings the patterns confirm."""
+    docs = read_corpus(spark, sf_dir)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(docs, train_pii_tagger(default_examples(docs))).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(_listed("pattern_spans", "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("pii_spans", "kind", "start", "end").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and which items those are."""
     found = find_contamination(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))

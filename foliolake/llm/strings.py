@@ -136,6 +136,12 @@ class Strings:
         """The same strings with only the flagged characters."""
         return Strings(self.codes[flags], bounds_of(flags)[self.bounds])
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each string: the sum of the hashes of its characters in their places."""
+        places = ranges(np.zeros_like(self.lengths), self.lengths)
+        summed = np.cumsum(scramble((places << 21) + self.codes), dtype=np.uint64)
+        return np.diff(np.concatenate((np.zeros(1, np.uint64), summed))[self.bounds])
+
     def distinct(self) -> tuple[np.ndarray, Strings]:
         """The number of each string among the different strings, and those."""
         encoded = self.to_binary().dictionary_encode()
