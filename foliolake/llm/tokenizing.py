@@ -21,7 +21,7 @@ from foliolake.runtime import spread
 
 # Text whose different words are encoded together. The more, the fewer words are encoded again and again.
 VOCABULARY_BYTES = 16 * 2**20
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 200
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -46,38 +46,61 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    encoded = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32) for text in texts]
-    return pa.array(encoded, pa.large_list(pa.uint32()))
-
-
-def _encode_vocabulary(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for first in range(0, len(words), WORDS_PER_CALL):
-        some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
-    """The same ids as ``_encode_texts``, with each different word and the space before it encoded only once."""
-    data, bounds = byte_lists(texts)
-    edges = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    edges[: len(before)] = ((before == ord(" ")) | (before == ord("\n"))) & (after > ord(" "))
-    # White space goes with what precedes it if more white space or an added token follows.
-    added_tokens = tokenizer.get_added_tokens_decoder().values()
-    for lead in {*SPACE_LEAD_BYTES, *(token.content.encode()[0] for token in added_tokens)}:
-        edges[: len(before)] &= after != lead
-    edges[bounds - 1] = False
-    edges[bounds] = True
-    cuts = np.flatnonzero(edges)
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    words = words.dictionary_encode()
-    encoded = _encode_vocabulary(tokenizer, words.dictionary).take(words.indices)
-    return pa.LargeListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, bounds)), encoded.values)
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+class _Encoder:
+    """Encodes text by text, with any tokenizer."""
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        encodings = (self.tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.large_list(pa.uint32()))
+
+
+class _WordEncoder(_Encoder):
+    """Gives the same ids for a plain byte-level tokenizer, but encodes each different word only once."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        added = {number: token.content.encode() for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        spellings = {number: token for token, number in self.tokenizer.get_vocab().items()} | added
+        self.token_bytes = np.zeros(max(spellings) + 1, np.int64)
+        self.token_bytes[list(spellings)] = list(map(len, spellings.values()))
+        # White space goes with what precedes it if more white space or an added token follows.
+        self.unsafe_bytes = {*SPACE_LEAD_BYTES, *(content[0] for content in added.values())}
+
+    def _begins_word(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether a text can be cut before these two bytes without changing its tokens."""
+        begins = ((first == ord(" ")) | (first == ord("\n"))) & (second > ord(" "))
+        for unsafe in self.unsafe_bytes:
+            begins &= second != unsafe
+        return begins
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words are encoded in runs, and told apart again by the bytes that their tokens stand for."""
+        data, bounds = byte_lists(words)
+        starts = bounds[:-1]
+        joins_run = (np.diff(bounds) > 1) & self._begins_word(data[starts], data.take(starts + 1, mode="clip"))
+        joins_run[::WORDS_PER_CALL] = False
+        ids = super().encode(_strings(data, np.append(starts[~joins_run], bounds[-1]))).values
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self.token_bytes[ids.to_numpy()]), bounds), ids)
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        data, bounds = byte_lists(texts)
+        edges = np.zeros(len(data) + 1, bool)
+        edges[:-2] = self._begins_word(data[:-1], data[1:])
+        edges[bounds - 1] = False
+        edges[bounds] = True
+        cuts = np.flatnonzero(edges)
+        words = _strings(data, cuts).dictionary_encode()
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        return pa.LargeListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, bounds)), encoded.values)
 
 
 def _cut(doc_ids: np.ndarray, encoded: pa.LargeListArray, end_id: int, max_length: int) -> Columns:
@@ -104,21 +127,21 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    encode = _encode_words if _encodes_words_apart(json.loads(definition)) else _encode_texts
+    make_encoder = _WordEncoder if _encodes_words_apart(json.loads(definition)) else _Encoder
     schema = arrow_schema(PIECES)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        # Spark already keeps every core busy.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            encoder = encoder or make_encoder(definition)
             filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
             n_parts = filled[-1] // VOCABULARY_BYTES + 1
             cuts = np.searchsorted(filled, np.arange(1, n_parts) * (filled[-1] / n_parts))
             for first, last in pairwise(np.unique([0, *cuts, len(batch)])):
                 part = batch[first:last]
-                encoded = encode(tokenizer, part["text"])
+                encoded = encoder.encode(part["text"])
                 yield record_batch(_cut(part["doc_id"].to_numpy(), encoded, end_id, max_length), schema)
 
     texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
