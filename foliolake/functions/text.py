@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from string import Formatter
+import json
+from collections.abc import Sequence
+from string import Formatter, ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +48,13 @@ def fill_template(template: str) -> Column:
         if name is not None:
             pieces.append(F.col(name))
     return F.concat(*pieces)
+
+
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array, handed to Spark as one value rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
