@@ -1,7 +1,7 @@
 """The hosted models that a session names in ``spark.foliolake.<role>.url`` and ``spark.foliolake.<role>.model``.
 
-The roles are ``embedding``, ``chat`` and ``judge``. A role without a URL is served by an offline stand-in
-through the same client, with a warning.
+The roles are ``embedding``, ``chat`` and ``judge``. A role without a URL is an error, unless the caller asks for
+``offline`` work: then a stand-in serves it through the same client.
 """
 
 from __future__ import annotations
@@ -19,19 +19,25 @@ log = logging.getLogger(__name__)
 STAND_IN = "offline-stand-in"
 
 
-def _endpoint(spark: SparkSession, role: str) -> dict[str, Any]:
+class MissingEndpointError(LookupError):
+    """The session names no service for a role."""
+
+
+def _endpoint(spark: SparkSession, role: str, offline: bool) -> dict[str, Any]:
     prefix = f"spark.foliolake.{role}"
     if url := spark.conf.get(f"{prefix}.url", None):
         return {"url": url, "model": spark.conf.get(f"{prefix}.model", None)}
+    if not offline:
+        raise MissingEndpointError(f"Set {prefix}.url, or ask for offline stand-ins")
     log.warning("%s.url is not set, so an offline stand-in takes the model's place", prefix)
     return {"url": "", "model": STAND_IN, "transport": offline_service}
 
 
-def configured_embedder(spark: SparkSession) -> HostedEmbedder:
+def configured_embedder(spark: SparkSession, offline: bool = False) -> HostedEmbedder:
     """The session's embedding model."""
-    return HostedEmbedder(**_endpoint(spark, "embedding"))
+    return HostedEmbedder(**_endpoint(spark, "embedding", offline))
 
 
-def configured_chat(spark: SparkSession, role: str = "chat") -> HostedChat:
+def configured_chat(spark: SparkSession, role: str = "chat", offline: bool = False) -> HostedChat:
     """The session's chat model for answering, or with ``role="judge"`` for grading."""
-    return HostedChat(**_endpoint(spark, role))
+    return HostedChat(**_endpoint(spark, role, offline))

@@ -30,9 +30,14 @@ def hashed_term_counts(texts: Sequence[str]) -> np.ndarray:
     return vectors
 
 
+def repeat_context(prompt: str, max_tokens: int) -> str:
+    """A chat model that replies with the whole context it was given."""
+    return prompt.partition(prompts.CONTEXT_HEADING)[2].rpartition(prompts.QUESTION_HEADING)[0]
+
+
 def echo_context(prompt: str, max_tokens: int) -> str:
     """A chat model that replies with the opening of the context it was given."""
-    return prompt.partition(prompts.CONTEXT_HEADING)[2].rpartition(prompts.QUESTION_HEADING)[0][:ECHO_LENGTH]
+    return repeat_context(prompt, max_tokens)[:ECHO_LENGTH]
 
 
 def word_overlap_judge(prompt: str, max_tokens: int) -> str:

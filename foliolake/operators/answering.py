@@ -10,17 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.text import fill_template, is_blank
+from foliolake.functions.text import fill_template, is_blank, lower_ascii, text_array
 from foliolake.functions.vectors import EMBEDDING_WIDTH, is_searchable
 from foliolake.models.prompts import ANSWER_TEMPLATE, PASSAGE_SEPARATOR
 from foliolake.models.signatures import ChatModel, Embedder, describe_failure
 from foliolake.operators.embedding import embed_text
-from foliolake.operators.portfolio import lowest_region
+from foliolake.operators.features import UNKNOWN
+from foliolake.operators.joins import lookup_join
+from foliolake.operators.portfolio import lowest_region, sector_drilldown
 from foliolake.operators.ranking import dedupe
 from foliolake.operators.retrieval import TOP_K, posed_questions, retrieve_top_k
 from foliolake.runtime import extended_schema, stash
 
 ANSWER_TOKENS = 600
+# The most sector names that are collected to be looked for in questions.
+MAX_SECTORS = 20_000
 SECTOR_QUESTION_TEMPLATE = "Which difficulties and lessons do the reports on {sector} projects describe?"
 
 
@@ -69,10 +73,12 @@ def generate_text(
     generator: ChatModel | RecordedReplies,
     max_tokens: int = ANSWER_TOKENS,
     output: str = "answer",
+    tasks: int | None = None,
     calls_per_task: int = 8,
 ) -> DataFrame:
     """Replace each non-null ``prompt`` by the model's reply in ``output``, or by an ``error`` if the call fails.
 
+    The prompts are dealt to ``tasks`` tasks, by default one per core, each with ``calls_per_task`` calls under way.
     Every action on the result calls the model again, so store it before using it twice.
     """
     prompts = prompts.drop(output, "error")
@@ -95,7 +101,8 @@ def generate_text(
                     batch = batch.append_column(name, pa.array([result[position] for result in results], pa.string()))
                 yield batch.drop_columns("prompt")
 
-    return prompts.mapInArrow(generate, extended_schema(prompts.drop("prompt"), f"{output} string, error string"))
+    dealt = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(generate, extended_schema(prompts.drop("prompt"), f"{output} string, error string"))
 
 
 def embed_questions(questions: DataFrame, embedder: Embedder) -> DataFrame:
@@ -118,8 +125,8 @@ def answer_questions(
 ) -> DataFrame:
     """Every question with its ``outcome``, ``passages``, ``chunk_ids``, ``sources``, ``answer`` and ``error``.
 
-    The outcome is ``blank``, ``no_vector``, ``failed`` (the model call did) or ``answered``. Questions bring
-    their ``embedding`` unless an ``embedder`` is given, which must be the model that embedded the corpus.
+    The outcome is ``blank``, ``no_vector`` or ``answered``; a failed model call leaves a null answer and its error.
+    Questions bring their ``embedding`` unless an ``embedder`` is given, which must be the corpus's model.
     With an ``eps`` above 0, as in ``retrieve_top_k``, a question with a zero vector is answered too.
     """
     if embedder:
@@ -134,8 +141,7 @@ def answer_questions(
         .join(build_context(hits), "question_id", "left")
         .withColumns({**nothing_found, "context": F.coalesce("context", F.when(F.col("outcome") == "answered", ""))})
     )
-    answers = generate_text(build_prompts(informed, template).drop("context"), generator, max_tokens)
-    return answers.withColumn("outcome", F.when(F.col("error").isNull(), F.col("outcome")).otherwise("failed"))
+    return generate_text(build_prompts(informed, template).drop("context"), generator, max_tokens)
 
 
 def sector_questions(features: DataFrame, template: str = SECTOR_QUESTION_TEMPLATE) -> DataFrame:
@@ -176,3 +182,23 @@ def hybrid_query(
         .fillna({"n_projects": 0, "n_regions": 0})
         .withColumn("sources", F.coalesce("sources", F.array()))
     )
+
+
+def choose_sectors(requests: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Fill a null ``sector`` with the largest of ``lowest_region``'s sectors that the ``question`` names, if any."""
+    real = sectors.filter(~F.col("primary_sector").isin("", UNKNOWN))
+    largest_first = real.orderBy(F.desc("sector_projects"), "primary_sector")
+    names = [row["primary_sector"] for row in largest_first.take(MAX_SECTORS + 1)]
+    if len(names) > MAX_SECTORS:
+        raise ValueError(f"There are more than {MAX_SECTORS} sectors")
+    named = F.filter(text_array(names), lambda name: lower_ascii(F.col("question")).contains(lower_ascii(name)))
+    return requests.withColumn("sector", F.coalesce("sector", F.get(named, 0)))
+
+
+def answer_with_figures(answers: DataFrame, features: DataFrame) -> DataFrame:
+    """Each request's answer beside every region's figures for its ``sector``, or once if there are none."""
+    sectors = stash(lowest_region(features))
+    lowest = sectors.selectExpr("primary_sector", "region AS lowest")
+    figures = sector_drilldown(features).join(lowest, "primary_sector").withColumnRenamed("primary_sector", "sector")
+    figures = figures.withColumn("is_lowest", F.col("region") == F.col("lowest")).drop("lowest")
+    return lookup_join(choose_sectors(answers, sectors), stash(figures), ["sector"], spread_by="question_id")

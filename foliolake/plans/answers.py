@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.models.signatures import ChatModel, Embedder
-from foliolake.operators.answering import RecordedReplies, answer_questions, hybrid_query
+from foliolake.operators.answering import RecordedReplies, answer_questions, answer_with_figures, hybrid_query
 from foliolake.operators.judging import evaluation_summary, judge_answers, logged_cases, parse_verdicts
 from foliolake.operators.portfolio import sector_drilldown
 from foliolake.operators.retrieval import TOP_K
-from foliolake.runtime import in_parallel, spread
+from foliolake.runtime import in_parallel, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 
@@ -31,6 +31,20 @@ def run_answering(
     return lake.write(tables.ANSWERS, answers, {"failed": F.count("error")})
 
 
+def _log_run(lake: Lakehouse, verdicts: DataFrame, k: int) -> None:
+    """Append a run's answers and raw replies to the judge's log, under unused ids, and then its means."""
+    last_run = last_reply = 0
+    if lake.exists(tables.JUDGE_LOG):
+        greatest = (F.coalesce(F.max(name), F.lit(0)) for name in ("eval_run_id", "reply_id"))
+        last_run, last_reply = lake.read(tables.JUDGE_LOG).agg(*greatest).first()
+    run = F.lit(last_run + 1).cast("bigint").alias("eval_run_id")
+    # A run has a row per hand-kept question, so one task can number them.
+    reply_id = (F.row_number().over(Window.orderBy("question_id")).cast("bigint") + last_reply).alias("reply_id")
+    now, answer = F.current_timestamp().alias("replied_at"), F.col("answer").alias("graded_text")
+    lake.append(tables.JUDGE_LOG, verdicts.select(reply_id, run, "question_id", now, answer, "reply"))
+    lake.append(tables.GRADING_RUNS, evaluation_summary(verdicts).select(run, F.lit(k).alias("k"), "*"))
+
+
 def evaluate_answers(
     lake: Lakehouse,
     golden: DataFrame,
@@ -41,19 +55,27 @@ def evaluate_answers(
     k: int = TOP_K,
     eps: float = 0.0,
 ) -> DataFrame:
-    """Answer the golden questions, grade those with a reference answer, and replace the grades and their means."""
+    """Answer the golden questions, grade those with a reference answer, and replace the grades and their means.
+
+    A question whose answer or grading call fails keeps its row, with null scores and the error. The run is also
+    added to the judge's log and to the table of runs, so that it can be compared with all earlier ones.
+    """
     answers = run_answering(lake, golden, index, generator, embedder, k, eps)
     gradable = answers.filter("outcome = 'answered' AND reference IS NOT NULL")
-    cases = gradable.select("question_id", "question", "reference", "answer", "sources")
-    verdicts = parse_verdicts(judge_answers(cases, judge))
-    grades = lake.write(tables.ANSWER_GRADES, verdicts.select("question_id", "question", *VERDICT_COLUMNS, "sources"))
-    lake.write(tables.ANSWER_GRADE_MEANS, evaluation_summary(grades))
-    return grades
+    cases = gradable.selectExpr("question_id", "question", "reference", "answer", "sources", "error AS earlier")
+    verdicts = stash(parse_verdicts(judge_answers(cases, judge)).withColumn("error", F.coalesce("earlier", "error")))
+    grades = verdicts.select("question_id", "question", *VERDICT_COLUMNS, "sources")
+    publications = [
+        lambda: lake.write(tables.ANSWER_GRADES, grades),
+        lambda: lake.write(tables.ANSWER_GRADE_MEANS, evaluation_summary(verdicts)),
+        lambda: _log_run(lake, verdicts, k),
+    ]
+    return in_parallel(lake.spark, publications)[0]
 
 
 def regrade_logged_answers(lake: Lakehouse, replies: DataFrame, golden: DataFrame, judge: ChatModel) -> DataFrame:
     """Have ``judge`` grade every logged answer of past runs again, and replace the stored verdicts."""
-    verdicts = parse_verdicts(judge_answers(logged_cases(spread(replies), golden), judge))
+    verdicts = parse_verdicts(judge_answers(logged_cases(replies, golden), judge))
     regraded = verdicts.select("reply_id", "question_id", *VERDICT_COLUMNS)
     return lake.write(tables.REGRADED_ANSWERS, regraded, {"failed": F.count("error")})
 
@@ -76,3 +98,21 @@ def brief_sectors(
         return lake.write(tables.SECTOR_DRILLDOWN, sector_drilldown(features))
 
     return in_parallel(lake.spark, [publish_briefings, publish_figures])[0]
+
+
+def answer_sector_requests(
+    lake: Lakehouse,
+    requests: DataFrame,
+    features: DataFrame,
+    index: DataFrame,
+    generator: ChatModel,
+    embedder: Embedder | None = None,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Answer each request, a ``question`` with a ``sector`` or null, and store it beside that sector's figures.
+
+    There is one model call per answered request and none for other sectors. A failed call leaves the figures.
+    """
+    answers = run_answering(lake, requests, index, generator, embedder, k)
+    shown = answers.select("question_id", "question", "sector", "outcome", "sources", "answer", "error")
+    return lake.write(tables.SECTOR_ANSWERS, answer_with_figures(shown, features))

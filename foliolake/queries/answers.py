@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from foliolake.models import prompts
 from foliolake.models.configured import configured_chat
-from foliolake.models.standins import echo_context, hashed_term_counts
+from foliolake.models.standins import echo_context, hashed_term_counts, repeat_context, word_overlap_judge
 from foliolake.operators import judging
 from foliolake.operators.answering import RecordedReplies, build_context, build_prompts, sector_questions
 from foliolake.operators.evidence import check_citations
 from foliolake.operators.retrieval import posed_questions, retrieve_top_k
-from foliolake.plans.answers import brief_sectors, evaluate_answers, regrade_logged_answers, run_answering
+from foliolake.plans.answers import (
+    answer_sector_requests,
+    brief_sectors,
+    evaluate_answers,
+    regrade_logged_answers,
+    run_answering,
+)
 from foliolake.plans.indexing import reembed_index
 from foliolake.queries.ingest import IS_JSON_OBJECT_SQL
-from foliolake.queries.portfolio import LOWEST_REGION_PER_SECTOR_SQL
+from foliolake.queries.portfolio import LOWEST_REGION_PER_SECTOR_SQL, SECTOR_REGION_DRILLDOWN_SQL
 from foliolake.queries.projects import PROJECT_FEATURES_BUILD_SQL, feature_rows
 from foliolake.queries.search import RETRIEVE_TOP_CHUNKS_SQL, SEARCH_INPUTS_SQL
 from foliolake.runtime import spread
+from foliolake.sources import tables
 from foliolake.sources.inputs import read_input
 from foliolake.sources.lakehouse import Lakehouse
 
@@ -71,7 +78,7 @@ def batch_question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosted_answer_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question through the configured chat service; ``model`` names what answered."""
-    chat = configured_chat(spark)
+    chat = configured_chat(spark, offline=True)
     answers = run_answering(Lakehouse.scratch(spark), *_questions_and_index(spark, data_dir), chat)
     shown = answers.select("question_id", "question", "outcome", "sources", "answer", "error")
     return shown.withColumn("model", F.lit(chat.name))
@@ -117,7 +124,7 @@ def judge_prompt_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosted_answer_judging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every logged answer through the configured judge; ``model`` names what answered."""
-    judge = configured_chat(spark, "judge")
+    judge = configured_chat(spark, "judge", offline=True)
     verdicts = regrade_logged_answers(Lakehouse.scratch(spark), *_replies_and_questions(spark, data_dir), judge)
     return verdicts.withColumn("model", F.lit(judge.name))
 
@@ -206,3 +213,44 @@ def answer_citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged answer cites project ids, and whether the index has evidence for them."""
     replies, index = read_input(spark, data_dir, "judge_replies"), read_input(spark, data_dir, "chunk_vectors")
     return check_citations(replies, index, key="reply_id", column="graded_text")
+
+
+def answer_evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add two evaluations, from 5 and 10 passages, to the judge's log, and compare each grade with its history."""
+    lake, (golden, index) = Lakehouse.scratch(spark), _questions_and_index(spark, data_dir)
+    lake.append(tables.JUDGE_LOG, read_input(spark, data_dir, "judge_replies"))
+    for k in (5, 10):
+        evaluate_answers(lake, golden, index, repeat_context, word_overlap_judge, k=k)
+    verdicts = judging.final_verdicts(lake.read(tables.JUDGE_LOG))
+    history = judging.weakest_questions(verdicts, golden).selectExpr(
+        "question_id", "n_scores", "mean_correctness AS history_correctness"
+    )
+    compared = verdicts.join(lake.read(tables.GRADING_RUNS), "eval_run_id").join(history, "question_id")
+    figures = ["n_questions", "mean_relevance", "mean_correctness", "n_scores", "history_correctness"]
+    return compared.select("k", "question_id", "relevance", "correctness", *figures)
+
+
+LOWER_ASCII_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+HYBRID_QUESTION_ANSWERING_SQL = f"""
+WITH figures AS (
+    SELECT d.*, d.region = lowest.region AS is_lowest
+    FROM ({SECTOR_REGION_DRILLDOWN_SQL}) d JOIN ({LOWEST_REGION_PER_SECTOR_SQL}) lowest USING (primary_sector)
+), named AS (
+    SELECT question_id, first(primary_sector ORDER BY size DESC, primary_sector) AS named
+    FROM golden_questions, (SELECT primary_sector, sum(n_projects) AS size FROM figures GROUP BY ALL)
+    WHERE primary_sector NOT IN ('', 'Unknown')
+      AND contains({LOWER_ASCII_SQL.format("question")}, {LOWER_ASCII_SQL.format("primary_sector")})
+    GROUP BY question_id
+)
+SELECT question_id, region, coalesce(sector, named) AS sector, n_projects, completion_rate_pct, avg_commitment_musd,
+       is_lowest, outcome, sources, answer
+FROM golden_questions JOIN ({BATCH_QUESTION_ANSWERING_SQL}) USING (question_id) LEFT JOIN named USING (question_id)
+LEFT JOIN figures ON primary_sector = coalesce(sector, named)"""
+
+
+def hybrid_question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each question beside the regional figures of the one sector that it is about."""
+    (requests, index), features = _questions_and_index(spark, data_dir), feature_rows(spark, data_dir)
+    answers = answer_sector_requests(Lakehouse.scratch(spark), requests, features, index, echo_context)
+    figures = ["n_projects", "completion_rate_pct", "avg_commitment_musd", "is_lowest"]
+    return answers.select("question_id", "region", "sector", *figures, "outcome", "sources", "answer")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from foliolake.models.configured import configured_chat
 from foliolake.models.hosted import HostedChat, HostedEmbedder
 from foliolake.models.standins import echo_context, hashed_term_counts
-from foliolake.operators.answering import answer_questions
+from foliolake.operators.answering import answer_questions, generate_text
 from foliolake.operators.features import build_features
-from foliolake.operators.judging import parse_verdicts
-from foliolake.plans.answers import brief_sectors, evaluate_answers, run_answering
+from foliolake.operators.judging import evaluation_summary, final_verdicts, parse_verdicts
+from foliolake.plans.answers import answer_sector_requests, brief_sectors, evaluate_answers, run_answering
 from foliolake.queries import answers
 from foliolake.runtime import literal_rows
 from foliolake.sources import http, tables
@@ -59,7 +61,7 @@ def test_each_question_keeps_a_row_with_its_outcome(spark, lake, index, embedder
     stored = run_answering(lake, questions, index, moody_model, embedder, k=1).orderBy("question_id")
     assert tuples(stored.selectExpr("outcome", "sources", "answer IS NULL", "error")) == [
         ("answered", ["P2"], False, None),
-        ("failed", ["P1"], True, "TimeoutError: no reply"),
+        ("answered", ["P1"], True, "TimeoutError: no reply"),
         ("no_vector", [], True, None),
         ("blank", [], True, None),
         ("blank", [], True, None),
@@ -112,6 +114,43 @@ def test_an_evaluation_goes_on_after_bad_replies(spark, lake, index):
     assert tuples(lake.read(tables.ANSWER_GRADE_MEANS)) == [(3, 2, 4.0, 2.0)]
 
 
+def test_a_timed_out_answer_counts_and_every_run_is_logged(spark, lake, index):
+    for chat in (moody_model, echo_context):
+        evaluate_answers(lake, golden(spark, "roads", "clinics"), index, chat, lambda *_: '{"relevance": 5}')
+        if chat is moody_model:
+            grades = lake.read(tables.ANSWER_GRADES).orderBy("question_id")
+            assert tuples(grades, "relevance", "error") == [(5, None), (None, "TimeoutError: no reply")]
+    log, runs = lake.read(tables.JUDGE_LOG), [(1, 2, 1, 5.0, None), (2, 2, 0, 5.0, None)]
+    assert sorted(tuples(log, "reply_id")) == [(1,), (2,), (3,), (4,)]
+    assert_same_rows(tuples(evaluation_summary(final_verdicts(log), ["eval_run_id"])), runs)
+    assert_same_rows(tuples(lake.read(tables.GRADING_RUNS).drop("k")), runs)
+
+
+def test_prompts_from_one_partition_are_sent_by_several_tasks(spark):
+    prompts = spark.range(0, 40, 1, 1).selectExpr("'Why?' AS prompt")
+    replies = generate_text(prompts, lambda *_: str(TaskContext.get().partitionId()), tasks=4)
+    assert len(set(tuples(replies, "answer"))) == 4
+
+
+def test_a_request_gets_one_call_and_the_figures_of_its_sector(spark, lake, index, tmp_path):
+    def noting_model(prompt, max_tokens):
+        with (tmp_path / "calls").open("a") as marks:
+            marks.write("x")
+        return moody_model(prompt, max_tokens)
+
+    places = [("Clinics", "East", "Closed"), ("Clinics", "West", "Dropped"), ("Rural", "East", "Closed")]
+    names = ("primary_sector", "region", "status")
+    projects = [{"commitment_usd": 1.0, **dict(zip(names, place, strict=True))} for place in places]
+    request = golden(spark, "rural clinics").replace("rural clinics", None, "sector")
+    features = build_features(table_of(spark, "projects", projects))
+    answered = answer_sector_requests(lake, request, features, index, noting_model)
+    assert_same_rows(
+        tuples(answered, "sector", "region", "is_lowest", "error"),
+        [("Clinics", "East", False, "TimeoutError: no reply"), ("Clinics", "West", True, "TimeoutError: no reply")],
+    )
+    assert (tmp_path / "calls").read_text() == "x"
+
+
 @pytest.mark.parametrize(("eps", "graded"), [(0.0, ["roads"]), (1e-9, ["roads", "?"])])
 def test_an_epsilon_keeps_a_question_without_words_in_the_evaluation(spark, lake, index, eps, graded):
     grades = evaluate_answers(lake, golden(spark, "roads", "?", " "), index, echo_context, echo_context, eps=eps)
@@ -195,3 +234,18 @@ def test_the_wording_and_the_token_limit_are_parameters(spark, index):
     questions, template = golden(spark, "roads"), "{question}? {context} Answer:"
     answered = answer_questions(questions, index, moody_model, k=1, max_tokens=700, template=template)
     assert tuples(answered, "answer") == [("700|roads? [Project P2]\nroads Answer:",)]
+
+
+def test_two_new_evaluations_join_the_history(spark):
+    folder = data_dir("sf0.01")
+    earlier = {row["question_id"]: row for row in run_sql(folder, answers.WEAKEST_QUESTIONS_SQL).to_pylist()}
+    answered = f"SELECT * FROM ({answers.CONTEXTS_SQL}) JOIN golden_questions USING (question_id)"
+    cases = run_sql(folder, f"{answered} WHERE reference IS NOT NULL").to_pylist()
+    rows = {(row["k"], row["question_id"]): row for row in dicts(answers.answer_evaluation_history(spark, folder))}
+    assert len(rows) == 2 * len(cases) and {row["n_questions"] for row in rows.values()} == {len(cases)}
+    for case in cases:
+        wanted, given = (set(re.findall(rb"[a-z0-9]+", case[c].encode().lower())) for c in ("reference", "context"))
+        five, ten, before = rows[5, case["question_id"]], rows[10, case["question_id"]], earlier[case["question_id"]]
+        assert ten["correctness"] >= five["correctness"] == 1 + 4 * len(wanted & given) // max(len(wanted), 1)
+        total = before["n_scores"] * (before["mean_correctness"] or 0) + five["correctness"] + ten["correctness"]
+        assert five["history_correctness"] == pytest.approx(total / (before["n_scores"] + 2))
