@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.numbers import billions, percent, rounded_ratio
 from foliolake.operators.features import UNKNOWN
+from foliolake.operators.joins import lookup_join
 from foliolake.operators.ranking import top_per_group, top_rows
 
 GOLD_KEYS = ("region", "primary_sector")
@@ -26,6 +27,15 @@ def commitments_by_sector(silver: DataFrame, also_by: Sequence[str] = ()) -> Dat
     )
 
 
+def with_sector_totals(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Add ``sector_commitment_usd`` and ``sector_project_count`` from the gold row of each project's group."""
+    # As fields of a struct, null keys match each other.
+    group = F.struct(*GOLD_KEYS).alias("_group")
+    totals = gold.select(group, "total_commitment_usd", "project_count")
+    totals = totals.toDF("_group", "sector_commitment_usd", "sector_project_count")
+    return lookup_join(silver.select("*", group), totals, ["_group"], spread_by="project_id").drop("_group")
+
+
 def commitments_by_week(silver: DataFrame, loads: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """Gold as it stands after each of ``weeks``, when ``loads`` replace or add projects of ``silver``.
 

@@ -54,10 +54,16 @@ def describe_lakehouse(lake: Lakehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, layers)
 
 
-def build_if_empty(lake: Lakehouse, table: str, build: Callable[[], DataFrame], force: bool = False) -> bool:
-    """Replace ``table`` by what ``build`` returns unless it has rows and isn't forced; say whether it was built."""
+def needs_build(lake: Lakehouse, table: str, force: bool = False) -> bool:
+    """Whether the stage that fills ``table`` has to run: it is forced, or the table is missing or empty."""
     if not force and lake.has_rows(table):
         log.info("%s has rows, so its build is skipped", table)
         return False
-    lake.write(table, build())
     return True
+
+
+def build_if_empty(lake: Lakehouse, table: str, build: Callable[[], DataFrame], force: bool = False) -> bool:
+    """Replace ``table`` by what ``build`` returns unless it has rows and isn't forced; say whether it was built."""
+    if needed := needs_build(lake, table, force):
+        lake.write(table, build())
+    return needed

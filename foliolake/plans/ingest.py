@@ -13,19 +13,20 @@ from foliolake.operators.paging import PagingRules, kept_records, walk_pulls
 from foliolake.operators.profiling import filled_counts
 from foliolake.sources import tables
 from foliolake.sources.files import read_jsonl, write_jsonl
-from foliolake.sources.lakehouse import Lakehouse, Progress
+from foliolake.sources.journal import move_folder, path_exists
+from foliolake.sources.lakehouse import Lakehouse
 
 # Columns that bronze has even if no record of a load carries them.
 EXPECTED_COLUMNS = {**dict.fromkeys(FIELD_MAPPING.values(), "string"), "_pull_id": "bigint", "_page_offset": "bigint"}
 
 
-def ingest_bronze(lake: Lakehouse, raw: DataFrame, progress: Progress | None = None) -> DataFrame:
+def ingest_bronze(lake: Lakehouse, raw: DataFrame) -> DataFrame:
     """Replace bronze by ``raw`` with one ``_ingested_at``. The history counts its rows and its filled dates."""
     present = {name.lower() for name in raw.columns}
     absent = {name: F.lit(None).cast(kind) for name, kind in EXPECTED_COLUMNS.items() if name not in present}
     bronze = raw.withColumns({**absent, INGESTED_AT: F.current_timestamp()})
     filled_dates = filled_counts(bronze, [FIELD_MAPPING[name] for name in DATE_COLUMNS])
-    return lake.write(tables.BRONZE, bronze, filled_dates, progress)
+    return lake.write(tables.BRONZE, bronze, filled_dates)
 
 
 def _with_origin(records: DataFrame) -> DataFrame:
@@ -36,15 +37,24 @@ def _with_origin(records: DataFrame) -> DataFrame:
     return records.select(F.when(text.rlike(r"\A\{\s*\}"), origin).otherwise(extended).alias("line"))
 
 
+def _land(lake: Lakehouse, lines: DataFrame) -> str:
+    """Make ``lines`` the only load in the landing area and return its folder. The load before it is archived."""
+    landing, archive = f"{lake.area('landing')}/projects", f"{lake.area('landing')}_archive/{uuid.uuid4().hex}"
+    write_jsonl(lines, incoming := f"{archive}-incoming", "line")
+    if path_exists(lake.spark, landing):
+        move_folder(lake.spark, landing, archive)
+    move_folder(lake.spark, incoming, landing)
+    return landing
+
+
 def ingest_projects(
     lake: Lakehouse, attempts: DataFrame, rules: PagingRules = PagingRules(), schema: StructType | str | None = None
 ) -> DataFrame:
     """Walk the pulls in ``attempts``, land the kept records as JSON Lines and replace bronze from that landing.
 
     ``attempts`` is a recorded log or the result of ``read_paged_api``. Every offset tried is stored, the dead
-    ones with their error. The new landing supersedes the last: bronze's ``landing`` bookmark names its folder.
+    ones with their error. The new landing takes the place of the last.
     """
     walk = lake.write(tables.PULL_PAGES, walk_pulls(attempts, rules).drop("record_ids"), {"dead": F.count("error")})
-    landing = f"{lake.area('landing')}/{uuid.uuid4().hex}"
-    write_jsonl(_with_origin(kept_records(attempts, walk, rules.feed)), landing, "line")
-    return ingest_bronze(lake, read_jsonl(lake.spark, landing, schema), {"landing": landing})
+    landing = _land(lake, _with_origin(kept_records(attempts, walk, rules.feed)))
+    return ingest_bronze(lake, read_jsonl(lake.spark, landing, schema))

@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.dates import utc_week_start
-from foliolake.operators.cleaning import (
-    FIELD_MAPPING,
-    INGESTED_AT,
-    classify_changes,
-    clean_records,
-    latest_records,
-    to_silver,
-)
+from foliolake.operators.cleaning import FIELD_MAPPING, classify_changes, clean_records, latest_records, to_silver
 from foliolake.operators.features import build_features
 from foliolake.operators.portfolio import commitments_by_sector, commitments_by_week
 from foliolake.operators.profiling import feature_funnel, filled_counts, label_balance, value_counts
+from foliolake.plans.merging import merge_into
 from foliolake.runtime import in_parallel, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
@@ -69,31 +63,50 @@ def upsert_silver(lake: Lakehouse, bronze: DataFrame, mapping: Mapping[str, str]
     classified = classify_changes(latest_records(clean_records(bronze, mapping)).select(silver.columns), silver)
     changes = lake.write(tables.SILVER_CHANGES, classified, counts).filter(change != "unchanged")
     measured = lake.metrics(tables.SILVER_CHANGES)
-    return lake.merge(tables.SILVER, changes.drop("change"), ["project_id"], metrics={k: measured[k] for k in counts})
+    figures = {kind: measured[kind] for kind in counts}
+    return merge_into(lake, tables.SILVER, changes.drop("change"), ["project_id"], metrics=figures)
+
+
+def _weekly_loads(lake: Lakehouse, bronze: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Each project's latest record per UTC week, of those applied and ``bronze``, and whether it ``is_new``."""
+    keys = ["project_id", "week_start"]
+    records = clean_records(bronze, mapping).withColumn("week_start", utc_week_start("loaded_at"))
+    arrived = latest_records(records, keys)
+    if not lake.exists(tables.WEEKLY_LOADS):
+        return arrived.withColumn("is_new", F.lit(True))
+    applied = lake.read(tables.WEEKLY_LOADS)
+    unseen = arrived.subtract(applied).withColumn("is_new", F.lit(True))
+    return latest_records(unseen.union(applied.withColumn("is_new", F.lit(False))), keys)
 
 
 def refresh_gold_by_week(lake: Lakehouse, bronze: DataFrame, mapping: Mapping[str, str] = FIELD_MAPPING) -> DataFrame:
-    """Apply the loads that stored silver hasn't seen, and return gold as it stood after each UTC week.
+    """Apply loads to stored silver, and return gold as it stood after each UTC week.
 
-    Silver is published last, together with the time of its newest load. So a load that was already applied
-    changes nothing, and a run that stops midway is simply repeated.
+    Loads may come late, in parts, out of order or again. What was applied is kept per project and week, and gold
+    is worked out anew from the earliest week in which that changes. The record of applied loads is published last,
+    so a run that stops midway is simply repeated.
     """
-    silver = lake.read(tables.SILVER)
-    loaded_at = F.unix_micros(INGESTED_AT)
-    if (applied_until := lake.progress(tables.SILVER).get("loaded_until")) is not None:
-        bronze = bronze.filter(F.col(INGESTED_AT) > F.timestamp_micros(F.lit(applied_until)))
-    newest_load_by_week = dict(bronze.groupBy(utc_week_start(INGESTED_AT)).agg(F.max(loaded_at)).collect())
-    if not newest_load_by_week:
-        if lake.exists(tables.GOLD_BY_WEEK):
-            return lake.read(tables.GOLD_BY_WEEK)
-        return commitments_by_sector(silver.limit(0).withColumn("week_start", F.current_date()), ["week_start"])
-
-    weeks = sorted(newest_load_by_week)
-    records = clean_records(bronze, mapping).withColumn("week_start", utc_week_start("loaded_at"))
-    loads = stash(latest_records(records, ["project_id", "week_start"]))
-    weekly = lake.staged(tables.GOLD_BY_WEEK, commitments_by_week(silver, loads, weeks))
-    weekly = lake.merge(tables.GOLD_BY_WEEK, weekly, ["week_start"])
-    lake.write(tables.GOLD, weekly.filter(F.col("week_start") == weeks[-1]).drop("week_start"))
-    newest = latest_records(loads).select(silver.columns)
-    lake.merge(tables.SILVER, newest, ["project_id"], progress={"loaded_until": newest_load_by_week[weeks[-1]]})
+    if not lake.exists(tables.SILVER_BEFORE_LOADS):
+        lake.register(tables.SILVER_BEFORE_LOADS, lake.location(tables.SILVER))
+    original, week = lake.read(tables.SILVER_BEFORE_LOADS), F.col("week_start")
+    loads = stash(_weekly_loads(lake, bronze, mapping))
+    weeks, first_changed = loads.agg(F.collect_set(week), F.min(F.when(F.col("is_new"), week))).first()
+    earlier = commitments_by_sector(original.limit(0).withColumn("week_start", F.current_date()), ["week_start"])
+    if lake.exists(tables.GOLD_BY_WEEK):
+        earlier = lake.read(tables.GOLD_BY_WEEK)
+    if first_changed is None:
+        return earlier
+
+    settled = latest_records(loads.filter(week < first_changed)).select(original.columns)
+    before = original.join(settled, "project_id", "anti").unionByName(settled)
+    later = commitments_by_week(before, loads.filter(week >= first_changed), [w for w in weeks if w >= first_changed])
+    newest = latest_records(loads).filter("is_new").select(original.columns)
+    weekly, _ = in_parallel(
+        lake.spark,
+        [
+            lambda: lake.write(tables.GOLD_BY_WEEK, earlier.filter(week < first_changed).unionByName(later)),
+            lambda: build_gold(lake, merge_into(lake, tables.SILVER, newest, ["project_id"])),
+        ],
+    )
+    lake.write(tables.WEEKLY_LOADS, loads.drop("is_new"))
     return weekly

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.operators import profiling
 from foliolake.operators.cleaning import clean_records, rejected_values, status_spells
 from foliolake.operators.features import build_features
-from foliolake.operators.joins import lookup_join
-from foliolake.operators.portfolio import GOLD_KEYS
+from foliolake.operators.portfolio import with_sector_totals
 from foliolake.plans import transform
 from foliolake.sources import tables
 from foliolake.sources.inputs import INPUT_SCHEMAS, input_path, inspect_input, read_input
@@ -169,21 +168,10 @@ def project_transform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, gold and features from bronze, and show each project with its rows of all three."""
     lake = Lakehouse.scratch(spark)
     transform.run_transform(lake, inspect_input(spark, data_dir, "projects_raw"))
-    # As fields of a struct, null keys match each other.
-    group = F.struct(*GOLD_KEYS).alias("group")
-    silver = lake.read(tables.SILVER).select("project_id", "status", "commitment_usd", group)
-    gold = lake.read(tables.GOLD).select(group, "total_commitment_usd", "project_count")
+    silver = with_sector_totals(lake.read(tables.SILVER), lake.read(tables.GOLD))
     features = lake.read(tables.FEATURES, ["project_id", "label", "planned_duration_days"])
-    joined = lookup_join(silver, gold, ["group"], spread_by="project_id").join(features, "project_id", "left")
-    return joined.selectExpr(
-        "project_id",
-        "status",
-        "commitment_usd",
-        "label",
-        "planned_duration_days",
-        "total_commitment_usd AS sector_commitment_usd",
-        "project_count AS sector_project_count",
-    )
+    shown = ["status", "commitment_usd", *features.columns[1:], "sector_commitment_usd", "sector_project_count"]
+    return silver.join(features, "project_id", "left").select("project_id", *shown)
 
 
 COLUMN_FILL_PROFILE_SQL = """

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliolake.operators.cleaning import FIELD_MAPPING
+from foliolake.operators.portfolio import with_sector_totals
 from foliolake.plans.training import train_champion
 from foliolake.queries.ingest import PAGE_ENTRIES_SQL, SHOWN_FIELDS, SHOWN_FIELDS_SQL
 from foliolake.queries.projects import LATEST_RECORDS_SQL, feature_rows
@@ -13,7 +15,7 @@ from foliolake.sources import tables
 from foliolake.sources.inputs import read_input, stream_input
 from foliolake.sources.lakehouse import Lakehouse
 from foliolake.streaming.logs import stream_hourly_usage, stream_sessions
-from foliolake.streaming.projects import stream_bronze, stream_scores, stream_silver
+from foliolake.streaming.projects import stream_bronze, stream_gold, stream_scores, stream_silver
 from foliolake.streaming.reports import stream_best_passages, stream_chunks
 
 STREAM_BRONZE_INGEST_SQL = f"""
@@ -38,6 +40,25 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(tables.SILVER)
 
 
+STREAM_FEED_TO_GOLD_SQL = f"""
+WITH projects_raw AS (
+    SELECT {", ".join(f"(record ->> '{field}') AS {field}" for field in FIELD_MAPPING.values())},
+           fetched_at AS _ingested_at
+    FROM ({PAGE_ENTRIES_SQL}) WHERE feed = 'projects' AND is_object
+)
+SELECT * RENAME (loaded_at AS fetched_at), sum(commitment_usd) OVER sector AS sector_commitment_usd,
+       count(*) OVER sector AS sector_project_count
+FROM ({LATEST_RECORDS_SQL}) WINDOW sector AS (PARTITION BY region, primary_sector)"""
+
+
+def stream_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry arriving feed pages through bronze and silver to gold, and show each project with its sector's totals."""
+    lake = Lakehouse.scratch(spark)
+    stream_gold(lake, stream_input(spark, data_dir, "api_pages")).awaitTermination()
+    silver = lake.read(tables.SILVER).withColumnRenamed("loaded_at", "fetched_at")
+    return with_sector_totals(silver, lake.read(tables.GOLD))
+
+
 STREAM_REPORT_CHUNKING_SQL = NEWEST_CHUNKS_SQL
 
 

@@ -102,6 +102,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """``rows``, stored unless they are known to be small. Their true size lets Spark broadcast them if it may."""
+    return rows if fits_broadcast(rows) else stash(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Hand a small input to all cores before costly per-row work. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -27,6 +27,20 @@ def make_folder(spark: SparkSession, location: str) -> None:
     files.mkdirs(path)
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    files, path = _resolve(spark, location)
+    return files.exists(path)
+
+
+def move_folder(spark: SparkSession, location: str, target: str) -> None:
+    """Give a folder the new, unused path ``target``."""
+    (files, path), (_, new_path) = _resolve(spark, location), _resolve(spark, target)
+    files.mkdirs(new_path.getParent())
+    if files.exists(new_path) or not files.rename(path, new_path):
+        raise OSError(f"{location} cannot be moved to {target}")
+
+
 class Journal:
     """A folder of notes numbered from 1. Notes are only ever added, by one writer at a time."""
 
@@ -58,12 +72,9 @@ class Journal:
         finally:
             stream.close()
 
-    def add(self, note: dict[str, Any], after: int | None = None) -> dict[str, Any]:
-        """Add a note and return it with its ``version``. It appears whole or not at all.
-
-        With ``after``, the call fails if another writer has added a note since that version.
-        """
-        note = {**note, "version": (self.latest_version() if after is None else after) + 1}
+    def add(self, note: dict[str, Any]) -> dict[str, Any]:
+        """Add a note and return it with its ``version``. It appears whole or not at all."""
+        note = {**note, "version": self.latest_version() + 1}
         draft, final = self._folder.suffix(f"/_draft-{uuid.uuid4().hex}"), self._note_path(note["version"])
         stream = self._files.create(draft, False)
         try:

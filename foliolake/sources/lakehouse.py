@@ -1,7 +1,7 @@
 """Named Parquet tables in five layers, written first and published afterwards.
 
 Spark's overwrite mode empties a table before it writes, so a job that dies midway leaves nothing to read.
-Here every write goes to a new folder, and only then does a history note name the table's current files.
+Here every write goes to a new folder, and only then does a history note name it as the table.
 Readers therefore see the old rows or the new ones, and no job ever deletes a file.
 """
 
@@ -10,19 +10,17 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliolake.runtime import estimated_bytes, fits_broadcast, observed, quoted, scratch_path, stash
-from foliolake.sources.journal import Journal, absolute_path, make_folder
+from foliolake.runtime import observed, quoted, scratch_path
+from foliolake.sources.journal import Journal, absolute_path, make_folder, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +45,23 @@ Progress = Mapping[str, str | int]
 
 
 class MissingTableError(LookupError):
-    """The table, or the requested version of it, was never published."""
+    """The table was never published."""
+
+
+def _published(note: Mapping[str, Any]) -> str:
+    """The SQL condition that leaves out the loads of appends that were stopped or are still running."""
+    if not (loads := note["loads"]):
+        return "true"
+    return " AND ".join([f"_load <= {loads['last']}", *(f"_load != {number}" for number in loads["unfinished"])])
+
+
+def _write_measured(
+    rows: DataFrame, folder: str, metrics: Metrics | None, partition_by: Sequence[str] = ()
+) -> dict[str, int]:
+    figures = {"rows": F.count("*"), **(metrics or {})}
+    rows, measured = observed(rows, {name: value for name, value in figures.items() if isinstance(value, Column)})
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return figures | measured()
 
 
 @dataclass(frozen=True)
@@ -55,18 +69,16 @@ class Lakehouse:
     """The tables under ``root``, named ``layer.table``. Each table takes one writer at a time.
 
     With a ``namespace``, tables also show in Spark's catalog as ``<namespace>_<layer>.<table>``.
-    ``run_id`` is stamped on the history of every write. ``merge`` rewrites a table of up to
-    ``small_table_bytes`` whole, which is quicker than finding the affected files and keeps files few.
+    ``run_id`` is stamped on the history of every write.
     """
 
     spark: SparkSession
     root: str
     namespace: str | None = None
     run_id: str | None = None
-    small_table_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
-        # The history names files by path, which must mean the same from any working folder.
+        # The history names folders by path, which must mean the same from any working folder.
         object.__setattr__(self, "root", absolute_path(self.spark, self.root))
 
     @classmethod
@@ -108,11 +120,20 @@ class Lakehouse:
         """False for a missing or empty table. A table that cannot be read raises."""
         return self.exists(table) and not self.read(table).isEmpty()
 
-    def read(self, table: str, columns: Sequence[str] | None = None, version: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood at an earlier ``version``."""
-        rows = self._load(self._note(table, version))
+    def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table as it stands."""
+        rows = self._load(self._note(table))
         return rows.select(*columns) if columns else rows
 
+    def last_written(self, table: str) -> DataFrame:
+        """The rows that the table's last write or append brought."""
+        note = self._note(table)
+        return self._load({**note, "path": note["operation_parameters"]["path"], "loads": None})
+
+    def location(self, table: str) -> str:
+        """The table's current folder. A later replacement leaves it as it is."""
+        return self._note(table)["path"]
+
     def metrics(self, table: str) -> dict[str, int]:
         """The figures recorded with the table's last write; ``rows`` counts its new rows."""
         return self._note(table)["operation_metrics"]
@@ -128,18 +149,18 @@ class Lakehouse:
         return self.spark.read.schema(HISTORY_SCHEMA).option("recursiveFileLookup", True).json(folder)
 
     def expose(self, table: str) -> None:
-        """With a namespace, make the table's current files readable by name in Spark's catalog."""
+        """With a namespace, make the table's current folder readable by name in Spark's catalog."""
         if not self.namespace:
             return
         note, (layer, name) = self._note(table), table.split(".")
         columns = ", ".join(map(quoted, StructType.fromJson(note["schema"]).names))
-        scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(path)}" for path in note["paths"])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(layer)}.{name} AS {scans}")
+        scan = f"SELECT {columns} FROM parquet.{quoted(note['path'])} WHERE {_published(note)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(layer)}.{name} AS {scan}")
 
     def register(self, table: str, path: str, schema: str | None = None) -> DataFrame:
         """Publish existing Parquet data as the table without copying it. Later writes leave it untouched."""
         columns = StructType.fromDDL(schema) if schema else self.spark.read.parquet(path).schema
-        return self._publish(table, "REGISTER", self._journal(table).read(), columns, [path], {}, None)
+        return self._publish(table, "REGISTER", columns, path, {}, None)
 
     def write(
         self,
@@ -148,156 +169,86 @@ class Lakehouse:
         metrics: Metrics | None = None,
         progress: Progress | None = None,
         partition_by: Sequence[str] = (),
+        operation: str = "REPLACE",
+        check: Callable[[Mapping[str, int]], None] | None = None,
     ) -> DataFrame:
-        """Replace the table's rows and schema, and return the stored table."""
-        current = self._journal(table).read()
-        return self._store(table, "REPLACE", current, rows, [], metrics, progress, partition_by)
+        """Replace the table's rows and schema, and return the stored table.
+
+        ``check`` sees the measured metrics first. If it raises, the table stays as it was.
+        """
+        folder = self._new_folder(table)
+        figures = _write_measured(rows, folder, metrics, partition_by)
+        if check:
+            check(figures)
+        return self._publish(table, operation, rows.schema, folder, figures, progress)
 
     def append(
         self, table: str, rows: DataFrame, metrics: Metrics | None = None, progress: Progress | None = None
     ) -> DataFrame:
-        """Add rows to the table, creating it if need be, and return the stored table."""
-        current = self._extendable(table, rows)
-        return self._store(table, "APPEND", current, rows, current["paths"] if current else [], metrics, progress)
-
-    def staged(self, table: str, changes: DataFrame) -> DataFrame:
-        """Costly ``changes`` computed once for ``merge``. A missing table reads them only once anyway."""
-        return stash(changes) if self.exists(table) else changes
+        """Add rows to the table as its next ``_load`` partition, and return the stored table.
 
-    def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        keys: Sequence[str | Column],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        scope: Column | None = None,
-        keys_from: DataFrame | None = None,
-        metrics: Metrics | None = None,
-        progress: Progress | None = None,
-    ) -> DataFrame:
-        """Put ``changes`` in place of the stored rows with the same keys, and return the stored table.
-
-        Null keys match each other. With ``combine``, the matched rows and the changes are stacked and the
-        function's result is stored for them. Stored rows outside ``scope`` never match. Only files that hold a
-        matched row are rewritten.
-
-        ``changes`` is read twice, so it should be stored, cached or ``staged``, unless the keys to replace are
-        taken from ``keys_from``. A key that stands only there is deleted.
+        A missing table is created, and one that was written whole is copied once to become the first load.
         """
-        current = self._extendable(table, changes)
-        if current is None:
-            return self._store(table, "MERGE", None, combine(changes) if combine else changes, [], metrics, progress)
-
-        key = F.struct(*keys)
-        changed_keys = (changes if keys_from is None else keys_from).select(key.alias("_key")).distinct()
-        if not fits_broadcast(changed_keys):
-            # The keys alone are often small enough, which the planner only sees once they are stored.
-            changed_keys = stash(changed_keys)
-        matches = (key == F.col("_key")) & (F.lit(True) if scope is None else scope)
-        affected, untouched = self._load(current), []
-        if estimated_bytes(affected) > self.small_table_bytes:
-            located = affected.withColumn("_file", F.col("_metadata.file_path"))
-            hit = located.join(changed_keys, matches, "semi").select("_file").distinct()
-            affected, untouched = self._split_files(affected, [row["_file"] for row in hit.collect()])
-        if combine:
-            changes = combine(affected.join(changed_keys, matches, "semi").unionByName(changes))
-        survivors = affected.join(changed_keys, matches, "anti")
-        return self._store(table, "MERGE", current, changes, untouched, metrics, progress, survivors=survivors)
-
-    def compact(self, table: str, below_bytes: int = 128 * 2**20) -> DataFrame:
-        """Rewrite the small pieces that many appends or merges have left; those of ``below_bytes`` or more stay."""
-        current = self._note(table)
-        small, large = [], []
-        for path in current["paths"]:
-            size = estimated_bytes(self._load({**current, "paths": [path]}))
-            (small if size < below_bytes else large).append(path)
-        if not small:
-            return self._load(current)
-        rows = self._load({**current, "paths": small}).hint("rebalance", *current["partition_by"])
-        return self._store(table, "COMPACT", current, rows, large, None, None, current["partition_by"])
+        note = self._journal(table).read()
+        if note and dict(self._load(note).dtypes) != dict(rows.dtypes):
+            raise ValueError(f"{table} has other columns, so it can only be replaced")
+        if note and note["loads"]:
+            path, number, unfinished = note["path"], note["loads"]["last"] + 1, note["loads"]["unfinished"]
+        else:
+            path, number, unfinished = self._new_folder(table), 1, []
+            if note:
+                self._load(note).write.parquet(f"{path}/_load=0")
+        while path_exists(self.spark, folder := f"{path}/_load={number}"):
+            unfinished.append(number)
+            number += 1
+        figures = _write_measured(rows, folder, metrics)
+        loads = {"last": number, "unfinished": unfinished}
+        return self._publish(table, "APPEND", rows.schema, folder, figures, progress, path=path, loads=loads)
 
     def _journal(self, table: str) -> Journal:
         if not re.fullmatch(rf"({'|'.join(LAYERS)})\.\w+", table):
             raise ValueError(f"{table!r} is not of the form layer.table with a layer of {', '.join(LAYERS)}")
         return Journal(self.spark, f"{self.root}/history/{table}")
 
-    def _note(self, table: str, version: int | None = None) -> dict[str, Any]:
-        note = self._journal(table).read(version)
+    def _new_folder(self, table: str) -> str:
+        self._journal(table)
+        return f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
+
+    def _note(self, table: str) -> dict[str, Any]:
+        note = self._journal(table).read()
         if note is None:
-            wanted = table if version is None else f"{table} at version {version}"
-            raise MissingTableError(f"There is no table {wanted}")
+            raise MissingTableError(f"There is no table {table}")
         return note
 
     def _load(self, note: Mapping[str, Any]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*note["paths"])
-
-    def _extendable(self, table: str, rows: DataFrame) -> dict[str, Any] | None:
-        """The table's current note, once it is clear that files of ``rows`` can lie beside its own."""
-        current = self._journal(table).read()
-        if current:
-            stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(current["schema"])}
-            if current["partition_by"] or stored != dict(rows.dtypes):
-                raise ValueError(f"{table} is partitioned or has other columns, so it can only be replaced")
-        return current
-
-    def _split_files(self, stored: DataFrame, hit_files: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """The rows in ``hit_files``, and the paths of all the table's other files."""
-        hit = {urlsplit(uri).path for uri in hit_files}
-        paths = defaultdict(list)
-        for uri in stored.inputFiles():
-            paths[urlsplit(uri).path in hit].append(unquote(uri))
-        return self.spark.read.schema(stored.schema).parquet(*paths[True]), paths[False]
-
-    def _store(
-        self,
-        table: str,
-        operation: str,
-        current: Mapping[str, Any] | None,
-        rows: DataFrame,
-        kept_paths: Sequence[str],
-        metrics: Metrics | None,
-        progress: Progress | None,
-        partition_by: Sequence[str] = (),
-        survivors: DataFrame | None = None,
-    ) -> DataFrame:
-        """Write and publish new ``rows``, beside the files at ``kept_paths`` and a copy of the old ``survivors``."""
-        folder = f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
-        figures = {"rows": F.count("*"), **(metrics or {})}
-        rows, measured = observed(rows, {name: value for name, value in figures.items() if isinstance(value, Column)})
-        if survivors is not None:
-            # A union runs in the session of its left side, and a stream's batches have a session of their own.
-            rows = rows.unionByName(survivors).select(*map(quoted, survivors.columns))
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        figures.update(measured())
-        paths = [*kept_paths, folder]
-        return self._publish(table, operation, current, rows.schema, paths, figures, progress, partition_by)
+        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(note["path"])
+        return rows.filter(_published(note)).drop("_load") if note["loads"] else rows
 
     def _publish(
         self,
         table: str,
         operation: str,
-        current: Mapping[str, Any] | None,
         schema: StructType,
-        paths: Sequence[str],
+        folder: str,
         figures: Mapping[str, int],
         progress: Progress | None,
-        partition_by: Sequence[str] = (),
+        **layout: Any,
     ) -> DataFrame:
-        current = current or {"version": 0, "progress": {}}
         note = {
             "table_name": table,
             "operation": operation,
             "committed_at": datetime.now(UTC).isoformat(),
             "user_name": self.spark.sparkContext.sparkUser(),
             "run_id": self.run_id,
-            "operation_parameters": {"path": paths[-1]},
+            "operation_parameters": {"path": folder},
             "operation_metrics": dict(figures),
-            "progress": {**current["progress"], **(progress or {})},
+            "progress": {**self.progress(table), **(progress or {})},
             "schema": schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "paths": list(paths),
+            "path": folder,
+            "loads": None,
+            **layout,
         }
-        self._journal(table).add(note, after=current["version"])
+        self._journal(table).add(note)
         log.info("%s %s %s", operation, table, figures)
         self.expose(table)
         return self._load(note)

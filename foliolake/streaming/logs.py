@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliolake.functions.dates import period_number, utc_date, utc_hour
 from foliolake.operators.audit import WRITE_SERVICE
+from foliolake.plans.merging import merge_into
+from foliolake.runtime import stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
 from foliolake.streaming.sink import start_stream, stream_folder
@@ -27,29 +29,26 @@ def _first_deliveries(
 ) -> DataFrame:
     """One copy of each arrived row that no earlier batch held.
 
-    Copies are equal in their ``time``, so only the ids of the days in this batch are looked at. Ids are noted
-    with their batch, and a batch that is repeated after a crash ignores its own.
+    Copies are equal in their ``time``, so only the ids of the days in this batch are looked at. Each id is noted
+    once, with its batch, and a batch that is repeated after a crash ignores its own.
     """
     folder, batch = f"{stream_folder(lake, table)}/seen", F.lit(progress["batch"])
-    dated = arrived.select(key, utc_date(time).alias("day")).withColumn("week", F.trunc("day", "week"))
-    ids = dated.sortWithinPartitions("week", "day").withColumn("batch", batch)
-    ids.write.parquet(folder, mode="append", partitionBy="week")
-    if not lake.exists(table):
-        return arrived.distinct()
 
-    week_by_day = dict(dated.select("day", "week").distinct().collect())
-    weeks = {f"{folder}/week={week}" for week in week_by_day.values()}
-    noted = lake.spark.read.schema(ids.drop("week").schema).parquet(*weeks)
-    seen = noted.filter(F.col("day").isin(*week_by_day) & (F.col("batch") != batch))
-    # Looking the batch up among the ids, not the reverse, lets Spark leave the larger side where it is.
-    repeats = seen.select(key).join(arrived.select(key).distinct(), key, "semi").distinct()
-    return arrived.distinct().join(repeats, key, "anti")
+    def noted(rows: DataFrame) -> DataFrame:
+        day = utc_date(time)
+        return rows.select(key, day.alias("day"), batch.alias("batch"), F.trunc(day, "week").alias("week"))
 
-
-def _earliest(arrived: DataFrame, time: str, seconds_before: int = 0) -> Column:
-    """A constant instant up to a batch's first. Limited to rows from then on, a merge skips the older files."""
-    second = arrived.agg(F.unix_seconds(F.min(time)) - seconds_before).first()[0]
-    return F.timestamp_seconds(F.lit(second).cast("bigint"))
+    fresh = arrived.distinct()
+    if lake.exists(table):
+        week_by_day = dict(noted(arrived).select("day", "week").distinct().collect())
+        on_these_days = F.col("week").isin(*week_by_day.values()) & F.col("day").isin(*week_by_day)
+        seen = lake.spark.read.schema(noted(arrived).schema).parquet(folder).filter(on_these_days)
+        # Looking the batch up among the ids, not the reverse, lets Spark leave the larger side where it is.
+        repeats = seen.filter(F.col("batch") != batch).select(key).join(arrived.select(key), key, "semi")
+        fresh = fresh.join(repeats, key, "anti")
+    fresh = stash(fresh)
+    noted(fresh).sortWithinPartitions("week", "day").write.parquet(folder, mode="append", partitionBy="week")
+    return fresh
 
 
 def _sum_hours(usage: DataFrame) -> DataFrame:
@@ -71,9 +70,7 @@ def stream_hourly_usage(lake: Lakehouse, calls: DataFrame, interval: str | None
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         new_calls = _first_deliveries(lake, tables.HOURLY_USAGE, arrived, "call_id", "hour_start", progress)
-        hours = lake.staged(tables.HOURLY_USAGE, _sum_hours(new_calls.drop("call_id")))
-        within_reach = F.col("hour_start") >= _earliest(arrived, "hour_start")
-        lake.merge(tables.HOURLY_USAGE, hours, HOURLY_KEYS, _sum_hours, within_reach, progress=progress)
+        merge_into(lake, tables.HOURLY_USAGE, new_calls.drop("call_id"), HOURLY_KEYS, _sum_hours, progress=progress)
 
     return start_stream(lake, tables.HOURLY_USAGE, single_calls, write_batch, interval)
 
@@ -119,8 +116,6 @@ def stream_sessions(
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         new_events = _first_deliveries(lake, tables.ACCESS_SESSIONS, arrived, "event_id", "session_start", progress)
         slotted = new_events.withColumn("group", period_number("session_start", gap_seconds))
-        slots = lake.staged(tables.ACCESS_SESSIONS, _fuse(slotted))
-        within_reach = F.col("session_end") >= _earliest(arrived, "session_start", gap_seconds)
-        lake.merge(tables.ACCESS_SESSIONS, slots, ["email"], join_sessions, within_reach, progress=progress)
+        merge_into(lake, tables.ACCESS_SESSIONS, _fuse(slotted), ["email"], join_sessions, progress=progress)
 
     return start_stream(lake, tables.ACCESS_SESSIONS, single_events.filter("email IS NOT NULL"), write_batch, interval)

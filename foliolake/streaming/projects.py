@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from foliolake.operators.cleaning import FIELD_MAPPING, INGESTED_AT, clean_recor
 from foliolake.operators.features import HONEST_FEATURES, OPEN_STATUSES, fill_sentinels
 from foliolake.operators.forest import score
 from foliolake.operators.paging import PROJECT_FEED, object_records, parse_pages
+from foliolake.operators.portfolio import commitments_by_sector
+from foliolake.plans.merging import merge_into
 from foliolake.runtime import cached
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
@@ -20,29 +23,52 @@ from foliolake.sources.registry import CHAMPION, ModelRegistry
 from foliolake.streaming.sink import already_applied, start_stream, take_over
 
 
+def _append_pages(lake: Lakehouse, arrived: DataFrame, progress: Progress) -> None:
+    with cached(parse_pages(arrived)) as parsed:
+        if not already_applied(lake, tables.QUARANTINE, progress):
+            failed = parsed.filter("error IS NOT NULL").drop("page").withColumnRenamed("error", "reason")
+            lake.append(tables.QUARANTINE, failed, progress=progress)
+        records = object_records(parsed, with_text=True).select(
+            "request_id",
+            "record_key",
+            "fetched_at",
+            *(text_member(F.col("record"), field).alias(field) for field in FIELD_MAPPING.values()),
+            "record_json",
+            F.current_timestamp().alias(INGESTED_AT),
+        )
+        lake.append(tables.STREAMED_BRONZE, records, progress=progress)
+
+
+def as_loads(streamed_bronze: DataFrame) -> DataFrame:
+    """Streamed records as input for silver. Each counts as loaded when its page was fetched, however late it came."""
+    return streamed_bronze.withColumn(INGESTED_AT, F.col("fetched_at"))
+
+
 def stream_bronze(lake: Lakehouse, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append the project records of arriving pages to bronze, and failed pages to a quarantine with the reason.
 
     The known fields get columns and ``record_json`` keeps the whole record, so a new field never breaks the stream.
     """
+    project_pages = pages.filter(F.col("feed") == PROJECT_FEED)
+    return start_stream(lake, tables.STREAMED_BRONZE, project_pages, partial(_append_pages, lake), interval)
+
+
+def stream_gold(lake: Lakehouse, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Carry arriving pages through bronze and silver to gold. Run it instead of ``stream_bronze``, not beside it.
+
+    A batch that is repeated after a crash skips the tables that it has already reached.
+    """
+    take_over(lake, tables.SILVER, "loaded_at", "timestamp")
 
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
-        with cached(parse_pages(arrived)) as parsed:
-            if not already_applied(lake, tables.QUARANTINE, progress):
-                failed = parsed.filter("error IS NOT NULL").drop("page").withColumnRenamed("error", "reason")
-                lake.append(tables.QUARANTINE, failed, progress=progress)
-            records = object_records(parsed, with_text=True).select(
-                "request_id",
-                "record_key",
-                "fetched_at",
-                *(text_member(F.col("record"), field).alias(field) for field in FIELD_MAPPING.values()),
-                "record_json",
-                F.current_timestamp().alias(INGESTED_AT),
-            )
-            lake.append(tables.STREAMED_BRONZE, records, progress=progress)
+        if not already_applied(lake, tables.STREAMED_BRONZE, progress):
+            _append_pages(lake, arrived, progress)
+        if not already_applied(lake, tables.SILVER, progress):
+            records = clean_records(as_loads(lake.last_written(tables.STREAMED_BRONZE)))
+            merge_into(lake, tables.SILVER, records, ["project_id"], latest_records, progress=progress)
+        lake.write(tables.GOLD, commitments_by_sector(lake.read(tables.SILVER)), progress=progress)
 
-    project_pages = pages.filter(F.col("feed") == PROJECT_FEED)
-    return start_stream(lake, tables.STREAMED_BRONZE, project_pages, write_batch, interval)
+    return start_stream(lake, tables.GOLD, pages.filter(F.col("feed") == PROJECT_FEED), write_batch, interval)
 
 
 def stream_silver(
@@ -55,8 +81,7 @@ def stream_silver(
     take_over(lake, tables.SILVER, "loaded_at", "timestamp")
 
     def write_batch(records: DataFrame, progress: Progress) -> None:
-        newest = lake.staged(tables.SILVER, latest_records(records))
-        lake.merge(tables.SILVER, newest, ["project_id"], combine=latest_records, progress=progress)
+        merge_into(lake, tables.SILVER, records, ["project_id"], latest_records, progress=progress)
 
     return start_stream(lake, tables.SILVER, clean_records(bronze, mapping), write_batch, interval)
 

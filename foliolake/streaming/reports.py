@@ -19,6 +19,7 @@ from foliolake.operators.documents import (
 from foliolake.operators.ranking import top_per_group
 from foliolake.operators.retrieval import TOP_K, posed_questions, retrieve_top_k
 from foliolake.plans.indexing import CHUNK_COLUMNS, EDITION_COLUMNS, outcome_counts, unseen_downloads
+from foliolake.plans.merging import merge_into
 from foliolake.runtime import cached
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse, Progress
@@ -44,9 +45,9 @@ def stream_chunks(
     def write_batch(arrived: DataFrame, progress: Progress) -> None:
         with cached(extract_text(unseen_downloads(lake, arrived, tables.CHUNKED_EDITIONS), extractor)) as texts:
             chunks = chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS, "file_id")
-            lake.merge(tables.CHUNKS, chunks, ["doc_id"], keys_from=texts)
+            merge_into(lake, tables.CHUNKS, chunks, ["doc_id"], keys_from=texts)
             editions, unreadable = texts.select(*EDITION_COLUMNS), outcome_counts("unreadable")
-            lake.merge(tables.CHUNKED_EDITIONS, editions, ["doc_id"], metrics=unreadable, progress=progress)
+            merge_into(lake, tables.CHUNKED_EDITIONS, editions, ["doc_id"], metrics=unreadable, progress=progress)
 
     return start_stream(lake, tables.CHUNKED_EDITIONS, downloads, write_batch, interval)
 

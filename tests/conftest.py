@@ -30,8 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    """An empty lakehouse whose merges always look for the affected files, as they do on large tables."""
-    return Lakehouse(spark, str(tmp_path / "lake house"), small_table_bytes=0)
+    """An empty lakehouse in a folder with an awkward name."""
+    return Lakehouse(spark, str(tmp_path / "lake house"))
 
 
 @pytest.fixture

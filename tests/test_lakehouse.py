@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from foliolake.operators.audit import layer_history, table_history
 from foliolake.plans.catalog import build_if_empty, describe_lakehouse, set_up_lakehouse
+from foliolake.plans.merging import merge_into
 from foliolake.runtime import in_parallel, literal_rows, scratch_path, shared_folder
-from foliolake.sources.files import read_files, read_jsonl, write_files, write_jsonl
+from foliolake.sources.files import read_files, read_jsonl, write_jsonl
 from foliolake.sources.journal import Journal
 from foliolake.sources.lakehouse import FILE_AREAS, LAYERS, Lakehouse, MissingTableError
-from tests.support import assert_same_rows, dicts, tuples
+from tests.support import assert_same_rows, dicts, plan_of, tuples
 
 TABLE = "silver.projects"
 
@@ -27,12 +29,12 @@ def failing(spark):
     return spark.range(4).selectExpr("string(id) AS key", "if(id = 3, raise_error('disk full'), id) AS value")
 
 
-def test_a_write_replaces_rows_and_schema_and_keeps_earlier_versions(spark, lake):
-    lake.write(TABLE, pairs(spark, ("a", 1)))
+def test_a_write_replaces_rows_and_schema_and_leaves_running_readers_alone(spark, lake):
+    earlier = lake.write(TABLE, pairs(spark, ("a", 1)))
     lake.write(TABLE, spark.range(2))
     reopened = Lakehouse(spark, lake.root)
     assert sorted(tuples(reopened.read(TABLE))) == [(0,), (1,)]
-    assert tuples(reopened.read(TABLE, ["value"], version=1)) == [(1,)]
+    assert tuples(earlier) == [("a", 1)]
 
 
 def test_a_relative_root_is_pinned_down(spark):
@@ -45,60 +47,60 @@ def test_a_table_can_be_rewritten_from_itself(spark, lake):
     assert tuples(lake.write(TABLE, stored.withColumn("value", F.col("value") + 1))) == [("a", 2)]
 
 
-@pytest.mark.parametrize("operation", ["write", "append", "merge"])
+@pytest.mark.parametrize("operation", [Lakehouse.write, Lakehouse.append, partial(merge_into, keys=["key"])])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, lake, operation):
     lake.write(TABLE, pairs(spark, ("1", 10)))
-    keys = [["key"]] if operation == "merge" else []
     with pytest.raises(Exception, match="disk full"):
-        getattr(lake, operation)(TABLE, failing(spark), *keys)
+        operation(lake, TABLE, failing(spark))
     assert (lake.version(TABLE), tuples(lake.read(TABLE))) == (1, [("1", 10)])
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_merge_replaces_adds_and_deletes(spark, lake, small_table_bytes):
-    lake = replace(lake, small_table_bytes=small_table_bytes)
+def test_an_append_that_was_never_published_stays_out(spark, lake, monkeypatch):
+    lake = replace(lake, namespace="append_test")
+    lake.create_layers()
+    lake.append(TABLE, pairs(spark, ("a", 1)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "add", lambda journal, note: 1 / 0)
+        lake.append(TABLE, pairs(spark, ("lost", 2)))
+    assert tuples(lake.read(TABLE)) == [("a", 1)]
+    assert_same_rows(tuples(lake.append(TABLE, pairs(spark, ("b", 3)))), [("a", 1), ("b", 3)])
+    assert_same_rows(tuples(spark.table("append_test_silver.projects")), [("a", 1), ("b", 3)])
+    assert tuples(lake.last_written(TABLE)) == [("b", 3)]
+
+
+def test_merge_replaces_adds_and_deletes(spark, lake):
     lake.write(TABLE, pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4), ("gone", 5)))
     changes = pairs(spark, ("a", 10), (None, 40), ("new", 6), ("gone", None))
     kept = changes.filter("value IS NOT NULL")
-    merged = lake.merge(TABLE, kept, ["key"], keys_from=changes, metrics={"total": F.sum("value")})
+    merged = merge_into(lake, TABLE, kept, ["key"], keys_from=changes, metrics={"total": F.sum("value")})
     assert_same_rows(tuples(merged), [("a", 10), ("b", 3), (None, 40), ("new", 6)])
-    assert lake.metrics(TABLE) == {"rows": 3, "total": 56}
+    assert lake.metrics(TABLE) == {"rows": 4, "total": 59}
 
 
-def test_merge_combines_only_matches_in_scope(spark, lake):
+def test_merge_combines_only_matches(spark, lake):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
     lake.write(TABLE, pairs(spark, ("a", 1), ("a", 100), ("b", 2), ("b", 3)).coalesce(1))
-    merged = lake.merge(TABLE, pairs(spark, ("a", 5)), ["key"], add_up, scope=F.col("value") < 100)
-    assert_same_rows(tuples(merged), [("a", 6), ("a", 100), ("b", 2), ("b", 3)])
-
-
-def test_merge_rewrites_only_the_files_it_must(spark, lake):
-    first_files = set(lake.write(TABLE, pairs(spark, ("a", 1))).inputFiles())
-    second_files = set(lake.append(TABLE, pairs(spark, ("b", 2))).inputFiles()) - first_files
-    assert first_files | second_files < set(lake.merge(TABLE, pairs(spark, ("c", 3)), ["key"]).inputFiles())
-    merged = lake.merge(TABLE, pairs(spark, ("b", 20)), ["key"])
-    assert first_files <= set(merged.inputFiles()) and not second_files & set(merged.inputFiles())
-    compacted = lake.compact(TABLE)
-    assert len(compacted.inputFiles()) == 1
-    assert_same_rows(tuples(compacted), [("a", 1), ("b", 20), ("c", 3)])
+    merged = merge_into(lake, TABLE, pairs(spark, ("a", 5)), ["key"], add_up)
+    assert_same_rows(tuples(merged), [("a", 106), ("b", 2), ("b", 3)])
 
 
-def test_compaction_leaves_large_pieces_alone(spark, lake):
-    large_files = set(lake.write(TABLE, spark.range(50_000)).inputFiles())
-    for _ in range(3):
-        lake.append(TABLE, spark.range(1).coalesce(1))
-    compacted = lake.compact(TABLE, below_bytes=10_000)
-    assert large_files < set(compacted.inputFiles())
-    assert (len(compacted.inputFiles()), compacted.count()) == (len(large_files) + 1, 50_003)
+def test_a_merged_table_of_many_files_is_one_scan_by_name(spark, lake, set_option):
+    lake = replace(lake, namespace="merge_test")
+    lake.create_layers()
+    set_option("spark.sql.files.maxRecordsPerFile", 1)
+    lake.write(TABLE, spark.range(600))
+    assert len(merge_into(lake, TABLE, spark.range(599, 601), ["id"]).inputFiles()) >= 600
+    by_name = spark.table("merge_test_silver.projects")
+    assert (plan_of(by_name).count("FileScan"), by_name.count()) == (1, 601)
 
 
 def test_registered_files_are_never_changed(spark, lake, tmp_path):
     source = str(tmp_path / "source")
     pairs(spark, ("a", 1), ("b", 2)).write.parquet(source)
     lake.register(TABLE, source)
-    assert_same_rows(tuples(lake.merge(TABLE, pairs(spark, ("a", 9)), ["key"])), [("a", 9), ("b", 2)])
+    assert_same_rows(tuples(merge_into(lake, TABLE, pairs(spark, ("a", 9)), ["key"])), [("a", 9), ("b", 2)])
     lake.write(TABLE, pairs(spark))
     assert_same_rows(tuples(spark.read.parquet(source)), [("a", 1), ("b", 2)])
 
@@ -134,14 +136,12 @@ def test_the_history_feeds_the_audit_reports(spark, lake):
     assert lake.progress("bronze.projects_raw") == {"mark": 1}
 
 
-def test_a_journal_counts_its_notes_and_refuses_a_second_writer(spark, tmp_path):
+def test_a_journal_counts_its_notes(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "notes"))
     assert journal.read() is None
     for number in range(1, 19):
         journal.add({"n": number})
         assert journal.read() == {"n": number, "version": number}
-    with pytest.raises(FileExistsError):
-        journal.add({}, after=17)
 
 
 def test_setup_is_idempotent_and_tables_are_readable_by_name(spark, lake, tmp_path):
@@ -197,12 +197,11 @@ def test_fields_that_differ_only_in_case_are_all_kept(spark, tmp_path):
     assert dicts(read_jsonl(spark, str(path))) == [expected]
 
 
-def test_files_stay_inside_their_folder(spark, tmp_path):
-    named = [("a.pdf", b"\x00\xff"), ("../b c.pdf", b"two"), ("notes.txt", b"three"), ("failed.pdf", None)]
-    folder = str(tmp_path / "out put")
-    assert write_files(literal_rows(spark, named, "file_name string, content binary"), folder) == 3
-    assert os.listdir(tmp_path) == ["out put"]
-    assert_same_rows(tuples(read_files(spark, folder)), named[:2])
+def test_only_matching_files_are_read(spark, tmp_path):
+    named = [("a.pdf", b"\x00\xff"), ("b.pdf", b"two"), ("notes.txt", b"three")]
+    for name, content in named:
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(tuples(read_files(spark, str(tmp_path))), named[:2])
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -134,7 +134,7 @@ def test_ingest_keeps_every_field_and_the_dead_offsets_and_replaces_bronze(spark
     assert bronze.select("_ingested_at").distinct().count() == 1
     assert lake.metrics(tables.BRONZE) == {"rows": 2, "boardapprovaldate": 0, "closingdate": 1}
     assert_same_rows(tuples(lake.read(tables.PULL_PAGES), "page_offset", "error"), [(0, "status 503"), (200, None)])
-    assert spark.read.text(lake.progress(tables.BRONZE)["landing"]).count() == 2
+    assert spark.read.text(lake.area("landing"), recursiveFileLookup=True).count() == 2
     assert "themes" not in ingest_projects(lake, log, schema="id string").columns
 
 

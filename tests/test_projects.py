@@ -13,7 +13,7 @@ from foliolake.operators.cleaning import FIELD_MAPPING, clean_records, coerce_nu
 from foliolake.operators.evidence import check_citations
 from foliolake.operators.features import build_features
 from foliolake.plans.transform import refresh_gold_by_week, run_transform, upsert_silver
-from foliolake.queries.projects import GOLD_INCREMENTAL_REFRESH_SQL, commitment_quantiles
+from foliolake.queries.projects import GOLD_INCREMENTAL_REFRESH_SQL, SILVER_PROJECTS_UPSERT_SQL, commitment_quantiles
 from foliolake.runtime import literal_rows
 from foliolake.sources import tables
 from foliolake.sources.inputs import input_path, read_input
@@ -225,6 +225,17 @@ def test_gold_is_the_same_whether_loads_come_together_or_apart(spark, lake):
     assert_same_rows(tuples(lake.read(tables.GOLD)), tuples(portfolio.commitments_by_sector(lake.read(tables.SILVER))))
 
 
+def test_gold_is_the_same_when_loads_come_late_and_in_parts(spark, lake):
+    folder = data_dir("sf0.001")
+    lake.register(tables.SILVER, input_path(folder, "projects"))
+    raw = read_input(spark, folder, "projects_raw")
+    july, half = F.col("_ingested_at") >= at("2026-07-01"), F.hash(*raw.columns) > 0
+    for part in (july & half, ~july & half, ~july, july & ~half):
+        weekly = refresh_gold_by_week(lake, raw.filter(part))
+    assert_matches_sql(weekly, folder, GOLD_INCREMENTAL_REFRESH_SQL)
+    assert_matches_sql(lake.read(tables.SILVER), folder, f"SELECT * EXCLUDE change FROM ({SILVER_PROJECTS_UPSERT_SQL})")
+
+
 def test_a_second_load_in_a_week_replaces_that_week_and_emptied_groups_go(spark, lake):
     projects = [{"region": "East", "commitment_usd": amount} for amount in (1e30, 1.0)]
     lake.write(tables.SILVER, silver(spark, *projects))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from foliolake.operators.cleaning import clean_records
 from foliolake.operators.features import fill_sentinels
 from foliolake.operators.forest import ForestSettings, score
+from foliolake.operators.portfolio import with_sector_totals
 from foliolake.plans.training import train_champion
 from foliolake.queries import streams
 from foliolake.queries.ingest import GOOD_PAGES_SQL
@@ -21,7 +22,7 @@ from foliolake.sources.inputs import input_path, read_input, stream_input
 from foliolake.sources.journal import Journal
 from foliolake.sources.registry import ModelRegistry
 from foliolake.streaming.logs import stream_hourly_usage, stream_sessions
-from foliolake.streaming.projects import stream_bronze, stream_scores, stream_silver
+from foliolake.streaming.projects import stream_bronze, stream_gold, stream_scores, stream_silver
 from foliolake.streaming.reports import stream_best_passages, stream_chunks
 from tests.support import assert_matches_sql, assert_same_rows, at, data_dir, downloads, table_of, tuples
 
@@ -48,11 +49,11 @@ def replay_roughly(spark, tmp_path, monkeypatch, folder):
     """Delivers a table in four parts. The job crashes just before it publishes the second, and just after the third."""
     publish = Journal.add
 
-    def crash_before(journal, note, after=None):
+    def crash_before(journal, note):
         raise OSError("crashed")
 
-    def crash_after(journal, note, after=None):
-        publish(journal, note, after)
+    def crash_after(journal, note):
+        publish(journal, note)
         raise OSError("crashed")
 
     def replay(name, start):
@@ -83,6 +84,12 @@ def test_silver(lake, folder, replay_roughly):
     assert_matches_sql(lake.read(tables.SILVER), folder, streams.STREAM_SILVER_UPSERT_SQL)
 
 
+def test_feed_to_gold(lake, folder, replay_roughly):
+    replay_roughly("api_pages", lambda pages: stream_gold(lake, pages))
+    silver = lake.read(tables.SILVER).withColumnRenamed("loaded_at", "fetched_at")
+    assert_matches_sql(with_sector_totals(silver, lake.read(tables.GOLD)), folder, streams.STREAM_FEED_TO_GOLD_SQL)
+
+
 def test_chunks(lake, folder, replay_roughly):
     replay_roughly("report_files", lambda files: stream_chunks(lake, files))
     assert_matches_sql(lake.read(tables.CHUNKS), folder, streams.STREAM_REPORT_CHUNKING_SQL)
