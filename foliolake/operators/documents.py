@@ -13,9 +13,11 @@ from foliolake.functions.text import character_windows, collapse_whitespace, win
 from foliolake.operators.joins import lookup_join
 from foliolake.operators.paging import DOCUMENT_FEED, explode_records
 from foliolake.operators.ranking import dedupe
+from foliolake.runtime import sized, stash
 
 CHUNK_SIZE = 1500
 CHUNK_OVERLAP = 200
+SUCCEEDED = "http_status = 200 AND content IS NOT NULL"
 # A sentence ends at a space that directly follows one of these marks.
 SENTENCE_BREAK_PATTERN = r"(?<=[.?!]) "
 
@@ -42,6 +44,7 @@ def list_documents(pages: DataFrame) -> DataFrame:
 
 def fetch_documents(listing: DataFrame, source: FileSource) -> DataFrame:
     """Give each listed document its file, asking once per URL. ``outcome`` is ``saved`` or ``failed``."""
+    listing = stash(listing)
     files = source(listing.select("pdfurl").distinct())
     saved = F.col("n_bytes").isNotNull()
     return lookup_join(listing, files, ["pdfurl"], spread_by="doc_id").withColumns(
@@ -52,12 +55,22 @@ def fetch_documents(listing: DataFrame, source: FileSource) -> DataFrame:
     )
 
 
-def newest_downloads(attempts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The newest successful download per ``key``, readable or not."""
-    succeeded = attempts.filter("http_status = 200 AND content IS NOT NULL")
+def newest_editions(attempts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key``, ``fetched_at`` and ``file_id`` of the newest successful download per key, readable or not."""
+    succeeded = attempts.filter(SUCCEEDED).select(key, "fetched_at", "file_id")
     return dedupe(succeeded, [key], [F.desc("fetched_at"), F.desc("file_id")])
 
 
+def downloads_of(attempts: DataFrame, editions: DataFrame) -> DataFrame:
+    """The whole rows of these editions. While the editions are few enough to broadcast, no file is shuffled."""
+    return attempts.filter(SUCCEEDED).join(sized(editions), editions.columns, "semi").select(attempts.columns)
+
+
+def newest_downloads(attempts: DataFrame) -> DataFrame:
+    """Each document's newest successful download. The files' bytes take no part in the ranking."""
+    return downloads_of(attempts, newest_editions(attempts))
+
+
 def newer_editions(downloads: DataFrame, known: DataFrame) -> DataFrame:
     """Those of the one-per-document ``downloads`` that are newer than the document's edition in ``known``."""
     edition = F.struct("fetched_at", "file_id")
@@ -71,7 +84,10 @@ def form_feed_pages(content: Column) -> Column:
 
 
 def python_extractor(read_pages: Callable[[bytes], Sequence[str | None]]) -> Extractor:
-    """Make an extractor of a function from bytes to pages. A file on which it raises is unreadable."""
+    """Make an extractor of a function from bytes to pages. A file on which it raises is unreadable.
+
+    A library that is missing on an executor is no fault of the file, and fails the job.
+    """
 
     def pages_or_none(content: bytes | None) -> list[str] | None:
         if content is None:
@@ -79,6 +95,8 @@ def python_extractor(read_pages: Callable[[bytes], Sequence[str | None]]) -> Ext
         try:
             # Parsers let lone surrogates through, which no Spark string can hold.
             return [(page or "").encode(errors="replace").decode() for page in read_pages(content)]
+        except ImportError:
+            raise
         except Exception:
             return None
 

@@ -31,13 +31,17 @@ DOCUMENT_FEED = "documents"
 
 @dataclass(frozen=True)
 class PagingRules:
-    """How a pull walks a feed: page size, tries per page, the offset limit and the dead pages that end it."""
+    """How a pull walks a feed: page size, tries per page, the offset limit and the dead pages that end it.
+
+    A page that announces no total ends the pull, unless it is full and ``needs_total`` is off.
+    """
 
     feed: str = PROJECT_FEED
     page_size: int = 200
     attempts: int = 4
     max_offset: int = 25_000
     dead_in_a_row: int = 3
+    needs_total: bool = True
 
     @property
     def furthest_offset(self) -> int:
@@ -133,6 +137,9 @@ def _best_attempts(attempts: DataFrame, rules: PagingRules) -> DataFrame:
     on_the_way = offset.between(0, rules.furthest_offset) & (offset % rules.page_size == 0)
     reachable = of_feed.filter(on_the_way & (F.col("attempt") <= rules.attempts))
     entries = F.try_variant_get("page", f"$['{rules.feed}']", "map<string,struct<id:string>>")
+    n_entries = F.coalesce(F.array_size("entries"), F.lit(0))
+    more_may_follow = (n_entries >= rules.page_size) & (not rules.needs_total)
+    assumed = F.when(more_may_follow, offset + rules.page_size + 1).otherwise(0)
     summaries = (
         parse_pages(reachable)
         .withColumn("entries", F.map_values(entries))
@@ -142,8 +149,8 @@ def _best_attempts(attempts: DataFrame, rules: PagingRules) -> DataFrame:
             "attempt",
             "request_id",
             "error",
-            F.coalesce(integer_value(F.try_variant_get("page", "$.total", "variant")), F.lit(0)).alias("total"),
-            F.coalesce(F.array_size("entries"), F.lit(0)).alias("n_entries"),
+            F.coalesce(integer_value(F.try_variant_get("page", "$.total", "variant")), assumed).alias("total"),
+            n_entries.alias("n_entries"),
             F.array_compact("entries")["id"].alias("record_ids"),
         )
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+import logging
+from collections import Counter
+from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +18,27 @@ from foliolake.operators.documents import (
     Extractor,
     chunk_text,
     document_of,
+    downloads_of,
     extract_text,
     fetch_documents,
     form_feed_pages,
     list_documents,
     newer_editions,
     newest_downloads,
+    newest_editions,
 )
 from foliolake.operators.embedding import embed_text
-from foliolake.plans.catalog import build_if_empty
-from foliolake.runtime import in_parallel, spread, stash
+from foliolake.operators.paging import walk_pulls
+from foliolake.plans.catalog import needs_build
+from foliolake.plans.merging import merge_into
+from foliolake.runtime import cached, spread, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 from foliolake.sources.origins import Origin
 
+log = logging.getLogger(__name__)
+
+METADATA_COLUMNS = ("doc_id", "project_id", "doc_date", "file_name", "n_bytes")
 CHUNK_COLUMNS = ("doc_id", "project_id", "chunk_id", "text")
 EDITION_COLUMNS = ("doc_id", "fetched_at", "file_id", "outcome")
 
@@ -38,21 +48,37 @@ def outcome_counts(*outcomes: str) -> dict[str, Column]:
     return {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}
 
 
-def _publish_metadata(lake: Lakehouse, downloads: DataFrame) -> DataFrame:
-    saved = downloads.filter("outcome = 'saved'")
-    return lake.write(tables.REPORT_METADATA, saved.select("doc_id", "project_id", "doc_date", "file_name", "n_bytes"))
-
-
 def _fetch_reports(lake: Lakehouse, origin: Origin) -> DataFrame:
-    return fetch_documents(list_documents(origin.document_pages(lake.spark)), origin.report_files(lake.spark))
+    """Every listed report with its file. Of a live search, each page tried and the reason to stop are stored."""
+    pages = origin.document_pages(lake.spark)
+    if origin.is_live:
+        walk = walk_pulls(pages, origin.search_rules).drop("record_ids")
+        cut_short = F.count_if(F.col("stop_reason").isin("dead", "limit"))
+        lake.write(tables.SEARCH_PAGES, walk, {"dead": F.count("error"), "cut_short": cut_short})
+        if (gaps := lake.metrics(tables.SEARCH_PAGES))["dead"] or gaps["cut_short"]:
+            log.warning("The report search is incomplete; see %s", tables.SEARCH_PAGES)
+    return fetch_documents(list_documents(pages), origin.report_files(lake.spark))
 
 
 def record_downloads(lake: Lakehouse, origin: Origin) -> DataFrame:
-    """Store and return how each listed report's download went, and replace the metadata of the saved ones."""
-    documents = _fetch_reports(lake, origin).drop("content")
-    downloads = lake.write(tables.REPORT_DOWNLOADS, documents, outcome_counts("failed"))
-    _publish_metadata(lake, downloads)
-    return downloads
+    """Land the listed reports in the file area, replace the metadata of the saved ones, and return every outcome.
+
+    A metadata row's ``path`` names the bundle in which its ``doc_id`` has the unchanged bytes.
+    """
+    files = lake.write(tables.REPORT_FILES, _fetch_reports(lake, origin), outcome_counts("failed"))
+    bundle = F.col("_metadata.file_path").alias("path")
+    lake.write(tables.REPORT_METADATA, files.filter("outcome = 'saved'").select(*METADATA_COLUMNS, bundle))
+    return files.drop("content")
+
+
+def stored_reports(metadata: DataFrame) -> DataFrame:
+    """``doc_id``, ``project_id`` and ``content`` of the files that these metadata rows lead to."""
+    # A download writes all its bundles into one folder, so there are few of those.
+    folders = metadata.select(F.regexp_replace("path", "/[^/]*$", "")).distinct().collect()
+    reader = metadata.sparkSession.read.schema("doc_id string, content binary")
+    bundles = reader.parquet(*(unquote(folder) for (folder,) in folders))
+    files = bundles.select("*", F.col("_metadata.file_path").alias("path"))
+    return files.join(metadata, ["path", "doc_id"]).select("doc_id", "project_id", "content")
 
 
 def report_chunks(
@@ -63,10 +89,34 @@ def report_chunks(
     return chunk_text(texts.select("doc_id", "project_id", "text"), size, overlap)
 
 
+def _model_name(embedder: Embedder) -> str:
+    return getattr(embedder, "name", "")
+
+
+def require_index_model(lake: Lakehouse, embedder: Embedder) -> None:
+    """Refuse a named model other than the one that embedded the index, as their vectors cannot be compared."""
+    stored, given = lake.progress(tables.INDEX).get("embedder"), _model_name(embedder)
+    if stored and given and stored != given:
+        raise ValueError(f"The index was embedded by {stored}, not by {given}; rebuild it to change the model")
+
+
+def _refuse_outage(figures: Mapping[str, int]) -> None:
+    if figures["failed"] == figures["rows"] > 0:
+        raise ConnectionError("Every call to the embedding model failed, so the index stays as it was")
+
+
+def _missing_vectors() -> dict[str, Column]:
+    return {"missing_vectors": F.count_if(F.col("embedding").isNull())}
+
+
 def reembed_index(lake: Lakehouse, chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Replace the index by ``chunks`` under a new model. A failed call leaves a null vector and an ``error``."""
+    """Replace the index by ``chunks`` under this model, whose name is stored with it.
+
+    A failed call leaves a null vector and an ``error``. If every call fails, the job does, and publishes nothing.
+    """
     embedded = embed_text(chunks.select("chunk_id", "project_id", "text"), embedder)
-    return lake.write(tables.INDEX, embedded, {"failed": F.count("error")})
+    figures, model = {"failed": F.count("error"), **_missing_vectors()}, {"embedder": _model_name(embedder)}
+    return lake.write(tables.INDEX, embedded, figures, model, check=_refuse_outage)
 
 
 def repair_index(lake: Lakehouse, embedder: Embedder, width: int = EMBEDDING_WIDTH) -> DataFrame:
@@ -74,12 +124,31 @@ def repair_index(lake: Lakehouse, embedder: Embedder, width: int = EMBEDDING_WID
 
     The repaired chunks are also stored by themselves, with the ``fault`` that their old vector had.
     """
+    require_index_model(lake, embedder)
     index = lake.read(tables.INDEX)
     diagnosed = index.withColumn("fault", vector_state(F.col("embedding"), width))
     # Stored first, the few faulty chunks reach the model in full batches and on all cores.
     faulty = stash(diagnosed.filter("fault != 'ok'").drop("embedding"))
     repairs = lake.write(tables.INDEX_REPAIRS, embed_text(faulty, embedder), {"failed": F.count("error")})
-    return lake.merge(tables.INDEX, repairs.select(index.columns), ["chunk_id"])
+    return merge_into(lake, tables.INDEX, repairs.select(index.columns), ["chunk_id"], metrics=_missing_vectors())
+
+
+def index_stored_reports(
+    lake: Lakehouse,
+    embedder: Embedder,
+    extractor: Extractor = form_feed_pages,
+    size: int = CHUNK_SIZE,
+    overlap: int = CHUNK_OVERLAP,
+) -> DataFrame:
+    """Replace the chunks and the index from the files that the metadata names, with no search and no download.
+
+    Every file keeps a row with its length and the outcome of its extraction.
+    """
+    files = spread(stored_reports(lake.read(tables.REPORT_METADATA)))
+    with cached(extract_text(files.withColumn("n_bytes", F.length("content").cast("bigint")), extractor)) as texts:
+        chunks = lake.write(tables.CHUNKS, chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS))
+        lake.write(tables.EXTRACTIONS, texts.drop("text"), outcome_counts("unreadable", "empty"))
+    return reembed_index(lake, chunks, embedder)
 
 
 def build_report_index(
@@ -96,31 +165,18 @@ def build_report_index(
     Nothing runs if the index has rows, unless forced. The index is published last, so a build that stops
     midway is redone. Failed downloads and unreadable files keep a row with that outcome in their stage's table.
     """
-
-    def build() -> DataFrame:
-        files = lake.write(tables.REPORT_FILES, _fetch_reports(lake, origin), outcome_counts("failed"))
-        saved = files.filter("outcome = 'saved'").select("doc_id", "project_id", "content")
-        extracted = extract_text(spread(saved), extractor)
-        texts, _ = in_parallel(
-            lake.spark,
-            [
-                lambda: lake.write(tables.REPORT_TEXTS, extracted, outcome_counts("unreadable", "empty")),
-                lambda: _publish_metadata(lake, files),
-            ],
-        )
-        chunks = lake.write(tables.CHUNKS, chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS))
-        return embed_text(chunks.select("chunk_id", "project_id", "text"), embedder)
-
-    build_if_empty(lake, tables.INDEX, build, force)
-    return lake.read(tables.INDEX)
+    if not needs_build(lake, tables.INDEX, force):
+        return lake.read(tables.INDEX)
+    record_downloads(lake, origin)
+    return index_stored_reports(lake, embedder, extractor, size, overlap)
 
 
 def unseen_downloads(lake: Lakehouse, attempts: DataFrame, editions_table: str) -> DataFrame:
     """Each document's newest download, unless ``editions_table`` already records it or a newer one."""
-    downloads = newest_downloads(attempts)
+    editions = newest_editions(attempts)
     if lake.exists(editions_table):
-        downloads = newer_editions(downloads, lake.read(editions_table))
-    return spread(downloads)
+        editions = newer_editions(editions, lake.read(editions_table))
+    return spread(downloads_of(attempts, editions))
 
 
 def sync_index(
@@ -134,31 +190,34 @@ def sync_index(
     """Bring the stored index in line with new and revised reports, and return it.
 
     Only editions that no earlier sync has seen are extracted and embedded. A document with new chunks loses
-    all its old ones; an unreadable or empty edition changes nothing. A document with a failed model call is
-    tried again next time. The history counts the chunks added, replaced and removed.
+    all its old ones; an unreadable or empty edition changes nothing. A document with a failed model call keeps
+    its old chunks and is tried again next time; the table of changes has the error. The history counts the chunks
+    added, replaced, removed and ``postponed``.
     """
+    require_index_model(lake, embedder)
     index = lake.read(tables.INDEX)
     texts = stash(extract_text(unseen_downloads(lake, attempts, tables.INDEXED_EDITIONS), extractor))
     chunks = chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS)
     revised = texts.filter("outcome = 'ok'").select("doc_id")
     document = document_of(F.col("chunk_id")).alias("doc_id")
-    superseded = index.select("chunk_id", document).join(revised, "doc_id", "semi").drop("doc_id")
-    classified = chunks.join(superseded.withColumn("change", F.lit("replaced")), "chunk_id", "left")
-
-    counts = {kind: F.count_if(F.col("change") == kind) for kind in ("added", "replaced")}
-    store_changes = partial(lake.write, tables.INDEX_CHANGES, classified.fillna({"change": "added"}), counts)
-    changes, n_superseded = in_parallel(lake.spark, [store_changes, superseded.count])
+    superseded = stash(index.select("chunk_id", document).join(revised, "doc_id", "semi"))
+    classified = chunks.join(superseded.select("chunk_id", F.lit("replaced").alias("change")), "chunk_id", "left")
+    embedded = embed_text(classified.fillna({"change": "added"}), embedder)
+    changes = lake.write(tables.INDEX_CHANGES, embedded, {"failed": F.count("error")})
     measured = lake.metrics(tables.INDEX_CHANGES)
+
+    failed = changes.filter("error IS NOT NULL").select("doc_id").distinct()
+    complete = changes.join(failed, "doc_id", "anti")
+    leaving = superseded.join(failed, "doc_id", "anti").select(F.lit("superseded").alias("change"))
+    counts = Counter(dict(complete.select("change").union(leaving).groupBy("change").count().collect()))
     figures = {
-        **{kind: measured[kind] for kind in counts},
-        "removed": n_superseded - measured["replaced"],
-        "failed": F.count_if(F.col("embedding").isNull()),
+        "added": counts["added"],
+        "replaced": counts["replaced"],
+        "removed": counts["superseded"] - counts["replaced"],
+        "failed": measured["failed"],
+        "postponed": measured["rows"] - counts["added"] - counts["replaced"],
+        **_missing_vectors(),
     }
-    embedded = embed_text(changes, embedder).select(index.columns)
-    synced = lake.merge(tables.INDEX, embedded, [document], keys_from=changes, metrics=figures)
-
-    editions = texts.select(*EDITION_COLUMNS)
-    if lake.metrics(tables.INDEX)["failed"]:
-        editions = editions.join(synced.filter("embedding IS NULL").select(document).distinct(), "doc_id", "anti")
-    lake.merge(tables.INDEXED_EDITIONS, editions, ["doc_id"])
+    synced = merge_into(lake, tables.INDEX, complete.select(index.columns), [document], metrics=figures)
+    merge_into(lake, tables.INDEXED_EDITIONS, texts.select(*EDITION_COLUMNS).join(failed, "doc_id", "anti"), ["doc_id"])
     return synced

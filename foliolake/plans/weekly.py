@@ -23,7 +23,7 @@ from foliolake.operators.documents import Extractor, form_feed_pages
 from foliolake.operators.embedding import NORM_EPSILON
 from foliolake.operators.forest import ForestSettings
 from foliolake.plans.answers import evaluate_answers
-from foliolake.plans.indexing import build_report_index
+from foliolake.plans.indexing import build_report_index, repair_index, require_index_model
 from foliolake.plans.ingest import ingest_projects
 from foliolake.plans.training import evaluate_stored_model, train_champion
 from foliolake.plans.transform import run_transform
@@ -64,7 +64,7 @@ OUTPUTS = [
 class WeeklySettings:
     """The models a refresh uses, and origins that take the place of the input folder.
 
-    A filled report index is kept unless ``rebuild_index`` is set.
+    A filled report index is kept unless ``rebuild_index`` is set; only its failed chunks are embedded again.
     """
 
     embedder: Embedder
@@ -106,6 +106,9 @@ def _tasks(lake: Lakehouse, input_dir: str, settings: WeeklySettings) -> dict[st
 
     def index() -> None:
         build_report_index(lake, reports, settings.embedder, settings.extractor, force=settings.rebuild_index)
+        require_index_model(lake, settings.embedder)
+        if lake.metrics(tables.INDEX).get("missing_vectors"):
+            repair_index(lake, settings.embedder)
 
     def grade() -> None:
         golden, chunks = read_input(spark, input_dir, "golden_questions"), lake.read(tables.INDEX)

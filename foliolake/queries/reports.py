@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.vectors import vector_state
 from foliolake.models.configured import configured_embedder
 from foliolake.models.standins import hashed_term_counts
-from foliolake.operators.documents import compare_chunk_sizes, extract_text, newest_downloads
+from foliolake.operators.documents import compare_chunk_sizes, document_of, extract_text, newest_downloads
 from foliolake.operators.embedding import embed_text, embedding_dims, embedding_health, l2_normalize
 from foliolake.operators.retrieval import posed_questions
 from foliolake.plans import indexing
@@ -103,6 +103,10 @@ def chunk_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_chunk_sizes(texts, [1500, 800])
 
 
+def _vector_sum() -> Column:
+    return F.expr("aggregate(array_remove(embedding, 0F), 0D, (total, value) -> total + value)").alias("vector_sum")
+
+
 REPORT_INDEX_BUILD_SQL = f"""
 SELECT chunk_id, project_id, text, 1024 AS dims, len(regexp_extract_all(text, '[A-Za-z0-9]+'))::DOUBLE AS vector_sum
 FROM (WITH files AS ({LISTED_FILES_SQL}) {CHUNKED_FILES_SQL})"""
@@ -111,8 +115,36 @@ FROM (WITH files AS ({LISTED_FILES_SQL}) {CHUNKED_FILES_SQL})"""
 def report_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report index from the search hits with the stand-in embedder, and summarise each stored vector."""
     index = indexing.build_report_index(Lakehouse.scratch(spark), Origin(data_dir), hashed_term_counts)
-    vector_sum = "aggregate(array_remove(embedding, 0F), 0D, (total, value) -> total + value) AS vector_sum"
-    return index.selectExpr("chunk_id", "project_id", "text", "array_size(embedding) AS dims", vector_sum)
+    return index.select("chunk_id", "project_id", "text", F.array_size("embedding").alias("dims"), _vector_sum())
+
+
+STORED_REPORT_REINDEX_SQL = f"""
+SELECT doc_id, project_id, n_bytes,
+       CASE WHEN whole IS NULL THEN 'unreadable' WHEN whole = '' THEN 'empty' ELSE 'ok' END AS outcome,
+       [doc_id || '_' || number FOR number IN range(len(chunk_texts))] AS chunk_ids, chunk_texts,
+       coalesce(list_sum([len(regexp_extract_all(t, '[A-Za-z0-9]+')) FOR t IN chunk_texts]), 0)::DOUBLE AS vector_sum
+FROM (SELECT *, [substr(whole, s + 1, 800) FOR s IN range(0, coalesce(length(whole), 0), 600)] AS chunk_texts
+      FROM (SELECT doc_id, project_id, octet_length(content) AS n_bytes, {COLLAPSED_TEXT_SQL} AS whole
+            FROM ({LISTED_FILES_SQL}) WHERE content IS NOT NULL))"""
+
+
+def stored_report_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the reports, then index them at a chunk size of 800 from the stored files alone; one row per report."""
+    lake = Lakehouse.scratch(spark)
+    indexing.record_downloads(lake, Origin(data_dir))
+    index = indexing.index_stored_reports(lake, hashed_term_counts, size=800, overlap=200)
+    chunk = F.struct(F.substring_index("chunk_id", "_", -1).cast("int"), "chunk_id", "text").alias("chunk")
+    numbered = index.select(document_of(F.col("chunk_id")).alias("doc_id"), chunk, _vector_sum())
+    listed = numbered.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("chunk")).alias("chunks"), F.sum("vector_sum").alias("vector_sum")
+    )
+    reports = lake.read(tables.EXTRACTIONS, ["doc_id", "project_id", "n_bytes", "outcome"])
+    return reports.join(listed, "doc_id", "left").select(
+        *reports.columns,
+        F.coalesce("chunks.chunk_id", F.array()).alias("chunk_ids"),
+        F.coalesce("chunks.text", F.array()).alias("chunk_texts"),
+        F.coalesce("vector_sum", F.lit(0.0)).alias("vector_sum"),
+    )
 
 
 def chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +156,7 @@ def chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosted_chunk_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed and store all chunks and questions through the configured service; ``model`` names what answered."""
-    lake, embedder = Lakehouse.scratch(spark), configured_embedder(spark)
+    lake, embedder = Lakehouse.scratch(spark), configured_embedder(spark, offline=True)
     chunks = indexing.reembed_index(lake, read_input(spark, data_dir, "chunk_vectors"), embedder)
     posed = posed_questions(read_input(spark, data_dir, "golden_questions"))
     questions = lake.write(tables.QUESTION_VECTORS, embed_text(posed, embedder, "question"))

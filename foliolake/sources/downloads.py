@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foliolake.models.signatures import describe_failure
-from foliolake.operators.documents import FileSource, newest_downloads
+from foliolake.operators.documents import FileSource, downloads_of, newest_editions
 from foliolake.runtime import stash
 from foliolake.sources.http import Fetch, http_get
 
@@ -21,9 +21,14 @@ DOWNLOAD_SCHEMA = pa.schema(
 
 def recorded_downloads(attempts: DataFrame) -> FileSource:
     """Serve each URL's newest successful download in a log shaped like ``report_files``."""
-    # Measuring before the shuffle lets Spark leave the bytes out of it when only sizes are wanted.
+    # Measuring before the join lets Spark leave the bytes out of it when only sizes are wanted.
     measured = attempts.withColumn("n_bytes", F.length("content").cast("bigint"))
-    return lambda urls: newest_downloads(measured, "pdfurl").select("pdfurl", "content", "n_bytes")
+
+    def serve(urls: DataFrame) -> DataFrame:
+        wanted = newest_editions(attempts, "pdfurl").join(urls, "pdfurl", "semi")
+        return downloads_of(measured, wanted).select("pdfurl", "content", "n_bytes")
+
+    return serve
 
 
 def web_downloads(fetch: Fetch = http_get, connections: int = 16, timeout: float = 90) -> FileSource:

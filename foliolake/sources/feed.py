@@ -31,6 +31,11 @@ ATTEMPT_SCHEMA = pa.schema(
 )
 
 
+def with_query(url: str, parameters: dict[str, Any]) -> str:
+    """``url`` with further query parameters."""
+    return f"{url}{'&' if '?' in url else '?'}{urlencode(parameters)}"
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -58,11 +63,11 @@ class FeedClient:
 
     def try_page(self, url: str, offset: int, rules: PagingRules) -> Iterator[dict[str, Any]]:
         """The attempts on one page, up to the first good one."""
-        query = urlencode({"format": "json", "rows": rules.page_size, "os": offset})
+        page_url = with_query(url, {"format": "json", "rows": rules.page_size, "os": offset})
         for attempt in range(1, rules.attempts + 1):
             time.sleep(self.pause if attempt == 1 else self.backoff * 2 ** (attempt - 2))
             try:
-                status, content = self.fetch(f"{url}{'&' if '?' in url else '?'}{query}", self.timeout)
+                status, content = self.fetch(page_url, self.timeout)
                 body = content.decode(errors="replace")
             except Exception:
                 status, body = None, None

@@ -2,12 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,32 +54,10 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.text(path).select(record.alias("record")).select("record.*")
 
 
-def _stored_name(name: str) -> str:
-    """Percent-encode a name, so that it can neither leave its folder nor start like a file that Spark skips."""
-    return re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):02X}", quote(name, safe=""))
-
-
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` into ``folder`` under its ``file_name``, from the executors; return how many."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pafs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        store.create_dir(base)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                with store.open_output_stream(f"{base}/{_stored_name(name)}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["file_name"])
-
-    return files.select("file_name", "content").dropna().mapInArrow(write, "file_name string").count()
-
-
 def read_files(spark: SparkSession, folder: str, pattern: str = "*.pdf") -> DataFrame:
-    """``file_name`` and ``content`` of the matching files in ``folder``; percent-encoded names are decoded."""
+    """``file_name`` and ``content`` of the matching files in ``folder``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     # Spark gives a task about 32 files however small they are, which for small files means far too many tasks.
     enough_to_balance = 16 * spark.sparkContext.defaultParallelism
     files = files.coalesce(max(enough_to_balance, estimated_bytes(files) // FILE_BYTES_PER_TASK))
-    name = F.substring_index("path", "/", -1)
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(decoded, name).alias("file_name"), "content")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")

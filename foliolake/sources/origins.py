@@ -10,16 +10,24 @@ from foliolake.operators.documents import FileSource
 from foliolake.operators.paging import DOCUMENT_FEED, PagingRules
 from foliolake.runtime import literal_rows
 from foliolake.sources.downloads import recorded_downloads, web_downloads
-from foliolake.sources.feed import FeedClient, read_paged_api
+from foliolake.sources.feed import FeedClient, read_paged_api, with_query
 from foliolake.sources.inputs import read_input
 
+# As far as page offsets, which are 32-bit numbers, can safely go.
+UNLIMITED_HITS = 2**30
+
 
 @dataclass(frozen=True)
 class Origin:
-    """The service or folder at ``location``. A service is asked through ``client``, and for ``hits`` reports."""
+    """The service or folder at ``location``.
+
+    A service is asked through ``client`` for all its reports, or for those of one ``document_type``. ``hits``
+    stops the search after that many, rounded up to whole pages. Recorded hits all count, and as of that type.
+    """
 
     location: str
-    hits: int = 30
+    hits: int | None = None
+    document_type: str | None = None
     client: FeedClient = FeedClient()
 
     @property
@@ -29,12 +37,18 @@ class Origin:
 
     def project_pages(self, spark: SparkSession) -> DataFrame:
         """The attempts on the project feed."""
-        return self._attempts(spark, PagingRules())
+        return self._attempts(spark, self.location, PagingRules())
+
+    @property
+    def search_rules(self) -> PagingRules:
+        """How the report search is walked."""
+        hits = self.hits or UNLIMITED_HITS
+        return PagingRules(DOCUMENT_FEED, min(hits, PagingRules.page_size), max_offset=hits - 1, needs_total=False)
 
     def document_pages(self, spark: SparkSession) -> DataFrame:
-        """The attempts on the report search. More hits than one page holds are rounded up to whole pages."""
-        page_size = min(self.hits, PagingRules.page_size)
-        return self._attempts(spark, PagingRules(DOCUMENT_FEED, page_size, max_offset=self.hits - 1, dead_in_a_row=1))
+        """The attempts on the report search."""
+        url = with_query(self.location, {"docty": self.document_type}) if self.document_type else self.location
+        return self._attempts(spark, url, self.search_rules)
 
     def report_files(self, spark: SparkSession) -> FileSource:
         """The files that the report search points at."""
@@ -42,8 +56,8 @@ class Origin:
             return web_downloads(self.client.fetch)
         return recorded_downloads(read_input(spark, self.location, "report_files"))
 
-    def _attempts(self, spark: SparkSession, rules: PagingRules) -> DataFrame:
+    def _attempts(self, spark: SparkSession, url: str, rules: PagingRules) -> DataFrame:
         if not self.is_live:
             return read_input(spark, self.location, "api_pages")
-        pull = literal_rows(spark, [(1, self.location)], "pull_id bigint, url string")
+        pull = literal_rows(spark, [(1, url)], "pull_id bigint, url string")
         return read_paged_api(pull, rules, self.client)

@@ -1,80 +1,21 @@
-"""The page texts of a PDF file, for use with ``python_extractor``.
-
-``pypdf`` does the work where executors have it. The fallback reads only plain PDFs, with one-byte fonts and
-no object streams or encryption, and raises on the rest, so that they count as unreadable rather than as junk.
-"""
+"""The text of PDF files, read by the optional library ``pypdf``."""
 
 from __future__ import annotations
 
-import io
-import re
-import zlib
-from collections.abc import Iterator, Mapping
-
-OBJECT_START = re.compile(rb"(\d+) \d+ obj\b(.*?)(?:stream\r?\n|endobj)", re.DOTALL)
-UNSUPPORTED = re.compile(rb"/(?:ObjStm|Type0|Differences|Filter\s*/Standard)\b")
-# A literal string, a hexadecimal string, a gap between words in a text array, or a move to another line.
-TEXT_TOKEN = re.compile(
-    rb"\((?P<literal>(?:[^\\()]++|\\.|\((?:[^\\()]++|\\.)*+\))*+)\)|<(?P<hex>[0-9A-Fa-f\s]*)>"
-    rb"|(?<=[)>])\s*(?P<gap>-(?:[2-9]\d\d|\d{4}))|\b(?:T[dDm]|ET)\b|T\*",
-    re.DOTALL,
-)
-ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
-# What a backslash makes of these characters in a literal string; before a line break it joins two lines.
-ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
-
-
-def pdf_pages(content: bytes) -> list[str]:
-    """The text of each page, in order."""
-    try:
-        import pypdf
-    except ImportError:
-        return plain_pdf_pages(content)
-    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
-
-
-def plain_pdf_pages(content: bytes) -> list[str]:
-    """The text of each page of a plain PDF, without any library."""
-    headers, streams, position = {}, {}, 0
-    while found := OBJECT_START.search(content, position):
-        headers[found[1]], position = found[2], found.end()
-        if not found[0].endswith(b"endobj"):
-            position = content.index(b"endstream", found.end())
-            streams[found[1]] = content[found.end() : position]
-    catalogs = [header for header in headers.values() if re.search(rb"/Type\s*/Catalog\b", header)]
-    if not catalogs or any(map(UNSUPPORTED.search, headers.values())):
-        raise ValueError("Not a plain PDF; install pypdf on the executors")
-
-    def drawing(number: bytes) -> bytes:
-        return zlib.decompress(streams[number]) if b"/Filter" in headers[number] else streams[number]
-
-    pages = _pages_under(_links(catalogs[-1], b"Pages")[0], headers)
-    return [_shown_text(b"\n".join(map(drawing, _links(page, b"Contents")))) for page in pages]
-
-
-def _links(header: bytes, key: bytes) -> list[bytes]:
-    value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+ \d+ R)", header)
-    return re.findall(rb"(\d+) \d+ R", value[1]) if value else []
+from importlib.util import find_spec
+from io import BytesIO
 
+from foliolake.operators.documents import Extractor, python_extractor
 
-def _pages_under(number: bytes, headers: Mapping[bytes, bytes]) -> Iterator[bytes]:
-    if b"/Kids" not in headers[number]:
-        yield headers[number]
-    for kid in _links(headers[number], b"Kids"):
-        yield from _pages_under(kid, headers)
 
+def _pdf_pages(content: bytes) -> list[str]:
+    from pypdf import PdfReader
 
-def _unescape(escape: re.Match[bytes]) -> bytes:
-    return bytes([int(escape[1], 8) % 256]) if escape[1][0] in b"01234567" else ESCAPED.get(escape[1], escape[1])
+    return [page.extract_text() for page in PdfReader(BytesIO(content)).pages]
 
 
-def _shown_text(drawing: bytes) -> str:
-    pieces = []
-    for token in TEXT_TOKEN.finditer(drawing):
-        if token.lastgroup == "literal":
-            pieces.append(ESCAPE.sub(_unescape, token["literal"]))
-        elif token.lastgroup == "hex":
-            pieces.append(bytes.fromhex(token["hex"].decode()))
-        else:
-            pieces.append(b" " if token.lastgroup == "gap" else b"\n")
-    return b"".join(pieces).decode("cp1252", errors="replace")
+def pdf_extractor() -> Extractor:
+    """The extractor for PDF files. Without ``pypdf`` it fails at once, so that no file passes for unreadable."""
+    if find_spec("pypdf") is None:
+        raise ModuleNotFoundError("Reading PDF files needs pypdf; install it here and on the executors")
+    return python_extractor(_pdf_pages)

@@ -3,21 +3,31 @@ from __future__ import annotations
 import json
 import math
 import re
-import zlib
+import sys
+from urllib.parse import parse_qsl, urlsplit
 
 import numpy as np
 import pytest
 
-from foliolake.models.standins import hashed_term_counts
+from foliolake.models.hosted import HostedEmbedder
+from foliolake.models.standins import hashed_term_counts, offline_service
 from foliolake.operators.documents import compare_chunk_sizes, extract_text, list_documents, python_extractor
 from foliolake.operators.embedding import embed_text, l2_normalize, parse_vectors
-from foliolake.plans.indexing import build_report_index, reembed_index, repair_index, report_chunks, sync_index
+from foliolake.plans.indexing import (
+    build_report_index,
+    index_stored_reports,
+    record_downloads,
+    reembed_index,
+    repair_index,
+    report_chunks,
+    sync_index,
+)
 from foliolake.queries.reports import chunk_embedding, hosted_chunk_embedding
 from foliolake.runtime import literal_rows
 from foliolake.sources import tables
 from foliolake.sources.feed import FeedClient
 from foliolake.sources.origins import Origin
-from foliolake.sources.pdf import plain_pdf_pages
+from foliolake.sources.pdf import pdf_extractor
 from tests.support import assert_same_rows, at, data_dir, dicts, downloads, input_rows, table_of, term_counts, tuples
 
 
@@ -79,20 +89,13 @@ def test_a_sentence_across_a_boundary_counts_as_cut(spark):
     assert tuples(compared) == [("fits", 11, 3, 25, 3, 0), ("cut", 11, 2, 17, 3, 1)]
 
 
-def test_a_plain_pdf_is_read_in_page_tree_order():
-    second = zlib.compress(rb"BT (caf\351 \(x\) (nested)) Tj T* [(ke)-20(rned)-300<776F7264>] TJ ET")
-    # A made-up two-page file whose pages are stored in reverse.
-    pdf = (
-        b"%PDF-1.4\n1 0 obj << /Type /Catalog /Pages 2 0 R >> endobj\n2 0 obj << /Kids [5 0 R 3 0 R] >> endobj\n"
-        b"3 0 obj << /Type /Page /Contents [4 0 R] >> endobj\n"
-        b"4 0 obj << /Filter /FlateDecode >> stream\n" + second + b"\nendstream endobj\n"
-        b"5 0 obj << /Type /Page /Contents 6 0 R >> endobj\n6 0 obj << >> stream\nBT (first) Tj ET\nendstream endobj\n"
-    )
-    pages = [page.split() for page in plain_pdf_pages(pdf)]
-    assert pages == [["first"], ["caf\xe9", "(x)", "(nested)", "kerned", "word"]]
-    for unreadable in (b"not a PDF", pdf[:200], pdf + b"7 0 obj << /Subtype /Type0 >> endobj"):
-        with pytest.raises((ValueError, KeyError)):
-            plain_pdf_pages(unreadable)
+def test_a_missing_pdf_library_is_an_error_and_not_an_unreadable_file(spark, monkeypatch):
+    monkeypatch.setitem(sys.modules, "pypdf", None)
+    with pytest.raises(ModuleNotFoundError, match="needs pypdf"):
+        pdf_extractor()
+    on_executors = python_extractor(lambda content: __import__("no_such_reader"))
+    with pytest.raises(Exception, match="no_such_reader"):
+        extract_text(literal_rows(spark, [(b"",)], "content binary"), on_executors).collect()
 
 
 def test_stand_in_vectors_count_words_by_checksum(spark):
@@ -164,7 +167,7 @@ def test_an_index_build_survives_bad_files_and_is_skipped_when_filled(spark, lak
     expected = [("good_0", "P1", None), ("twin_0", "P2", None)]
     index = build_report_index(lake, origin, hashed_term_counts)
     assert_same_rows(tuples(index, "chunk_id", "project_id", "error"), expected)
-    assert (lake.metrics(tables.REPORT_FILES)["failed"], lake.metrics(tables.REPORT_TEXTS)["unreadable"]) == (2, 1)
+    assert (lake.metrics(tables.REPORT_FILES)["failed"], lake.metrics(tables.EXTRACTIONS)["unreadable"]) == (2, 1)
     saved = sorted(tuples(lake.read(tables.REPORT_METADATA), "file_name"))
     assert saved == [("P1_corrupt.pdf",), ("P1_good.pdf",), ("P2_twin.pdf",)]
     assert all(re.search("/docs/raw_pdfs/", path) for path in lake.read(tables.REPORT_FILES).inputFiles())
@@ -172,6 +175,39 @@ def test_an_index_build_survives_bad_files_and_is_skipped_when_filled(spark, lak
     skipped = build_report_index(lake, UntouchableOrigin("anywhere"), refusing_embedder)
     assert_same_rows(tuples(skipped, "chunk_id", "project_id", "error"), expected)
     assert build_report_index(lake, origin, hashed_term_counts, size=5, overlap=0, force=True).count() == 4
+    assert sorted(tuples(index_stored_reports(lake, hashed_term_counts), "chunk_id")) == [("good_0",), ("twin_0",)]
+
+
+def test_an_outage_publishes_no_index(spark, lake):
+    origin = Origin("https://search.example", client=FeedClient(fake_report_service, pause=0))
+    with pytest.raises(ConnectionError, match="Every call"):
+        build_report_index(lake, origin, refusing_embedder)
+    healthy = build_report_index(lake, origin, hashed_term_counts)
+    assert tuples(healthy, "embedding") == [(term_counts("two words"),)] * 2
+
+
+@pytest.mark.parametrize("announced", [{"total": 1000}, {}])
+def test_a_live_search_goes_to_its_end_and_records_a_dead_page(lake, announced):
+    def service(url, timeout):
+        if not (asked := dict(parse_qsl(urlsplit(url).query))):
+            return 200, b"text"
+        first = int(asked["os"])
+        found = range(first, min(first + int(asked["rows"]), 1000)) if asked["docty"] == "Final Report" else []
+        body = {**announced, "documents": {number: hit(f"file{number}") for number in found}}
+        return 503 if first == 400 else 200, json.dumps(body).encode()
+
+    origin = Origin("https://search.example", None, "Final Report", FeedClient(service, pause=0, backoff=0))
+    saved = tuples(record_downloads(lake, origin).filter("outcome = 'saved'"), "doc_id")
+    assert sorted(int(doc_id) for (doc_id,) in saved) == [*range(400), *range(600, 1000)]
+    assert tuples(lake.read(tables.SEARCH_PAGES).filter("outcome = 'dead'"), "page_offset") == [(400,)]
+    assert lake.metrics(tables.SEARCH_PAGES)["cut_short"] == 0
+
+
+def test_vectors_of_two_models_are_never_mixed(spark, lake):
+    first, second = (HostedEmbedder("", name, transport=offline_service) for name in ("first", "second"))
+    reembed_index(lake, table_of(spark, "chunk_vectors", [{"chunk_id": "a_0", "text": "old"}]), first)
+    with pytest.raises(ValueError, match="embedded by first"):
+        sync_index(lake, downloads(spark), second)
 
 
 def test_a_sync_replaces_whole_documents_and_embeds_nothing_twice(spark, lake):
@@ -201,11 +237,13 @@ def test_a_sync_sends_each_new_chunk_to_the_model_once(spark, lake, tmp_path):
     assert lake.metrics(tables.INDEX)["failed"] == 0
 
 
-def test_a_sync_tries_a_failed_document_again(spark, lake):
-    lake.write(tables.INDEX, table_of(spark, "chunk_vectors", []))
+def test_a_sync_keeps_a_failed_document_and_tries_it_again(spark, lake):
+    lake.write(tables.INDEX, table_of(spark, "chunk_vectors", [{"chunk_id": "a_0", "text": "old", "embedding": [1.0]}]))
     files = downloads(spark, ("a", 1, b"poison"), ("b", 1, b"fine"))
-    sync_index(lake, files, picky_embedder)
-    assert lake.metrics(tables.INDEX)["failed"] == 1
+    synced = sync_index(lake, files, picky_embedder)
+    assert dict(tuples(synced, "text", "embedding")) == {"old": [1.0], "fine": term_counts("fine")}
+    assert lake.metrics(tables.INDEX).items() >= {"postponed": 1, "added": 1, "replaced": 0, "removed": 0}.items()
+    assert ("a_0", "ValueError: refused") in tuples(lake.read(tables.INDEX_CHANGES), "chunk_id", "error")
     repaired = sync_index(lake, files, hashed_term_counts)
     assert tuples(lake.read(tables.INDEX_CHANGES), "chunk_id") == [("a_0",)]
     assert dict(tuples(repaired, "text", "embedding")) == {text: term_counts(text) for text in ("poison", "fine")}

@@ -29,6 +29,10 @@ def chunk_rows(spark, folder):
     return report_chunks(read_input(spark, folder, "report_files"))
 
 
+def listed_documents(spark, folder):
+    return list_documents(read_input(spark, folder, "api_pages"))
+
+
 def download_sizes(spark, folder):
     source = recorded_downloads(read_input(spark, folder, "report_files"))
     return fetch_documents(list_documents(read_input(spark, folder, "api_pages")), source).select("doc_id", "n_bytes")
@@ -96,11 +100,26 @@ def test_file_contents_are_not_shuffled_for_their_size(plan):
     assert "content#" not in above_projection
 
 
+def test_file_contents_take_no_part_in_choosing_the_newest_download(spark):
+    def sorted_columns(node):
+        if node.nodeName() == "Window":
+            yield node.child().schema().fieldNames()
+        for child in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(node.children()):
+            yield from sorted_columns(child)
+
+    [columns] = sorted_columns(chunk_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan())
+    assert list(columns) == ["doc_id", "fetched_at", "file_id"]
+
+
 @pytest.mark.parametrize("query", [chunk_rows, reports.report_text_extraction, reports.chunk_size_comparison])
 def test_white_space_is_collapsed_once(plan, query):
     assert plan(query).count("regexp_replace") == 1
 
 
-@pytest.mark.parametrize("query", [ingest.api_pull_completeness, ingest.landing_schema_drift, download_sizes])
+@pytest.mark.parametrize("query", [ingest.api_pull_completeness, ingest.landing_schema_drift, listed_documents])
 def test_a_page_is_parsed_once(plan, query):
     assert plan(query).count("from_json") == 1
+
+
+def test_fetching_does_not_parse_the_search_pages_again(plan):
+    assert "from_json" not in plan(download_sizes)
