@@ -142,7 +142,11 @@ def fit_cells(
     seed: int = 42,
     width: int = EMBEDDING_WIDTH,
 ) -> Cells:
-    """Group the usable vectors until at most ``unstable_share`` of them lie nearer to another cell's mean."""
+    """Group the usable vectors until at most ``unstable_share`` of them lie nearer to another cell's mean.
+
+    A bounded sample only suggests the first centres; every pass after that covers all vectors. If ``max_passes``
+    end the work early, a warning says so.
+    """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"The number of cells must lie from 1 to {MAX_CELLS}, not {n_cells}")
     n_rows, cores = index.count(), index.sparkSession.sparkContext.defaultParallelism
@@ -157,6 +161,8 @@ def fit_cells(
         if moved <= unstable_share * cells.sizes.sum():
             break
         cells = following
+    else:
+        log.warning("The cells have not settled after %d passes", max_passes)
     return cells
 
 

@@ -15,12 +15,15 @@ from foliolake.runtime import checkpoint, in_parallel
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 
+VECTOR_SCHEMA = "chunk_id string, project_id string, embedding array<float>, cell int"
 MIN_CELLS = 32
-# A search opens at least this many cells per square root of all cells.
-PROBE_FACTOR = 3
+# Refinement ends when no more than this share of the vectors would still change their cell.
+UNSTABLE_SHARE = 0.05
 # The build searches for about this many of its own chunks to see how far true neighbours scatter.
 TRIAL_SEARCHES = 64
 TRIAL_RECALL = 0.97
+# A question lies further from its best chunks than a chunk does, so the trials reach for more neighbours.
+TRIAL_NEIGHBOURS = 4 * TOP_K
 
 
 def build_topic_map(lake: Lakehouse, index: DataFrame, n_cells: int = 32, width: int = EMBEDDING_WIDTH) -> DataFrame:
@@ -50,27 +53,28 @@ def _probes_needed(vectors: DataFrame, n_vectors: int, means: DataFrame, width:
     drawn = vectors.filter(hash_share("chunk_id") * n_vectors <= TRIAL_SEARCHES)
     trials = drawn.selectExpr("chunk_id AS question_id", "embedding")
     trials = checkpoint(nearest_cells(trials.hint("rebalance"), means, MAX_CELLS, width))
-    nearest = retrieve_top_k(trials, vectors, TOP_K + 1, carry=["cell"], width=width)
+    nearest = retrieve_top_k(trials, vectors, TRIAL_NEIGHBOURS + 1, carry=["cell"], width=width)
     neighbours = nearest.filter("question_id != chunk_id")
     placed = neighbours.join(trials.selectExpr("question_id", "cell AS best_first"), "question_id")
     return placed.agg(F.percentile_approx(F.expr("array_position(best_first, cell)"), TRIAL_RECALL)).first()[0] or 1
 
 
-def build_search_index(lake: Lakehouse, index: DataFrame, width: int = EMBEDDING_WIDTH) -> None:
+def build_search_index(
+    lake: Lakehouse, index: DataFrame, width: int = EMBEDDING_WIDTH, n_cells: int | None = None
+) -> None:
     """Store every usable vector in the folder of its cell, and the cell means that lead a search there.
 
-    There are about as many cells as vectors per cell. The number of cells to open is measured, so vectors
-    without structure cost speed, not recall.
+    By default there are twice as many cells as the square root of the vectors, refined on all of them. The number
+    of cells to open is measured, so vectors without structure cost speed, not recall.
     """
-    n_cells = min(max(math.isqrt(index.count()), MIN_CELLS), MAX_CELLS)
-    cells = fit_cells(index, n_cells, max_passes=1, width=width)
+    n_cells = n_cells or min(max(2 * math.isqrt(index.count()), MIN_CELLS), MAX_CELLS)
+    cells = fit_cells(index, n_cells, UNSTABLE_SHARE, width=width)
     placed = assign_cells(index.select("chunk_id", "project_id", "embedding"), cells, keep_vectors=True)
     means, n_vectors = cells.to_frame(lake.spark), int(cells.sizes.sum())
     by_cell = _gather_cells(placed.drop("distance"), means, max(n_vectors // n_cells, 1))
     vectors = lake.write(tables.SEARCH_VECTORS, by_cell, partition_by=["cell"])
-    measured = _probes_needed(vectors, n_vectors, means, width)
-    probes = max(math.ceil(PROBE_FACTOR * math.sqrt(n_cells)), measured)
-    lake.write(tables.SEARCH_CELLS, means, progress={"probes": probes, "vectors": lake.version(tables.SEARCH_VECTORS)})
+    probes, folder = _probes_needed(vectors, n_vectors, means, width), lake.location(tables.SEARCH_VECTORS)
+    lake.write(tables.SEARCH_CELLS, means, progress={"probes": probes, "vectors": folder})
 
 
 def search_stored_index(
@@ -82,5 +86,7 @@ def search_stored_index(
     n_opened = max(probes or built["probes"], k)
     routed = checkpoint(nearest_cells(questions.select("question_id", "embedding"), means, n_opened, width))
     opened = [row["cell"] for row in routed.select(F.explode("cell").alias("cell")).distinct().collect()]
-    vectors = lake.read(tables.SEARCH_VECTORS, version=built["vectors"]).filter(F.col("cell").isin(opened))
+    # The folder that these means were made for, even if a rebuild has already published newer vectors.
+    stored = lake.spark.read.schema(VECTOR_SCHEMA).parquet(built["vectors"])
+    vectors = stored.filter(F.col("cell").isin(opened))
     return retrieve_top_k(routed, vectors, k, within="cell", width=width)
