@@ -10,11 +10,13 @@ from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from foliolake.models.configured import configured_chat, configured_embedder
+from foliolake.models.configured import MissingEndpointError, configured_chat, configured_embedder
+from foliolake.models.signatures import ChatModel, Embedder
 from foliolake.operators.answering import embed_questions, sector_questions
 from foliolake.operators.audit import table_history
-from foliolake.operators.documents import CHUNK_OVERLAP, CHUNK_SIZE, Extractor, form_feed_pages, python_extractor
+from foliolake.operators.documents import CHUNK_OVERLAP, CHUNK_SIZE, Extractor, extract_text, form_feed_pages
 from foliolake.operators.embedding import NORM_EPSILON, embedding_health
 from foliolake.operators.forest import ForestSettings
 from foliolake.operators.profiling import non_null_profile, value_counts
@@ -24,13 +26,14 @@ from foliolake.plans.ingest import ingest_projects
 from foliolake.runtime import literal_rows
 from foliolake.session import get_session
 from foliolake.sources import tables
+from foliolake.sources.files import read_files
 from foliolake.sources.inputs import inspect_input, read_input, stream_input
 from foliolake.sources.lakehouse import Lakehouse, MissingTableError
 from foliolake.sources.origins import Origin
-from foliolake.sources.pdf import pdf_pages
-from foliolake.sources.registry import MissingModelError
+from foliolake.sources.pdf import pdf_extractor
+from foliolake.sources.registry import CHAMPION, MissingModelError
 from foliolake.streaming.logs import stream_hourly_usage, stream_sessions
-from foliolake.streaming.projects import stream_bronze, stream_scores, stream_silver
+from foliolake.streaming.projects import as_loads, stream_bronze, stream_gold, stream_scores, stream_silver
 from foliolake.streaming.reports import stream_best_passages, stream_chunks
 
 Job = Callable[[Lakehouse, Namespace], DataFrame]
@@ -39,6 +42,7 @@ Job = Callable[[Lakehouse, Namespace], DataFrame]
 STREAMS = {
     "bronze": (stream_bronze, "api_pages", tables.STREAMED_BRONZE),
     "silver": (stream_silver, "projects_raw", tables.SILVER),
+    "gold": (stream_gold, "api_pages", tables.GOLD),
     "scores": (stream_scores, "projects_raw", tables.STREAMED_SCORES),
     "chunks": (stream_chunks, "report_files", tables.CHUNKS),
     "passages": (stream_best_passages, "chunk_vectors", tables.BEST_PASSAGES),
@@ -52,12 +56,24 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _model(text: str) -> int | str:
+    return int(text) if text.isdigit() else text
+
+
 ARGUMENTS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "source": {"help": "web address of the live search service, or a folder of input tables to replay"},
     "--project-feed": {"help": "web address of the live project feed, in place of the recorded requests"},
     "--report-feed": {"help": "web address of the live report search, in place of the recorded requests"},
-    "--hits": {"type": int, "default": Origin.hits, "help": "how many reports to ask the live service for"},
+    "--hits": {"type": int, "help": "stop the live search after this many reports; by default it goes to its end"},
+    "--document-type": {"help": "ask the live search for this type of document only"},
+    "--streamed": {"action": "store_true", "help": "read the records that the bronze stream has stored"},
+    "folder": {"help": "a folder of report files"},
+    "--projects": {"help": "score this Parquet table of your own projects instead"},
+    "--amount-column": {"default": "commitment_usd", "help": "where that table has the amount"},
+    "--model": {"type": _model, "default": CHAMPION, "help": "a model's version or name"},
+    "--sector": {"help": "brief on this sector only"},
+    "--cells": {"type": int, "help": "number of cells; by default it grows with the index"},
     "--pdf": {"action": "store_true", "help": "the reports are PDF files, not text"},
     "--size": {"type": int, "default": CHUNK_SIZE, "help": "characters per chunk"},
     "--overlap": {"type": int, "default": CHUNK_OVERLAP, "help": "characters that neighbouring chunks share"},
@@ -74,7 +90,6 @@ ARGUMENTS = {
     "--user": {"help": "report on this email only"},
     "--endpoint": {"help": "report on this endpoint only"},
     "--table": {"help": "report on this table only"},
-    "table": {"help": "a table, as layer.table"},
     "name": {"choices": STREAMS, "help": "what to keep current"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--run-id": {"help": "the run to start or resume; by default the current week"},
@@ -93,7 +108,24 @@ def _job(name: str, *arguments: str) -> Callable[[Job], Job]:
 
 
 def _extractor(options: Namespace) -> Extractor:
-    return python_extractor(pdf_pages) if options.pdf else form_feed_pages
+    return pdf_extractor() if options.pdf else form_feed_pages
+
+
+def _embedder(lake: Lakehouse, options: Namespace) -> Embedder:
+    return configured_embedder(lake.spark, options.offline)
+
+
+def _index_embedder(lake: Lakehouse, options: Namespace) -> Embedder:
+    indexing.require_index_model(lake, embedder := _embedder(lake, options))
+    return embedder
+
+
+def _chat(lake: Lakehouse, options: Namespace, role: str = "chat") -> ChatModel:
+    return configured_chat(lake.spark, role, options.offline)
+
+
+def _bronze(lake: Lakehouse, options: Namespace) -> DataFrame:
+    return as_loads(lake.read(tables.STREAMED_BRONZE)) if options.streamed else lake.read(tables.BRONZE)
 
 
 def _questions(lake: Lakehouse, options: Namespace) -> DataFrame:
@@ -110,17 +142,17 @@ def _ingest(lake: Lakehouse, options: Namespace) -> DataFrame:
     return non_null_profile(ingest_projects(lake, Origin(options.source).project_pages(lake.spark)))
 
 
-@_job("transform")
+@_job("transform", "--streamed")
 def _transform(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Rebuild silver, gold and the feature table from bronze."""
-    transform.run_transform(lake, lake.read(tables.BRONZE))
+    transform.run_transform(lake, _bronze(lake, options))
     return lake.read(tables.LOAD_CHECKS)
 
 
-@_job("upsert")
+@_job("upsert", "--streamed")
 def _upsert(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Merge bronze into the existing silver table, keeping projects that the load lacks."""
-    transform.upsert_silver(lake, lake.read(tables.BRONZE))
+    transform.upsert_silver(lake, _bronze(lake, options))
     return value_counts(lake.read(tables.SILVER_CHANGES), "change")
 
 
@@ -145,26 +177,42 @@ def _evaluate(lake: Lakehouse, options: Namespace) -> DataFrame:
     return training.evaluate_stored_model(lake, lake.read(tables.FEATURES))
 
 
-@_job("score")
+@_job("score", "--projects", "--amount-column", "--model")
 def _score(lake: Lakehouse, options: Namespace) -> DataFrame:
-    """Score the active and proposed projects with the champion."""
-    return training.score_open_projects(lake, lake.read(tables.SILVER))
+    """Score the active and proposed projects, or a table of your own, with a stored model."""
+    if options.projects:
+        return training.score_supplied_projects(lake, options.projects, options.model, options.amount_column)
+    return training.score_open_projects(lake, lake.read(tables.SILVER), options.model)
+
 
+@_job("extract", "folder", "--pdf")
+def _extract(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Store the text of every file in a folder."""
+    texts = extract_text(read_files(lake.spark, options.folder, "*"), _extractor(options))
+    return value_counts(lake.write(tables.FOLDER_TEXTS, texts), "outcome")
 
-@_job("index", "source", "--hits", "--pdf", "--size", "--overlap", "--force")
+
+@_job("index", "source", "--hits", "--document-type", "--pdf", "--size", "--overlap", "--force")
 def _index(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Download, chunk and embed the reports, unless the index is already filled."""
-    origin, embedder = Origin(options.source, options.hits), configured_embedder(lake.spark)
+    origin, embedder = Origin(options.source, options.hits, options.document_type), _embedder(lake, options)
     index = indexing.build_report_index(
         lake, origin, embedder, _extractor(options), options.size, options.overlap, options.force
     )
     return embedding_health(index)
 
 
+@_job("reindex", "--pdf", "--size", "--overlap")
+def _reindex(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Rebuild the chunks and the index from the saved reports, without downloading anything."""
+    embedder, extractor = _embedder(lake, options), _extractor(options)
+    return embedding_health(indexing.index_stored_reports(lake, embedder, extractor, options.size, options.overlap))
+
+
 @_job("sync", "--input", "--pdf", "--size", "--overlap")
 def _sync(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Bring the index in line with new and revised reports."""
-    attempts, embedder = read_input(lake.spark, options.input, "report_files"), configured_embedder(lake.spark)
+    attempts, embedder = read_input(lake.spark, options.input, "report_files"), _embedder(lake, options)
     indexing.sync_index(lake, attempts, embedder, _extractor(options), options.size, options.overlap)
     return _writes(lake, tables.INDEX)
 
@@ -172,20 +220,20 @@ def _sync(lake: Lakehouse, options: Namespace) -> DataFrame:
 @_job("repair")
 def _repair(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Embed again the chunks whose vector is missing or unusable."""
-    return embedding_health(indexing.repair_index(lake, configured_embedder(lake.spark)))
+    return embedding_health(indexing.repair_index(lake, _embedder(lake, options)))
 
 
-@_job("cells")
+@_job("cells", "--cells")
 def _cells(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Sort the index into cells, so that a search can skip most of it."""
-    search_index.build_search_index(lake, lake.read(tables.INDEX))
+    search_index.build_search_index(lake, lake.read(tables.INDEX), n_cells=options.cells)
     return lake.read(tables.SEARCH_CELLS, ["cell", "n_chunks"])
 
 
 @_job("search", "question", "-k")
 def _search(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Find near-best chunks for questions in the stored cells."""
-    questions = embed_questions(_questions(lake, options), configured_embedder(lake.spark))
+    questions = embed_questions(_questions(lake, options), _index_embedder(lake, options))
     return search_index.search_stored_index(lake, questions, options.k).orderBy("question_id", "rank")
 
 
@@ -193,28 +241,31 @@ def _search(lake: Lakehouse, options: Namespace) -> DataFrame:
 def _ask(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Answer questions from the report index."""
     questions, index = _questions(lake, options), lake.read(tables.INDEX)
-    chat, embedder = configured_chat(lake.spark), configured_embedder(lake.spark)
+    chat, embedder = _chat(lake, options), _index_embedder(lake, options)
     answered = answers.run_answering(lake, questions, index, chat, embedder, options.k)
     return answered.orderBy("question_id").select("question", "outcome", "answer", "sources", "error")
 
 
-@_job("brief", "-k")
+@_job("brief", "--sector", "-k")
 def _brief(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Put each sector's completion figures beside what the reports say about it."""
     features, index = lake.read(tables.FEATURES), lake.read(tables.INDEX)
-    chat, embedder = configured_chat(lake.spark), configured_embedder(lake.spark)
-    briefings = answers.brief_sectors(lake, features, sector_questions(features), index, chat, embedder, options.k)
+    chat, embedder = _chat(lake, options), _index_embedder(lake, options)
+    if options.sector is not None:
+        request = sector_questions(features.filter(F.col("primary_sector") == options.sector))
+        briefings = answers.answer_sector_requests(lake, request, features, index, chat, embedder, options.k)
+    else:
+        briefings = answers.brief_sectors(lake, features, sector_questions(features), index, chat, embedder, options.k)
     return briefings.drop("question_id")
 
 
 @_job("grade", "--input", "-k")
 def _grade(lake: Lakehouse, options: Namespace) -> DataFrame:
-    """Answer the golden questions and have the judge grade them."""
-    spark = lake.spark
-    golden, index = read_input(spark, options.input, "golden_questions"), lake.read(tables.INDEX)
-    chat, judge = configured_chat(spark), configured_chat(spark, "judge")
-    answers.evaluate_answers(lake, golden, index, chat, judge, configured_embedder(spark), options.k, NORM_EPSILON)
-    return lake.read(tables.ANSWER_GRADE_MEANS)
+    """Answer the golden questions and have the judge grade them; list this run and the earlier ones."""
+    golden, index = read_input(lake.spark, options.input, "golden_questions"), lake.read(tables.INDEX)
+    chat, judge, embedder = _chat(lake, options), _chat(lake, options, "judge"), _index_embedder(lake, options)
+    answers.evaluate_answers(lake, golden, index, chat, judge, embedder, options.k, NORM_EPSILON)
+    return lake.read(tables.GRADING_RUNS).orderBy(F.desc("eval_run_id"))
 
 
 @_job("audit", "--input", *(f"--{field.name.replace('_', '-')}" for field in fields(governance.AuditOptions)))
@@ -239,13 +290,6 @@ def _stream(lake: Lakehouse, options: Namespace) -> DataFrame:
     return _writes(lake, kept)
 
 
-@_job("compact", "table")
-def _compact(lake: Lakehouse, options: Namespace) -> DataFrame:
-    """Rewrite a table that many appends or merges have left in small files."""
-    lake.compact(options.table)
-    return _writes(lake, options.table)
-
-
 @_job("history", "--table")
 def _history(lake: Lakehouse, options: Namespace) -> DataFrame:
     """List the writes to this lakehouse's own tables."""
@@ -258,6 +302,7 @@ def _history(lake: Lakehouse, options: Namespace) -> DataFrame:
     "--project-feed",
     "--report-feed",
     "--hits",
+    "--document-type",
     "--run-id",
     "--pdf",
     "--trees",
@@ -266,16 +311,16 @@ def _history(lake: Lakehouse, options: Namespace) -> DataFrame:
 )
 def _weekly(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Run or resume the whole weekly refresh."""
-    spark, run_id = lake.spark, options.run_id or f"{datetime.now(UTC):%G-W%V}"
+    run_id = options.run_id or f"{datetime.now(UTC):%G-W%V}"
     settings = weekly.WeeklySettings(
-        configured_embedder(spark),
-        configured_chat(spark),
-        configured_chat(spark, "judge"),
+        _embedder(lake, options),
+        _chat(lake, options),
+        _chat(lake, options, "judge"),
         _extractor(options),
         ForestSettings(options.trees, options.depth),
         options.force,
         project_origin=Origin(options.project_feed or options.input),
-        report_origin=Origin(options.report_feed or options.input, options.hits),
+        report_origin=Origin(options.report_feed or options.input, options.hits, options.document_type),
     )
     weekly.run_weekly_refresh(lake, options.input, run_id, settings)
     return weekly.refresh_summary(lake, run_id)
@@ -286,6 +331,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foliolake")
     parser.add_argument("--root", required=True, help="folder or URI of the lakehouse")
     parser.add_argument("--namespace", help="also show the tables in Spark's catalog, as <namespace>_<layer>.<table>")
+    parser.add_argument("--offline", action="store_true", help="let stand-ins answer for models that have no URL")
     parser.add_argument("--rows", type=int, default=40, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (job, arguments) in JOBS.items():
@@ -307,3 +353,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.job(lake, options).show(options.rows, truncate=False)
     except (MissingTableError, MissingModelError) as missing:
         raise SystemExit(f"{missing} in {lake.root}; run the job that makes it first") from None
+    except (MissingEndpointError, ModuleNotFoundError) as missing:
+        raise SystemExit(str(missing)) from None

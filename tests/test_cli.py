@@ -11,7 +11,9 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
 
 
-def test_every_command_runs_on_what_the_earlier_ones_stored(lake, capsys):
+def test_every_command_runs_on_what_the_earlier_ones_stored(lake, capsys, tmp_path):
+    (tmp_path / "reports").mkdir()
+    (tmp_path / "reports" / "one.txt").write_text("A report.")
     given = ["--input", data_dir("sf0.001")]
     commands = [
         (["ingest", data_dir("sf0.001")], "boardapprovaldate"),
@@ -28,21 +30,30 @@ def test_every_command_runs_on_what_the_earlier_ones_stored(lake, capsys):
         (["search", "What delayed the works?"], "|1          |5   |"),
         (["ask", "What delayed the works?", "-k", "3"], "[Project "),
         (["brief"], "lowest_region"),
+        (["brief", "--sector", "Unknown"], "is_lowest"),
         (["grade", *given], "mean_correctness"),
         (["audit", *given, "--after", "2026-07-20", "--recent-rows", "3"], "recent_billing"),
         (["stream", "silver", *given], "MERGE"),
         (["stream", "chunks", *given], "MERGE"),
         (["stream", "passages", *given], "docs.best_passages"),
-        (["compact", "silver.projects"], "COMPACT"),
+        (["stream", "bronze", *given], "APPEND"),
+        (["upsert", "--streamed"], "change"),
+        (["reindex", "--size", "800"], "1024"),
+        (["extract", str(tmp_path / "reports")], "|ok "),
         (["history", "--table", "silver.projects"], "REPLACE"),
         (["weekly", *given, "--trees", "3", "--depth", "2"], "eval_results"),
     ]
     assert {arguments[0] for arguments, _ in commands} == set(cli.JOBS)
     for arguments, expected in commands:
-        cli.main(["--root", lake.root, "--rows", "500", *arguments])
+        cli.main(["--root", lake.root, "--offline", "--rows", "500", *arguments])
         assert expected in capsys.readouterr().out
 
 
 def test_a_command_names_the_table_it_lacks(lake):
     with pytest.raises(SystemExit, match="no table silver.projects"):
         cli.main(["--root", lake.root, "dashboards"])
+
+
+def test_stand_ins_must_be_asked_for(lake):
+    with pytest.raises(SystemExit, match="embedding.url"):
+        cli.main(["--root", lake.root, "index", data_dir("sf0.001")])
