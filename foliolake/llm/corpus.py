@@ -17,12 +17,6 @@ from foliolake.operators.ranking import dedupe
 from foliolake.runtime import spread, stash_measured
 from foliolake.sources.inputs import input_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
 # Text that a task turns into NumPy arrays at a time. The arrays take some tens of bytes per character.
 CHUNK_BYTES = 2**20
 # The most rows of a few numbers each that are broadcast to spare texts a shuffle.

@@ -60,8 +60,8 @@ def first_fit_decreasing(demand: np.ndarray) -> Iterator[tuple[np.ndarray, int]]
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows, and how often to use each, in fractions, to meet the demand with the fewest bins.
 
-    This is the revised simplex method. It starts from one pattern per size, and the knapsack proposes those
-    patterns that are worth more than one bin at the current dual prices.
+    This is the revised simplex method. It starts from one pattern per size and those of first-fit decreasing. The
+    knapsack proposes further patterns, and one enters if it is worth more than a bin at the current dual prices.
     """
     capacity = len(demand)
     per_bin = capacity // np.arange(1, capacity + 1)

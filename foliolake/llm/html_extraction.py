@@ -49,18 +49,21 @@ def _occurrences(batch: pa.RecordBatch) -> Columns:
 
 def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """The tokens on enough pages of their host, with their totals and a hash of their occurrence vector."""
-    totals = occurrences.groupBy("host", "token", *TRAITS).agg(
-        F.count("*").alias("pages"),
-        F.xxhash64("host", F.count("*"), F.sum(F.hash("page", "occurrences"))).alias("equivalence_class"),
-        F.max("new_chars").alias("new_chars"),
-        *(F.sum(name).alias(name) for name in FIGURES),
+    pages = F.count("*")
+    vector = F.xxhash64("host", pages, F.sum(F.hash("page", "occurrences")))
+    totals = stash(
+        occurrences.groupBy("host", "token", *TRAITS).agg(
+            pages.alias("pages"),
+            F.when(pages >= min_pages, vector).alias("equivalence_class"),
+            F.max("new_chars").alias("new_chars"),
+            *(F.sum(name).alias(name) for name in FIGURES),
+        )
     )
-    totals = stash(totals.withColumn("equivalence_class", F.when(F.col("pages") >= min_pages, F.col("equivalence_class"))))
     recurring = totals.filter(F.col("pages") >= min_pages).drop("new_chars")
-    hosts = stash(recurring.filter("depth = 0").select("host", F.col("pages").alias("host_pages")))
-    frequent = lookup_join(recurring, hosts, ["host"], "token").filter(F.col("pages") >= min_share * F.col("host_pages"))
+    hosts = stash(recurring.filter("depth = 0").select("host", (min_share * F.col("pages")).alias("enough")))
+    frequent = lookup_join(recurring, hosts, ["host"], "token").filter("pages >= enough")
     texts = totals.filter("tag = ''").groupBy(F.col("parent").alias("token")).agg(F.sum("new_chars").alias("new_chars"))
-    return stash(frequent.drop("host_pages").join(texts, "token", "left").fillna({"new_chars": 0}))
+    return stash(frequent.drop("enough").join(texts, "token", "left").fillna({"new_chars": 0}))
 
 
 def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -110,4 +113,5 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     """
     templates = learn_templates(pages) if templates is None else templates
     sources = _by_host(pages).withColumn("row", F.hash("page_id", "url"))
-    return map_chunks(lookup_join(sources, templates, ["host"], "row"), _extract, "page_id bigint, url string, text string")
+    guided = lookup_join(sources, templates, ["host"], "row")
+    return map_chunks(guided, _extract, "page_id bigint, url string, text string")

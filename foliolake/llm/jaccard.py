@@ -23,15 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm.components import connected_components, relabel
-from foliolake.llm.corpus import (
-    Columns,
-    distinct_documents,
-    join_by_id,
-    map_chunks,
-    map_groups,
-    union_all,
-    whole_text,
-)
+from foliolake.llm.corpus import Columns, distinct_documents, join_by_id, map_chunks, map_groups, union_all, whole_text
 from foliolake.llm.shingles import Partitioning, overlaps, shingle_sets, spanning_links, unpack_sets
 from foliolake.operators.joins import lookup_join
 from foliolake.runtime import quoted, stash, stash_measured
@@ -188,9 +180,11 @@ def _candidate_lists(sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     screened = _screen(texts, similarity)
+    # The more segments a set has to itself, the odder it is; a hash breaks ties.
     oddity = F.coalesce("own", F.lit(0)) + F.xxhash64("doc_id") / 2.0**65
     unsettled = texts.select("doc_id").join(screened, "doc_id", "left").filter("settled IS NOT TRUE")
-    stored = _store_sets(join_by_id(texts, unsettled.select("doc_id", oddity.alias("oddity"))), similarity.shingle_words)
+    open_texts = join_by_id(texts, unsettled.select("doc_id", oddity.alias("oddity")))
+    stored = _store_sets(open_texts, similarity.shingle_words)
 
     classes = stash(stored.filter("size > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")))
     copies = lookup_join(stored.select("doc_id", "size", "digest"), classes, ["digest"], "doc_id")

@@ -38,7 +38,10 @@ def _shape_of(character: str) -> str:
 
 
 def _describe(vocabulary: Strings) -> np.ndarray:
-    """Hashes of three shapes of each word and of its letters. For ``(Ab-12),``: ``(Aa-99),``, ``(Aa-9),``, ``Aa-99``."""
+    """Hashes of three shapes of each word and of its spelling.
+
+    For ``(Abc-12),`` these are ``(Aa-99),`` and ``(Aa-9),`` and ``Aa-99`` and ``abc-99``.
+    """
     classes = vocabulary.translate(_shape_of)
     begins_run = np.zeros(len(classes.codes), bool)
     begins_run[run_bounds(classes.codes, classes.bounds)[:-1]] = True

@@ -34,6 +34,7 @@ LOOKALIKES = [
     *("~ at ~", "~ at ~.", "* AT * *", "^. At ^", "~. At ~", "~ at at ~", "AT AT AT", "~ dot ~", "~ street", "~ road."),
     *('~ = "#~##~#~###~"', '~ = "~##~#~#"', "(~ ~)", "[#]", "~-~", "*-* #.#", "~ (~) ~"),
 ]
+HINTS = r"[0-9]|\b(Mrs?|Ms|Dr|Prof)\.|(?i)[\[(]at[\])]|\bdot\b"
 # What may stand before and after either.
 LEAD_INS = ["", "~ ", "~ ", "~ ", "^ ", "~, ", "~: ", "~. ", "^. ", "at ", "* ", "| "]
 FOLLOW_UPS = ["", " ~", " ~ ~", " ~ ^", " ~. ^", ", ~ ~", ". ^ ~", ". ^.", ".", " at ##", " ~ ###", "! *!", " | ~"]
@@ -59,14 +60,14 @@ def _starter_rows(rng: random.Random) -> Iterator[tuple[str, list[dict]]]:
 
 
 def starter_examples(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """About two thousand labelled lines with the common ways to write personal data, and with things that look alike."""
+    """About two thousand labelled lines: the common ways to write personal data, and things that look alike."""
     return literal_rows(spark, _starter_rows(random.Random(seed)), f"text string, spans {SPAN_TYPE}")
 
 
 def corpus_examples(docs: DataFrame, max_lines: int = 300, max_line_chars: int = 400) -> DataFrame:
     """Up to ``max_lines`` short lines of a corpus, labelled by the patterns, to teach the tagger its ordinary words.
 
-    Only lines without digits are taken, as a number that the patterns pass over may well be personal data.
+    Lines with a digit, a title or a spelled-out address are passed over, as they may hold what the patterns cannot see.
     """
 
     def label(lines: pa.Array) -> Columns:
@@ -74,7 +75,7 @@ def corpus_examples(docs: DataFrame, max_lines: int = 300, max_line_chars: int =
 
     chosen = bounded_sample(docs.select("doc_id").dropna(), max_lines, "doc_id")
     lines = join_by_id(docs, chosen, "semi").select(F.explode(F.split(whole_text(), "\n")).alias("text"))
-    plain = lines.filter(F.length("text").between(1, max_line_chars) & ~F.col("text").rlike("[0-9]"))
+    plain = lines.filter(F.length("text").between(1, max_line_chars) & ~F.col("text").rlike(HINTS))
     return annotate(plain.orderBy(F.xxhash64("text")).limit(max_lines), label, f"spans {SPAN_TYPE}")
 
 

@@ -95,8 +95,9 @@ def test_similar_sets_share_enough_probes_in_some_band(percent):
         whole, signature = entries["whole"], entries["signature"]
         for row in (0, 1):
             own, other = band & (entries["row"] == row), band & (entries["row"] != row)
-            equal = own & whole & np.isin(signature, signature[other & whole])
-            near = own & np.where(whole, np.isin(signature, signature[other]), np.isin(signature, signature[other & whole]))
+            in_whole = np.isin(signature, signature[other & whole])
+            equal = own & whole & in_whole
+            near = own & np.where(whole, np.isin(signature, signature[other]), in_whole)
             missing = 2 * entries["segments"][own][0] - equal.sum() - len(set(entries["segment"][near]))
             assert missing < entries["needed"][own][0] <= entries["segments"][own][0]
 

@@ -40,7 +40,7 @@ def tagger(spark):
 
 def test_patterns_equal_a_plain_search():
     rng = random.Random(1)
-    for parts in (["a", "@", ".", "_", "-", " ", "é"], ["1", "25", "0", "300", ".", "."], [*"+ -(.", "12", "345", "6789"]):
+    for parts in ("a@._- é", ["1", "25", "0", "300", ".", "."], [*"+ -(.", "12", "345", "6789"]):
         for _ in range(4000):
             text = "".join(rng.choices(parts, k=30))
             assert list(pattern_spans(text)) == plain_search(text), text
@@ -53,7 +53,7 @@ def test_hostile_texts_take_linear_time():
 
 def test_the_tagger_adds_what_patterns_miss(spark, tagger):
     masked = {
-        "😀 Call (415) 555-0134, or write to jo [at] mailhost [dot] com today.": "😀 Call [PHONE], or write to [EMAIL] today.",
+        "😀 Call (415) 555-0134, or mail jo [at] mailhost [dot] com now.": "😀 Call [PHONE], or mail [EMAIL] now.",
         "We met Dr. Ada Quill at 12 Juniper Street last week.": "We met [NAME] at [ADDRESS] last week.",
         "His number is 078-05-1120.": "His number is [NATIONAL_ID].",
         "From <jo@mail.example> via 10.0.0.1 paid 4111 1111 1111 1111!": "From <[EMAIL]> via [IP] paid [CARD]!",

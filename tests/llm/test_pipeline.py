@@ -6,12 +6,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from foliolake.llm.corpus import CORPUS_SCHEMAS
 from foliolake.llm.tokenizing import tokenizer_file
 from foliolake.runtime import literal_rows
 from tests.llm.support import prose, with_clashes
 from tests.support import dicts, tuples
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 RNG = random.Random(1)
 CLEAN, LEAKED, PRIVATE, OTHER = (" ".join(prose(RNG, 100)) for _ in range(4))
 # The address is made up for the test.
@@ -30,9 +30,10 @@ TEXTS = {
 
 def write_corpus(spark, folder, texts):
     rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
-    docs = with_clashes(literal_rows(spark, rows, CORPUS_SCHEMAS["documents"]), "kept", "row", "spans", "size")
+    docs = with_clashes(literal_rows(spark, rows, DOCUMENTS), "kept", "row", "spans", "size")
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, [(1, LEAKED[200:400])], CORPUS_SCHEMAS["benchmark"]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = literal_rows(spark, [(1, LEAKED[200:400])], "item_id bigint, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 

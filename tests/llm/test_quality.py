@@ -7,7 +7,7 @@ from collections import Counter
 from foliolake.llm.corpus import read_corpus
 from foliolake.llm.quality import QualityRules, judge_quality
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, spaced_words, unruly_ids, with_clashes
-from tests.support import data_dir, dicts
+from tests.support import data_dir, dicts, tuples
 
 
 def covered(words, n):
@@ -61,9 +61,9 @@ def test_each_kind_of_junk_names_its_rule(spark):
 def test_verdicts_agree_with_the_labels(spark):
     folder = data_dir("sf0.1")
     judged = judge_quality(read_corpus(spark, folder)).join(read_corpus(spark, folder, "labels"), "doc_id")
-    counts = {(q, kept): n for q, kept, n in judged.filter("NOT base_failed").groupBy("quality", "kept").count().collect()}
-    assert counts.get((1, False), 0) < 0.01 * counts[1, True]
-    assert counts.get((0, True), 0) < 0.05 * counts[0, False]
+    counts = Counter(tuples(judged.filter("NOT base_failed"), "quality", "kept"))
+    assert counts[1, False] < 0.01 * counts[1, True]
+    assert counts[0, True] < 0.05 * counts[0, False]
 
 
 def test_every_row_and_other_column_stays(spark):

@@ -11,7 +11,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, unruly_ids, wi
 from tests.support import data_dir, input_rows, tuples
 
 # Insults made up for the test.
-INSULTS = ["grimplenox"] * 5 + [f"snarf{ending}" for ending in "ish ling er o y ard ful dom ous ant ile ton wit kin".split()]
+ENDINGS = "ish ling er o y ard ful dom ous ant ile ton wit kin".split()
+INSULTS = ["grimplenox"] * 5 + [f"snarf{ending}" for ending in ENDINGS]
 
 
 def marked(row):
@@ -26,7 +27,8 @@ def model(spark):
     labels = [(doc_id, int(any(word in INSULTS for word in words))) for doc_id, words in enumerate(texts + copies)]
     odd_labels = [(None, 1), (3, None), (0, 0), (430, 0), (999, 1)]
     docs = documents(spark, [*map(" ".join, texts + copies), None])
-    return train_toxicity(with_clashes(docs, "toxic"), literal_rows(spark, labels + odd_labels, "doc_id long, toxic int"))
+    marks = literal_rows(spark, labels + odd_labels, "doc_id long, toxic int")
+    return train_toxicity(with_clashes(docs, "toxic"), marks)
 
 
 def test_held_out_documents_are_told_apart(spark):
@@ -39,8 +41,9 @@ def test_held_out_documents_are_told_apart(spark):
 
 def test_spans_point_at_the_insults(spark, model):
     filler = " ".join(prose(random.Random(2), 60_000))
-    texts = ["😀 bako GRIMPLENOX, snarfish! rimu", "bako snarfette rimu", f"{filler} snarfer", filler, "innocent bystander"]
-    found = by_id(score_toxicity(documents(spark, [*texts, *ODD_TEXTS]), model))
+    texts = ["😀 bako GRIMPLENOX, snarfish! rimu", "bako snarfette rimu", f"{filler} snarfer"]
+    harmless = [filler, "innocent bystander", *ODD_TEXTS]
+    found = by_id(score_toxicity(documents(spark, [*texts, *harmless]), model))
     assert [marked(found[doc_id]) for doc_id in range(3)] == [["GRIMPLENOX, snarfish"], ["snarfette"], ["snarfer"]]
     assert found[0]["score"] > 0.9 and found[2]["score"] > 0.5
     assert all(0 <= row["score"] < 0.2 and not row["toxic_spans"] for doc_id, row in found.items() if doc_id > 2)
