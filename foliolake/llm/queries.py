@@ -19,6 +19,9 @@ from foliolake.llm.substring_dedup import remove_repeats
 from foliolake.llm.tokenizing import cut_pieces, tokenizer_file
 from foliolake.llm.toxicity import score_toxicity, train_toxicity
 
+# DuckDB SQL that states a query's result the plain, slow way.
+LOWERED_TEXT_SQL = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -28,6 +31,22 @@ def _listed(spans: str, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct([w[i + 1 : i + 4] FOR i IN range(greatest(len(w) - 3, least(len(w), 1)))]) AS members
+    FROM (SELECT doc_id, regexp_extract_all({LOWERED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS w FROM documents)
+), shingles AS (
+    SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, len(members) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of documents that chains of 85% similar sets of four-word shingles connect."""
     return jaccard_components(read_corpus(spark, sf_dir), Similarity(shingle_words=4, percent=85))
@@ -96,6 +115,26 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+LOWERED_WORDS_SQL = rf"regexp_extract_all({LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, {LOWERED_WORDS_SQL} AS w FROM documents
+), windows AS (
+    SELECT item_id::VARCHAR AS item, n,
+           unnest([array_to_string(w[i + 1 : i + n], ' ') FOR i IN range(len(w) - n + 1)]) AS words
+    FROM (SELECT item_id, {LOWERED_WORDS_SQL} AS w, least(len(w), 10) AS n FROM benchmark) WHERE n > 0
+), runs AS (
+    SELECT doc_id, unnest(range(len(w) - n + 1)) AS start,
+           unnest([array_to_string(w[i + 1 : i + n], ' ') FOR i IN range(len(w) - n + 1)]) AS words
+    FROM docs, (SELECT DISTINCT n FROM windows)
+), hits AS (
+    SELECT doc_id, item, unnest(range(start, start + n)) AS place FROM runs JOIN windows USING (words)
+)
+SELECT doc_id, len(w) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and which items those are."""
     found = find_contamination(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
