@@ -29,6 +29,8 @@ class PiiTagger(NamedTuple):
 
     kinds: tuple[str, ...]
     crf: Crf
+    # A longer run of tagged words is some odd word over and over, and nobody's data.
+    max_span_words: int
 
 
 def _shape_of(character: str) -> str:
@@ -75,7 +77,8 @@ def train_pii_tagger(examples: DataFrame, max_examples: int = 5_000) -> PiiTagge
         labelled.append((text, [span for span in listed if None not in span]))
     kinds = tuple(sorted({kind for _, spans in labelled for _, _, kind in spans}))
     sentences = [_sentence(text, spans, kinds) for text, spans in labelled]
-    return PiiTagger(kinds, Crf.fit(sentences, _describe, 2 * len(kinds) + 1, REACH, l2=0.1))
+    longest = max((len(text[start:end].split()) for text, spans in labelled for start, end, _ in spans), default=0)
+    return PiiTagger(kinds, Crf.fit(sentences, _describe, 2 * len(kinds) + 1, REACH, l2=0.1), longest + REACH)
 
 
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
@@ -95,7 +98,7 @@ def _tagged_spans(tagger: PiiTagger, texts: list[str]) -> Iterator[tuple[int, Sp
     kinds = (states + 1) // 2
     edges = run_bounds(np.cumsum(states % 2) * len(scores) + kinds, words.bounds)
     row_of, ends = owners(words.bounds), words.ends
-    for run in np.flatnonzero(kinds[edges[:-1]]):
+    for run in np.flatnonzero((states[edges[:-1]] % 2 == 1) & (np.diff(edges) <= tagger.max_span_words)):
         first, last = edges[run], edges[run + 1] - 1
         start, end = _trim(texts[row_of[first]], int(words.starts[first]), int(ends[last]))
         if start < end:

@@ -33,6 +33,7 @@ LOOKALIKES = [
     *(" ".join([form] * 16) for form in ("^", "^.", "~", "~,", "*", "*!", "##", "####", "^ |", "at", "At")),
     *("~ at ~", "~ at ~.", "* AT * *", "^. At ^", "~. At ~", "~ at at ~", "AT AT AT", "~ dot ~", "~ street", "~ road."),
     *('~ = "#~##~#~###~"', '~ = "~##~#~#"', "(~ ~)", "[#]", "~-~", "*-* #.#", "~ (~) ~"),
+    *("~.~", "^.~", "~.^", "~,~", "~.~ ~.~", "~.~.~", "www.~.org", "~.com", "~_~", "~/~", "~'~", "~.##", "~#"),
 ]
 HINTS = r"[0-9]|\b(Mrs?|Ms|Dr|Prof)\.|(?i)[\[(]at[\])]|\bdot\b"
 # What may stand before and after either.

@@ -59,6 +59,7 @@ def test_the_tagger_adds_what_patterns_miss(spark, tagger):
         "From <jo@mail.example> via 10.0.0.1 paid 4111 1111 1111 1111!": "From <[EMAIL]> via [IP] paid [CARD]!",
     }
     harmless = ["On 2024-05-17 the New Harbour Board paid $1,250.00 for 300 Steel Pipes, see Version 2.0.", *ODD_TEXTS]
+    harmless += ["a stop without a space.like this one", "spam.word " * 40, "Sich " * 40, "at " * 40]
     found = by_id(redact_pii(documents(spark, [*masked, *harmless]), tagger))
     assert [found[n]["text"] for n in sorted(found)] == [*masked.values(), *(text or "" for text in harmless)]
 
