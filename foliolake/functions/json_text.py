@@ -12,6 +12,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Each JSON type by how Spark's name for it begins; all other names are those of numbers.
 JSON_TYPES = {"STRI": "string", "OBJE": "object", "ARRA": "array", "BOOL": "boolean", "VOID": "null"}
 
+# A number that a double may not hold exactly, and the next number with a fraction or exponent outside of strings.
+LONG_NUMBER = r"\d[eE][+-]?\d{3}|[\d.]{17}"
+NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# A code point that Unicode reserves for a program's own use.
+NUMBER_MARK = "\ufdd0"
+
 
 def _sole_object(text: Column, kind: str) -> Column:
     """``text`` read as the Spark type ``kind`` if it is exactly one strict JSON object, and else null.
@@ -43,11 +49,16 @@ def parse_object(text: Column) -> Column:
 def member_texts(text: Column, member: str | Column) -> Column:
     """The entries of the object under a top-level ``member`` as JSON text, from which a string loses its quotes.
 
+    Spark would pass fractions through a double, so where that could change one, they travel as marked strings.
     A member name that varies by row costs an extra parse.
     """
+    guarded = F.when(text.rlike(LONG_NUMBER), F.regexp_replace(text, NEXT_FRACTION, f'$1"{NUMBER_MARK}$2"'))
+    text = guarded.otherwise(text)
     if isinstance(member, str):
-        return F.from_json(text, f"`{member}` map<string,string>")[member]
-    return F.from_json(F.try_element_at(F.from_json(text, "map<string,string>"), member), "map<string,string>")
+        entries = F.from_json(text, f"`{member}` map<string,string>")[member]
+    else:
+        entries = F.from_json(F.try_element_at(F.from_json(text, "map<string,string>"), member), "map<string,string>")
+    return F.transform_values(entries, lambda _, entry: F.regexp_replace(entry, f'"{NUMBER_MARK}([-+.eE0-9]+)"', "$1"))
 
 
 def json_type(value: Column) -> Column:

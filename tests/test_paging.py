@@ -182,3 +182,8 @@ def test_waits_double_after_each_failure(monkeypatch):
 def test_only_web_addresses_are_fetched():
     with pytest.raises(ValueError, match="web address"):
         http_get("file:///etc/hostname", 1)
+
+
+def test_numbers_keep_all_their_digits(spark):
+    record = '{"id":"a \\"1.5\\\\","huge":1e400,"fine":[-0.12345678901234567890123,7],"name":"2.50e3"}'
+    assert tuples(describe_records(attempts(spark, (0, f'{{"projects": {{"a": {record}}}}}'))), "record") == [(record,)]
