@@ -92,14 +92,18 @@ def _chunks(texts: pa.Array, chunk_bytes: int) -> list[np.ndarray]:
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], columns: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    columns: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    payload: str = "text",
 ) -> DataFrame:
-    """The rows that ``work`` makes of each chunk of ``rows``, whose column ``text`` must not be null."""
+    """The rows that ``work`` makes of each chunk of ``rows``. Chunks are sized by the non-null ``payload``."""
     schema = arrow_schema(columns)
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch["text"], chunk_bytes):
+            for chunk in _chunks(batch[payload], chunk_bytes):
                 yield record_batch(work(batch.take(chunk)), schema)
 
     return spread(rows).mapInArrow(each_chunk, columns)

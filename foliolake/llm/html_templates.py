@@ -14,6 +14,10 @@ LINK_SHARE = 0.8
 STOCK_NOVELTY = 0.25
 # A class that recurs on a page and has this many tokens is a list of records, such as comments or teasers.
 RECORD_TOKENS = 3
+# Records that hold this share of the text are the article itself, cut into sections.
+ARTICLE_SHARE = 0.8
+# How much more or less text counts towards being the article in an <article>, under a headline, or in a list.
+ARTICLE_WEIGHT, HEADLINE_WEIGHT, LIST_WEIGHT = 8, 4, 0.25
 
 
 class Template(NamedTuple):
@@ -33,6 +37,9 @@ class _Tree:
             if not node.depth or node.parent in self.nodes:
                 self.nodes[node.token] = node
         self.elements = [node for node in self.nodes.values() if node.tag]
+        self.parents = {node.parent for node in self.elements}
+        classes = (node.equivalence_class for node in self.nodes.values())
+        self.class_sizes = Counter(number for number in classes if number is not None)
 
         self.titled: set[int] = set()
         for node in reversed(self.elements):
@@ -59,6 +66,25 @@ class _Tree:
                 inside[node.token] = node
         return list(inside.values())
 
+    def is_fixed_text(self, text: Token) -> bool:
+        """Whether the template writes this text: it is common, and in the class of an element around it."""
+        holder, host_pages = self.nodes[text.parent], self.elements[0].pages
+        if text.equivalence_class is None or (2 * text.pages < host_pages and not holder.named):
+            return False
+        return any(element.equivalence_class == text.equivalence_class for element in self.lineage(holder))
+
+    def is_record(self, element: Token) -> bool:
+        """Whether a named box recurs on a page together with further tokens of its class."""
+        recurs = element.named and element.tag in ("div", "li", "article") and element.occurrences > element.pages
+        return recurs and self.class_sizes[element.equivalence_class] >= RECORD_TOKENS
+
+    def is_filler(self, slot: Token, article_novelty: float) -> bool:
+        """Whether an innermost slot is filled with links or from a stock of texts."""
+        is_box = slot.named or slot.tag == "div"
+        is_stock = _novelty([slot]) < STOCK_NOVELTY * article_novelty and (is_box or slot.tag == "h1")
+        is_links = slot.link_chars > LINK_SHARE * slot.chars and (is_box or slot.tag == "li") and slot.tag != "h1"
+        return (is_stock or is_links) and slot.token not in self.parents
+
     def article(self) -> Token:
         """The box, once per page, with the most text that is neither a link nor seen before."""
         box_of: dict[int, Token] = {}
@@ -71,8 +97,8 @@ class _Tree:
             belongs_above = node.depth and (is_prose or node.token in in_list or box_of[node.parent].tag == "article")
             box = box_of[node.token] = box_of[node.parent] if belongs_above else node
             if node.token not in self.muted:
-                weight = 8 if box.tag == "article" else 0.25 if node.token in in_list else 1
-                weight *= 4 if box.depth and box.token in self.titled else 1
+                weight = ARTICLE_WEIGHT if box.tag == "article" else LIST_WEIGHT if node.token in in_list else 1
+                weight *= HEADLINE_WEIGHT if box.depth and box.token in self.titled else 1
                 votes[box.token] += weight * node.new_chars * (1 - node.link_chars / max(node.chars, 1))
         best = self.nodes[votes.most_common(1)[0][0]]
         headed = {box_of[node.token].token for node in self.elements if node.tag == "h1"}
@@ -85,33 +111,24 @@ def _novelty(slots: Iterable[Token]) -> float:
 
 
 def deduce_template(tokens: Iterable[Token]) -> Template | None:
-    """The template of the valid classes' ``tokens``, or None if they have no root or the pages are mere copies.
-
-    A text belongs to the template if it is in the class of an element around it. All other text fills slots.
-    """
+    """The template of the valid classes' ``tokens``, or None if they have no root or the pages are mere copies."""
     tree = _Tree(tokens)
     if not tree.nodes:
         return None
     article, pages = tree.article(), tree.elements[0].pages
     slots = tree.below(article)
     novelty, article_chars = _novelty(slots), sum(slot.chars for slot in slots)
-    if pages > 1 and novelty * article.pages < 1.5:
+    different_articles = round(novelty * article.pages)
+    if pages > 1 and different_articles < 2:
         return None
-    class_sizes = Counter(node.equivalence_class for node in tree.nodes.values() if node.equivalence_class is not None)
 
     def is_dropped(node: Token) -> bool:
         if not node.tag:
-            is_common = pages > 1 and (2 * node.pages >= pages or tree.nodes[node.parent].named)
-            around = tree.lineage(tree.nodes[node.parent])
-            return is_common and any(element.equivalence_class == node.equivalence_class for element in around)
-        if node.tag in ("div", "li", "article") and node.named and node.occurrences > node.pages:
-            if class_sizes[node.equivalence_class] >= RECORD_TOKENS:
-                return sum(slot.chars for slot in tree.below(node)) < 0.8 * article_chars
-        is_links = node.link_chars > LINK_SHARE * node.chars and (node.named or node.tag in ("div", "li"))
-        is_stock = _novelty([node]) < STOCK_NOVELTY * novelty and (node.named or node.tag in ("div", "h1"))
-        return (is_stock or is_links and node.tag != "h1") and node.token not in parents
-
-    parents = {node.parent for node in tree.elements}
+            return tree.is_fixed_text(node)
+        if tree.is_record(node):
+            return sum(slot.chars for slot in tree.below(node)) < ARTICLE_SHARE * article_chars
+        return tree.is_filler(node, novelty)
+
     around_article = {node.token for node in tree.lineage(article)}
     dropped = {node.token for node in tree.nodes.values() if node.token not in around_article and is_dropped(node)}
     headlines = [node.token for node in tree.elements if node.tag == "h1" and 2 * node.link_chars < node.chars]

@@ -62,17 +62,18 @@ class _Candidates:
     lists: DataFrame
 
 
-def _entries(percent: int, deletions: bool, sets: list[np.ndarray], batch: pa.RecordBatch) -> Columns:
+def _entries(percent: int, deletions: bool, sets: list[np.ndarray], carried: pa.RecordBatch) -> Columns:
+    """The index entries of the sets, each with the ``carried`` columns of its set."""
     entries = Partitioning(percent).signatures(sets, deletions)
-    carried = (name for name in batch.schema.names if name != "text")
-    return entries | {name: batch[name].to_numpy()[entries["row"]] for name in carried}
+    return entries | {name: carried[name].to_numpy()[entries["row"]] for name in carried.schema.names}
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For documents with segments that no other has: their ``size``, how many ``own``, and if that settles them."""
 
     def segments(batch: pa.RecordBatch) -> Columns:
-        return _entries(similarity.percent, False, shingle_sets(batch["text"], similarity.shingle_words), batch)
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        return _entries(similarity.percent, False, sets, batch.select(["doc_id"]))
 
     entries = map_chunks(texts, segments, f"{ENTRY}, bands int")
     owner = ["doc_id", "size", "bands", "band", "needed"]
@@ -83,6 +84,8 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _store_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``shingles`` of each text, with their number and a ``digest`` that equal sets share."""
+
     def packed_sets(batch: pa.RecordBatch) -> Columns:
         packed = [members.tobytes() for members in shingle_sets(batch["text"], shingle_words)]
         return {
@@ -105,10 +108,10 @@ def _matched_entries(sets: DataFrame, percent: int, deletions: bool) -> DataFram
     """
 
     def index(batch: pa.RecordBatch) -> Columns:
-        return _entries(percent, deletions, unpack_sets(batch["text"]), batch)
+        return _entries(percent, deletions, unpack_sets(batch["shingles"]), batch.select(["doc_id", "oddity"]))
 
     columns = f"{ENTRY}, oddity double, segments int, segment int, whole boolean"
-    entries = map_chunks(sets.select("doc_id", "oddity", F.col("shingles").alias("text")), index, columns)
+    entries = map_chunks(sets.select("doc_id", "oddity", "shingles"), index, columns, payload="shingles")
     whole = F.col("whole")
     lists = entries.groupBy("signature").agg(
         F.count_if(whole).alias("n_whole"),
@@ -164,6 +167,7 @@ def _probed_lists(matched: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _candidate_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Who appears under which pivot, whether ``probing``, and with how many ``votes`` from lists."""
     matched = _matched_entries(sets, percent, deletions=False)
     chosen, measured = stash_measured(_allocate(matched, depth=1), {"dear": F.count_if("dear")})
     lists = _probed_lists(matched, chosen.filter("NOT dear"))
@@ -236,6 +240,40 @@ def _side(rows: DataFrame, job: Column, is_left: bool, label: str = "doc_id") ->
     return rows.select(job.alias("job"), F.lit(is_left).alias("is_left"), "doc_id", "size", F.col(label).alias("label"))
 
 
+def _connect(found: _Candidates, percent: int, sides: list[DataFrame]) -> DataFrame:
+    """The components of the labels in ``sides``. A tile reports no more links than it takes to connect its sets."""
+    links = _verify(stash(union_all(sides)), found.sets, partial(_spanning_pairs, percent), "a bigint, b bigint")
+    return connected_components(links)
+
+
+def _stars(found: _Candidates, percent: int) -> DataFrame:
+    """The components that arise when each set is compared with the one pivot that it met most often."""
+    pivot, favourite = F.col("pivot"), F.max(F.struct("votes", "pivot"))["pivot"]
+    followers = found.lists.filter("doc_id != pivot").groupBy("doc_id", "size").agg(favourite.alias("pivot"))
+    pivots = found.lists.filter("doc_id = pivot")
+    return _connect(found, percent, [_side(pivots, pivot, True), _side(followers, pivot, False)])
+
+
+def _bridges(found: _Candidates, percent: int, stars: DataFrame) -> DataFrame:
+    """The components of the stars themselves, from all candidate pairs that do not already lie in their pivot's star.
+
+    The lists of all pivots of a star are pooled. In such a pair, either a set outside the star probes, and is
+    compared with the whole pool, or a set inside it probes an outsider that does not.
+    """
+    labelled = relabel(found.lists, "pivot", stars).join(stars, "doc_id", "left")
+    pooled = labelled.groupBy("pivot", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("star"))
+    members = stash(pooled.agg(F.max("probing").alias("probing")))
+    inside, probing = F.col("star") == F.col("pivot"), F.col("probing")
+    inward, outward = (F.struct("pivot", F.lit(way).alias("way")) for way in ("inward", "outward"))
+    sides = [
+        _side(members.filter(~inside & probing), inward, True, "star"),
+        _side(members, inward, False, "star"),
+        _side(members.filter(inside & probing), outward, True, "star"),
+        _side(members.filter(~inside & ~probing), outward, False, "star"),
+    ]
+    return _connect(found, percent, sides)
+
+
 def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and which documents have which set.
 
@@ -266,28 +304,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     ``doc_id`` and ``text`` are ignored, and an empty table gives an empty result.
     """
     found = _candidates(docs, similarity)
-    compare = partial(_spanning_pairs, similarity.percent)
-
-    def components(*sides: DataFrame) -> DataFrame:
-        return connected_components(_verify(stash(union_all(sides)), found.sets, compare, "a bigint, b bigint"))
-
-    pivot = F.col("pivot")
-    favourite = F.max(F.struct("votes", "pivot"))["pivot"].alias("pivot")
-    followers = found.lists.filter("doc_id != pivot").groupBy("doc_id", "size").agg(favourite)
-    stars = components(_side(found.lists.filter("doc_id = pivot"), pivot, True), _side(followers, pivot, False))
-
-    labelled = relabel(found.lists, "pivot", stars).join(stars, "doc_id", "left")
-    merged = labelled.groupBy("pivot", "doc_id", "size", F.coalesce("component_id", "doc_id").alias("star"))
-    members = stash(merged.agg(F.max("probing").alias("probing")))
-    inside, probing = F.col("star") == pivot, F.col("probing")
-    inward, outward = (F.struct(pivot, F.lit(way).alias("way")) for way in ("inward", "outward"))
-    bridges = components(
-        _side(members.filter(~inside & probing), inward, True, "star"),
-        _side(members, inward, False, "star"),
-        _side(members.filter(inside & probing), outward, True, "star"),
-        _side(members.filter(~inside & ~probing), outward, False, "star"),
-    )
-
+    stars = _stars(found, similarity.percent)
+    bridges = _bridges(found, similarity.percent, stars)
     classes = found.membership.withColumnRenamed("class_id", "component_id")
     joined = relabel(relabel(classes, "component_id", stars), "component_id", bridges)
     return joined.select("doc_id", "n_shingles", "component_id")

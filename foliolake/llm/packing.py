@@ -49,10 +49,10 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, size_classes: int = 5
     sized = stored.select("doc_id", "start", "length", size)
 
     demand = np.zeros(size_classes, np.int64)
-    for row in sized.groupBy(F.least("size", F.lit(size_classes + 1))).count().collect():
-        if not 1 <= row[0] <= size_classes:
+    for size_class, count in sized.groupBy(F.least("size", F.lit(size_classes + 1))).count().collect():
+        if not 1 <= size_class <= size_classes:
             raise ValueError(f"Pieces must have 1 to {max_length} tokens")
-        demand[row[0] - 1] = row[1]
+        demand[size_class - 1] = count
     # The plan has a few patterns per size class, however many pieces there are.
     slots = F.broadcast(literal_rows(pieces.sparkSession, _slots(plan_bins(demand)), SLOTS))
 
@@ -73,7 +73,7 @@ def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int =
     """
 
     def pad(batch: pa.RecordBatch) -> Columns:
-        data, byte_bounds = byte_lists(batch["text"])
+        data, byte_bounds = byte_lists(batch["ids"])
         n_tokens = np.diff(byte_bounds) // 4
         bounds = bounds_of(np.where(n_tokens & (n_tokens - 1), max_length, n_tokens))
         ids = np.full(bounds[-1], pad_id, np.int32)
@@ -88,6 +88,6 @@ def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int =
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.start").alias("starts"),
         F.col("pieces.length").alias("lengths"),
-        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("text"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
     )
-    return map_chunks(joined, pad, SEQUENCES)
+    return map_chunks(joined, pad, SEQUENCES, payload="ids")
