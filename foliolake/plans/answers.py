@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,20 @@ from foliolake.operators.answering import RecordedReplies, answer_questions, ans
 from foliolake.operators.judging import evaluation_summary, judge_answers, logged_cases, parse_verdicts
 from foliolake.operators.portfolio import sector_drilldown
 from foliolake.operators.retrieval import TOP_K
-from foliolake.runtime import in_parallel, stash
+from foliolake.runtime import in_parallel, literal_rows, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 
 VERDICT_COLUMNS = ("parsed", "relevance", "correctness", "rationale", "error")
 
 
+class SectorRequest(NamedTuple):
+    """One question, and the sector whose figures go with it if the question does not name it."""
+
+    question: str
+    sector: str | None = None
+
+
 def run_answering(
     lake: Lakehouse,
     questions: DataFrame,
@@ -102,7 +111,7 @@ def brief_sectors(
 
 def answer_sector_requests(
     lake: Lakehouse,
-    requests: DataFrame,
+    requests: DataFrame | SectorRequest,
     features: DataFrame,
     index: DataFrame,
     generator: ChatModel,
@@ -112,7 +121,10 @@ def answer_sector_requests(
     """Answer each request, a ``question`` with a ``sector`` or null, and store it beside that sector's figures.
 
     There is one model call per answered request and none for other sectors. A failed call leaves the figures.
+    A single request has no vector, so it needs an ``embedder``.
     """
+    if isinstance(requests, SectorRequest):
+        requests = literal_rows(lake.spark, [(1, *requests)], "question_id bigint, question string, sector string")
     answers = run_answering(lake, requests, index, generator, embedder, k)
     shown = answers.select("question_id", "question", "sector", "outcome", "sources", "answer", "error")
     return lake.write(tables.SECTOR_ANSWERS, answer_with_figures(shown, features))

@@ -48,6 +48,12 @@ class MissingTableError(LookupError):
     """The table was never published."""
 
 
+def _checked(table: str) -> str:
+    if not re.fullmatch(rf"({'|'.join(LAYERS)})\.\w+", table):
+        raise ValueError(f"{table!r} is not of the form layer.table with a layer of {', '.join(LAYERS)}")
+    return table
+
+
 def _published(note: Mapping[str, Any]) -> str:
     """The SQL condition that leaves out the loads of appends that were stopped or are still running."""
     if not (loads := note["loads"]):
@@ -206,13 +212,10 @@ class Lakehouse:
         return self._publish(table, "APPEND", rows.schema, folder, figures, progress, path=path, loads=loads)
 
     def _journal(self, table: str) -> Journal:
-        if not re.fullmatch(rf"({'|'.join(LAYERS)})\.\w+", table):
-            raise ValueError(f"{table!r} is not of the form layer.table with a layer of {', '.join(LAYERS)}")
-        return Journal(self.spark, f"{self.root}/history/{table}")
+        return Journal(self.spark, f"{self.root}/history/{_checked(table)}")
 
     def _new_folder(self, table: str) -> str:
-        self._journal(table)
-        return f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
+        return f"{self.root}/{_checked(table).replace('.', '/')}/{uuid.uuid4().hex}"
 
     def _note(self, table: str) -> dict[str, Any]:
         note = self._journal(table).read()

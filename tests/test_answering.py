@@ -16,7 +16,13 @@ from foliolake.models.standins import echo_context, hashed_term_counts
 from foliolake.operators.answering import answer_questions, generate_text
 from foliolake.operators.features import build_features
 from foliolake.operators.judging import evaluation_summary, final_verdicts, parse_verdicts
-from foliolake.plans.answers import answer_sector_requests, brief_sectors, evaluate_answers, run_answering
+from foliolake.plans.answers import (
+    SectorRequest,
+    answer_sector_requests,
+    brief_sectors,
+    evaluate_answers,
+    run_answering,
+)
 from foliolake.queries import answers
 from foliolake.runtime import literal_rows
 from foliolake.sources import http, tables
@@ -141,9 +147,9 @@ def test_a_request_gets_one_call_and_the_figures_of_its_sector(spark, lake, inde
     places = [("Clinics", "East", "Closed"), ("Clinics", "West", "Dropped"), ("Rural", "East", "Closed")]
     names = ("primary_sector", "region", "status")
     projects = [{"commitment_usd": 1.0, **dict(zip(names, place, strict=True))} for place in places]
-    request = golden(spark, "rural clinics").replace("rural clinics", None, "sector")
+    request = SectorRequest("rural clinics")
     features = build_features(table_of(spark, "projects", projects))
-    answered = answer_sector_requests(lake, request, features, index, noting_model)
+    answered = answer_sector_requests(lake, request, features, index, noting_model, hashed_term_counts)
     assert_same_rows(
         tuples(answered, "sector", "region", "is_lowest", "error"),
         [("Clinics", "East", False, "TimeoutError: no reply"), ("Clinics", "West", True, "TimeoutError: no reply")],

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from foliolake.operators import retrieval
 from foliolake.operators.clustering import assign_cells, fit_cells
-from foliolake.operators.retrieval import cosine_scores, retrieve_top_k
+from foliolake.operators.retrieval import cosine_scores, posed_questions, retrieve_top_k
 from foliolake.plans.search_index import build_search_index, build_topic_map, search_stored_index
 from foliolake.queries import search
 from foliolake.queries.reports import COLLAPSED_TEXT_SQL, NEWEST_DOWNLOADS_SQL
 from foliolake.sources import tables
+from foliolake.sources.inputs import read_input
 from tests.support import (
     assert_same_rows,
     data_dir,
@@ -186,6 +187,19 @@ def test_the_cell_index_keeps_its_recall_on_vectors_without_structure(spark, lak
     assert "PartitionFilters: [cell" in plan_of(narrow)
 
 
+def test_a_search_opens_few_of_the_cells(spark, lake):
+    folder = data_dir("sf0.1")
+    build_search_index(lake, read_input(spark, folder, "chunk_vectors"))
+    hits = search_stored_index(lake, posed_questions(read_input(spark, folder, "golden_questions")))
+    assert recall(by_question(hits), brute_force(*stored_vectors("sf0.1"), 1024)) >= 0.95
+    assert lake.progress(tables.SEARCH_CELLS)["probes"] <= lake.read(tables.SEARCH_CELLS).count() / 5
+
+
+def test_cells_that_have_not_settled_are_reported(spark, chunks, caplog):
+    fit_cells(chunk_table(spark, chunks), 4, max_passes=1, width=WIDTH)
+    assert "not settled" in caplog.text
+
+
 @pytest.mark.parametrize("usable", [0, 1, 3])
 def test_tiny_indexes(spark, lake, questions, usable):
     corpus = chunk_table(spark, {f"c{n}": vector for n, vector in enumerate(random_vectors(usable, 4) + UNUSABLE)})
