@@ -67,7 +67,8 @@ def record_downloads(lake: Lakehouse, origin: Origin) -> DataFrame:
     """
     files = lake.write(tables.REPORT_FILES, _fetch_reports(lake, origin), outcome_counts("failed"))
     bundle = F.col("_metadata.file_path").alias("path")
-    lake.write(tables.REPORT_METADATA, files.filter("outcome = 'saved'").select(*METADATA_COLUMNS, bundle))
+    metadata = files.filter("outcome = 'saved'").select(*METADATA_COLUMNS, bundle)
+    lake.write(tables.REPORT_METADATA, metadata, progress={"run": lake.run_id or ""})
     return files.drop("content")
 
 
@@ -163,11 +164,13 @@ def build_report_index(
     """Download, extract, chunk and embed the reports that ``origin`` lists, and return the index.
 
     Nothing runs if the index has rows, unless forced. The index is published last, so a build that stops
-    midway is redone. Failed downloads and unreadable files keep a row with that outcome in their stage's table.
+    midway is redone, though under the same run id without downloading again. Failed downloads and unreadable
+    files keep a row with that outcome in their stage's table.
     """
     if not needs_build(lake, tables.INDEX, force):
         return lake.read(tables.INDEX)
-    record_downloads(lake, origin)
+    if not lake.run_id or lake.progress(tables.REPORT_METADATA).get("run") != lake.run_id:
+        record_downloads(lake, origin)
     return index_stored_reports(lake, embedder, extractor, size, overlap)
 
 
