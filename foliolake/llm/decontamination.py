@@ -17,14 +17,15 @@ from foliolake.llm.corpus import distinct_documents, join_by_id, union_all
 from foliolake.runtime import quoted, spread, stash, stash_measured
 
 # Anything but ASCII punctuation, white space and control characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 # Fingerprints of the benchmark are broadcast up to this size. Beyond it, each is shared among as many tasks.
 BROADCAST_BYTES, SALTS = 64 * 2**20, 16
 
 
 def _words(text: Column) -> Column:
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    # Bytes hash faster than strings, whose collation is looked up every time.
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0).cast("array<binary>")
 
 
 def _sliding(values: str, width: int, combine: Callable[..., Column]) -> Column:
@@ -81,7 +82,8 @@ def _index(benchmark: DataFrame, window_words: int, gram_words: int) -> tuple[Da
 
     index = index.drop("position").distinct().withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
     # A row in memory has up to 16 bytes of overhead per word and per column.
-    row_bytes = F.octet_length(F.concat_ws("", "item_id", "item_before", "item_onward")) + 32 * window_words + 96
+    context = F.concat("item_before", "item_onward").cast("array<string>")
+    row_bytes = F.octet_length(F.concat_ws("", "item_id", context)) + 32 * window_words + 96
     stored, measured = stash_measured(index, {"bytes": F.sum(row_bytes)})
     return stored, [*short_spans, window_words], (measured["bytes"] or 0) <= BROADCAST_BYTES
 
