@@ -19,6 +19,8 @@ from foliolake.sources.inputs import input_path
 
 # Text that a task turns into NumPy arrays at a time. The arrays take some tens of bytes per character.
 CHUNK_BYTES = 2**20
+# Spark's default of 64 MB per Arrow batch is held several times over outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 * 2**20
 # The most rows of a few numbers each that are broadcast to spare texts a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -84,6 +86,13 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` on all cores. If the session sets no limit for Arrow batches, it gets ``BATCH_BYTES``."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return spread(rows)
+
+
 def _chunks(texts: pa.Array, chunk_bytes: int) -> list[np.ndarray]:
     """Row numbers in groups of about ``chunk_bytes``. Texts of like length share a group, and none is cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -106,7 +115,7 @@ def map_chunks(
             for chunk in _chunks(batch[payload], chunk_bytes):
                 yield record_batch(work(batch.take(chunk)), schema)
 
-    return spread(rows).mapInArrow(each_chunk, columns)
+    return in_small_batches(rows).mapInArrow(each_chunk, columns)
 
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
@@ -130,4 +139,4 @@ def annotate(
         return pa.concat_arrays(found).take(np.argsort(np.concatenate(chunks)))
 
     result = F.arrow_udf(of_text, StructType.fromDDL(columns))(whole_text())
-    return spread(docs).withColumns({name: result[name] for name in schema.names})
+    return in_small_batches(docs).withColumns({name: result[name] for name in schema.names})
