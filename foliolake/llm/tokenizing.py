@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foliolake.llm.corpus import Columns, arrow_schema, distinct_documents, record_batch, whole_text
+from foliolake.llm.corpus import (
+    CHUNK_BYTES,
+    Columns,
+    arrow_schema,
+    distinct_documents,
+    in_small_batches,
+    record_batch,
+    whole_text,
+)
 from foliolake.llm.strings import bounds_of, byte_lists, owners, ranges
-from foliolake.runtime import spread
 
-# Text whose different words are encoded together. The more, the fewer words are encoded again and again.
-VOCABULARY_BYTES = 16 * 2**20
 WORDS_PER_CALL = 200
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -47,7 +52,7 @@ def _encodes_words_apart(definition: dict) -> bool:
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
 class _Encoder:
@@ -62,6 +67,9 @@ class _Encoder:
         encodings = (self.tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
         return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.large_list(pa.uint32()))
 
+    def encode_chunks(self, chunks: list[pa.Array]) -> Iterator[pa.LargeListArray]:
+        return map(self.encode, chunks)
+
 
 class _WordEncoder(_Encoder):
     """Gives the same ids for a plain byte-level tokenizer, but encodes each different word only once."""
@@ -70,7 +78,7 @@ class _WordEncoder(_Encoder):
         super().__init__(definition)
         added = {number: token.content.encode() for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         spellings = {number: token for token, number in self.tokenizer.get_vocab().items()} | added
-        self.token_bytes = np.zeros(max(spellings) + 1, np.int64)
+        self.token_bytes = np.zeros(max(spellings) + 1, np.int16)
         self.token_bytes[list(spellings)] = list(map(len, spellings.values()))
         # White space goes with what precedes it if more white space or an added token follows.
         self.unsafe_bytes = {*SPACE_LEAD_BYTES, *(content[0] for content in added.values())}
@@ -88,19 +96,27 @@ class _WordEncoder(_Encoder):
         starts = bounds[:-1]
         joins_run = (np.diff(bounds) > 1) & self._begins_word(data[starts], data.take(starts + 1, mode="clip"))
         joins_run[::WORDS_PER_CALL] = False
-        ids = super().encode(_strings(data, np.append(starts[~joins_run], bounds[-1]))).values
+        ids = self.encode(_strings(data, np.append(starts[~joins_run], bounds[-1]))).values
         return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self.token_bytes[ids.to_numpy()]), bounds), ids)
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words, each with the space before it, and their bounds per text."""
         data, bounds = byte_lists(texts)
         edges = np.zeros(len(data) + 1, bool)
         edges[:-2] = self._begins_word(data[:-1], data[1:])
         edges[bounds - 1] = False
         edges[bounds] = True
         cuts = np.flatnonzero(edges)
-        words = _strings(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return pa.LargeListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, bounds)), encoded.values)
+        return _strings(data, cuts), np.searchsorted(cuts, bounds)
+
+    def encode_chunks(self, chunks: list[pa.Array]) -> Iterator[pa.LargeListArray]:
+        words, word_bounds = zip(*map(self._split, chunks), strict=True)
+        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        vocabulary, first = self._encode_words(numbered.dictionary), 0
+        for bounds in word_bounds:
+            encoded = vocabulary.take(numbered.indices[first : first + bounds[-1]])
+            yield pa.LargeListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
+            first += bounds[-1]
 
 
 def _cut(doc_ids: np.ndarray, encoded: pa.LargeListArray, end_id: int, max_length: int) -> Columns:
@@ -137,12 +153,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end
         for batch in batches:
             encoder = encoder or make_encoder(definition)
             filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            n_parts = filled[-1] // VOCABULARY_BYTES + 1
-            cuts = np.searchsorted(filled, np.arange(1, n_parts) * (filled[-1] / n_parts))
-            for first, last in pairwise(np.unique([0, *cuts, len(batch)])):
-                part = batch[first:last]
-                encoded = encoder.encode(part["text"])
+            cuts = np.flatnonzero(np.diff(filled // CHUNK_BYTES)) + 1
+            parts = [batch[first:last] for first, last in pairwise([0, *cuts, len(batch)])]
+            for part, encoded in zip(parts, encoder.encode_chunks([part["text"] for part in parts]), strict=True):
                 yield record_batch(_cut(part["doc_id"].to_numpy(), encoded, end_id, max_length), schema)
 
     texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    return spread(texts).mapInArrow(tokenize, PIECES)
+    return in_small_batches(texts).mapInArrow(tokenize, PIECES)
