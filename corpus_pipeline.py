@@ -45,7 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per sequence of 2,048 token ids, with the documents in it. A null text is an end marker alone."""
-    return assemble_sequences(pack_pieces(cut_pieces(docs, tokenizer_file())))
+    return assemble_sequences(pack_pieces(cut_pieces(docs, tokenizer_file(), id_bytes=2)))
 
 
 STAGES = [

@@ -58,10 +58,10 @@ def stash_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
-def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner", keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Join on ``keys``. The narrow side is counted: up to ``BROADCAST_ROWS`` it is broadcast, else shuffled."""
+def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``doc_id``. The narrow side is counted: up to ``BROADCAST_ROWS`` it is broadcast, else shuffled."""
     narrow, count = stash_counted(narrow)
-    return wide.join(F.broadcast(narrow) if count <= BROADCAST_ROWS else narrow, list(keys), how)
+    return wide.join(F.broadcast(narrow) if count <= BROADCAST_ROWS else narrow, "doc_id", how)
 
 
 def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:

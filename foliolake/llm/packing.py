@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.llm.corpus import Columns, join_by_id, map_chunks
+from foliolake.llm.corpus import Columns, map_chunks
 from foliolake.llm.cutting_stock import Pattern, plan_bins
 from foliolake.llm.strings import bounds_of, byte_lists, ranges
 from foliolake.operators.ranking import running_totals
@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, size_classes: int = 5
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     places = assigned.select("doc_id", "start", "sequence_id", offset.alias("offset"))
-    return join_by_id(stored, places, keys=["doc_id", "start"])
+    return stored.join(places, ["doc_id", "start"])
 
 
 def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -73,18 +73,19 @@ def assemble_sequences(packed: DataFrame, max_length: int = 2048, pad_id: int =
     """
 
     def pad(batch: pa.RecordBatch) -> Columns:
-        data, byte_bounds = byte_lists(batch["ids"])
-        n_tokens = np.diff(byte_bounds) // 4
+        data, _ = byte_lists(batch["ids"])
+        n_tokens = batch["n_tokens"].to_numpy()
         bounds = bounds_of(np.where(n_tokens & (n_tokens - 1), max_length, n_tokens))
         ids = np.full(bounds[-1], pad_id, np.int32)
-        ids[ranges(bounds[:-1], n_tokens)] = data.view("<u4")
+        ids[ranges(bounds[:-1], n_tokens)] = data.view(f"<u{len(data) // n_tokens.sum()}")
         columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        return columns | {"n_tokens": n_tokens, "input_ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)}
+        return columns | {"input_ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)}
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
-    sequences = packed.repartition("sequence_id").groupBy("sequence_id").agg(in_order.alias("pieces"))
-    joined = sequences.select(
+    sequences = packed.repartition("sequence_id").groupBy("sequence_id")
+    joined = sequences.agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens")).select(
         "sequence_id",
+        "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.start").alias("starts"),
         F.col("pieces.length").alias("lengths"),

@@ -119,24 +119,30 @@ class _WordEncoder(_Encoder):
             first += bounds[-1]
 
 
-def _cut(doc_ids: np.ndarray, encoded: pa.LargeListArray, end_id: int, max_length: int) -> Columns:
+def _cut(doc_ids: np.ndarray, encoded: pa.LargeListArray, end_id: int, max_length: int, id_bytes: int) -> Columns:
     bounds = encoded.offsets.to_numpy()
-    ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+    ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
+    if int(ids.max()) >= 256**id_bytes:
+        raise ValueError(f"Token id {ids.max()} does not fit {id_bytes} bytes")
+    ids = ids.astype(f"<u{id_bytes}", copy=False)
     doc_tokens = np.diff(bounds) + 1
     n_pieces = -(-doc_tokens // max_length)
     doc = owners(bounds_of(n_pieces))
     start = ranges(np.zeros_like(n_pieces), n_pieces) * max_length
     length = np.minimum(doc_tokens[doc] - start, max_length)
-    buffers = [None, pa.py_buffer(bounds_of(length) * 4), pa.py_buffer(ids)]
+    buffers = [None, pa.py_buffer(bounds_of(length) * id_bytes), pa.py_buffer(ids)]
     packed = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
     return {"doc_id": doc_ids[doc], "start": start, "length": length, "doc_tokens": doc_tokens[doc], "ids": packed}
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 1) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end_id: int = 1, id_bytes: int = 4
+) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut only what is longer than ``max_length``.
 
     A piece has ``doc_id``, ``start`` (the ids of its document before it), ``length``, ``doc_tokens`` and ``ids``,
-    as little-endian 32-bit numbers. The tokenizer's file is read here and travels with the tasks.
+    as little-endian numbers of ``id_bytes``; two are enough for up to 65,536 ids.
+    The tokenizer's file is read here and travels with the tasks.
 
     A null or empty text is ``end_id`` alone. Rows without an id are left out; of rows that share one, the greatest
     text counts. Other columns are ignored, and an empty table gives no pieces.
@@ -156,7 +162,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end
             cuts = np.flatnonzero(np.diff(filled // CHUNK_BYTES)) + 1
             parts = [batch[first:last] for first, last in pairwise([0, *cuts, len(batch)])]
             for part, encoded in zip(parts, encoder.encode_chunks([part["text"] for part in parts]), strict=True):
-                yield record_batch(_cut(part["doc_id"].to_numpy(), encoded, end_id, max_length), schema)
+                yield record_batch(_cut(part["doc_id"].to_numpy(), encoded, end_id, max_length, id_bytes), schema)
 
     texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     return in_small_batches(texts).mapInArrow(tokenize, PIECES)

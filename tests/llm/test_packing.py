@@ -66,6 +66,11 @@ def test_a_piece_that_is_too_long_is_refused(spark):
         pack_pieces(cut_pieces(documents(spark, ["a b c d e f"]), tokenizer_file()), max_length=4)
 
 
+def test_an_id_that_is_too_wide_is_refused(spark):
+    with pytest.raises(Exception, match="does not fit 2 bytes"):
+        cut_pieces(documents(spark, ["a"]), tokenizer_file(), end_id=70_000, id_bytes=2).collect()
+
+
 def test_pricing_finds_the_most_valuable_pattern():
     def best(values, room):
         return max([0, *(values[size - 1] + best(values, room - size) for size in range(1, room + 1))])
