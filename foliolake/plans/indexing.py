@@ -31,7 +31,7 @@ from foliolake.operators.embedding import embed_text
 from foliolake.operators.paging import walk_pulls
 from foliolake.plans.catalog import needs_build
 from foliolake.plans.merging import merge_into
-from foliolake.runtime import cached, spread, stash
+from foliolake.runtime import cached, in_parallel, spread, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 from foliolake.sources.origins import Origin
@@ -134,6 +134,19 @@ def repair_index(lake: Lakehouse, embedder: Embedder, width: int = EMBEDDING_WID
     return merge_into(lake, tables.INDEX, repairs.select(index.columns), ["chunk_id"], metrics=_missing_vectors())
 
 
+def _index_files(
+    lake: Lakehouse, files: DataFrame, embedder: Embedder, extractor: Extractor, size: int, overlap: int
+) -> DataFrame:
+    measured = files.select("doc_id", "project_id", "content", F.length("content").cast("bigint").alias("n_bytes"))
+    with cached(extract_text(spread(measured), extractor)) as texts:
+        publications = [
+            lambda: lake.write(tables.CHUNKS, chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS)),
+            lambda: lake.write(tables.EXTRACTIONS, texts.drop("text"), outcome_counts("unreadable", "empty")),
+        ]
+        chunks = in_parallel(lake.spark, publications)[0]
+    return reembed_index(lake, chunks, embedder)
+
+
 def index_stored_reports(
     lake: Lakehouse,
     embedder: Embedder,
@@ -145,11 +158,7 @@ def index_stored_reports(
 
     Every file keeps a row with its length and the outcome of its extraction.
     """
-    files = spread(stored_reports(lake.read(tables.REPORT_METADATA)))
-    with cached(extract_text(files.withColumn("n_bytes", F.length("content").cast("bigint")), extractor)) as texts:
-        chunks = lake.write(tables.CHUNKS, chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS))
-        lake.write(tables.EXTRACTIONS, texts.drop("text"), outcome_counts("unreadable", "empty"))
-    return reembed_index(lake, chunks, embedder)
+    return _index_files(lake, stored_reports(lake.read(tables.REPORT_METADATA)), embedder, extractor, size, overlap)
 
 
 def build_report_index(
@@ -171,7 +180,8 @@ def build_report_index(
         return lake.read(tables.INDEX)
     if not lake.run_id or lake.progress(tables.REPORT_METADATA).get("run") != lake.run_id:
         record_downloads(lake, origin)
-    return index_stored_reports(lake, embedder, extractor, size, overlap)
+    saved = lake.read(tables.REPORT_FILES).filter("outcome = 'saved'")
+    return _index_files(lake, saved, embedder, extractor, size, overlap)
 
 
 def unseen_downloads(lake: Lakehouse, attempts: DataFrame, editions_table: str) -> DataFrame:
