@@ -101,7 +101,7 @@ def candidate_features(dictionary: tuple[str, ...]) -> dict[str, Column]:
     known = F.expr(f"size(filter(fragments, fragment -> fragment IN ({listed})))")
     features = {
         "length": length,
-        **{f"{a}_to_{b}": share(f"{first}(?={second})") for a, first in CLASSES.items() for b, second in CLASSES.items()},
+        **{f"{a}_to_{b}": share(f"{CLASSES[a]}(?={CLASSES[b]})") for a in CLASSES for b in CLASSES},
         "same_character": share(r"(.)(?=\1)"),
         "hexadecimal": share("[0-9a-fA-F]"),
         "dictionary_coverage": known / F.greatest(F.size("fragments"), F.lit(1)),
