@@ -1,21 +1,18 @@
 """Scanning for credentials: a pattern proposes candidates and a random forest removes the false ones.
 
-Candidates and features are built-in SQL functions and the forest is Spark's own, so no text leaves the JVM.
+Candidates, features and the walk down the trees are all built-in SQL functions, so no text leaves the JVM.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.llm.corpus import bounded_sample, distinct_documents, stash_counted
-from foliolake.runtime import scratch_path, spread, stash
+from foliolake.llm.sql_forest import SqlForest
+from foliolake.runtime import spread, stash
 
 # A long run of the characters that keys are written in, or a value that is assigned in quotes or without a space.
 CANDIDATE = (
@@ -40,7 +37,7 @@ class SecretModel:
     """The ``dictionary`` of word fragments and the fitted ``forest``, which is None if there was nothing to learn."""
 
     dictionary: tuple[str, ...]
-    forest: PipelineModel | None
+    forest: SqlForest | None
 
 
 def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
@@ -117,7 +114,7 @@ def candidate_features(dictionary: tuple[str, ...]) -> dict[str, Column]:
 
 def _with_features(findings: DataFrame, dictionary: tuple[str, ...]) -> DataFrame:
     cut = findings.withColumn("fragments", _fragments(F.coalesce("candidate", F.lit(""))))
-    return cut.withColumns(candidate_features(dictionary))
+    return cut.withColumn("features", F.array(*candidate_features(dictionary).values()))
 
 
 def train_secret_filter(
@@ -129,17 +126,8 @@ def train_secret_filter(
     """
     labelled = stash(findings.select(*FINDING, F.col("is_secret").cast("boolean")).dropna(subset="is_secret"))
     sample = _with_features(bounded_sample(labelled, max_findings, *FINDING, "is_secret"), dictionary)
-    names = list(candidate_features(()))
-    rows, count = stash_counted(sample.select(*names, "is_secret"))
-    if not count:
-        return SecretModel(dictionary, None)
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    rows = rows.select(*names, F.col("is_secret").cast("double").alias("label", metadata=two_classes))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=1)
-    fitted = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(rows)
-    # A stored model is rid of its training summary, which holds the session and cannot be sent to tasks.
-    fitted.save(path := scratch_path(rows.sparkSession))
-    return SecretModel(dictionary, PipelineModel.load(path))
+    rows, count = stash_counted(sample.select("features", "is_secret"))
+    return SecretModel(dictionary, SqlForest.fit(rows, "features", "is_secret", trees, depth) if count else None)
 
 
 def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
@@ -147,8 +135,8 @@ def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
     if model.forest is None:
         return findings.withColumn("score", F.lit(1.0))
     carried = findings.select(*FINDING, F.struct(findings.drop("score")["*"]).alias("row"))
-    scored = model.forest.transform(_with_features(carried, model.dictionary))
-    return scored.select("row.*", vector_to_array("probability")[1].alias("score"))
+    score = model.forest.probability(F.col("features"))
+    return _with_features(carried, model.dictionary).select("row.*", score.alias("score"))
 
 
 def secrets_by_document(docs: DataFrame, scored: DataFrame, threshold: float = 0.5) -> DataFrame:

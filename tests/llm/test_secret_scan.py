@@ -57,7 +57,7 @@ def test_held_out_false_positives_are_removed(spark, model):
     found = by_id(scanned)
     right = [bool(found[file["doc_id"]]["secrets"]) == file["is_secret"] for file in dicts(files)]
     assert sum(right) >= 0.99 * len(right) and all(row["n_candidates"] == 1 for row in found.values())
-    assert not re.search("Python|Pandas|Arrow", plan_of(scanned))
+    assert not re.search("Python|Pandas|Arrow|UDF", plan_of(scanned))
 
 
 def test_offsets_point_at_the_candidates(spark):
