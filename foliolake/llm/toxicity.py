@@ -69,17 +69,23 @@ def _describe(vocabulary: Strings) -> np.ndarray:
 
 
 def _attribute_counts(batch: pa.RecordBatch) -> Columns:
-    """Per attribute, the toxic and all documents of a chunk that have it, and a 64-bit sketch of its contexts."""
+    """Per attribute, the toxic and all documents of a chunk that have it, and a 64-bit sketch of its contexts.
+
+    A document with ``n`` different words of one stem counts ``1 + ln n`` times for it. A family of rare insults so
+    shows in a few documents, while one long document cannot decide alone.
+    """
     words = Words.split(Strings.of(batch["text"]), is_wordlike)
     described, text, toxic = _describe(words.vocabulary), owners(words.bounds), batch["toxic"].to_numpy()
     attributes, numbers = np.unique(described, return_inverse=True)
     numbers = numbers.reshape(described.shape)
 
-    def distinct_pairs(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.divmod(np.unique_counts(items.astype(np.int64) * len(batch) + texts).values, len(batch))
+    def counted_pairs(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs, counts = np.unique_counts(items.astype(np.int64) * len(batch) + texts)
+        return *np.divmod(pairs, len(batch)), counts
 
-    word, holder = distinct_pairs(words.ids, text)
-    attribute, holder = distinct_pairs(numbers[:, word], holder)
+    word, holder, _ = counted_pairs(words.ids, text)
+    attribute, holder, n_words = counted_pairs(numbers[:, word], holder)
+    weight = 1 + np.log(n_words)
 
     spelling, in_toxic = described[-1][words.ids], toxic[text] == 1
     context = np.uint64(1) << (roll(np.roll(spelling, 1), np.roll(spelling, -1)) % np.uint64(64))
@@ -88,8 +94,8 @@ def _attribute_counts(batch: pa.RecordBatch) -> Columns:
         np.bitwise_or.at(contexts, row[words.ids[in_toxic]], context[in_toxic])
     return {
         "attribute": attributes.view(np.int64),
-        "toxic": np.bincount(attribute, toxic[holder], len(attributes)),
-        "documents": np.bincount(attribute, minlength=len(attributes)),
+        "toxic": np.bincount(attribute, weight * toxic[holder], len(attributes)),
+        "documents": np.bincount(attribute, weight, len(attributes)),
         "contexts": contexts.view(np.int64),
     }
 
@@ -100,7 +106,7 @@ def _find_cues(labelled: DataFrame, n_toxic: int, n_documents: int, limit: int)
     Evidence counts only as far as it comes in different contexts, so copies of one document do not make all its
     rare words look toxic.
     """
-    columns = "attribute bigint, toxic double, documents bigint, contexts bigint"
+    columns = "attribute bigint, toxic double, documents double, contexts bigint"
     counts = map_chunks(labelled, _attribute_counts, columns, 2 * CHUNK_BYTES).groupBy("attribute")
     # Linear counting. A full sketch gives null, which leaves the documents as the only limit.
     contexts = -64 * F.log(1 - F.bit_count(F.bit_or("contexts")) / 64)

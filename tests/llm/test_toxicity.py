@@ -49,6 +49,19 @@ def test_spans_point_at_the_insults(spark, model):
     assert all(0 <= row["score"] < 0.2 and not row["toxic_spans"] for doc_id, row in found.items() if doc_id > 2)
 
 
+def test_a_family_of_rare_insults_is_learned_from_three_documents(spark):
+    rng = random.Random(4)
+    family = [[f"snarf{ending}" for ending in ENDINGS[first::3]] for first in range(3)]
+    insults = [*family, *[["grimplenox"]] * 37, *[[]] * 260]
+    texts = [[*prose(rng, 30), *(word for insult in own for word in (insult, *prose(rng, 9)))] for own in insults]
+    labels = [(doc_id, int(bool(own))) for doc_id, own in enumerate(insults)]
+    marks = literal_rows(spark, labels, "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, map(" ".join, texts)), marks)
+    found = by_id(score_toxicity(documents(spark, ["bako snarfette rimu", " ".join(prose(rng, 2000))]), model))
+    assert (marked(found[0]), marked(found[1])) == (["snarfette"], [])
+    assert found[0]["score"] > 0.5 > found[1]["score"]
+
+
 def test_labelled_tokens_are_enough(spark):
     rng = random.Random(3)
     rows = [([*prose(rng, 2), "blorp", *prose(rng, 1)], [False, False, True, False]) for _ in range(40)]
