@@ -21,12 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest id of a component has no row of its own. In each pass a node takes its smallest neighbour as its
     parent, skips on to the parent's parent, and hands its other links to the parent. Chains so halve until only
-    stars are left. Each pass is stored in the shared folder, and the centre of a large star is salted.
+    stars are left. Each pass is stored in the shared folder, and a node with very many links is salted.
     """
     links, moved = _store(links.select("a", "b", F.lit(True).alias("moved")))
     while moved:
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
-        joined = lookup_join(links, parents.toDF("low", "above"), ["low"], "high").join(parents, "high")
+        with_above = lookup_join(links, parents.toDF("low", "above"), ["low"], "high")
+        joined = lookup_join(with_above, parents, ["high"], "low", "inner")
         a = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
         b = F.coalesce("above", "low")
         changed = (a != F.col("high")) | (b != F.col("low"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foliolake.operators.joins import lookup_join
 from foliolake.operators.ranking import dedupe
 from foliolake.runtime import spread, stash_measured
 from foliolake.sources.inputs import input_path
@@ -64,6 +65,14 @@ def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFr
     return wide.join(F.broadcast(narrow) if count <= BROADCAST_ROWS else narrow, "doc_id", how)
 
 
+def fetch_by_id(wide: DataFrame, requests: DataFrame, spread_by: str) -> DataFrame:
+    """Like ``join_by_id``, where one document may be asked for very often. Its requests are salted by ``spread_by``."""
+    requests, count = stash_counted(requests)
+    if count <= BROADCAST_ROWS:
+        return F.broadcast(requests).join(wide, "doc_id")
+    return lookup_join(requests, wide, ["doc_id"], spread_by, "inner")
+
+
 def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
     """The ``limit`` rows whose ``keys`` hash lowest, so the choice does not depend on partitioning."""
     draw = F.xxhash64(*keys)

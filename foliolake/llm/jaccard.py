@@ -23,7 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm.components import connected_components, relabel
-from foliolake.llm.corpus import Columns, distinct_documents, join_by_id, map_chunks, map_groups, union_all, whole_text
+from foliolake.llm.corpus import (
+    Columns,
+    distinct_documents,
+    fetch_by_id,
+    join_by_id,
+    map_chunks,
+    map_groups,
+    union_all,
+    whole_text,
+)
 from foliolake.llm.shingles import Partitioning, overlaps, shingle_sets, spanning_links, unpack_sets
 from foliolake.operators.joins import lookup_join
 from foliolake.runtime import quoted, stash, stash_measured
@@ -232,7 +241,8 @@ def _verify(sides: DataFrame, sets: DataFrame, compare: partial[Columns], column
     tiles = F.explode(F.when(is_left, along_row).otherwise(along_column))
     placed = sized.select("job", tiles.alias("tile"), "is_left", "doc_id", "label")
 
-    loaded = join_by_id(sets.select("doc_id", "shingles"), placed).groupBy("job", "tile")
+    # The pivot of a large group is wanted in every one of its tiles.
+    loaded = fetch_by_id(sets.select("doc_id", "shingles"), placed, "tile").groupBy("job", "tile")
     return map_groups(loaded, compare, columns)
 
 
