@@ -23,7 +23,7 @@ from foliolake.functions.json_text import (
 )
 from foliolake.functions.numbers import sum_or_zero
 from foliolake.operators.ranking import dedupe
-from foliolake.runtime import spread
+from foliolake.runtime import fits_broadcast, sized, spread
 
 PROJECT_FEED = "projects"
 DOCUMENT_FEED = "documents"
@@ -209,7 +209,16 @@ def pull_completeness(walk: DataFrame) -> DataFrame:
 
 
 def kept_records(attempts: DataFrame, walk: DataFrame, feed: str = PROJECT_FEED) -> DataFrame:
-    """The object records of the pages that ``walk`` kept; repeats stay."""
+    """The object records of the pages that ``walk`` kept; repeats stay.
+
+    Most answered requests are kept. Once their ids outgrow a broadcast, the few others are taken out instead, so
+    that the bodies still need no shuffle.
+    """
     kept = walk.filter("outcome = 'kept'").select("request_id")
-    pages = attempts.filter("http_status = 200").join(kept, "request_id", "semi")
+    answered = attempts.filter((F.col("feed") == feed) & (F.col("http_status") == 200)).dropna(subset="request_id")
+    if fits_broadcast(kept):
+        pages = answered.join(kept, "request_id", "semi")
+    else:
+        rejected = sized(answered.select("request_id").join(kept, "request_id", "anti"))
+        pages = answered.join(rejected, "request_id", "anti")
     return object_records(pages, feed, with_text=True)

@@ -5,14 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from foliolake.operators.cleaning import to_silver
 from foliolake.operators.documents import fetch_documents, list_documents
+from foliolake.operators.paging import kept_records
 from foliolake.plans.indexing import report_chunks
 from foliolake.queries import answers, audit, ingest, modeling, portfolio, projects, reports, search
+from foliolake.runtime import stash
 from foliolake.sources.downloads import recorded_downloads
 from foliolake.sources.inputs import read_input
-from tests.support import data_dir, plan_of
+from tests.support import data_dir, plan_of, tuples
 
 
 @pytest.fixture
@@ -121,5 +124,16 @@ def test_a_page_is_parsed_once(plan, query):
     assert plan(query).count("from_json") == 1
 
 
+def test_page_bodies_stay_out_of_the_join_when_the_kept_ids_outgrow_a_broadcast(spark, set_option):
+    body = F.format_string('{"projects": {"P%d": {}}}', "id").alias("body")
+    request = [F.xxhash64("id").alias("request_id"), F.lit("projects").alias("feed"), F.lit(200).alias("http_status")]
+    attempts = stash(spark.range(0, 20_000, 1, 1).select("id", *request, body))
+    walk = stash(attempts.filter("id >= 7").select("request_id", F.lit("kept").alias("outcome")))
+    set_option("spark.sql.autoBroadcastJoinThreshold", 16_000)
+    records = kept_records(attempts, walk)
+    assert re.findall(r"(\w+Join) .*(Left\w+)", plan_of(records)) == [("BroadcastHashJoin", "LeftAnti")]
+    assert sorted(tuples(records, "id", "record_key")) == [(number, f"P{number}") for number in range(7, 20_000)]
+
+
 def test_fetching_does_not_parse_the_search_pages_again(plan):
     assert "from_json" not in plan(download_sizes)
