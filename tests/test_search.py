@@ -59,7 +59,7 @@ def brute_force(questions, chunks, width=WIDTH):
     offered = unit_vectors(chunks, width)
 
     def best_first(asked):
-        scores = [(key, math.fsum(unit * asked)) for key, unit in offered.items()]
+        scores = [(key, float((unit * asked).sum())) for key, unit in offered.items()]
         return dict(sorted(scores, key=lambda hit: (-hit[1], hit[0])))
 
     return {question: best_first(asked) for question, asked in unit_vectors(questions, width).items()}
