@@ -1,97 +1,199 @@
-"""The main text of web pages, by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""The main text of web pages, by deducing the template of each layout of a host (Arasu and Garcia-Molina, 2003).
 
-Tokens that a template writes together occur equally often on every page. So the tokens of a host are grouped by
-their vectors of occurrences, the classes that are frequent and keep their order are nested into a template, and the
+Tokens that a template writes together occur equally often on every page. So the tokens of a layout are grouped by
+their vectors of occurrences, the classes that recur and keep their order are nested into a template, and the
 text that is left over fills its slots.
+
+A page's *skeleton* is its set of elements. Skeletons that have their article in the same box make a *layout*, and
+those of them that also agree in the boxes written once per page share a *frame*.
 """
 
 from __future__ import annotations
 
+import json
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.corpus import Columns, arrow_schema, map_chunks, whole_text
-from foliolake.llm.html_templates import Template, deduce_template, main_text
-from foliolake.llm.html_tokens import Page, Token
+from foliolake.llm.corpus import Columns, map_chunks, whole_text
+from foliolake.llm.html_templates import Template, deduce_template, likely_article, main_text
+from foliolake.llm.html_tokens import PROSE_TAGS, Page, Token, token_id
 from foliolake.operators.joins import lookup_join
 from foliolake.runtime import stash
 
 # A class is valid if its tokens come in one order on this share of its pages.
 ORDERED_SHARE = 0.9
+# Fewer pages than this are too few to compare.
+MIN_PAGES = 5
 
 TRAITS = ("parent", "tag", "depth", "named", "furniture")
 FIGURES = ("occurrences", "chars", "link_chars")
 OCCURRENCES = """
-    host bigint, page bigint, place int, token bigint, parent bigint, tag string, depth int, named boolean,
-    furniture boolean, occurrences bigint, chars bigint, link_chars bigint, new_chars bigint"""
-TEMPLATES = "host bigint, article bigint, headlines array<bigint>, dropped array<bigint>"
+    host bigint, page bigint, skeleton bigint, place int, token bigint, parent bigint, tag string, depth int,
+    named boolean, furniture boolean, occurrences bigint, chars bigint, link_chars bigint, new_chars bigint"""
+TEMPLATES = """
+    skeleton bigint, is_frame boolean, pages bigint, article bigint, headlines array<bigint>, dropped array<bigint>"""
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
     name = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), "^(?:[a-z]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     host = F.shiftrightunsigned(F.xxhash64(name), 1).alias("host")
-    return pages.select(F.col("page_id").cast("long"), "url", host, whole_text("html").alias("text"))
+    sources = pages.select(F.col("page_id").cast("long"), "url", host, whole_text("html").alias("text"))
+    return sources.withColumn("page", F.xxhash64("host", "text"))
 
 
 def _occurrences(batch: pa.RecordBatch) -> Columns:
-    names = ("host", "page", "place", "token", *TRAITS, *FIGURES, "new_chars")
-    fields = attrgetter(*names[3:])
-    rows = [
-        (page["host"], page["page"], place, *fields(token))
-        for page in batch.to_pylist()
-        for place, token in enumerate(Page(page["host"], page["text"]).tokens.values())
-    ]
+    names = ("host", "page", "skeleton", "place", "token", *TRAITS, *FIGURES, "new_chars")
+    fields, rows = attrgetter(*names[4:]), []
+    for page in batch.to_pylist():
+        tokens = Page(page["host"], page["text"]).tokens.values()
+        skeleton = token_id(page["host"], str(sorted(token.token for token in tokens if token.tag)))
+        rows += [(page["host"], page["page"], skeleton, place, *fields(token)) for place, token in enumerate(tokens)]
     return dict(zip(names, map(list, zip(*rows, strict=True)), strict=True))
 
 
-def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The tokens on enough pages of their host, with their totals and a hash of their occurrence vector."""
+def _tokenize(pages: DataFrame) -> DataFrame:
+    return stash(map_chunks(_by_host(pages).select("host", "page", "text"), _occurrences, OCCURRENCES))
+
+
+def _skeleton_elements(occurrences: DataFrame) -> DataFrame:
+    return stash(occurrences.filter("tag != ''").select("skeleton", "token").distinct())
+
+
+def _totals(occurrences: DataFrame, group: str, min_pages: int) -> DataFrame:
+    """Each token of each ``group`` of pages with its totals and, if it recurs, a hash of its occurrence vector."""
     pages = F.count("*")
-    vector = F.xxhash64("host", pages, F.sum(F.hash("page", "occurrences")))
-    totals = stash(
-        occurrences.groupBy("host", "token", *TRAITS).agg(
-            pages.alias("pages"),
-            F.when(pages >= min_pages, vector).alias("equivalence_class"),
-            F.max("new_chars").alias("new_chars"),
-            *(F.sum(name).alias(name) for name in FIGURES),
-        )
+    vector = F.xxhash64(group, pages, F.sum(F.hash("page", "occurrences")))
+    return occurrences.groupBy(group, "token", *TRAITS).agg(
+        pages.alias("pages"),
+        F.when(pages >= min_pages, vector).alias("equivalence_class"),
+        F.max("new_chars").alias("new_chars"),
+        *(F.sum(name).alias(name) for name in FIGURES),
     )
-    recurring = totals.filter(F.col("pages") >= min_pages).drop("new_chars")
-    hosts = stash(recurring.filter("depth = 0").select("host", (min_share * F.col("pages")).alias("enough")))
-    frequent = lookup_join(recurring, hosts, ["host"], "token").filter("pages >= enough")
-    texts = totals.filter("tag = ''").groupBy(F.col("parent").alias("token")).agg(F.sum("new_chars").alias("new_chars"))
-    return stash(frequent.drop("enough").join(texts, "token", "left").fillna({"new_chars": 0}))
 
 
-def _valid_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    classed = lookup_join(occurrences, frequent.select("token", "equivalence_class"), ["token"], "page", "inner")
+def _with_new_chars(tokens: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    texts = totals.filter("tag = ''").groupBy(group, F.col("parent").alias("token"))
+    counted = tokens.drop("new_chars").join(texts.agg(F.sum("new_chars").alias("new_chars")), [group, "token"], "left")
+    return counted.fillna({"new_chars": 0})
+
+
+def _anchor() -> Column:
+    """What a skeleton must have for an element to count. Plain prose counts for its box even where a page has none."""
+    return F.when(F.col("tag").isin(*sorted(PROSE_TAGS)) & ~F.col("named"), F.col("parent")).otherwise(F.col("token"))
+
+
+def _packed_tokens() -> Column:
+    token = F.struct("token", *TRAITS, "pages", *FIGURES, "new_chars", "equivalence_class")
+    return F.to_json(F.collect_list(token)).alias("tokens")
+
+
+def _unpacked_tokens(batch: pa.RecordBatch) -> list[list[Token]]:
+    return [[Token(**token) for token in json.loads(tokens)] for tokens in batch["tokens"].to_pylist()]
+
+
+def _choose_articles(batch: pa.RecordBatch) -> Columns:
+    articles = list(map(likely_article, _unpacked_tokens(batch)))
+    return {"skeleton": batch["skeleton"], "frame": batch["frame"], "article": articles}
+
+
+def _layouts(occurrences: DataFrame, elements: DataFrame, min_pages: int) -> DataFrame:
+    """Each skeleton's ``layout``, and in a second row its frame if that has enough pages, but not all the layout's."""
+    totals = _totals(occurrences, "host", min_pages)
+    known = stash(_with_new_chars(totals.filter("tag != ''"), totals, "host").withColumn("anchor", _anchor()))
+    members = lookup_join(elements.withColumnRenamed("token", "anchor"), known, ["anchor"], "skeleton", "inner")
+    in_frame = F.expr(f"occurrences = pages AND pages >= {min_pages}") & ~F.col("tag").isin(*sorted(PROSE_TAGS))
+    frame = F.bit_xor(F.when(in_frame, F.col("token"))).alias("frame")
+    trees = members.groupBy("skeleton").agg(frame, _packed_tokens())
+    chosen = map_chunks(trees, _choose_articles, "skeleton bigint, frame bigint, article bigint", payload="tokens")
+    chosen = stash(chosen.join(occurrences.filter("depth = 0").groupBy("skeleton").count(), "skeleton"))
+
+    # A skeleton whose choice too few pages share joins the largest layout whose article box it has.
+    pages = F.sum("count").alias("pages")
+    boxes = stash(chosen.groupBy(F.col("article").alias("token")).agg(pages).filter(F.col("pages") >= min_pages))
+    offers = lookup_join(elements, boxes, ["token"], "skeleton", "inner").join(chosen, "skeleton")
+    best = F.max_by("token", F.struct(F.col("token") == F.col("article"), "pages", "token")).alias("layout")
+    placed = offers.groupBy("skeleton", "frame", "count").agg(best)
+    placed = stash(placed.withColumn("frame", F.xxhash64("layout", "frame")))
+
+    frames = placed.groupBy("layout", "frame").agg(pages)
+    mixed = frames.groupBy("layout").count().filter("count > 1")
+    apart = stash(frames.filter(F.col("pages") >= min_pages).join(mixed, "layout", "semi").select("frame"))
+    framed = lookup_join(placed, apart, ["frame"], "skeleton", "semi").selectExpr("skeleton", "frame", "true")
+    return stash(placed.selectExpr("skeleton", "layout", "false AS is_frame").union(framed))
+
+
+def _valid_classes(occurrences: DataFrame, recurring: DataFrame) -> DataFrame:
+    classes = recurring.select("layout", "token", "equivalence_class")
+    classed = lookup_join(occurrences, classes, ["layout", "token"], "page", "inner")
     order = F.xxhash64(F.sort_array(F.collect_set(F.struct("place", "token")))["token"])
     orders = classed.groupBy("equivalence_class", "page").agg(order.alias("order"))
     counts = orders.groupBy("equivalence_class", "order").count().groupBy("equivalence_class")
     return counts.agg((F.max("count") / F.sum("count")).alias("share")).filter(F.col("share") >= ORDERED_SHARE)
 
 
-def learn_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.05) -> DataFrame:
-    """The template of each host, from the tokens on at least ``min_pages`` and ``min_share`` of all its pages.
+def _template_tokens(occurrences: DataFrame, min_pages: int) -> DataFrame:
+    """The tokens of each layout's valid classes, with the element that is their ``anchor``.
 
-    Tokens are counted across the cluster. Only the frequent ones of a host meet in a task, and there are at most
-    ``1 / min_share`` times as many of those as on its average page, however many pages it has.
+    A text is on exactly the pages that have an element of its class. Without such an element it is never fixed
+    text or part of a record, so it has no bearing on the template.
     """
-    sources = _by_host(pages).select("host", F.xxhash64("text").alias("page"), "text")
-    occurrences = stash(map_chunks(sources, _occurrences, OCCURRENCES))
-    frequent = _frequent_tokens(occurrences, min_pages, min_share)
-    valid = frequent.join(_valid_classes(occurrences, frequent), "equivalence_class", "semi")
-    schema = arrow_schema(TEMPLATES)
+    totals = stash(_totals(occurrences, "layout", min_pages))
+    recurring = stash(_with_new_chars(totals.filter(F.col("pages") >= min_pages), totals, "layout"))
+    holders = recurring.filter("tag != ''").groupBy("equivalence_class").agg(F.min("token").alias("anchor"))
+    valid = holders.join(_valid_classes(occurrences, recurring), "equivalence_class", "semi")
+    anchor = F.when(F.col("tag") == "", F.col("anchor")).otherwise(_anchor())
+    return stash(recurring.join(valid, "equivalence_class").withColumn("anchor", anchor))
+
+
+def _nest(batch: pa.RecordBatch) -> Columns:
+    templates = list(map(deduce_template, _unpacked_tokens(batch)))
+    found = {name: [template and getattr(template, name) for template in templates] for name in Template._fields}
+    return {name: batch[name] for name in ("skeleton", "is_frame", "pages")} | found
+
+
+def _learn(occurrences: DataFrame, elements: DataFrame, min_pages: int) -> DataFrame:
+    layouts = _layouts(occurrences, elements, min_pages)
+    tokens = _template_tokens(lookup_join(occurrences, layouts, ["skeleton"], "page", "inner"), min_pages)
+    wanted = elements.withColumnRenamed("token", "anchor").join(layouts, "skeleton")
+    members = lookup_join(wanted, tokens, ["layout", "anchor"], "skeleton", "inner")
+    trees = members.groupBy("skeleton", "is_frame").agg(F.max("pages").alias("pages"), _packed_tokens())
+    nested = stash(map_chunks(trees, _nest, TEMPLATES, payload="tokens").filter("article IS NOT NULL"))
+
+    # The whole layout tells best where the article is; a frame adds the notices that only its own pages carry.
+    framed = nested.filter("is_frame").select("skeleton", "article", F.col("dropped").alias("also"))
+    merged = nested.filter("NOT is_frame").join(framed, ["skeleton", "article"], "left")
+    dropped = F.coalesce(F.array_union("dropped", "also"), "dropped").alias("dropped")
+    return stash(merged.select("skeleton", "pages", "article", "headlines", dropped))
+
+
+def learn_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """The template of every layout with at least ``min_pages`` pages, however small a part of its host that is.
+
+    Tokens are counted per layout across the cluster. A template is stored as one row per skeleton, nested from the
+    layout's figures for that skeleton's tokens. So what has to meet in a task grows with a page, not with a host.
+    """
+    occurrences = _tokenize(pages)
+    return _learn(occurrences, _skeleton_elements(occurrences), min_pages)
+
 
-    def nest(tokens: pa.Table) -> pa.Table:
-        template = deduce_template(Token(**row) for row in tokens.drop_columns("host").to_pylist())
-        rows = [{"host": tokens["host"][0].as_py(), **template._asdict()}] if template else []
-        return pa.Table.from_pylist(rows, schema)
+def _fitting_templates(elements: DataFrame, templates: DataFrame) -> DataFrame:
+    """``templates``, and for each new skeleton what the largest layout whose article box it has says of its boxes."""
+    new = elements.join(templates, "skeleton", "anti")
+    rank = F.struct("pages", F.size("dropped"), "skeleton")
+    fullest = F.max_by(F.struct("pages", *Template._fields), rank).alias("template")
+    boxes = stash(templates.groupBy(F.col("article").alias("token")).agg(fullest))
+    offers = lookup_join(new, boxes, ["token"], "skeleton", "inner")
+    nearest = stash(offers.groupBy("skeleton").agg(F.max("template").alias("best")).select("skeleton", "best.*"))
 
-    return stash(valid.groupBy("host").applyInArrow(nest, TEMPLATES))
+    unwanted = stash(templates.select("article", F.explode("dropped").alias("token")).distinct())
+    placed = new.join(nearest.select("skeleton", "article"), "skeleton")
+    found = lookup_join(placed, unwanted, ["article", "token"], "skeleton", "semi").groupBy("skeleton")
+    merged = nearest.join(found.agg(F.collect_list("token").alias("also")), "skeleton", "left")
+    dropped = F.coalesce(F.array_union("dropped", "also"), "dropped")
+    return stash(templates.unionByName(merged.withColumn("dropped", dropped).drop("also")))
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
@@ -111,7 +213,13 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     A null or empty ``html`` gives an empty text, and pages without a ``url`` count as one host. Every row gives one
     row, repeated or without an id. Other columns are ignored, and an empty table gives an empty result.
     """
-    templates = learn_templates(pages) if templates is None else templates
+    occurrences = _tokenize(pages)
+    elements = _skeleton_elements(occurrences)
+    if templates is None:
+        templates = _learn(occurrences, elements, MIN_PAGES)
+    else:
+        templates = _fitting_templates(elements, templates)
+    skeletons = stash(occurrences.filter("depth = 0").select("page", "skeleton").distinct())
     sources = _by_host(pages).withColumn("row", F.hash("page_id", "url"))
-    guided = lookup_join(sources, templates, ["host"], "row")
+    guided = lookup_join(lookup_join(sources, skeletons, ["page"], "row"), templates, ["skeleton"], "row")
     return map_chunks(guided, _extract, "page_id bigint, url string, text string")

@@ -1,9 +1,10 @@
-"""Nesting a host's equivalence classes into a template, and telling which of its slots hold the article."""
+"""Nesting a layout's equivalence classes into a template, and telling which of its slots hold the article."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 from foliolake.llm.html_tokens import FURNITURE_TAGS, PROSE_TAGS, Page, Token
@@ -68,8 +69,8 @@ class _Tree:
 
     def is_fixed_text(self, text: Token) -> bool:
         """Whether the template writes this text: it is common, and in the class of an element around it."""
-        holder, host_pages = self.nodes[text.parent], self.elements[0].pages
-        if text.equivalence_class is None or (2 * text.pages < host_pages and not holder.named):
+        holder, layout_pages = self.nodes[text.parent], self.elements[0].pages
+        if text.equivalence_class is None or (2 * text.pages < layout_pages and not holder.named):
             return False
         return any(element.equivalence_class == text.equivalence_class for element in self.lineage(holder))
 
@@ -110,6 +111,11 @@ def _novelty(slots: Iterable[Token]) -> float:
     return new_chars / chars if chars else 1.0
 
 
+def likely_article(elements: Iterable[Token]) -> int:
+    """The box that holds the article, judged per page so that a rare layout's boxes count as much as common ones."""
+    return _Tree(replace(node, new_chars=node.new_chars / node.pages) for node in elements).article().token
+
+
 def deduce_template(tokens: Iterable[Token]) -> Template | None:
     """The template of the valid classes' ``tokens``, or None if they have no root or the pages are mere copies."""
     tree = _Tree(tokens)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from foliolake.llm.html_extraction import extract_articles
+from foliolake.llm.html_extraction import extract_articles, learn_templates
 from foliolake.llm.html_templates import main_text
 from foliolake.llm.html_tokens import Page
 from foliolake.llm.queries import page_articles
@@ -55,6 +55,36 @@ def test_each_host_gives_its_articles(spark):
     assert [text for _, _, text in sorted(tuples(found))] == [text for _, _, text in made]
 
 
+def one_host(spark, made):
+    return pages_of(spark, [(page_id, "https://host.example/", page) for page_id, (page, _) in enumerate(made)])
+
+
+def renamed(layout, prefix, names="a-g"):
+    return re.sub(f'class="([{names}])"', rf'class="{prefix}\1"', layout)
+
+
+@pytest.mark.parametrize(
+    "layouts",
+    [
+        [(UNNAMED_LAYOUT, 40), (NAMED_LAYOUT, 1000)],
+        [(renamed(UNNAMED_LAYOUT, "z" * number), 20) for number in range(30)],
+        [(UNNAMED_LAYOUT, 40), (renamed(UNNAMED_LAYOUT, "z", "adefg").replace("Printed", "Signed"), 1000)],
+    ],
+    ids=["rare layout", "only rare layouts", "same article box"],
+)
+def test_every_layout_of_a_host_gets_a_template(spark, layouts):
+    made = [page for seed, (layout, n_pages) in enumerate(layouts, 1) for page in site(layout, n_pages, seed)]
+    found = sorted(tuples(extract_articles(one_host(spark, made))))
+    assert sum(row[2] != text for row, (_, text) in zip(found, made, strict=True)) == 0
+
+
+def test_learned_templates_fit_new_pages_with_further_elements(spark):
+    templates = learn_templates(one_host(spark, site(UNNAMED_LAYOUT, 40, 1)))
+    made = [*site(UNNAMED_LAYOUT, 2, 2), *site(UNNAMED_LAYOUT + '<div class="k">New</div>', 2, 3)]
+    found = extract_articles(one_host(spark, made), templates)
+    assert [text for _, _, text in sorted(tuples(found))] == [text for _, text in made]
+
+
 def test_the_crawl_gives_what_its_article_elements_hold(spark):
     found = by_id(page_articles(spark, data_dir("sf0.1")), "page_id")
     for page in input_rows(data_dir("sf0.1"), "pages"):
