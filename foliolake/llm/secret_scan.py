@@ -5,6 +5,7 @@ Candidates, features and the walk down the trees are all built-in SQL functions,
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ HARMLESS_WORDS = r"checksum|commit|digest|etag|example|hash|md5|revision|sha\d|u
 SECRET_PATHS = r"conf|credential|deploy|\.env|prod|secret|setting"
 HARMLESS_PATHS = r"doc|example|fixture|lock|mock|sample|test"
 NEIGHBOUR_CHARS, FRAGMENT_CHARS = 32, 4
+# A candidate has at least 8 characters, so this many gaps and candidates in turn hold all the neighbouring ones.
+NEIGHBOUR_PARTS = 2 * math.ceil(NEIGHBOUR_CHARS / 8)
 # The character classes between which transitions are counted.
 CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "other": "[^a-zA-Z0-9]"}
 
@@ -55,10 +58,14 @@ def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
     parts = F.col("parts")
 
     def finding(number: Column) -> Column:
+        # Candidates are neighbours too. Joining the nearest parts spares a walk from the text's start to each offset.
+        first = F.greatest(number - NEIGHBOUR_PARTS, F.lit(0))
+        before = F.array_join(F.slice(parts, first + 1, number - first), "")
+        after = F.array_join(F.slice(parts, number + 2, NEIGHBOUR_PARTS), "")
         return F.struct(
             parts[number].alias("candidate"),
-            F.substring_index(F.right(parts[number - 1], F.lit(NEIGHBOUR_CHARS)), "\n", -1).alias("before"),
-            F.substring_index(F.left(parts[number + 1], F.lit(NEIGHBOUR_CHARS)), "\n", 1).alias("after"),
+            F.substring_index(F.right(before, F.lit(NEIGHBOUR_CHARS)), "\n", -1).alias("before"),
+            F.substring_index(F.left(after, F.lit(NEIGHBOUR_CHARS)), "\n", 1).alias("after"),
             (F.length(parts[number - 1]) + F.length(parts[number])).alias("advance"),
             number.alias("number"),
         )

@@ -67,6 +67,15 @@ def test_offsets_point_at_the_candidates(spark):
     assert [text[start:end] for start, end, _ in found] == [candidate for _, _, candidate in found] == values
 
 
+def test_adjacent_candidates_are_neighbours(spark):
+    text = f'first\naws_secret_access_key = "{"0a" * 20}" {"checksum_" * 3}\n' + "=abcdefgh" * 12
+    found = dicts(find_candidates(documents(spark, [text]), None))
+    assert len(found) == 15
+    for row in found:
+        assert row["before"] == text[: row["start"]][-32:].split("\n")[-1]
+        assert row["after"] == text[row["end"] :][:32].split("\n")[0]
+
+
 def test_repeated_ids_clashing_columns_and_empty_tables(spark, findings, model):
     docs = with_clashes(unruly_ids(spark, f'token = "{"x" * 32}"'), "source", "score", "candidate")
     candidates = with_clashes(find_candidates(docs), "score", "features", "length")
