@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.models.signatures import ChatModel, Embedder
 from foliolake.operators.answering import RecordedReplies, answer_questions, answer_with_figures, hybrid_query
 from foliolake.operators.judging import evaluation_summary, judge_answers, logged_cases, parse_verdicts
 from foliolake.operators.portfolio import sector_drilldown
+from foliolake.operators.ranking import running_totals
 from foliolake.operators.retrieval import TOP_K
 from foliolake.runtime import in_parallel, literal_rows, stash
 from foliolake.sources import tables
@@ -47,10 +48,10 @@ def _log_run(lake: Lakehouse, verdicts: DataFrame, k: int) -> None:
         greatest = (F.coalesce(F.max(name), F.lit(0)) for name in ("eval_run_id", "reply_id"))
         last_run, last_reply = lake.read(tables.JUDGE_LOG).agg(*greatest).first()
     run = F.lit(last_run + 1).cast("bigint").alias("eval_run_id")
-    # A run has a row per hand-kept question, so one task can number them.
-    reply_id = (F.row_number().over(Window.orderBy("question_id")).cast("bigint") + last_reply).alias("reply_id")
+    numbered = running_totals(verdicts.select("question_id", "answer", "reply"), ["question_id"], {"place": F.lit(1)})
+    reply_id = (F.col("place") + last_reply).alias("reply_id")
     now, answer = F.current_timestamp().alias("replied_at"), F.col("answer").alias("graded_text")
-    lake.append(tables.JUDGE_LOG, verdicts.select(reply_id, run, "question_id", now, answer, "reply"))
+    lake.append(tables.JUDGE_LOG, numbered.select(reply_id, run, "question_id", now, answer, "reply"))
     lake.append(tables.GRADING_RUNS, evaluation_summary(verdicts).select(run, F.lit(k).alias("k"), "*"))
 
 

@@ -132,6 +132,14 @@ def test_a_timed_out_answer_counts_and_every_run_is_logged(spark, lake, index):
     assert_same_rows(tuples(lake.read(tables.GRADING_RUNS).drop("k")), runs)
 
 
+def test_replies_are_numbered_in_order_by_several_tasks(spark, lake, index, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    evaluate_answers(lake, golden(spark, *["roads"] * 60), index, echo_context, lambda *_: '{"relevance": 5}')
+    log = lake.read(tables.JUDGE_LOG)
+    assert sorted(tuples(log, "question_id", "reply_id")) == [(n, n + 1) for n in range(60)]
+    assert len(log.inputFiles()) > 1
+
+
 def test_prompts_from_one_partition_are_sent_by_several_tasks(spark):
     prompts = spark.range(0, 40, 1, 1).selectExpr("'Why?' AS prompt")
     replies = generate_text(prompts, lambda *_: str(TaskContext.get().partitionId()), tasks=4)
