@@ -1,18 +1,20 @@
 """The hosted models that a session names in ``spark.foliolake.<role>.url`` and ``spark.foliolake.<role>.model``.
 
 The roles are ``embedding``, ``chat`` and ``judge``. A role without a URL is an error, unless the caller asks for
-``offline`` work: then a stand-in serves it through the same client.
+``offline`` work: then a stand-in is called in the client's place.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from foliolake.models.hosted import HostedChat, HostedEmbedder
-from foliolake.models.standins import offline_service
+from foliolake.models.standins import echo_context, hashed_term_counts, word_overlap_judge
 
 log = logging.getLogger(__name__)
 
@@ -23,21 +25,34 @@ class MissingEndpointError(LookupError):
     """The session names no service for a role."""
 
 
-def _endpoint(spark: SparkSession, role: str, offline: bool) -> dict[str, Any]:
+@dataclass(frozen=True)
+class StandIn:
+    """An offline model, under a name that tells its results from those of a hosted one."""
+
+    model: Callable[..., Any]
+    name: str = STAND_IN
+
+    def __call__(self, *arguments: Any) -> Any:
+        return self.model(*arguments)
+
+
+def _endpoint(spark: SparkSession, role: str, offline: bool) -> dict[str, Any] | None:
     prefix = f"spark.foliolake.{role}"
     if url := spark.conf.get(f"{prefix}.url", None):
         return {"url": url, "model": spark.conf.get(f"{prefix}.model", None)}
     if not offline:
         raise MissingEndpointError(f"Set {prefix}.url, or ask for offline stand-ins")
     log.warning("%s.url is not set, so an offline stand-in takes the model's place", prefix)
-    return {"url": "", "model": STAND_IN, "transport": offline_service}
+    return None
 
 
-def configured_embedder(spark: SparkSession, offline: bool = False) -> HostedEmbedder:
+def configured_embedder(spark: SparkSession, offline: bool = False) -> HostedEmbedder | StandIn:
     """The session's embedding model."""
-    return HostedEmbedder(**_endpoint(spark, "embedding", offline))
+    endpoint = _endpoint(spark, "embedding", offline)
+    return HostedEmbedder(**endpoint) if endpoint else StandIn(hashed_term_counts)
 
 
-def configured_chat(spark: SparkSession, role: str = "chat", offline: bool = False) -> HostedChat:
+def configured_chat(spark: SparkSession, role: str = "chat", offline: bool = False) -> HostedChat | StandIn:
     """The session's chat model for answering, or with ``role="judge"`` for grading."""
-    return HostedChat(**_endpoint(spark, role, offline))
+    endpoint = _endpoint(spark, role, offline)
+    return HostedChat(**endpoint) if endpoint else StandIn(word_overlap_judge if role == "judge" else echo_context)

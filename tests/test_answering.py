@@ -191,7 +191,7 @@ def test_a_templated_briefing_answers_for_every_sector(spark):
     assert all(answer.startswith("[Project ") and sources for answer, sources in tuples(briefings, "answer", "sources"))
 
 
-def test_hosted_queries_run_through_the_offline_service(spark):
+def test_hosted_queries_run_with_the_stand_ins(spark):
     folder = data_dir("sf0.001")
     hosted, direct = answers.hosted_answer_generation(spark, folder), answers.batch_question_answering(spark, folder)
     assert_same_rows(tuples(hosted, "question_id", "answer"), tuples(direct, "question_id", "answer"))

@@ -9,8 +9,9 @@ from urllib.parse import parse_qsl, urlsplit
 import numpy as np
 import pytest
 
-from foliolake.models.hosted import HostedEmbedder
-from foliolake.models.standins import hashed_term_counts, offline_service
+from foliolake.models.configured import configured_embedder
+from foliolake.models.hosted import HostedEmbedder, HostedModel
+from foliolake.models.standins import hashed_term_counts
 from foliolake.operators.documents import compare_chunk_sizes, extract_text, list_documents, python_extractor
 from foliolake.operators.embedding import embed_text, l2_normalize, parse_vectors
 from foliolake.plans.indexing import (
@@ -28,6 +29,7 @@ from foliolake.sources import tables
 from foliolake.sources.feed import FeedClient
 from foliolake.sources.origins import Origin
 from foliolake.sources.pdf import pdf_extractor
+from tests.services import offline_service
 from tests.support import assert_same_rows, at, data_dir, dicts, downloads, input_rows, table_of, term_counts, tuples
 
 
@@ -106,6 +108,12 @@ def test_stand_in_vectors_count_words_by_checksum(spark):
     assert hashed_term_counts(odd).tolist() == [term_counts(text) for text in odd]
 
 
+def test_the_stand_in_embeds_without_a_request(spark, monkeypatch):
+    served = HostedEmbedder("", transport=offline_service)(["roads and ports"])
+    monkeypatch.setattr(HostedModel, "_send", lambda *_: pytest.fail("A request was sent"))
+    assert np.array_equal(configured_embedder(spark, offline=True)(["roads and ports"]), served)
+
+
 def test_without_a_service_hosted_embedding_says_that_it_used_the_stand_in(spark):
     rows = dicts(hosted_chunk_embedding(spark, data_dir("sf0.001")))
     assert {(row["kind"], row["dims"], row["error"], row["model"]) for row in rows} == {
