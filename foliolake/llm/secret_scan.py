@@ -15,11 +15,14 @@ from foliolake.llm.corpus import bounded_sample, distinct_documents, stash_count
 from foliolake.llm.sql_forest import SqlForest
 from foliolake.runtime import spread, stash
 
-# A long run of the characters that keys are written in, or a value that is assigned in quotes or without a space.
+# A long run of the characters that keys are written in, or a value that is assigned or announced.
+# After a space, a value that holds a long run gives way to it, so that a key in a URL or a call is judged alone.
 CANDIDATE = (
-    r"""(?<=[=:]["']|[=:] ["'])[^\s"']{8,256}+(?=["'])"""
+    r"""(?<=[=:]["']|[=:] ["'])[^\s"']{8,}+(?=["'])"""
     r"""|(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{16,}+)*+(?:={1,2}(?![\w"']))?"""
     r"""|(?<==)[^\s"'&;,=]{8,}+"""
+    r"""|(?<=[ \t])(?i:(?<=[=:].|bearer.)|(?<= is )(?<=(?:key|password|secret|token) is ))"""
+    r"""(?![^\s"'&;,=]*?[\w+/-]{20})[^\s"'&;,=]{8,}+"""
 )
 # Words near a candidate that speak for a credential and against one, and parts of paths that do the same.
 SECRET_WORDS = "api|auth|bearer|credential|key|pass|pwd|secret|token"

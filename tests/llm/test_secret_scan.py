@@ -76,6 +76,19 @@ def test_adjacent_candidates_are_neighbours(spark):
         assert row["after"] == text[row["end"] :][:32].split("\n")[0]
 
 
+def test_short_unquoted_and_long_quoted_values_are_proposed(spark):
+    cases = [
+        ("password: {}", "hunter2!pass"),
+        ("password = {} # old", "s3cr3tvalue"),
+        ("Authorization: Bearer {}", "a1B2c3D4e5"),
+        ("the key is {}, they say", "a1B2#c3D4e5"),
+        ('secret = "{}"', "a1B2c3!" * 1000),
+        ("url: https:{}@host.example", "//ghp_" + "a1B2" * 9),
+    ]
+    found = find_candidates(documents(spark, [line.format(value) for line, value in cases]), None)
+    assert sorted(tuples(found, "doc_id", "candidate")) == list(enumerate(value for _, value in cases))
+
+
 def test_repeated_ids_clashing_columns_and_empty_tables(spark, findings, model):
     docs = with_clashes(unruly_ids(spark, f'token = "{"x" * 32}"'), "source", "score", "candidate")
     candidates = with_clashes(find_candidates(docs), "score", "features", "length")
