@@ -29,7 +29,7 @@ class PiiTagger(NamedTuple):
 
     kinds: tuple[str, ...]
     crf: Crf
-    # A longer run of tagged words is some odd word over and over, and nobody's data.
+    # A longer run of one tagged word over and over is nobody's data.
     max_span_words: int
 
 
@@ -98,8 +98,10 @@ def _tagged_spans(tagger: PiiTagger, texts: list[str]) -> Iterator[tuple[int, Sp
     kinds = (states + 1) // 2
     edges = run_bounds(np.cumsum(states % 2) * len(scores) + kinds, words.bounds)
     row_of, ends = owners(words.bounds), words.ends
-    for run in np.flatnonzero((states[edges[:-1]] % 2 == 1) & (np.diff(edges) <= tagger.max_span_words)):
+    for run in np.flatnonzero(states[edges[:-1]] % 2 == 1):
         first, last = edges[run], edges[run + 1] - 1
+        if last - first >= tagger.max_span_words and (words.ids[first : last + 1] == words.ids[first]).all():
+            continue
         start, end = _trim(texts[row_of[first]], int(words.starts[first]), int(ends[last]))
         if start < end:
             yield row_of[first], (start, end, tagger.kinds[kinds[first] - 1])
@@ -109,17 +111,29 @@ def _in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[0], (*PATTERN_KINDS, span[2]).index(span[2])))
 
 
+def _uncovered(text: str, span: Span, taken: np.ndarray) -> Iterator[Span]:
+    """The parts of a span that are not ``taken``, unless only spaces and punctuation are left of them."""
+    start, end, kind = span
+    if not taken[start:end].any():
+        yield span
+        return
+    edges = start + np.flatnonzero(np.diff(taken[start:end], prepend=True, append=True))
+    for first, last in edges.reshape(-1, 2).tolist():
+        part = text[first:last]
+        if any(map(str.isalnum, part)):
+            yield *_trim(text, last - len(part.lstrip(CLOSING).lstrip()), first + len(part.rstrip())), kind
+
+
 def _find(tagger: PiiTagger, column: pa.Array) -> Columns:
     texts = column.to_pylist()
     certain = [_in_order(list(pattern_spans(text))) for text in texts]
     spans, taken = [list(found) for found in certain], {}
-    for row, (start, end, kind) in _tagged_spans(tagger, texts):
+    for row, span in _tagged_spans(tagger, texts):
         if row not in taken:
             taken[row] = np.zeros(len(texts[row]), bool)
             for first, last, _ in certain[row]:
                 taken[row][first:last] = True
-        if not taken[row][start:end].any():
-            spans[row].append((start, end, kind))
+        spans[row] += _uncovered(texts[row], span, taken[row])
     return {"pattern_spans": certain, "pii_spans": [_in_order(found) for found in spans]}
 
 
@@ -128,7 +142,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     ``pattern_spans`` holds the emails, IP addresses, card numbers and international phone numbers that patterns
     and checksums confirm. ``pii_spans`` holds those and whatever else Viterbi tags, such as local phone numbers,
-    disguised emails, national ids, titled names and street addresses.
+    disguised emails, national ids, titled names and street addresses. Where a tagged span overlaps a confirmed one,
+    the rest of it is kept. A tagged run is left out only if it is one word more than ``max_span_words`` times over.
 
     A null or empty text has no spans. Every row stays. Other columns pass through, except that those named like a
     result are replaced.

@@ -7,10 +7,11 @@ import re
 
 import pytest
 
-from foliolake.llm.pii import find_pii, redact_pii, train_pii_tagger
+from foliolake.llm.pii import SPAN_TYPE, find_pii, redact_pii, train_pii_tagger
 from foliolake.llm.pii_examples import starter_examples
 from foliolake.llm.pii_patterns import pattern_spans
 from foliolake.llm.queries import personal_data
+from foliolake.runtime import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, documents, unruly_ids, with_clashes
 from tests.support import data_dir, input_rows, tuples
 
@@ -64,6 +65,24 @@ def test_the_tagger_adds_what_patterns_miss(spark, tagger):
     assert [found[n]["text"] for n in sorted(found)] == [*masked.values(), *(text or "" for text in harmless)]
 
 
+def taught(spark, kind, *values):
+    lines = [(f"write to {value} today", [{"start": 9, "end": 9 + len(value), "kind": kind}]) for value in values]
+    return train_pii_tagger(literal_rows(spark, lines * 20, f"text string, spans {SPAN_TYPE}"))
+
+
+def test_a_span_longer_than_any_example_is_masked(spark):
+    tagger = taught(spark, "name", "Dr. Ada Quill", "Dr. Bo Ren Tal", "Dr. Cy Mo Lin Dor")
+    docs = documents(spark, ["write to Dr. Ada Bo Cy Mo Ren Lin Tal Dor Quill today"])
+    assert tagger.max_span_words < 10
+    assert tuples(redact_pii(docs, tagger), "text") == [("write to [NAME] today",)]
+
+
+def test_the_rest_of_a_span_around_a_pattern_is_masked(spark):
+    tagger = taught(spark, "address", "Flat 4 10.0.0.1 Juniper Street")
+    docs = documents(spark, ["write to Flat 4 10.0.0.1 Juniper Street today"])
+    assert tuples(redact_pii(docs, tagger), "text") == [("write to [ADDRESS] [IP] [ADDRESS] today",)]
+
+
 def test_the_corpus_keeps_its_pattern_spans_and_its_clean_documents(spark):
     found = by_id(personal_data(spark, data_dir("sf0.01")))
     for doc in input_rows(data_dir("sf0.01"), "documents"):
