@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from foliolake.llm import substring_dedup
+from foliolake.llm.queries import repeated_passages
 from foliolake.llm.substring_dedup import remove_repeats
 from foliolake.llm.suffix_arrays import longest_previous_factors, previous_smaller
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, unruly_ids, with_clashes
@@ -77,3 +78,12 @@ def test_longest_previous_factors_equal_brute_force(depth):
 def test_previous_smaller_values(values):
     expected = [max((j for j in range(i) if values[j] < value), default=-1) for i, value in enumerate(values)]
     assert previous_smaller(np.array(values, np.int64)).tolist() == expected
+
+
+def test_the_query_judges_a_repeat_by_its_bytes_and_reports_the_input_size(spark, tmp_path):
+    # Made up for the test: two passages of 80 words, one byte apart in length, each in two documents.
+    short, long = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "ab")
+    texts = [f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]", "nothing repeats here"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(repeated_passages(spark, str(tmp_path)), "doc_id", "n_bytes", "n_removed", "n_spans")
+    assert sorted(found) == [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1), (4, 20, 0, 0)]
