@@ -23,6 +23,8 @@ import foliolake.queries
 from foliolake.runtime import literal_rows
 from foliolake.sources.inputs import INPUT_SCHEMAS, input_path
 
+CORPUS_TABLES = ("documents", "benchmark")
+
 
 def data_dir(scale: str) -> str:
     """The folder of input tables at a scale such as ``sf0.01``."""
@@ -90,7 +92,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
+        for name in (*INPUT_SCHEMAS, *CORPUS_TABLES):
             path = input_path(folder, name)
             if os.path.exists(path):
                 connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
