@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from foliolake.llm import substring_dedup
 from foliolake.llm.queries import repeated_passages
 from foliolake.llm.substring_dedup import remove_repeats
 from foliolake.llm.suffix_arrays import longest_previous_factors, previous_smaller
+from foliolake.runtime import shared_folder
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, unruly_ids, with_clashes
 from tests.support import tuples
 
@@ -54,6 +56,19 @@ def test_removal_equals_brute_force(spark, monkeypatch, length, keep_first, most
     assert sorted(tuples(found)) == list(brute_force(texts, length, keep_first))
 
 
+def test_scratch_files_do_not_multiply_with_shuffle_partitions(spark, monkeypatch, set_option):
+    cores = spark.sparkContext.defaultParallelism
+    set_option("spark.sql.shuffle.partitions", 5 * cores)
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(substring_dedup, "MAX_PIECES_PER_ANCHOR", 2)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    texts, earlier = repetitive_corpus(40), set(folder.iterdir())
+    found = remove_repeats(documents(spark, texts), 40, keep_first=False)
+    assert sorted(tuples(found)) == list(brute_force(texts, 40, keep_first=False))
+    assert 0 < max(len(list(table.glob("*.parquet"))) for table in set(folder.iterdir()) - earlier) <= cores
+
+
 def test_very_long_texts_repeated_ids_clashing_columns_and_no_rows(spark):
     text = " ".join(prose(random.Random(1), 300_000))
     docs = with_clashes(unruly_ids(spark, text), "start", "kept")
