@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.functions.numbers import percent
-from foliolake.operators.features import CLASS_NAMES, feature_stages
+from foliolake.functions.numbers import percent, sum_or_zero
+from foliolake.operators.features import CLASS_NAMES
 from foliolake.runtime import quoted
 
 # Estimated percentiles are off by at most one over this number, in rank.
@@ -40,9 +40,13 @@ def non_null_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> D
     return per_column.select("column_name", "n_rows", "n_filled")
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each value of ``column``, null included, with its count ``n``; most frequent first."""
-    return rows.groupBy(column).agg(F.count("*").alias("n")).orderBy(F.desc("n"), column)
+def value_counts(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """Each value of ``column``, null included, with its count ``n``; most frequent first.
+
+    For rows that are counts themselves, ``weight`` names the column to add up.
+    """
+    n = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(column).agg(n.alias("n")).orderBy(F.desc("n"), column)
 
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
@@ -70,20 +74,36 @@ def label_balance(features: DataFrame) -> DataFrame:
     return counts.withColumn("pct", percent(F.col("n"), F.sum("n").over(Window.partitionBy())))
 
 
+def status_tally(silver: DataFrame) -> DataFrame:
+    """The count ``n`` of projects by ``status`` and ``has_amount``, the two things that admit one to the features."""
+    has_amount = F.col("commitment_usd").isNotNull().alias("has_amount")
+    return silver.groupBy("status", has_amount).agg(F.count("*").alias("n"))
+
+
 def feature_funnel(silver: DataFrame, saved: DataFrame) -> DataFrame:
-    """Rows per label after each stage of the feature build and in the ``saved`` table; 0 where none is left."""
-    per_label = F.array(
-        *(
-            F.struct(F.lit(label).alias("label"), F.count_if(F.col("label") == label).alias("n"))
-            for label in CLASS_NAMES
-        )
-    )
-    stages = {**feature_stages(silver), "saved": saved}
-    counts = [
-        rows.agg(F.lit(stage).alias("stage"), F.lit(number).alias("stage_no"), per_label.alias("counts"))
-        for number, (stage, rows) in enumerate(stages.items(), start=1)
+    """Rows per label after each stage of the feature build and in the ``saved`` table; 0 where none is left.
+
+    All stages are sums over ``status_tally`` and ``label_balance``. So each table is read once, and a query that
+    also shows those counts reads it no second time.
+    """
+
+    def lines(stage: str, number: int, counted: Mapping[int, Column]) -> list[Column]:
+        heading = F.lit(stage).alias("stage"), F.lit(number).alias("stage_no")
+        return [
+            F.struct(*heading, F.lit(label).alias("label"), sum_or_zero(F.when(condition, F.col("n"))).alias("n"))
+            for label, condition in counted.items()
+        ]
+
+    labelled = {label: F.col("status") == status for label, status in CLASS_NAMES.items()}
+    with_amount = {label: condition & F.col("has_amount") for label, condition in labelled.items()}
+    built = [
+        *lines("status_filter", 1, labelled),
+        *lines("derived", 2, labelled),
+        *lines("amount_required", 3, with_amount),
     ]
-    return reduce(DataFrame.unionByName, counts).select("stage", "stage_no", F.inline("counts"))
+    stored = lines("saved", 4, {label: F.col("label") == label for label in CLASS_NAMES})
+    counts = status_tally(silver).agg(F.array(*built).alias("lines")).union(label_balance(saved).agg(F.array(*stored)))
+    return counts.select(F.inline("lines"))
 
 
 def percentile_profile(

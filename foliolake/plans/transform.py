@@ -11,7 +11,7 @@ from foliolake.functions.dates import utc_week_start
 from foliolake.operators.cleaning import FIELD_MAPPING, classify_changes, clean_records, latest_records, to_silver
 from foliolake.operators.features import build_features
 from foliolake.operators.portfolio import commitments_by_sector, commitments_by_week
-from foliolake.operators.profiling import feature_funnel, filled_counts, label_balance, value_counts
+from foliolake.operators.profiling import feature_funnel, filled_counts, label_balance, status_tally, value_counts
 from foliolake.plans.merging import merge_into
 from foliolake.runtime import in_parallel, stash
 from foliolake.sources import tables
@@ -35,8 +35,12 @@ def build_feature_table(lake: Lakehouse, silver: DataFrame) -> DataFrame:
 
 
 def load_checks(silver: DataFrame, features: DataFrame) -> DataFrame:
-    """Status counts, label balance and the feature funnel in one table, told apart by ``check``."""
-    statuses = value_counts(silver, "status").selectExpr("'status_counts' AS check", "status AS item", "n")
+    """Status counts, label balance and the feature funnel in one table, told apart by ``check``.
+
+    The three share their counts, so silver and the features are each read once.
+    """
+    per_status = value_counts(status_tally(silver), "status", weight="n")
+    statuses = per_status.selectExpr("'status_counts' AS check", "status AS item", "n")
     balance = label_balance(features).selectExpr("'label_balance' AS check", "label", "n", "pct")
     funnel = feature_funnel(silver, features).selectExpr("'feature_funnel' AS check", "stage AS item", "label", "n")
     return statuses.unionByName(balance, allowMissingColumns=True).unionByName(funnel, allowMissingColumns=True)

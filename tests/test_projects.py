@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from foliolake.operators import cleaning, portfolio, profiling
 from foliolake.operators.cleaning import FIELD_MAPPING, clean_records, coerce_numeric, status_spells, to_silver
 from foliolake.operators.evidence import check_citations
-from foliolake.operators.features import build_features
-from foliolake.plans.transform import refresh_gold_by_week, run_transform, upsert_silver
+from foliolake.operators.features import CLASS_NAMES, build_features, feature_stages
+from foliolake.plans.transform import load_checks, refresh_gold_by_week, run_transform, upsert_silver
 from foliolake.queries.projects import GOLD_INCREMENTAL_REFRESH_SQL, SILVER_PROJECTS_UPSERT_SQL, commitment_quantiles
-from foliolake.runtime import literal_rows
+from foliolake.runtime import literal_rows, stash
 from foliolake.sources import tables
 from foliolake.sources.inputs import input_path, read_input
 from tests.support import (
@@ -188,6 +188,29 @@ def test_commitment_percentiles_are_within_their_error(spark):
             assert_is_percentile(row[f"p{percentile}"], values, percentile / 100, error=0.005)
 
 
+def test_the_load_checks_read_each_table_once(spark):
+    projects = stash(silver(spark, {}, {"status": "Dropped"}, {"status": "Active"}))
+    checks = load_checks(projects, stash(build_features(projects)))
+    checks.collect()
+    executed = plan_of(checks).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 2
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_the_load_checks_equal_counts_of_the_real_stages(spark, copies):
+    statuses, amounts = ("Closed", "Dropped", "closed", "Active", "", None), (None, 0.0, float("nan"))
+    rows = [{"project_id": None, "status": s, "commitment_usd": a} for s in statuses for a in amounts]
+    rows = [*rows, {"project_id": "P1", "status": "Closed", "commitment_usd": 1.0}] * copies
+    projects = table_of(spark, "projects", rows)
+    saved = build_features(projects).filter("label = 1")
+    expected = [("status_counts", status, None, n) for status, n in Counter(row["status"] for row in rows).items()]
+    for stage, kept in {**feature_stages(projects), "saved": saved}.items():
+        labels = Counter(label for (label,) in tuples(kept, "label"))
+        expected += [("feature_funnel", stage, label, labels[label]) for label in CLASS_NAMES]
+    checks = load_checks(projects, saved).filter("check != 'label_balance'")
+    assert_same_rows(tuples(checks, "check", "item", "label", "n"), expected)
+
+
 def test_a_transform_run_stores_its_checks(spark, lake):
     raw = bronze(spark, ("a", 1, {"status": "Closed", "totalamt": "5"}), ("b", 1, {"status": "Dropped"}))
     run_transform(lake, raw)
