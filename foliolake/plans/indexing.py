stored_report_reindex: extract each report once and reuse the stored text

Symptom: Part of the reports were joined and extracted twice, all their text sat in a cache, and the overlapping chunks were read back to be embedded.
Evidence: Two writes raced to fill that cache: 171 MB of shuffle were read where 158 MB were written. The chunk table gave 155,373 of the 462,275 rows read.
Fix: The texts are stored once in the scratch folder, and the chunk table, the extraction log and the index are all made from them. That costs a scratch copy of the texts and cuts the windows a second time.
Effect: at 1 GB of input CPU 609 -> 529 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.51 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2339 -> 2456 s, shuffle 6.75 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 21.67 -> 9.01 GB, longest task 71 -> 106 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 551 -> 574 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.51 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -31,7 +31,7 @@ from foliolake.operators.embedding import embed_text
 from foliolake.operators.paging import walk_pulls
 from foliolake.plans.catalog import needs_build
 from foliolake.plans.merging import merge_into
-from foliolake.runtime import cached, in_parallel, spread, stash
+from foliolake.runtime import in_parallel, spread, stash
 from foliolake.sources import tables
 from foliolake.sources.lakehouse import Lakehouse
 from foliolake.sources.origins import Origin
@@ -138,12 +138,14 @@ def _index_files(
     lake: Lakehouse, files: DataFrame, embedder: Embedder, extractor: Extractor, size: int, overlap: int
 ) -> DataFrame:
     measured = files.select("doc_id", "project_id", "content", F.length("content").cast("bigint").alias("n_bytes"))
-    with cached(extract_text(spread(measured), extractor)) as texts:
-        publications = [
-            lambda: lake.write(tables.CHUNKS, chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS)),
-            lambda: lake.write(tables.EXTRACTIONS, texts.drop("text"), outcome_counts("unreadable", "empty")),
-        ]
-        chunks = in_parallel(lake.spark, publications)[0]
+    # Stored before the writes start, as jobs that fill one cache side by side extract the same files twice.
+    texts = stash(extract_text(spread(measured), extractor))
+    chunks = chunk_text(texts, size, overlap).select(*CHUNK_COLUMNS)
+    publications = [
+        lambda: lake.write(tables.CHUNKS, chunks),
+        lambda: lake.write(tables.EXTRACTIONS, texts.drop("text"), outcome_counts("unreadable", "empty")),
+    ]
+    in_parallel(lake.spark, publications)
     return reembed_index(lake, chunks, embedder)
 
 

@@ -14,6 +14,7 @@ from foliolake.models.hosted import HostedEmbedder, HostedModel
 from foliolake.models.standins import hashed_term_counts
 from foliolake.operators.documents import compare_chunk_sizes, extract_text, list_documents, python_extractor
 from foliolake.operators.embedding import embed_text, l2_normalize, parse_vectors
+from foliolake.plans import indexing
 from foliolake.plans.indexing import (
     build_report_index,
     index_stored_reports,
@@ -27,6 +28,7 @@ from foliolake.queries.reports import chunk_embedding, hosted_chunk_embedding
 from foliolake.runtime import literal_rows
 from foliolake.sources import tables
 from foliolake.sources.feed import FeedClient
+from foliolake.sources.lakehouse import Lakehouse
 from foliolake.sources.origins import Origin
 from foliolake.sources.pdf import pdf_extractor
 from tests.services import offline_service
@@ -186,6 +188,41 @@ def test_an_index_build_survives_bad_files_and_is_skipped_when_filled(spark, lak
     assert sorted(tuples(index_stored_reports(lake, hashed_term_counts), "chunk_id")) == [("good_0",), ("twin_0",)]
 
 
+def test_a_reindex_extracts_each_file_once_even_if_cached_blocks_are_lost(spark, lake, monkeypatch):
+    record_downloads(lake, Origin("https://search.example", client=FeedClient(fake_report_service, pause=0)))
+    extractions, write = spark.sparkContext.accumulator(0), Lakehouse.write
+
+    def read_pages(content):
+        extractions.add(1)
+        return [content.decode()]
+
+    def write_and_lose_the_cache(*arguments, **options):
+        stored = write(*arguments, **options)
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached_id, True)
+        return stored
+
+    monkeypatch.setattr(Lakehouse, "write", write_and_lose_the_cache)
+    monkeypatch.setattr(indexing, "in_parallel", lambda _, actions: [action() for action in actions])
+    index_stored_reports(lake, hashed_term_counts, python_extractor(read_pages))
+    assert extractions.value == 3
+
+
+def test_a_reindex_keeps_repeated_and_odd_files_in_step_in_all_its_tables(spark, lake):
+    # Made-up files, one of them corrupt on purpose.
+    files = [("a", "P1", b"one two"), ("b", None, b" "), ("c", "P2", b"\xff"), ("d", "P2", None), (None, "P3", b"x")]
+    schema = "doc_id string, project_id string, content binary"
+    bundle = lake.write(tables.REPORT_FILES, literal_rows(spark, files, schema))
+    metadata = bundle.selectExpr("doc_id", "project_id", "_metadata.file_path AS path")
+    lake.write(tables.REPORT_METADATA, metadata.union(metadata.filter("doc_id = 'a'")))
+    index = index_stored_reports(lake, hashed_term_counts, size=4, overlap=1)
+    chunks = [("a_0", "P1", "one "), ("a_1", "P1", " two"), ("a_2", "P1", "o")] * 2
+    for table in (index, lake.read(tables.CHUNKS)):
+        assert_same_rows(tuples(table, "chunk_id", "project_id", "text"), chunks)
+    outcomes = [("a", 7, "ok")] * 2 + [("b", 1, "empty"), ("c", 1, "unreadable"), ("d", None, "not_downloaded")]
+    assert_same_rows(tuples(lake.read(tables.EXTRACTIONS), "doc_id", "n_bytes", "outcome"), outcomes)
+
+
 def test_an_outage_publishes_no_index(spark, lake):
     origin = Origin("https://search.example", client=FeedClient(fake_report_service, pause=0))
     with pytest.raises(ConnectionError, match="Every call"):
