@@ -5,12 +5,17 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from foliolake.llm import pii
+from foliolake.llm.crf import Crf
 from foliolake.llm.pii import SPAN_TYPE, find_pii, redact_pii, train_pii_tagger
 from foliolake.llm.pii_examples import starter_examples
 from foliolake.llm.pii_patterns import pattern_spans
 from foliolake.llm.queries import personal_data
+from foliolake.llm.strings import Strings, Words, is_visible
 from foliolake.runtime import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, documents, unruly_ids, with_clashes
 from tests.support import data_dir, input_rows, tuples
@@ -65,6 +70,33 @@ def test_the_tagger_adds_what_patterns_miss(spark, tagger):
     assert [found[n]["text"] for n in sorted(found)] == [*masked.values(), *(text or "" for text in harmless)]
 
 
+def test_unknown_words_of_one_shape_are_scored_once(tagger, monkeypatch):
+    scored, scores = [], Crf.scores
+
+    def recorded(crf, vocabulary, ids, bounds):
+        scored.append(len(vocabulary))
+        return scores(crf, vocabulary, ids, bounds)
+
+    monkeypatch.setattr(Crf, "scores", recorded)
+    text = " ".join("".join(random.Random(seed).choices("qxzj", k=12)) for seed in range(500))
+    assert pii._find(tagger, pa.array([text]))["pii_spans"] == [[]]
+    assert scored == [1]
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_every_word_scores_exactly_as_it_would_by_itself(tagger, kind):
+    rng = random.Random(2)
+    parts = [*"aZ7²éİ😀(.]@-\0\x1c\x85\xa0\u2003 \t\n\x0b\x0c\r", " Dr. ", " Street", " [at] ", " 415-555-0134 "]
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(500)]
+    for texts in ([], [""], [" \n", ""], [text or "" for text in ODD_TEXTS] * 2, mixed):
+        words = Words.split(Strings.of(texts), is_visible)
+        ids, vocabulary, bounds = pii._numbered_words(pa.array(texts, kind))
+        numbers, stand_ins = pii._stand_ins(tagger.crf, vocabulary)
+        expected = tagger.crf.scores(words.vocabulary, words.ids, words.bounds)
+        assert np.array_equal(bounds, words.bounds)
+        assert np.array_equal(tagger.crf.scores(stand_ins, numbers[ids], bounds), expected)
+
+
 def taught(spark, kind, *values):
     lines = [(f"write to {value} today", [{"start": 9, "end": 9 + len(value), "kind": kind}]) for value in values]
     return train_pii_tagger(literal_rows(spark, lines * 20, f"text string, spans {SPAN_TYPE}"))
